@@ -1,0 +1,66 @@
+"""Intermediate results that must outlive the loss of an executor.
+
+They go to the shared folder that the cluster names in `spark.checkpoint.dir`. Only a local
+session, which has no other machines, may do without the setting.
+"""
+
+from __future__ import annotations
+
+import atexit
+import shutil
+import tempfile
+from functools import cache
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tillhouse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's own folder below `spark.checkpoint.dir`."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or _temporary_folder())
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on the rows also yield their count, as "rows", and `metrics`."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return rows.observe(observation, F.expr("count(1) AS rows"), *named), observation
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, keeping their partitions and their order within each."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialized(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute the rows once, as a Parquet table, and take `metrics` in the same pass.
+
+    Unlike a checkpoint, a written table has a known size, on which Spark bases its choice
+    between broadcasting and shuffling, and later readers fetch only the columns they use.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    measured, observation = observed(rows, **metrics)
+    measured.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), observation.get
