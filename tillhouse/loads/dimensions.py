@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import as_date, wall_time
 from tillhouse.functions.numbers import rounded_percent
 from tillhouse.loads.step import LoadResult, last_key, quarantine, replace_table, run_step
-from tillhouse.operators.conform import Rules, required, screen
+from tillhouse.operators.conform import Rules, required, screen, with_defaults
 from tillhouse.operators.history import (
     BY_ARRIVAL,
     Type2Rules,
@@ -165,7 +165,8 @@ def _merge(
     accepted, rejected = screen(feed.prepare(records) if feed.prepare else records, feed.checks)
     effective = F.col(feed.changed_at) if feed.changed_at else as_date(as_of)
     highest = last_key(transaction, table)
-    merged = scd2_merge(transaction.read(table.name), accepted, feed.merge, effective, highest)
+    changes = with_defaults(accepted, table, as_of)
+    merged = scd2_merge(transaction.read(table.name), changes, feed.merge, effective, highest)
 
     is_new = F.expr("outcome = 'inserted'")
     stamps = {
@@ -180,7 +181,8 @@ def _merge(
     )
     transaction.entry(table.name).last_key = highest + stored.metrics["inserted"]
 
-    refused = rejected.unionByName(merged.outdated.withColumn("reasons", F.lit(OUTDATED)))
+    outdated = merged.outdated.withColumn("reasons", F.lit(OUTDATED))
+    refused = rejected.unionByName(outdated, allowMissingColumns=True)
     set_aside = quarantine(
         transaction,
         (feed.dimension.staging or table).name,

@@ -53,6 +53,13 @@ def shaped(rows: DataFrame, table: Table, as_of: date | datetime) -> DataFrame:
     return rows.select(*_table_columns(rows, table, as_of))
 
 
+def with_defaults(rows: DataFrame, table: Table, as_of: date | datetime) -> DataFrame:
+    """Add the columns that the rows omit and for which the table has a default."""
+    present = set(rows.columns)
+    omitted = [c for c in table.fields if c.default is not None and c.name not in present]
+    return rows.select("*", *(_default(column, as_of) for column in omitted))
+
+
 def check_insert(rows: DataFrame, table: Table, as_of: date | datetime) -> DataFrame:
     """Shape rows for a table and add the `reasons` for which it would refuse them.
 
@@ -98,7 +105,11 @@ def _table_columns(rows: DataFrame, table: Table, as_of: date | datetime) -> lis
             return column.name
         if column.name in offered:
             return F.col(column.name).try_cast(column.type).alias(column.name)
-        default = wall_time(as_of) if column.default is RUN_TIME else F.lit(column.default)
-        return default.cast(column.type.simpleString()).alias(column.name)
+        return _default(column, as_of)
 
     return [value(column) for column in table.fields]
+
+
+def _default(column: Field, as_of: date | datetime) -> Column:
+    value = wall_time(as_of) if column.default is RUN_TIME else F.lit(column.default)
+    return value.cast(column.type.simpleString()).alias(column.name)
