@@ -12,15 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import MONEY_SUM, QUANTITY_SUM, percent, ratio
+from tillhouse.functions.numbers import exact_sum, percent, ratio
+from tillhouse.sources.scratch import materialized
 
-# Measure: (column, type of its sum).
+# Measure: the decimal column that it sums.
 SUMS = {
-    "units": ("quantity", QUANTITY_SUM),
-    "sales": ("total", MONEY_SUM),
-    "discounts": ("discount", MONEY_SUM),
-    "taxes": ("tax", MONEY_SUM),
-    "margin": ("margin", MONEY_SUM),
+    "units": "quantity",
+    "sales": "total",
+    "discounts": "discount",
+    "taxes": "tax",
+    "margin": "margin",
 }
 
 # Measure: the column whose distinct values it counts.
@@ -51,11 +52,8 @@ def presum(lines: DataFrame, *keys: str) -> DataFrame:
     Doing this before a join means that a best seller reaches it as one row. Amounts that nothing
     uses later are never read.
     """
-    amounts = [column for column, _ in SUMS.values() if column in lines.columns]
-    return lines.groupBy(*keys).agg(
-        _line_count(lines).alias(_LINE_COUNT),
-        *(F.expr(f"sum({amount}) AS {amount}") for amount in amounts),
-    )
+    sums = [_sum(lines, name).alias(name) for name in SUMS.values() if name in lines.columns]
+    return lines.groupBy(*keys).agg(_line_count(lines).alias(_LINE_COUNT), *sums)
 
 
 def summarize(lines: DataFrame, by: Sequence[str], *measures: str, **others: Column) -> DataFrame:
@@ -65,19 +63,39 @@ def summarize(lines: DataFrame, by: Sequence[str], *measures: str, **others: Col
     return lines.groupBy(*by).agg(*aggregates).select(*by, *map(_finished, measures), *others)
 
 
+def summarize_top(
+    lines: DataFrame, members: DataFrame, rank_by: str, n: int, *measures: str, **others: Column
+) -> DataFrame:
+    """`summarize` for the `n` groups with the highest sum `rank_by`, highest first.
+
+    `members` has a surrogate key followed by the attributes to group by, which also break ties.
+    The leaders are found from sums alone, and only their lines are then read for the other
+    measures. That spares shuffling everybody's tickets to count those of a few.
+    """
+    key, *by = members.columns
+    best_first = [F.desc(rank_by), *by]
+    totals = summarize(presum(lines, key).join(members, key), by, rank_by)
+    best = totals.orderBy(*best_first).limit(n).select(F.struct(*by).alias("leader"))
+    leaders, _ = materialized(members.join(best, F.struct(*by) == F.col("leader"), "left_semi"))
+    return summarize(lines.join(leaders, key), by, *measures, **others).orderBy(*best_first).limit(n)
+
+
 def aggregate(lines: DataFrame, measure: str) -> Column:
     """The aggregate for "lines", a sum or a distinct count."""
     if measure == "lines":
         return _line_count(lines).alias(measure)
     if measure in SUMS:
-        column, sum_type = SUMS[measure]
-        return F.expr(f"CAST(sum({column}) AS {sum_type}) AS {measure}")
+        return _sum(lines, SUMS[measure]).alias(measure)
     if measure in DISTINCT_COUNTS:
         return F.expr(f"count(DISTINCT {DISTINCT_COUNTS[measure]}) AS {measure}")
     known = ["lines", *SUMS, *DISTINCT_COUNTS, *RATIOS]
     raise ValueError(f"unknown measure {measure!r}; choose from {known}")
 
 
+def _sum(lines: DataFrame, column: str) -> Column:
+    return exact_sum(column, lines.schema[column].dataType)
+
+
 def _line_count(lines: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({_LINE_COUNT}), 0)" if _LINE_COUNT in lines.columns else "count(1)")
 

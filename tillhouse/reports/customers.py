@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import day_attribute
 from tillhouse.functions.dates import as_date
 from tillhouse.functions.numbers import percent
-from tillhouse.operators.measures import presum, summarize
+from tillhouse.operators.measures import presum, summarize, summarize_top
 from tillhouse.operators.ranking import assign_keys
 from tillhouse.schema import CUSTOMER
 from tillhouse.sources.scratch import materialized
@@ -32,13 +32,10 @@ def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
 def top_customers(spark: SparkSession, source: Source, n: int = 20) -> DataFrame:
     """The `n` current customers who spent the most, with their first and last purchase."""
     star = open_star(spark, source)
-    by = ["customer_id", "full_name", "segment", "city"]
-    lines = star.dated("fact_sales", "date").join(star.current(CUSTOMER, *by), "customer_key")
+    customers = star.current(CUSTOMER, "customer_id", "full_name", "segment", "city")
     measures = ("tickets", "units", "sales", "avg_line")
-    totals = summarize(
-        lines, by, *measures, first_purchase=F.min("date"), last_purchase=F.max("date")
-    )
-    return totals.orderBy(F.desc("sales"), *by).limit(n)
+    dates = {"first_purchase": F.min("date"), "last_purchase": F.max("date")}
+    return summarize_top(star.dated("fact_sales", "date"), customers, "sales", n, *measures, **dates)
 
 
 def _lines_before(star: Star, as_of: date | datetime, *attributes: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.dates import as_date, months_before
-from tillhouse.functions.numbers import money, percent, percent_reaches, rounded_percent
-from tillhouse.operators.measures import aggregate, presum, summarize
+from tillhouse.functions.numbers import exact_sum, money, percent, percent_reaches, rounded_percent
+from tillhouse.operators.measures import aggregate, presum, summarize, summarize_top
 from tillhouse.operators.ranking import running_totals
-from tillhouse.schema import PRODUCT, STORE
+from tillhouse.schema import MONEY, PRODUCT, STORE
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
@@ -24,8 +24,8 @@ QUESTION_MARK = "INTERROGANTE"
 DOG = "PERRO"
 
 
-def _by_current_product(star: Star, attributes: list[str], *other_keys: str) -> DataFrame:
-    sold = presum(star.table("fact_sales"), "product_key", *other_keys)
+def _by_current_product(star: Star, attributes: list[str]) -> DataFrame:
+    sold = presum(star.table("fact_sales"), "product_key")
     return sold.join(star.current(PRODUCT, *attributes), "product_key")
 
 
@@ -43,10 +43,10 @@ def category_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_products(spark: SparkSession, source: Source, n: int = 20) -> DataFrame:
     """The `n` current products that sold the most units, and in how many stores."""
-    by = ["sku", "name", "category", "brand"]
-    sold = _by_current_product(open_star(spark, source), by, "store_key")
-    totals = summarize(sold, by, "units", "sales", "margin", "stores")
-    return totals.orderBy(F.desc("units"), *by).limit(n)
+    star = open_star(spark, source)
+    products = star.current(PRODUCT, "sku", "name", "category", "brand")
+    measures = ("units", "sales", "margin", "stores")
+    return summarize_top(star.table("fact_sales"), products, "units", n, *measures)
 
 
 def top_products_by_name(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
@@ -133,9 +133,9 @@ def _growth_share(
         star.table("fact_sales")
         .groupBy("product_key")
         .agg(
-            money("sum(total)").alias("sales"),
-            money(f"sum(if({recent}, total, 0))").alias("recent"),
-            money(f"sum(if({previous}, total, 0))").alias("previous"),
+            exact_sum("total", MONEY).alias("sales"),
+            exact_sum(f"if({recent}, total, 0)", MONEY).alias("recent"),
+            exact_sum(f"if({previous}, total, 0)", MONEY).alias("previous"),
         )
         .join(star.current(PRODUCT, "sku", "name", "category"), "product_key")
     )

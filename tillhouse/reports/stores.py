@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import with_day_attributes
 from tillhouse.functions.numbers import money, percent, ratio
 from tillhouse.operators.hierarchy import roll_up
-from tillhouse.operators.measures import presum, summarize
+from tillhouse.operators.measures import presum, summarize, summarize_top
 from tillhouse.schema import EMPLOYEE, STORE
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
@@ -25,10 +25,9 @@ def region_sales(spark: SparkSession, source: Source) -> DataFrame:
 def top_stores(spark: SparkSession, source: Source, n: int = 20) -> DataFrame:
     """The `n` current stores with the highest sales."""
     star = open_star(spark, source)
-    by = ["store_code", "store_name", "city", "region", "store_type"]
-    lines = star.table("fact_sales").join(star.current(STORE, *by), "store_key")
-    totals = summarize(lines, by, "tickets", "units", "sales", "margin", "avg_line")
-    return totals.orderBy(F.desc("sales"), *by).limit(n)
+    stores = star.current(STORE, "store_code", "store_name", "city", "region", "store_type")
+    measures = ("tickets", "units", "sales", "margin", "avg_line")
+    return summarize_top(star.table("fact_sales"), stores, "sales", n, *measures)
 
 
 def _daily_sales(star: Star, by: str) -> DataFrame:
