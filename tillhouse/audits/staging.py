@@ -12,6 +12,7 @@ from tillhouse.loads.sales import loadable
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.measures import summarize
 from tillhouse.schema import DIMENSIONS, FEEDS
+from tillhouse.sources.scratch import sized
 from tillhouse.sources.warehouse import Source, open_star
 
 # Two till lines are the same if they agree in all of these.
@@ -79,7 +80,8 @@ def audit_resent_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Pending till lines that repeat a loaded fact or an earlier pending line.
 
     The sales load takes repeats at face value, so this is the place to catch a till that sent a
-    ticket twice. Only the days that have pending lines are read from the fact.
+    ticket twice. Only days with pending lines are read from the fact. Few pending tickets are late
+    enough to fall on a day that is already loaded, and only facts of those tickets are shuffled.
     """
     star = open_star(spark, source)
     lines = (
@@ -88,7 +90,10 @@ def audit_resent_lines(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("date_key", date_key("sold_at"))
         .select("staging_id", *_SAME_LINE)
     )
+    ticket = ["date_key", "ticket_id"]
     facts = on_days(star.table("fact_sales"), days_in(lines)).select("sales_key", *_SAME_LINE)
+    (late_tickets,) = sized(on_days(lines, days_in(facts)).select(ticket).distinct())
+    facts = facts.join(late_tickets, ticket, "left_semi")
     repeated = (
         lines.unionByName(facts, allowMissingColumns=True)
         .groupBy(*_SAME_LINE)

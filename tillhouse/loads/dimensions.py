@@ -22,8 +22,9 @@ from tillhouse.operators.history import (
     scd2_merge,
     shift_column,
 )
+from tillhouse.parallel import side_by_side
 from tillhouse.schema import CUSTOMER, EMPLOYEE, PERCENT, PRODUCT, STORE, Dimension
-from tillhouse.sources.tables import Transaction
+from tillhouse.sources.tables import Transaction, Written
 from tillhouse.sources.warehouse import Warehouse
 
 BY_SOURCE_TIME = ("updated_at", "staging_id")
@@ -161,42 +162,38 @@ def load_dimension(
 def _merge(
     transaction: Transaction, feed: Feed, records: DataFrame, as_of: date | datetime, batch_id: str
 ) -> LoadResult:
-    table = feed.dimension.table
+    spark, table = transaction.spark, feed.dimension.table
+    highest, pending = side_by_side(spark, lambda: last_key(transaction, table), records.count)
     accepted, rejected = screen(feed.prepare(records) if feed.prepare else records, feed.checks)
     effective = F.col(feed.changed_at) if feed.changed_at else as_date(as_of)
-    highest = last_key(transaction, table)
     changes = with_defaults(accepted, table, as_of)
     merged = scd2_merge(transaction.read(table.name), changes, feed.merge, effective, highest)
 
-    is_new = F.expr("outcome = 'inserted'")
-    stamps = {
-        name: F.when(is_new, wall_time(as_of)).otherwise(F.col(name))
-        for name in ("created_at", "updated_at")
-    }
-    stored = transaction.replace(
-        table.name,
-        merged.versions.withColumns(stamps),
-        inserted=F.count_if(is_new),
-        closed=F.expr("count_if(outcome = 'closed')"),
-    )
-    transaction.entry(table.name).last_key = highest + stored.metrics["inserted"]
-
-    outdated = merged.outdated.withColumn("reasons", F.lit(OUTDATED))
-    refused = rejected.unionByName(outdated, allowMissingColumns=True)
-    set_aside = quarantine(
-        transaction,
-        (feed.dimension.staging or table).name,
-        refused.select(*records.columns, "reasons"),
-        batch_id,
-        invalid=F.expr(f"count_if(reasons != '{OUTDATED}')"),
-    )
-    return LoadResult(
-        pending=records.count(),
-        rejected=set_aside.metrics["invalid"],
-        inserted=stored.metrics["inserted"],
-        updated=stored.metrics["closed"],
-        rows=stored.rows,
-    )
+    def store_versions() -> Written:
+        is_new = F.expr("outcome = 'inserted'")
+        stamp = F.when(is_new, wall_time(as_of)).otherwise(F.col("updated_at"))
+        return transaction.replace(
+            table.name,
+            merged.versions.withColumn("updated_at", stamp),
+            inserted=F.count_if(is_new),
+            closed=F.expr("count_if(outcome = 'closed')"),
+        )
+
+    def store_refused() -> Written:
+        outdated = merged.outdated.withColumn("reasons", F.lit(OUTDATED))
+        refused = rejected.unionByName(outdated, allowMissingColumns=True)
+        return quarantine(
+            transaction,
+            (feed.dimension.staging or table).name,
+            refused.select(*records.columns, "reasons"),
+            batch_id,
+            invalid=F.expr(f"count_if(reasons != '{OUTDATED}')"),
+        )
+
+    stored, refused = side_by_side(spark, store_versions, store_refused)
+    inserted, closed = stored.metrics["inserted"], stored.metrics["closed"]
+    transaction.entry(table.name).last_key = highest + inserted
+    return LoadResult(pending, refused.metrics["invalid"], inserted, closed, stored.rows)
 
 
 def correct_dimension(

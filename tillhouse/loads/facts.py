@@ -44,7 +44,8 @@ def replace_budget(
 ) -> LoadResult:
     """Make `plan_lines` the budget, in place of the previous plan.
 
-    A line must be dated the first of a calendar month and name a store version that exists.
+    A line must be dated the first of a calendar month and name a store version that exists. The
+    quarantine is replaced along with the plan, so it always shows what the present one lacks.
     """
     rules = {
         **_complete(FACT_BUDGET),
@@ -62,6 +63,7 @@ def replace_budget(
         accepted, rejected = screen(offered, rules)
         stored = transaction.replace(FACT_BUDGET.name, accepted.select(FACT_BUDGET.columns))
         evidence = rejected.select(*FACT_BUDGET.columns, "reasons")
-        return LoadResult.of(stored, quarantine(transaction, FACT_BUDGET.name, evidence, batch_id))
+        refused = quarantine(transaction, FACT_BUDGET.name, evidence, batch_id, replace=True)
+        return LoadResult.of(stored, refused)
 
     return run_step(warehouse, "replace_budget", work, batch_id)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillhouse.operators.conform import required, screen, shaped
 from tillhouse.operators.history import BY_ARRIVAL
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ranking import assign_keys
+from tillhouse.parallel import side_by_side
 from tillhouse.schema import DIM_DATE, PRODUCT, STORE, TABLES, Dimension
 from tillhouse.sources.tables import Transaction
 from tillhouse.sources.warehouse import Warehouse
@@ -38,12 +40,15 @@ def bootstrap(
     """
 
     def work(transaction: Transaction) -> LoadResult:
-        stored = 0
-        if not transaction.entry(DIM_DATE.name).parts:
-            stored += _store_calendar(transaction, calendar, as_of).inserted
-        for name, rows in (history or {}).items():
-            if not transaction.entry(name).parts:
-                stored += transaction.append(name, shaped(rows, TABLES[name], as_of)).count
+        def fill(name: str) -> int:
+            if transaction.entry(name).parts:
+                return 0
+            if name == DIM_DATE.name:
+                return _store_calendar(transaction, calendar, as_of).inserted
+            return transaction.append(name, shaped(history[name], TABLES[name], as_of)).count
+
+        names = {*(history or {}), DIM_DATE.name}
+        stored = sum(side_by_side(spark, *(partial(fill, name) for name in names)))
         return LoadResult(pending=stored, inserted=stored)
 
     warehouse = Warehouse.create(spark, root)

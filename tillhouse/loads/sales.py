@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import as_datetime, date_key
 from tillhouse.loads.step import LoadResult, last_key, quarantine, run_step
 from tillhouse.operators.conform import Screened, screen, shaped
-from tillhouse.operators.lookup import current_keys, lookup, lookup_as_of
+from tillhouse.operators.lookup import current_keys, lookup, lookup_as_of, timeline
 from tillhouse.operators.ranking import keys_after
+from tillhouse.parallel import side_by_side
 from tillhouse.schema import DIMENSIONS, FACT_SALES, MONEY, STG_SALES, Dimension
+from tillhouse.sources.scratch import sized
 from tillhouse.sources.star import Star, with_computed
-from tillhouse.sources.tables import Transaction
+from tillhouse.sources.tables import Transaction, Written
 from tillhouse.sources.warehouse import Warehouse
 
 # What a till line needs to become a fact, by the reason given when it does not have it.
@@ -70,12 +72,14 @@ def with_dimension_keys(
     and customer and employee stay null.
     """
     lines = lines.withColumn("date_key", date_key("sold_at"))
-    for dimension in dimensions:
-        versions, by, key = star.table(dimension.table.name), dimension.source_id, dimension.key
-        if policy.by_sale_date:
-            lines = lookup_as_of(lines, versions, by, key, day="date(sold_at)")
-        else:
-            lines = lookup(lines, current_keys(versions, by, key), by)
+    keys_of = timeline if policy.by_sale_date else current_keys
+    tables = [keys_of(star.table(d.table.name), d.source_id, d.key) for d in dimensions]
+    if policy.by_sale_date:
+        for dimension, stretches in zip(dimensions, sized(*tables)):
+            lines = lookup_as_of(lines, stretches, dimension.source_id, day="date(sold_at)")
+    else:
+        for dimension, keys in zip(dimensions, tables):
+            lines = lookup(lines, keys, dimension.source_id)
     mandatory = [dimension.key for dimension in dimensions if dimension.mandatory]
     return lines.withColumns({key: F.coalesce(key, F.lit(policy.unknown_key)) for key in mandatory})
 
@@ -112,14 +116,19 @@ def book_sales(
     Repeated and late lines all load, each under its own month. `staging_id` must be unique.
     """
     accepted, rejected = screen_sales(lines)
-    keyed, highest = keys_after(
-        accepted, FACT_SALES.key, STG_SALES.key, last_key(transaction, FACT_SALES)
+
+    def append_facts() -> Written:
+        after = last_key(transaction, FACT_SALES)
+        keyed, highest = keys_after(accepted, FACT_SALES.key, STG_SALES.key, after)
+        facts = with_cost_and_margin(with_dimension_keys(keyed, star, policy), policy.cost_ratio)
+        facts = shaped(facts.withColumn("batch_id", F.lit(batch_id)), FACT_SALES, as_of)
+        return transaction.append(FACT_SALES.name, facts, last_key=highest)
+
+    loaded, refused = side_by_side(
+        transaction.spark,
+        append_facts,
+        lambda: quarantine(transaction, STG_SALES.name, rejected, batch_id),
     )
-    facts = with_cost_and_margin(with_dimension_keys(keyed, star, policy), policy.cost_ratio)
-    facts = shaped(facts.withColumn("batch_id", F.lit(batch_id)), FACT_SALES, as_of)
-    loaded = transaction.append(FACT_SALES.name, facts)
-    transaction.entry(FACT_SALES.name).last_key = highest
-    refused = quarantine(transaction, STG_SALES.name, rejected, batch_id)
     return replace(LoadResult.of(loaded, refused), rows=with_computed(loaded.rows, FACT_SALES))
 
 

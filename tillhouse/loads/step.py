@@ -72,11 +72,13 @@ def quarantine(
     source: str,
     rejected: DataFrame,
     batch_id: str | None,
+    replace: bool = False,
     **metrics: Column,
 ) -> Written:
     """Keep refused rows whole in `rejected_<source>`, with the batch that refused them."""
     stamped = rejected.withColumn("rejected_by", F.lit(batch_id).cast("string"))
-    return transaction.append(f"rejected_{source}", stamped, **metrics)
+    write = transaction.replace if replace else transaction.append
+    return write(f"rejected_{source}", stamped, **metrics)
 
 
 def last_key(transaction: Transaction, table: Table) -> int:

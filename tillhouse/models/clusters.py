@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +21,12 @@ _GRID = 32
 
 
 def cluster_customers(
-    spark: SparkSession, source: Source, as_of: date | datetime, k: int = 4, restarts: int = 2
+    spark: SparkSession, source: Source, as_of: date | datetime, k: int = 4
 ) -> DataFrame:
     """Put every buyer in one of `k` clusters by recency, frequency and spend.
 
     The three are taken as ln(1 + x), with negatives as 0, and standardised, so that neither big
-    spenders nor the unit of money dominate. The best of `restarts` fits is kept.
+    spenders nor the unit of money dominate.
     """
     logs = {name: F.expr(f"ln(1 + greatest(double({name}), 0))") for name in _TRAITS}
     profiles, stats = materialized(
@@ -34,8 +34,6 @@ def cluster_customers(
         **{f"mean_{name}": F.round(F.avg(value), 9) for name, value in logs.items()},
         **{f"spread_{name}": F.round(F.stddev_pop(value), 9) for name, value in logs.items()},
     )
-    if not stats["rows"]:
-        return profiles.withColumn("cluster_id", F.expr("int(NULL)"))
     coordinates = [
         (value - stats[f"mean_{name}"]) / stats[f"spread_{name}"]
         if stats[f"spread_{name}"]
@@ -43,26 +41,27 @@ def cluster_customers(
         for name, value in logs.items()
     ]
     points = profiles.withColumn("point", F.array(*coordinates))
-    assigned = _fit(points, k, restarts).transform(
-        points.withColumn("features", array_to_vector("point"))
-    )
-    return assigned.select(*profiles.columns, F.col("prediction").alias("cluster_id"))
+    return _with_cluster_id(points, k).select(*profiles.columns, "cluster_id")
 
 
-def _fit(points: DataFrame, k: int, restarts: int) -> KMeansModel:
+def _with_cluster_id(points: DataFrame, k: int) -> DataFrame:
     """Fit on the occupied cells of a fine grid, each weighted by its customers.
 
     Every customer counts, but they are read once and not in every iteration: the number of cells
-    levels off however many customers there are.
+    levels off however many customers there are. Each then goes to the centre nearest their point.
     """
-    cells, stats = materialized(
-        points.groupBy(F.expr(f"transform(point, x -> rint(x * {_GRID}) / {_GRID}) AS cell")).count()
-    )
-    training = in_fixed_order(cells, stats["rows"], "cell").withColumn(
-        "features", array_to_vector("cell")
-    )
-    fits = (
-        KMeans(k=k, weightCol="count", maxIter=100, tol=5e-3, seed=seed).fit(training)
-        for seed in range(restarts)
+    cell = F.expr(f"transform(point, x -> rint(x * {_GRID}) / {_GRID}) AS cell")
+    cells, found = materialized(points.groupBy(cell).count())
+    if found["rows"] < 2:
+        return points.withColumn("cluster_id", F.lit(0))
+    method = KMeans(
+        k=min(k, found["rows"]),
+        weightCol="count",
+        predictionCol="cluster_id",
+        maxIter=100,
+        tol=0.01,
+        seed=0,
     )
-    return min(fits, key=lambda model: model.summary.trainingCost)
+    training = in_fixed_order(cells, found["rows"], "cell")
+    model = method.fit(training.withColumn("features", array_to_vector("cell")))
+    return model.transform(points.withColumn("features", array_to_vector("point")))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import isqrt
 
-_ROWS_PER_PARTITION = 250_000
+from pyspark.sql import DataFrame
 
 
 def in_fixed_order(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """Lay out `count` rows by their unique `keys` alone.
 
     MLlib seeds its sampling per partition, so a seed only repeats a fit if every row is in the
-    same place as before.
+    same place as before. The number of partitions must therefore not depend on the cluster: it
+    is about 30 for a million rows and 1,000 for a billion.
     """
-    partitions = count // _ROWS_PER_PARTITION + 1
+    partitions = isqrt(count // 1000) + 1
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)

@@ -68,7 +68,10 @@ def predict_customer_segment(
     customers = customers.withColumn("features", array_to_vector("behaviour"))
     training = in_fixed_order(customers.where("split = 'train'"), stats["train"], "customer_id")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, minInstancesPerNode=2, seed=0)
-    model = forest.fit(training.withColumn("label", F.array_position(segments, F.col("segment")) - 1))
+    # Declaring the classes keeps all four in the model even if some have no training row.
+    classes = {"ml_attr": {"type": "nominal", "vals": list(SEGMENTS)}}
+    label = (F.array_position(segments, F.col("segment")) - 1).cast("double")
+    model = forest.fit(training.select("features", label.alias("label", metadata=classes)))
     predicted = segments[F.col("prediction").cast("int")].alias("predicted_segment")
     return model.transform(customers).select(*shown, predicted)
 

@@ -79,7 +79,9 @@ def scd2_merge(
     """
     if last_key is None:
         last_key = max(dimension.agg(F.max(rules.key)).first()[0] or 0, 0)
-    dated = feed.withColumn("valid_from", F.lit(effective).cast("date"))
+    omitted = set(rules.tracked) - set(feed.columns)
+    blanks = {name: F.lit(None).cast(dimension.schema[name].dataType) for name in omitted}
+    dated = feed.withColumns(blanks | {"valid_from": F.lit(effective).cast("date")})
     changes = latest_per_key(dated, [rules.member], rules.order_by)
     # Changes that open a version sort first, so their keys are consecutive.
     order = [F.desc("opens"), rules.order_by[-1]]

@@ -64,26 +64,30 @@ def timeline(dimension: DataFrame, by: str, key: str) -> DataFrame:
     )
 
 
-def lookup_as_of(rows: DataFrame, dimension: DataFrame, by: str, key: str, day: str) -> DataFrame:
-    """Add the `key` of the version that was valid on each row's `day`, null if there was none.
+def lookup_as_of(rows: DataFrame, stretches: DataFrame, by: str, day: str) -> DataFrame:
+    """Add from a `timeline` the key that was valid on each row's `day`, null if there was none.
 
     Stretches do not overlap, so a row matches at most one and needs no regrouping afterwards.
     """
-    stretches = _reshuffled(timeline(dimension, by, key), by).withColumnRenamed(by, "member")
+    stretches = _reshuffled(stretches, by).withColumnRenamed(by, "member")
     valid = F.expr(f"{by} = member AND {day} >= since AND (until IS NULL OR {day} < until)")
     return rows.join(stretches, valid, "left").drop("member", "since", "until")
 
 
-def restate_keys(facts: DataFrame, dimension: DataFrame, member: str, key: str) -> DataFrame:
-    """Point facts at the current version of the member they name.
-
-    A key stays as it is if it is null, unknown, or its member has no current version.
-    """
+def superseded_keys(dimension: DataFrame, member: str, key: str) -> DataFrame:
+    """(key, current_key) for each version whose member has another one as its current version."""
     targets = current_keys(dimension, member, key).withColumnRenamed(key, "current_key")
-    moves = (
+    return (
         lookup(dimension.select(key, member), targets, member, how="inner")
         .where(f"{key} != current_key")
         .select(key, "current_key")
     )
-    moved = facts.join(moves, key, "left")
+
+
+def restate_keys(facts: DataFrame, superseded: DataFrame, key: str) -> DataFrame:
+    """Point facts at the current version of the member they name, given its `superseded_keys`.
+
+    A key stays as it is if it is null, unknown, or its member has no current version.
+    """
+    moved = facts.join(superseded, key, "left")
     return moved.withColumn(key, F.coalesce("current_key", key)).select(facts.columns)

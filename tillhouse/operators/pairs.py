@@ -1,13 +1,14 @@
 """Exact counts of the item pairs that share many baskets.
 
-Pairing everything in every basket is quadratic in its size, and a till that reuses one ticket id
-makes a basket of the whole assortment. Three things keep the work in bounds without losing a pair:
-
-* Items in fewer than `min_baskets` baskets cannot be in a frequent pair and are dropped.
-* Each item sets aside its `min_baskets - 1` largest baskets, if they are oversized. Two items that
-  share `min_baskets` baskets still meet in the smallest of those, so the baskets set aside are
-  never paired up; they are only looked up for pairs found elsewhere. This is the prefix filter of
-  Chaudhuri, Ganti and Kaushik (2006).
+Pairing everything in a basket is quadratic in its size, and a till that reuses one ticket id makes
+a basket of the whole assortment. So only baskets of bounded size are paired up directly, inside
+their row, with the counts combined before the shuffle. Oversized ones take another way, which
+loses no pair:
+
+* Each item sets aside its `min_baskets - 1` largest oversized baskets. Two items that share
+  `min_baskets` baskets still meet in the smallest of those, so what is set aside is never paired
+  up; it is only looked up for the pairs found elsewhere. This is the prefix filter of Chaudhuri,
+  Ganti and Kaushik (2006).
 * What remains of an oversized basket is cut into chunks and paired chunk by chunk, so that no row
   or task holds a whole one.
 """
@@ -17,68 +18,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialized
+from tillhouse.sources.scratch import materialized, observed, sized
 
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(entries: DataFrame, min_baskets: int, chunk_size: int = 128) -> DataFrame:
+def frequent_pairs(lines: DataFrame, min_baskets: int, chunk_size: int = 400) -> DataFrame:
     """From (basket, item) rows, the pairs of items that share at least `min_baskets` baskets.
 
     Returns `item_a` < `item_b`, the number of `baskets` that hold both, the numbers `baskets_a`
     and `baskets_b` that hold each, and the number of `all_baskets`. A basket is oversized above
-    `chunk_size` items; that setting does not affect the result.
+    `chunk_size` different items; that setting does not affect the result.
     """
     if min_baskets < 1 or chunk_size < 1:
         raise ValueError("min_baskets and chunk_size must be at least 1")
-    entries, _ = materialized(entries.select("basket", "item").distinct())
-    sizes, stats = materialized(
-        entries.groupBy("basket").agg(F.expr("count(1) AS size")), largest=F.max("size")
-    )
-    support = (
-        entries.groupBy("item").agg(F.expr("count(1) AS support")).where(f"support >= {min_baskets}")
-    )
-    entries = lookup(entries, support.select("item"), "item", how="left_semi")
-
-    if (stats["largest"] or 0) <= chunk_size:
-        counts = _counted(_pairs_within(_chunks(entries, "basket")))
+    lines = lines.select("basket", "item")
+    lengths, baskets = observed(_sizes(lines))
+    large = _oversized_entries(lines, lengths, chunk_size)
+    if large is None:
+        counts = _counted(_pairs_within(_item_sets(lines, "basket")))
     else:
-        oversized = sizes.where(f"size > {chunk_size}")
-        counts = _count_with_oversized(entries, oversized, min_baskets, chunk_size)
+        counts = _count_with_oversized(lines, large, min_baskets, chunk_size)
 
-    pairs = counts.where(f"baskets >= {min_baskets}")
+    # An item is also paired with itself, which counts its own baskets in the same pass.
+    frequent, _ = materialized(counts.where(f"baskets >= {min_baskets}"))
+    pairs, singles = frequent.where("item_a < item_b"), frequent.where("item_a = item_b")
     for side in "ab":
-        totals = support.selectExpr(f"item AS item_{side}", f"support AS baskets_{side}")
-        pairs = lookup(pairs, totals, f"item_{side}", how="inner")
+        totals = singles.selectExpr(f"item_{side}", f"baskets AS baskets_{side}")
+        pairs = pairs.join(totals, f"item_{side}")
     return pairs.selectExpr(
-        *_PAIR, "baskets", "baskets_a", "baskets_b", f"{stats['rows']}L AS all_baskets"
+        *_PAIR, "baskets", "baskets_a", "baskets_b", f"{baskets.get['rows']}L AS all_baskets"
     )
 
 
+def _sizes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("basket").agg(F.expr("count(1) AS size"))
+
+
+def _oversized_entries(lines: DataFrame, lengths: DataFrame, limit: int) -> DataFrame | None:
+    """The distinct (basket, item, size) of oversized baskets, or None if there are none.
+
+    Counting lines is far cheaper than counting different items, and clears nearly every basket.
+    """
+    suspects, found = materialized(lengths.where(f"size > {limit}").select("basket"))
+    if not found["rows"]:
+        return None
+    entries, _ = materialized(lines.join(suspects, "basket").distinct())
+    oversized, found = materialized(_sizes(entries).where(f"size > {limit}"))
+    return entries.join(oversized, "basket") if found["rows"] else None
+
+
 def _count_with_oversized(
-    entries: DataFrame, oversized: DataFrame, min_baskets: int, chunk_size: int
+    lines: DataFrame, large: DataFrame, min_baskets: int, chunk_size: int
 ) -> DataFrame:
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    large, _ = materialized(entries.join(oversized, "basket"))
-    set_aside, _ = materialized(
-        large.withColumn("place", F.row_number().over(largest_first))
-        .where(f"place < {min_baskets}")
-        .select("basket", "item")
-    )
-    remaining = large.join(set_aside, ["basket", "item"], "left_anti").selectExpr(
-        "basket",
-        "item",
-        f"int(ceil(size / {chunk_size})) AS chunks",
-        f"int(pmod(xxhash64(item), ceil(size / {chunk_size}))) AS chunk",
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    oversized, set_aside = sized(
+        large.select("basket").distinct(),
+        large.withColumn("place", place).where(f"place < {min_baskets}").select("basket", "item"),
     )
-    chunks = _chunks(remaining, "basket", "chunks", "chunk")
-    ordinary = _chunks(entries.join(oversized, "basket", "left_anti"), "basket")
+    chunks = _chunks(large.join(set_aside, ["basket", "item"], "left_anti"), chunk_size)
+    ordinary = _item_sets(lines.join(oversized, "basket", "left_anti"), "basket")
     found, _ = materialized(
-        _counted(_pairs_within(ordinary).union(_pairs_within(chunks)).union(_pairs_across(chunks)))
+        _counted(
+            _pairs_within(ordinary)
+            .union(_pairs_within(chunks))
+            .union(_pairs_across(chunks))
+            .union(set_aside.select("item", "item"))
+        )
+    )
+    (missed,) = sized(_counted(_shared_set_aside(found.where("item_a < item_b"), set_aside, large)))
+    return found.join(missed.withColumnRenamed("baskets", "missed"), _PAIR, "left").selectExpr(
+        *_PAIR, "baskets + coalesce(missed, 0) AS baskets"
     )
-    missed = _counted(_shared_set_aside(found, set_aside, large))
-    return found.union(missed).groupBy(*_PAIR).agg(F.expr("sum(baskets) AS baskets"))
 
 
 def _shared_set_aside(pairs: DataFrame, set_aside: DataFrame, large: DataFrame) -> DataFrame:
@@ -93,26 +104,40 @@ def _shared_set_aside(pairs: DataFrame, set_aside: DataFrame, large: DataFrame)
     return shared.select(*_PAIR, "basket").distinct()
 
 
-def _chunks(entries: DataFrame, *keys: str) -> DataFrame:
-    return entries.groupBy(*keys).agg(F.expr("sort_array(collect_list(item)) AS items"))
+def _item_sets(lines: DataFrame, *keys: str) -> DataFrame:
+    """Only for groups that are known to hold no more than about one chunk."""
+    return lines.groupBy(*keys).agg(F.expr("sort_array(collect_set(item)) AS items"))
 
 
-def _pairs_within(chunks: DataFrame) -> DataFrame:
-    return chunks.selectExpr("items", "posexplode(items) AS (position, item_a)").selectExpr(
-        "item_a", "explode(slice(items, position + 2, size(items))) AS item_b"
+def _chunks(entries: DataFrame, chunk_size: int) -> DataFrame:
+    (counts,) = sized(_sizes(entries).selectExpr("basket", f"ceil(size / {chunk_size}) AS chunks"))
+    cut = entries.join(counts, "basket").withColumn("chunk", F.expr("pmod(xxhash64(item), chunks)"))
+    return _item_sets(cut, "basket", "chunks", "chunk")
+
+
+def _pairs_within(item_sets: DataFrame) -> DataFrame:
+    return item_sets.selectExpr("items", "posexplode(items) AS (position, item_a)").selectExpr(
+        "item_a", "explode(slice(items, position + 1, size(items))) AS item_b"
     )
 
 
 def _pairs_across(chunks: DataFrame) -> DataFrame:
-    """Each two chunks of a basket meet under a join key of their own, and so in any task."""
+    """Each two chunks of a basket meet under a key of their own, and so spread over all tasks.
+
+    The number of partitions is given because Spark would merge them by their small size, not
+    knowing how much they expand.
+    """
+    meeting = ["basket", "one", "other"]
+    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     earlier = chunks.where("chunk < chunks - 1").selectExpr(
         "basket", "chunk AS one", "explode(sequence(chunk + 1, chunks - 1)) AS other", "items"
     )
     later = chunks.where("chunk > 0").selectExpr(
-        "basket", "explode(sequence(0, chunk - 1)) AS one", "chunk AS other", "items AS partners"
+        "basket", "explode(sequence(0L, chunk - 1)) AS one", "chunk AS other", "items AS partners"
     )
     return (
-        earlier.join(later.hint("merge"), ["basket", "one", "other"])
+        earlier.repartition(tasks, *meeting)
+        .join(later.repartition(tasks, *meeting), meeting)
         .selectExpr("explode(items) AS item", "partners")
         .selectExpr("item", "explode(partners) AS partner")
         .selectExpr("least(item, partner) AS item_a", "greatest(item, partner) AS item_b")

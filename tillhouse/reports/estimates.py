@@ -7,13 +7,18 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.measures import DISTINCT_COUNTS, summarize
+from tillhouse.operators.ranking import assign_keys
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Source, open_star
 
 # 2^14 registers: about 8 KB per sketch and a standard error of 0.8%.
 _SKETCH_BITS = 14
 _SKETCHED = ("tickets", "customers")
 
+_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
 # Task sketches are merged in this many groups first, so that no one task has to merge them all.
 _MERGE_GROUPS = 256
 
@@ -52,15 +57,33 @@ def approx_ticket_percentiles(
     Each is the value of a real ticket whose rank is within 1 / `accuracy` of the one asked for.
     """
     lines = open_star(spark, source).table("fact_sales").where("ticket_id IS NOT NULL")
-    return (
-        summarize(lines, ["store_key", "date_key", "ticket_id"], "sales")
-        .groupBy("store_key")
-        .agg(
-            F.expr("count(1) AS tickets"),
-            F.percentile_approx("sales", [0.5, 0.9, 0.99], accuracy).alias("found"),
-        )
-        .selectExpr("store_key", "tickets", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
+    tickets = summarize(lines, ["store_key", "date_key", "ticket_id"], "sales")
+    sketched = F.percentile_approx("sales", list(_PERCENTILES.values()), accuracy)
+    picks = [f"found[{index}] AS {name}" for index, name in enumerate(_PERCENTILES)]
+    # The sketch holds doubles, which lose the cents of an amount with more than 15 digits.
+    blurred = F.expr(" OR ".join(f"abs({name}) >= 1E13" for name in _PERCENTILES))
+    stores, found = materialized(
+        tickets.groupBy("store_key")
+        .agg(F.expr("count(1) AS tickets"), sketched.alias("found"))
+        .selectExpr("store_key", "tickets", *picks),
+        blurred=F.bool_or(blurred),
+    )
+    if not found["blurred"]:
+        return stores
+    doubtful = tickets.join(stores.where(blurred), "store_key", "left_semi")
+    return stores.where(~blurred).union(_exact_percentiles(doubtful))
+
+
+def _exact_percentiles(tickets: DataFrame) -> DataFrame:
+    ranked = assign_keys(tickets, "position", ["store_key", "sales", "date_key", "ticket_id"])
+    spans = ranked.groupBy("store_key").agg(
+        F.expr("min(position) - 1 AS before"), F.expr("count(1) AS tickets")
+    )
+    picks = (
+        F.expr(f"min(if(position - before >= {share} * tickets, sales, NULL)) AS {name}")
+        for name, share in _PERCENTILES.items()
     )
+    return lookup(ranked, spans, "store_key").groupBy("store_key", "tickets").agg(*picks)
 
 
 def approx_best_sellers(

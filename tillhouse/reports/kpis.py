@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,8 @@ from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.calendar import calendar_attributes
 from tillhouse.functions.numbers import formatted, rounded_percent, rounded_ratio
-from tillhouse.operators.measures import DISTINCT_COUNTS, aggregate, presum, summarize
+from tillhouse.operators.measures import summarize
+from tillhouse.operators.subtotals import subtotals
 from tillhouse.reports.views import current_lines
 from tillhouse.sources.warehouse import Source, open_star
 
@@ -65,17 +65,8 @@ def customer_kpis(
 def sales_hierarchy_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Sales of current products and stores with every subtotal over year, region and category.
 
-    A null means "all". Tickets and customers are counted exactly at each level. A plain cube with
-    two distinct counts would copy every line 24 times, so each measure is first reduced to the
-    finest level and only that is cubed.
+    A null means "all". Tickets and customers are counted exactly at each level.
     """
-    by = ["year", "region", "category"]
-    sums, counts = ("units", "sales", "margin"), ("tickets", "customers")
     lines = current_lines(open_star(spark, source), ["year"], ["category"], ["region"])
-    finest = presum(lines, *by)
-    parts = [finest.cube(*by).agg(*(aggregate(finest, name) for name in sums))]
-    for name in counts:
-        seen = lines.select(*by, DISTINCT_COUNTS[name]).distinct()
-        parts.append(seen.cube(*by).agg(aggregate(seen, name)))
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return stacked.groupBy(*by).agg(*(F.max(name).alias(name) for name in (*counts, *sums)))
+    measures = ("tickets", "customers", "units", "sales", "margin")
+    return subtotals(lines, ["year", "region", "category"], *measures)

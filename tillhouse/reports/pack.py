@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money
+from tillhouse.parallel import side_by_side
 from tillhouse.reports import budget, customers, inventory, kpis, periods, products, stores
 from tillhouse.sources.tables import Snapshot, TableSet
 from tillhouse.sources.warehouse import Source, open_star
@@ -43,27 +42,21 @@ def standing_reports(as_of: date | datetime) -> dict[str, Report]:
 
 
 def publish_reports(
-    spark: SparkSession, source: Source, as_of: date | datetime, output: str, at_once: int = 6
+    spark: SparkSession, source: Source, as_of: date | datetime, output: str
 ) -> Snapshot:
     """Run the pack over one state of `source` and store each report in a folder below `output`.
 
     The new reports replace the earlier ones together, when the last is written, so a dashboard
-    never mixes two states. `at_once` of them run side by side, because the tail of one report
-    leaves most of a cluster idle.
+    never mixes two states.
     """
     star = open_star(spark, source)
     outputs = TableSet(spark, output)
-    with outputs.transaction() as transaction, ThreadPoolExecutor(at_once) as pool:
+    with outputs.transaction() as transaction:
 
         def publish(name: str, report: Report) -> None:
             transaction.replace(name, report(spark, star))
 
-        running = [
-            pool.submit(inheritable_thread_target(spark)(publish), name, report)
-            for name, report in standing_reports(as_of).items()
-        ]
-        for report in running:
-            report.result()
+        side_by_side(spark, *(partial(publish, *named) for named in standing_reports(as_of).items()))
     return outputs.snapshot()
 
 

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.dates import as_date, months_before
-from tillhouse.functions.numbers import exact_sum, money, percent, percent_reaches, rounded_percent
+from tillhouse.functions.numbers import (
+    MONEY_SUM,
+    exact_sum,
+    percent,
+    percent_reaches,
+    rounded_percent,
+)
 from tillhouse.operators.measures import aggregate, presum, summarize, summarize_top
 from tillhouse.operators.ranking import running_totals
 from tillhouse.schema import MONEY, PRODUCT, STORE
@@ -205,8 +211,8 @@ def margin_at_product_cost(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.expr("count(1) AS lines"),
             F.expr("count(cost_price) AS costed_lines"),
-            money("sum(if(cost_price IS NULL, NULL, margin))").alias("booked_margin"),
-            money("sum(true_margin)").alias("true_margin"),
+            exact_sum("if(cost_price IS NULL, NULL, margin)", MONEY).alias("booked_margin"),
+            F.sum("true_margin").try_cast(MONEY_SUM).alias("true_margin"),
             F.expr("count_if(true_margin < 0) AS loss_lines"),
         )
     )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.lookup import lookup, restate_keys
+from tillhouse.operators.lookup import lookup, restate_keys, superseded_keys
 from tillhouse.operators.measures import presum
 from tillhouse.schema import CUSTOMER, PRODUCT, STORE
+from tillhouse.sources.scratch import sized
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
 
@@ -21,9 +22,9 @@ _RESTATED = (PRODUCT, CUSTOMER, STORE)
 
 
 def _restate(star: Star, lines: DataFrame) -> DataFrame:
-    for dimension in _RESTATED:
-        versions = star.table(dimension.table.name)
-        lines = restate_keys(lines, versions, dimension.member, dimension.key)
+    moves = sized(*(superseded_keys(star.table(d.table.name), d.member, d.key) for d in _RESTATED))
+    for dimension, superseded in zip(_RESTATED, moves):
+        lines = restate_keys(lines, superseded, dimension.key)
     return lines
 
 

@@ -25,6 +25,11 @@ class DocumentFolder:
     def exists(self) -> bool:
         return self._files.exists(self._folder)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names of the folder's entries that match a glob pattern."""
+        found = self._files.globStatus(self._make_path(self._folder, pattern))
+        return [status.getPath().getName() for status in found or ()]
+
     def read_last(self) -> dict[str, Any] | None:
         """The document whose name sorts last, or None if there is none."""
         found = self._files.globStatus(self._make_path(self._folder, "*.json"))

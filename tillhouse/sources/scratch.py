@@ -9,13 +9,15 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from functools import cache
+from functools import cache, partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.parallel import side_by_side
+
 
 @cache
 def _temporary_folder() -> str:
@@ -64,3 +66,14 @@ def materialized(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[st
     measured, observation = observed(rows, **metrics)
     measured.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder), observation.get
+
+
+def sized(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize lookup tables that are about to be joined to a fact.
+
+    Spark takes the result of any join for huge, and would start shuffling the fact before finding
+    out otherwise. Given the real size, it broadcasts a table that is under its threshold and
+    shuffles only for one that is not.
+    """
+    written = side_by_side(tables[0].sparkSession, *(partial(materialized, t) for t in tables))
+    return [table for table, _ in written]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import Calendar
 from tillhouse.schema import DIM_DATE, TABLES, Dimension, Table
+from tillhouse.sources.files import DocumentFolder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,6 +19,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def tables_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the warehouse's tables that a folder holds."""
+    present = DocumentFolder(spark, str(folder)).matching("*.parquet")
+    return [name for name in TABLES if f"{name}.parquet" in present]
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table from a folder of tables, with its declared schema."""
     return spark.read.schema(table.schema).parquet(table_path(folder, table.name))

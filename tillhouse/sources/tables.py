@@ -171,13 +171,15 @@ class Transaction(Snapshot):
         entry.last_key = None
         self.changed = True
 
-    def append(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
-        """Add rows to a table, leaving its earlier files alone."""
+    def append(
+        self, name: str, rows: DataFrame, last_key: int | None = None, **metrics: Column
+    ) -> Written:
+        """Add rows to a table, leaving its earlier files alone. Give its `last_key` if known."""
         part, written = self._write(name, rows, metrics)
         if written.count:
             entry = self.entry(name)
             entry.parts.append(part)
-            entry.last_key = None
+            entry.last_key = last_key
         return written
 
     def replace(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
@@ -236,8 +238,10 @@ class Transaction(Snapshot):
         schema = rows.schema
         if entry.monthly:
             schema = StructType([column for column in schema if column.name != "year_month"])
-            # Rebalancing gathers a quiet month into one file and splits a busy one over many.
-            rows = rows.withColumn("year_month", F.expr(YEAR_MONTH)).hint("rebalance", "year_month")
+            # Gathering runs of four days keeps late rows from making a tiny file in every task,
+            # while a month is still written in parallel. Rebalancing splits a busy run further.
+            places = {"year_month": F.expr(YEAR_MONTH), "_days": F.expr("date_key div 4")}
+            rows = rows.withColumns(places).hint("rebalance", "_days").drop("_days")
             rows, observation = observed(rows, **metrics)
             order = [key for key in ("year_month", "date_key", "store_key") if key in rows.columns]
             writer = rows.sortWithinPartitions(*order).write.partitionBy("year_month")
@@ -268,6 +272,24 @@ class TableSet:
         """A table as last committed."""
         return self.snapshot().read(name)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has gathered many appends or upserts as one part."""
+        with self.transaction() as transaction:
+            transaction.compact(name)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of failed or superseded writes.
+
+        Nothing here ever deletes them. That is safe once no job that began before the last commit,
+        and no load, is still running.
+        """
+        unused = []
+        for name, entry in self.snapshot().entries.items():
+            folder = DocumentFolder(self.spark, f"{self.root}/{name}")
+            left = set(folder.matching(f"{_OWN_PART}*")) - {*entry.parts, *entry.upserts}
+            unused += [f"{folder.path}/{part}" for part in sorted(left)]
+        return unused
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit all changes made in the block when it ends, or none of them if it raises."""
