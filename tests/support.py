@@ -140,6 +140,7 @@ class FailingWarehouse(Warehouse):
         self._table = table
 
     def commit(self, transaction) -> None:
-        if transaction.entries.get(self._table) != self.snapshot().entries.get(self._table):
+        before, after = transaction.base["tables"], transaction.manifest()["tables"]
+        if before.get(self._table) != after.get(self._table):
             raise CommitFailure(f"cannot commit {self._table}")
         super().commit(transaction)

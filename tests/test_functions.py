@@ -30,7 +30,8 @@ def test_calendar_agrees_with_python(spark):
         assert (day.date_key, day.iso_week) == (key_of(today), today.isocalendar().week)
         assert (day.weekday, day.is_weekend) == (today.isoweekday() % 7 + 1, today.weekday() > 4)
         assert (day.is_month_end, day.is_year_end) == (tomorrow.day == 1, tomorrow.year > day.year)
-        assert (day.quarter_name, day.half) == (f"T{(today.month + 2) // 3}", (today.month + 5) // 6)
+        assert day.quarter_name == f"T{(today.month + 2) // 3}"
+        assert day.half == (today.month + 5) // 6
 
 
 def test_calendar_takes_its_own_names_and_holidays(spark):

@@ -109,9 +109,11 @@ def test_merging_day_by_day_equals_rebuilding_and_a_repeat_changes_nothing(rows)
 def test_overwriting_reaches_every_version_and_inserts_nothing(rows):
     priced = {"sale_price": 3}
     dimension = rows("dim_product", priced | {"is_current": False}, priced, priced | {"sku": "B"})
-    feed = rows("stg_products", {"sale_price": 9}, {"sale_price": None}, {"sku": "Z"}, {"sku": None})
+    corrections = [{"sale_price": 9}, {"sale_price": None}, {"sku": "Z"}, {"sku": None}]
+    feed = rows("stg_products", *corrections)
     corrected = overwrite_versions(dimension, feed, "sku", ["sale_price"]).orderBy("product_key")
-    assert values(corrected, "sale_price", "overwritten") == [(None, True), (None, True), (3, False)]
+    assert values(corrected, "sale_price") == [None, None, 3]
+    assert values(corrected, "overwritten") == [True, True, False]
 
 
 def test_shifting_twice_keeps_the_previous_value(rows):

@@ -80,7 +80,9 @@ def test_each_staged_line_is_loaded_or_quarantined_exactly_once(rows, warehouse)
         (5, "bad_price"),
     ]
     assert bag(warehouse.table("stg_sales"), "processed") == {True: 7, None: 1}
-    assert runs(warehouse, "status", "rows_inserted") == [("load_sales", "Fin", n) for n in (2, 1, 0)]
+    assert runs(warehouse, "status", "rows_inserted") == [
+        ("load_sales", "Fin", inserted) for inserted in (2, 1, 0)
+    ]
 
 
 def test_product_load_derives_the_margin_and_quarantines_with_reasons(rows, warehouse):
@@ -94,7 +96,8 @@ def test_product_load_derives_the_margin_and_quarantines_with_reasons(rows, ware
     rows.store(warehouse, dim_product=[{"sale_price": 10}, {"sku": "B"}], stg_products=feed)
     assert dimensions.load_products(warehouse, NOW) == LoadResult(5, 2, inserted=2, updated=1)
     stored = warehouse.table("dim_product").orderBy("product_key")
-    assert values(stored, "sku", "valid_to", "version", "margin_pct", "created_at", "updated_at") == [
+    shown = ("sku", "valid_to", "version", "margin_pct", "created_at", "updated_at")
+    assert values(stored, *shown) == [
         ("A", date(2024, 3, 9), 2, None, None, None),
         ("B", None, 1, None, None, None),
         ("A", None, 1, 25, NOW, NOW),
@@ -127,7 +130,8 @@ def test_all_three_kinds_of_change_can_follow_each_other(rows, warehouse):
     rows.store(warehouse, dim_customer=[{"segment": "Nuevo"}], stg_customers=[{"full_name": "New"}])
     changes = rows("stg_customers", {"segment": "VIP", "city": "Port"})
     for updated in (1, 0):
-        assert dimensions.shift_dimension(warehouse, CUSTOMER, changes, "segment").updated == updated
+        result = dimensions.shift_dimension(warehouse, CUSTOMER, changes, "segment")
+        assert result.updated == updated
     dimensions.load_customers(warehouse, NOW)
     assert dimensions.correct_dimension(warehouse, CUSTOMER, changes, ["city"]).updated == 2
     stored = warehouse.table("dim_customer").orderBy("customer_key")

@@ -82,7 +82,8 @@ def test_forecasts_beat_the_last_week_and_ignore_later_sales(spark, star, folder
     found = closing.forecast_store_sales(spark, star).collect()
 
     def last_week(row):
-        return sold.get((row.store_id, key_of(date(2025, 7, 28) + timedelta(row.date.weekday()))), 0)
+        same_weekday = date(2025, 7, 28) + timedelta(row.date.weekday())
+        return sold.get((row.store_id, key_of(same_weekday)), 0)
 
     def error(forecast):
         return sum((float(row.actual) - forecast(row)) ** 2 for row in found)

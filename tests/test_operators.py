@@ -16,11 +16,11 @@ from tillhouse.operators.conform import columns_at_fault, conform, screen
 from tillhouse.operators.hierarchy import roll_up
 from tillhouse.operators.integrity import orphan_keys, repeated_keys
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.lookup import lookup_as_of, timeline
 from tillhouse.operators.measures import aggregate, presum, summarize
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.ranking import assign_keys, keys_after, running_totals
 from tillhouse.operators.subtotals import subtotals
+from tillhouse.operators.timeline import Timeline
 from tillhouse.schema import DIM_PRODUCT
 
 MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -61,7 +61,9 @@ def test_running_totals_carry_over_between_blocks(spark):
 
 
 def test_the_latest_row_wins_whole_with_its_nulls(rows):
-    table = rows.plain(key=[1, 1, 1, None], at=[5, 5, None, None], id=[1, 2, 3, 4], v=[7, None, 9, 1])
+    table = rows.plain(
+        key=[1, 1, 1, None], at=[5, 5, None, None], id=[1, 2, 3, 4], v=[7, None, 9, 1]
+    )
     assert bag(latest_per_key(table, ["key"], ["at", "id"]), "id", "v") == {(2, None): 1, (4, 1): 1}
     assert bag(latest_per_key(table, ["key"], ["id"]), "id", "at") == {(3, None): 1, (4, None): 1}
 
@@ -85,8 +87,8 @@ def test_lookup_as_of_takes_the_highest_valid_key(rows):
         return member, day, max(valid, default=None)
 
     lines = rows.plain(product_id=[m for m, _ in probes], day=[day for _, day in probes])
-    stretches = timeline(rows("dim_product", *versions), "product_id", "product_key")
-    found = lookup_as_of(lines, stretches, "product_id", "day")
+    timeline = Timeline.of(rows("dim_product", *versions), "product_id", "product_key")
+    found = timeline.look_up(lines, "day")
     assert bag(found) == Counter(expected(*probe) for probe in probes)
 
 

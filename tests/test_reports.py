@@ -95,7 +95,8 @@ def test_growth_share_classes_go_by_unrounded_values(spark, rows):
         for day, total in zip((20240315, 20240615), totals)
     ]
     star = rows.star(dim_product=[{}] * 5, fact_sales=lines)
-    assert values(products.bcg_matrix(spark, star, date(2024, 8, 15)), "growth_pct", "quadrant") == [
+    found = products.bcg_matrix(spark, star, date(2024, 8, 15))
+    assert values(found, "growth_pct", "quadrant") == [
         (10, "ESTRELLA"),
         (10, "VACA"),
         (10, "INTERROGANTE"),
@@ -251,4 +252,5 @@ def test_accounts_are_linked_by_equal_identifiers_of_one_kind(spark, rows):
     ]
     versions = [dict(zip(("customer_id", "document_number", "email"), one)) for one in accounts]
     found = duplicate_customer_groups(spark, rows.star(dim_customer=versions))
-    assert sorted(values(found)) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1)]
+    groups = values(found.orderBy("customer_id"), "group_id", "group_size")
+    assert groups == [(1, 3), (1, 3), (1, 3), (4, 1), (5, 1), (6, 1)]

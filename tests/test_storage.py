@@ -1,6 +1,7 @@
 """Transactions, upserts, the run log and scratch space."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -62,7 +63,41 @@ def test_a_reader_keeps_its_version_while_a_table_is_rewritten_from_itself(spark
     assert values(spark.read.parquet(unused)) == [0]
 
 
-def test_the_second_of_two_writers_fails(spark, tables):
+def test_a_delivery_and_another_table_can_arrive_during_a_load(spark, tables):
+    with tables.transaction() as transaction:
+        transaction.append("staged", spark.range(2))
+    with tables.transaction() as load:
+        load.append("loaded", load.consume("staged"))
+        with tables.transaction() as meanwhile:
+            meanwhile.append("staged", spark.range(7, 8))
+            meanwhile.append("other", spark.range(1))
+    after = tables.snapshot()
+    assert [after.read(name).count() for name in ("staged", "loaded", "other")] == [3, 2, 1]
+    assert values(after.unconsumed("staged")) == [7]
+
+
+def test_no_commit_is_lost_among_many_at_once(spark, tables):
+    def claim(name):
+        with tables.transaction() as transaction:
+            transaction.claim(name)
+
+    names = {f"job {number}" for number in range(18)}
+    side_by_side(spark, *(partial(claim, name) for name in names))
+    assert set(tables.snapshot().applied) == names
+
+
+def test_upserts_do_not_pile_up(rows, tables, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.tables.MAX_UPSERTS", 3)
+    for value in range(4):
+        with tables.transaction() as transaction:
+            change = rows.plain(key=[value % 2], value=[value])
+            transaction.declare("t", change.schema, merge_keys=["key"])
+            transaction.upsert("t", change)
+    assert len(tables.snapshot().entry("t").upserts) == 1
+    assert bag(tables.table("t")) == {(0, 2): 1, (1, 3): 1}
+
+
+def test_the_second_of_two_writers_to_one_table_fails(spark, tables):
     with pytest.raises(ConcurrentWriteError), tables.transaction() as slow:
         slow.append("a", spark.range(5))
         with tables.transaction() as quick:

@@ -55,7 +55,8 @@ def test_the_sales_stream_equals_the_batch_load(spark, folders, tmp_path):
 
     assert (Path(streamed.root) / "_streams/stream_sales_load/commits/2").exists()
     for name in ("fact_sales", "rejected_stg_sales"):
-        assert bag(streamed.table(name).drop("sales_key")) == bag(batch.table(name).drop("sales_key"))
+        expected = bag(batch.table(name).drop("sales_key"))
+        assert bag(streamed.table(name).drop("sales_key")) == expected
     assert set(bag(streamed.table("fact_sales"), "sales_key").values()) == {1}
 
 
@@ -77,7 +78,8 @@ def test_sales_load_once_against_the_dimensions_of_the_moment(rows, warehouse, a
 def test_store_days_take_late_lines_and_count_a_ticket_once(warehouse, arrive):
     job, nowhere = sales.stream_daily_store_kpis, {"store_id": None}
     arrive(job, warehouse, "stg_sales", {}, nowhere, {"sold_at": "2036-01-01", "ticket_id": None})
-    with_replay(arrive, job, warehouse, "stg_sales", {}, {"ticket_id": "t"}, nowhere, {"total": None})
+    later = [{}, {"ticket_id": "t"}, nowhere, {"total": None}]
+    with_replay(arrive, job, warehouse, "stg_sales", *later)
     shown = ("store_id", "date", "lines", "tickets", "avg_ticket")
     assert bag(warehouse.table(sales.STORE_DAYS), *shown) == {
         (1, date(2024, 1, 10), 3, 2, 15): 1,

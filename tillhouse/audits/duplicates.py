@@ -12,6 +12,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.sources.warehouse import Source, open_star
 
 _IDENTIFIERS = ("document_number", "email")
+_NORMALISED = f"translate(trim({{}}), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def duplicate_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -23,9 +24,7 @@ def duplicate_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
     address shared by millions gives as many links and not their square.
     """
     versions = open_star(spark, source).table("dim_customer")
-    normalised = (
-        f"translate(trim({name}), '{ascii_uppercase}', '{ascii_lowercase}')" for name in _IDENTIFIERS
-    )
+    normalised = map(_NORMALISED.format, _IDENTIFIERS)
     identifiers = versions.selectExpr(
         "customer_id", f"posexplode(array({', '.join(normalised)})) AS (kind, identifier)"
     ).where("identifier != ''")

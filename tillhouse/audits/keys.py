@@ -38,8 +38,8 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     checks["ticket_line"] = star.table("fact_sales"), ["ticket_id", "ticket_line"]
     checks["stock_day"] = star.table("fact_inventory"), ["date_key", "product_key", "store_key"]
     findings = (
-        repeated_keys(rows, keys).selectExpr(
-            f"'{name}' AS check_name", f"concat_ws('|', {', '.join(keys)}) AS key_value", "row_count"
+        repeated_keys(rows, keys).select(
+            F.lit(name).alias("check_name"), F.concat_ws("|", *keys).alias("key_value"), "row_count"
         )
         for name, (rows, keys) in checks.items()
     )

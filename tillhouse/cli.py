@@ -55,7 +55,8 @@ def init(spark: SparkSession, args: Namespace) -> object:
     names = tables_in(spark, args.history) if args.history else []
     history = {name: read_table(spark, args.history, TABLES[name]) for name in names}
     calendar = Calendar(*args.years, locale=args.locale)
-    return table_row_counts(spark, initial.bootstrap(spark, args.root, args.as_of, history, calendar))
+    warehouse = initial.bootstrap(spark, args.root, args.as_of, history, calendar)
+    return table_row_counts(spark, warehouse)
 
 
 def seed(spark: SparkSession, args: Namespace) -> object:

@@ -60,7 +60,7 @@ def percent(part: Operand, whole: Operand) -> Column:
 def rounded_ratio(amount: Operand, divisor: Operand, result: DecimalType) -> Column:
     """A quotient of amounts, rounded once, half away from zero; null if it does not fit `result`.
 
-    Spark's decimal division rounds to six places, and rounding that again is wrong for
+    Spark's decimal quotient is rounded to six places, and rounding that again is wrong for
     0.0049999. Taking off the remainder first cuts the quotient exactly, one place past the
     result's scale, which leaves the final cast as the only rounding.
     """

@@ -58,9 +58,8 @@ def bootstrap(
 
 def fill_calendar(warehouse: Warehouse, calendar: Calendar, as_of: date | datetime) -> LoadResult:
     """Replace the calendar, for example to add years. Reports on the warehouse follow it."""
-    return run_step(
-        warehouse, "fill_calendar", lambda transaction: _store_calendar(transaction, calendar, as_of)
-    )
+    work = partial(_store_calendar, calendar=calendar, as_of=as_of)
+    return run_step(warehouse, "fill_calendar", work)
 
 
 def _store_calendar(

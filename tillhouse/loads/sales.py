@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import as_datetime, date_key
 from tillhouse.loads.step import LoadResult, last_key, quarantine, run_step
 from tillhouse.operators.conform import Screened, screen, shaped
-from tillhouse.operators.lookup import current_keys, lookup, lookup_as_of, timeline
+from tillhouse.operators.lookup import current_keys, lookup
 from tillhouse.operators.ranking import keys_after
+from tillhouse.operators.timeline import Timeline
 from tillhouse.parallel import side_by_side
 from tillhouse.schema import DIMENSIONS, FACT_SALES, MONEY, STG_SALES, Dimension
-from tillhouse.sources.scratch import sized
 from tillhouse.sources.star import Star, with_computed
 from tillhouse.sources.tables import Transaction, Written
 from tillhouse.sources.warehouse import Warehouse
@@ -72,14 +73,14 @@ def with_dimension_keys(
     and customer and employee stay null.
     """
     lines = lines.withColumn("date_key", date_key("sold_at"))
-    keys_of = timeline if policy.by_sale_date else current_keys
-    tables = [keys_of(star.table(d.table.name), d.source_id, d.key) for d in dimensions]
+    lookups = [(star.table(d.table.name), d.source_id, d.key) for d in dimensions]
     if policy.by_sale_date:
-        for dimension, stretches in zip(dimensions, sized(*tables)):
-            lines = lookup_as_of(lines, stretches, dimension.source_id, day="date(sold_at)")
+        builders = (partial(Timeline.of, *arguments) for arguments in lookups)
+        for timeline in side_by_side(lines.sparkSession, *builders):
+            lines = timeline.look_up(lines, "date(sold_at)")
     else:
-        for dimension, keys in zip(dimensions, tables):
-            lines = lookup(lines, keys, dimension.source_id)
+        for versions, source_id, key in lookups:
+            lines = lookup(lines, current_keys(versions, source_id, key), source_id)
     mandatory = [dimension.key for dimension in dimensions if dimension.mandatory]
     return lines.withColumns({key: F.coalesce(key, F.lit(policy.unknown_key)) for key in mandatory})
 

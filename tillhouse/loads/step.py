@@ -50,7 +50,9 @@ def run_step(
         with warehouse.transaction() as transaction:
             result = work(transaction)
         counts.update(
-            rows_processed=result.pending, rows_inserted=result.inserted, rows_updated=result.updated
+            rows_processed=result.pending,
+            rows_inserted=result.inserted,
+            rows_updated=result.updated,
         )
     return result
 

@@ -44,9 +44,8 @@ def forecast_store_sales(
     history, _ = materialized(_unbroken(_daily_sales(star, learn_from, learn_to), learn_to))
     factor = _seasonal_factor(history)
     weight = F.pow(0.5, F.datediff(F.lit(learn_to), "date") / half_life_days)
-    levels = history.groupBy("store_id").agg(
-        F.try_divide(_exact_sum(weight * F.col("sales")), _exact_sum(weight * factor)).alias("level")
-    )
+    level = F.try_divide(_stable_sum(weight * F.col("sales")), _stable_sum(weight * factor))
+    levels = history.groupBy("store_id").agg(level.alias("level"))
     first, last = learn_to + timedelta(days=1), learn_to + timedelta(days=horizon_days)
     return (
         levels.withColumn("date", F.explode(F.sequence(F.lit(first), F.lit(last))))
@@ -99,6 +98,6 @@ def _seasonal_factor(history: DataFrame) -> Column:
     return factor
 
 
-def _exact_sum(term: Column) -> Column:
+def _stable_sum(term: Column) -> Column:
     """A sum of doubles would depend, in its last digits, on the order of the rows."""
     return F.sum(term.cast("decimal(38,12)")).cast("double")

@@ -78,7 +78,8 @@ def predict_customer_segment(
 
 def _behaviour(star: Star, today: date) -> DataFrame:
     """All of a customer's lines count toward amounts, but only plausible dates toward times."""
-    age = F.when(star.calendar.contains(last=today), F.datediff(F.lit(today), day_attribute("date")))
+    days_ago = F.datediff(F.lit(today), day_attribute("date"))
+    age = F.when(star.calendar.contains(last=today), days_ago)
     lines = star.table("fact_sales").join(star.versions(CUSTOMER, "customer_id"), CUSTOMER.key)
     buyers = summarize(
         lines.withColumn("age", age),

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reshuffled(table: DataFrame, *keys: str) -> DataFrame:
-    """Hide from the planner that an aggregate is already partitioned by its keys.
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join many rows, among which a key or null may be very common, to one row per key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come
-    straight from a shuffle, and Spark skips the shuffle for a side it has just grouped by the join
-    keys. `greatest(k, k)` is `k` to everyone but the planner. It costs nothing when the table
-    turns out small enough to be broadcast.
+    Spark broadcasts a table that is under its size threshold. Beyond that, adaptive execution
+    splits a hot key over many tasks, but only if both sides come straight from a shuffle, and
+    Spark skips the shuffle for a table that it has just grouped by the join keys. To the planner,
+    `greatest(k, k)` is a new column, which restores that shuffle at no other cost.
     """
-    return table.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
-
-
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join many rows, among which a key or null may be very common, to one row per key."""
-    return rows.join(_reshuffled(table, *keys), list(keys), how)
+    table = table.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
+    return rows.join(table, list(keys), how)
 
 
 def current_keys(dimension: DataFrame, by: str, key: str) -> DataFrame:
@@ -30,50 +26,6 @@ def current_keys(dimension: DataFrame, by: str, key: str) -> DataFrame:
     return dimension.where("is_current").groupBy(by).agg(F.max(key).alias(key))
 
 
-def timeline(dimension: DataFrame, by: str, key: str) -> DataFrame:
-    """Cut each member's history into stretches of days that have one key: (by, key, since, until).
-
-    `until` is exclusive and null for an open stretch. Where versions overlap the highest key
-    holds; gaps get no stretch. Versions with equal dates are merged first, so the work for one
-    member depends on how many different dates it has and not on how many rows.
-    """
-    periods = (
-        dimension.where("valid_to IS NULL OR valid_to >= valid_from")
-        .groupBy(by, "valid_from", "valid_to")
-        .agg(F.max(key).alias(key))
-        .repartition(by)
-    )
-    turns = (
-        periods.selectExpr(
-            f"{by} AS member", "explode(array(valid_from, date_add(valid_to, 1))) AS since"
-        )
-        .where("since IS NOT NULL")
-        .distinct()
-    )
-    covers = F.expr(f"member = {by} AND since >= valid_from AND since <= coalesce(valid_to, since)")
-    holders = turns.join(periods, covers, "left").groupBy("member", "since").agg(
-        F.max(key).alias(key)
-    )
-    in_order = Window.partitionBy("member").orderBy("since")
-    return (
-        holders.withColumn("before", F.lag(key).over(in_order))
-        .where(f"NOT ({key} <=> before)")
-        .withColumn("until", F.lead("since").over(in_order))
-        .where(f"{key} IS NOT NULL")
-        .selectExpr(f"member AS {by}", key, "since", "until")
-    )
-
-
-def lookup_as_of(rows: DataFrame, stretches: DataFrame, by: str, day: str) -> DataFrame:
-    """Add from a `timeline` the key that was valid on each row's `day`, null if there was none.
-
-    Stretches do not overlap, so a row matches at most one and needs no regrouping afterwards.
-    """
-    stretches = _reshuffled(stretches, by).withColumnRenamed(by, "member")
-    valid = F.expr(f"{by} = member AND {day} >= since AND (until IS NULL OR {day} < until)")
-    return rows.join(stretches, valid, "left").drop("member", "since", "until")
-
-
 def superseded_keys(dimension: DataFrame, member: str, key: str) -> DataFrame:
     """(key, current_key) for each version whose member has another one as its current version."""
     targets = current_keys(dimension, member, key).withColumnRenamed(key, "current_key")

@@ -77,7 +77,8 @@ def summarize_top(
     totals = summarize(presum(lines, key).join(members, key), by, rank_by)
     best = totals.orderBy(*best_first).limit(n).select(F.struct(*by).alias("leader"))
     leaders, _ = materialized(members.join(best, F.struct(*by) == F.col("leader"), "left_semi"))
-    return summarize(lines.join(leaders, key), by, *measures, **others).orderBy(*best_first).limit(n)
+    summary = summarize(lines.join(leaders, key), by, *measures, **others)
+    return summary.orderBy(*best_first).limit(n)
 
 
 def aggregate(lines: DataFrame, measure: str) -> Column:
@@ -97,7 +98,8 @@ def _sum(lines: DataFrame, column: str) -> Column:
 
 
 def _line_count(lines: DataFrame) -> Column:
-    return F.expr(f"coalesce(sum({_LINE_COUNT}), 0)" if _LINE_COUNT in lines.columns else "count(1)")
+    presummed = _LINE_COUNT in lines.columns
+    return F.expr(f"coalesce(sum({_LINE_COUNT}), 0)" if presummed else "count(1)")
 
 
 def _ingredients(measures: Sequence[str]) -> list[str]:

@@ -58,7 +58,7 @@ def running_totals(rows: DataFrame, order_by: Order, amount: str) -> DataFrame:
     for block in summaries:
         earlier[block["_block"]] = total
         total = _EXACT.add(total, block["amount"] or 0)
-    so_far = Window.partitionBy("_block").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_block").orderBy("_serial")
     running = F.sum(amount).over(so_far).cast(amount_type) + _by_block(earlier, "BD")
     return blocks.withColumns(
         {

@@ -45,7 +45,9 @@ def _distinct_counts(lines: DataFrame, by: Sequence[str], measure: str) -> DataF
         .count()
     )
     choices = [(f"finest.{name} AS {name}", f"NULL AS {name}") for name in by]
-    levels = ", ".join(f"struct({', '.join(level)})" for level in product(*choices))
-    groups = f"array_distinct(flatten(transform(footprint, finest -> array({levels}))))"
-    expanded = footprints.selectExpr("count", f"inline({groups})")
+    levels = ", ".join(
+        f"array_distinct(transform(footprint, finest -> struct({', '.join(level)})))"
+        for level in product(*choices)
+    )
+    expanded = footprints.selectExpr("count", f"inline(concat({levels}))")
     return expanded.groupBy(*by).agg(F.sum("count").alias(measure))

@@ -30,7 +30,7 @@ FULL_LOAD_TABLES = [*_DIMENSION_TABLES, *(table.name for table in FEEDS.values()
 
 
 def run_full_etl(spark: SparkSession, folder: str, as_of: datetime = CATCH_UP) -> DataFrame:
-    """Merge the three feeds into their dimensions, load the sales, and return each step's counts."""
+    """Merge the feeds into their dimensions, load the sales, and return each step's counts."""
     return full.run_full_etl(Warehouse.over(spark, folder, FULL_LOAD_TABLES), as_of)
 
 

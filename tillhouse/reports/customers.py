@@ -35,7 +35,8 @@ def top_customers(spark: SparkSession, source: Source, n: int = 20) -> DataFrame
     customers = star.current(CUSTOMER, "customer_id", "full_name", "segment", "city")
     measures = ("tickets", "units", "sales", "avg_line")
     dates = {"first_purchase": F.min("date"), "last_purchase": F.max("date")}
-    return summarize_top(star.dated("fact_sales", "date"), customers, "sales", n, *measures, **dates)
+    lines = star.dated("fact_sales", "date")
+    return summarize_top(lines, customers, "sales", n, *measures, **dates)
 
 
 def _lines_before(star: Star, as_of: date | datetime, *attributes: str) -> DataFrame:

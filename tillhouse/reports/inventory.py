@@ -35,7 +35,7 @@ def inventory_turnover(spark: SparkSession, source: Source, n: int = 20) -> Data
     """
     star = open_star(spark, source)
     by = ["sku", "name", "category"]
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("units_sold", "closing_stock", "shrinkage")]
+    sums = [F.sum(name).alias(name) for name in ("units_sold", "closing_stock", "shrinkage")]
     return (
         star.table("fact_inventory")
         .groupBy("product_key")
@@ -90,7 +90,7 @@ def inventory_kpis(
     reckons with 30 days of sales, which suits a monthly grain.
     """
     counts = open_star(spark, source).dated("fact_inventory", *calendar_attributes(by))
-    flows = [F.expr(f"sum({name}) AS {name}") for name in ("units_sold", "shrinkage")]
+    flows = [F.sum(name).alias(name) for name in ("units_sold", "shrinkage")]
     shelves = counts.groupBy(*dict.fromkeys([*by, *SHELF])).agg(
         F.expr("min_by(opening_stock, struct(date_key, inventory_key)) AS opening_stock"),
         F.expr("max_by(closing_stock, struct(date_key, inventory_key)) AS closing_stock"),

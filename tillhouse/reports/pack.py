@@ -56,7 +56,8 @@ def publish_reports(
         def publish(name: str, report: Report) -> None:
             transaction.replace(name, report(spark, star))
 
-        side_by_side(spark, *(partial(publish, *named) for named in standing_reports(as_of).items()))
+        reports = standing_reports(as_of).items()
+        side_by_side(spark, *(partial(publish, name, report) for name, report in reports))
     return outputs.snapshot()
 
 

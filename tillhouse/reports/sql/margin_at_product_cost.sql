@@ -5,6 +5,7 @@ WITH costed AS (
 )
 SELECT year, month, category, count(*) AS lines, count(cost_price) AS costed_lines,
        (sum(margin) FILTER (cost_price IS NOT NULL))::DECIMAL(28,2) AS booked_margin,
-       sum(earned)::DECIMAL(28,2) AS true_margin, count(*) FILTER (earned < 0) AS loss_lines
+       try_cast(sum(earned) AS DECIMAL(28,2)) AS true_margin,
+       count(*) FILTER (earned < 0) AS loss_lines
 FROM costed
 GROUP BY year, month, category

@@ -7,11 +7,14 @@ failing, so they go through Hadoop's file system client and not through a job.
 from __future__ import annotations
 
 import json
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_PUBLISHING = Lock()
+
 
 class DocumentFolder:
     """A folder of write-once JSON documents."""
@@ -42,7 +45,10 @@ class DocumentFolder:
             stream.close()
 
     def publish(self, name: str, document: dict[str, Any]) -> None:
-        """Make a document appear whole or not at all. Raises FileExistsError on a taken name."""
+        """Make a document appear whole or not at all. Raises FileExistsError on a taken name.
+
+        Between applications, that relies on a rename that refuses to overwrite, as HDFS has.
+        """
         draft = self._make_path(self._folder, f".{uuid4().hex}.draft")
         target = self._make_path(self._folder, f"{name}.json")
         stream = self._files.create(draft, False)
@@ -50,5 +56,8 @@ class DocumentFolder:
             stream.write(json.dumps(document).encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}.json")
+        with _PUBLISHING:
+            if not self._files.exists(target) and self._files.rename(draft, target):
+                return
+        error = FileExistsError if self._files.exists(target) else OSError
+        raise error(f"cannot publish {self.path}/{name}.json")

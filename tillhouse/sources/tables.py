@@ -7,13 +7,15 @@ write to a new folder, and counts only once a manifest names it:
     <root>/_manifests/<version>.json
 
 A job that fails before its manifest is published leaves folders that no reader sees. A reader
-keeps the version it opened, whatever is published later. One writer at a time is assumed.
+keeps the version it opened, whatever is published later. Jobs that change different tables can
+run at the same time; of two that change the same table, the later one fails.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
@@ -29,10 +31,14 @@ from tillhouse.sources.files import DocumentFolder
 from tillhouse.sources.scratch import observed
 
 _OWN_PART = "write="
+_LANES_PER_MONTH = 16
+
+# Reading a table means resolving all its upserts, so they are folded in when there are this many.
+MAX_UPSERTS = 20
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer published first. Nothing was changed, and the job can be run again."""
+    """Another job changed the same thing first. This one changed nothing and can be run again."""
 
 
 @dataclass
@@ -40,8 +46,8 @@ class TableEntry:
     """What the manifest records about a table.
 
     `parts` hold its rows, oldest first: own write folders, or paths of attached files. `upserts`
-    are write folders whose rows supersede earlier rows with the same `merge_keys`. The first
-    `consumed` parts have been taken by a load. `last_key` is the highest surrogate key, if known.
+    are write folders whose rows supersede earlier rows with the same `merge_keys`. `last_key` is
+    the highest surrogate key, if it is known.
     """
 
     schema: str
@@ -49,7 +55,6 @@ class TableEntry:
     merge_keys: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
-    consumed: int = 0
     last_key: int | None = None
 
 
@@ -75,8 +80,22 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _gathered_by_month(rows: DataFrame) -> DataFrame:
+    """Bring each month's rows into a few tasks, so that late rows do not make a tiny file in all.
+
+    Rebalancing splits whatever is still too large for one task, such as the current month.
+    """
+    lane = F.spark_partition_id() % _LANES_PER_MONTH
+    placed = rows.withColumns({"year_month": F.expr(YEAR_MONTH), "_lane": lane})
+    return placed.hint("rebalance", "year_month", "_lane").drop("_lane")
+
+
 class Snapshot:
-    """The tables under a root as of one manifest."""
+    """The tables under a root as of one manifest.
+
+    `applied` holds the claims made so far, and `consumed` how many of a table's parts loads have
+    taken.
+    """
 
     def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]):
         self.spark = spark
@@ -84,6 +103,7 @@ class Snapshot:
         self.version: int = manifest.get("version", 0)
         self.properties: dict[str, Any] = manifest.get("properties", {})
         self.applied: dict[str, int] = manifest.get("applied", {})
+        self.consumed: dict[str, int] = manifest.get("consumed", {})
         self.entries = {
             name: TableEntry(**entry) for name, entry in manifest.get("tables", {}).items()
         }
@@ -121,8 +141,7 @@ class Snapshot:
 
     def unconsumed(self, name: str) -> DataFrame:
         """The rows that no load has taken yet. Files of earlier deliveries are not opened."""
-        entry = self.entry(name)
-        return self.read_parts(name, entry.parts[entry.consumed :])
+        return self.read_parts(name, self.entry(name).parts[self.consumed.get(name, 0) :])
 
     def _scan(self, name: str, schema: str, parts: Sequence[str]) -> DataFrame:
         base = f"{self.root}/{name}"
@@ -134,7 +153,9 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot being changed. It reads its own writes; nobody else does until it commits."""
 
-    changed = False
+    def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]):
+        super().__init__(spark, root, manifest)
+        self.base = deepcopy(self.manifest())
 
     def declare(
         self, name: str, schema: StructType, monthly: bool = False, merge_keys: Sequence[str] = ()
@@ -142,16 +163,13 @@ class Transaction(Snapshot):
         """Add an empty table, unless there is one of that name."""
         if name not in self.entries:
             self.entries[name] = TableEntry(ddl(schema), monthly, list(merge_keys))
-            self.changed = True
 
     def add_column(self, name: str, column: StructField) -> None:
         """Widen a table. Rows written before read as null in the new column."""
         self.entry(name).schema += f", {ddl(StructType([column]))}"
-        self.changed = True
 
     def set_property(self, name: str, value: Any) -> None:
         self.properties[name] = value
-        self.changed = True
 
     def claim(self, name: str, sequence: int = 0) -> bool:
         """True unless a committed transaction claimed `name` with this or a later `sequence`.
@@ -161,7 +179,6 @@ class Transaction(Snapshot):
         if self.applied.get(name, -1) >= sequence:
             return False
         self.applied[name] = sequence
-        self.changed = True
         return True
 
     def attach(self, name: str, path: str) -> None:
@@ -169,7 +186,6 @@ class Transaction(Snapshot):
         entry = self.entry(name)
         entry.parts.append(path)
         entry.last_key = None
-        self.changed = True
 
     def append(
         self, name: str, rows: DataFrame, last_key: int | None = None, **metrics: Column
@@ -186,36 +202,40 @@ class Transaction(Snapshot):
         """Make `rows` the whole content of a table. They may be computed from the table itself."""
         part, written = self._write(name, rows, metrics)
         entry = self.entry(name)
-        entry.parts, entry.upserts, entry.consumed, entry.last_key = [part], [], 0, None
+        entry.parts, entry.upserts, entry.last_key = [part], [], None
+        self.consumed.pop(name, None)
         return written
 
     def upsert(self, name: str, rows: DataFrame, delete: Column | None = None) -> Written:
         """Insert or replace one row per merge key, or remove it where `delete` holds.
 
-        Only these rows are written, so the cost does not depend on the size of the table.
+        Only these rows are written, except that every so often the table is compacted. Monthly
+        tables are too large for that, and are compacted on request only.
         """
-        if not self.entry(name).merge_keys:
+        entry = self.entry(name)
+        if not entry.merge_keys:
             raise ValueError(f"table {name!r} was declared without merge keys")
         marked = rows.withColumn("deleted", F.lit(False) if delete is None else delete)
         part, written = self._write(name, marked, {})
         if written.count:
-            self.entry(name).upserts.append(part)
+            entry.upserts.append(part)
+        if len(entry.upserts) >= MAX_UPSERTS and not entry.monthly:
+            self.compact(name)
         return written
 
     def consume(self, name: str) -> DataFrame | None:
         """Take the rows delivered to a table since the last load, or None if there are none."""
-        entry = self.entry(name)
-        if entry.consumed == len(entry.parts):
+        deliveries = len(self.entry(name).parts)
+        if self.consumed.get(name, 0) == deliveries:
             return None
         delivered = self.unconsumed(name)
-        entry.consumed = len(entry.parts)
-        self.changed = True
+        self.consumed[name] = deliveries
         return delivered
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one part with its upserts folded in, so that reads are plain scans."""
         entry = self.entry(name)
-        if entry.consumed:
+        if name in self.consumed:
             raise ValueError(f"the parts of {name!r} record what has been loaded and must stay")
         if len(entry.parts) > 1 or entry.upserts:
             last_key = entry.last_key
@@ -224,9 +244,10 @@ class Transaction(Snapshot):
 
     def manifest(self) -> dict[str, Any]:
         return {
-            "version": self.version + 1,
+            "version": self.version,
             "properties": self.properties,
             "applied": self.applied,
+            "consumed": self.consumed,
             "tables": {name: asdict(entry) for name, entry in self.entries.items()},
         }
 
@@ -238,18 +259,13 @@ class Transaction(Snapshot):
         schema = rows.schema
         if entry.monthly:
             schema = StructType([column for column in schema if column.name != "year_month"])
-            # Gathering runs of four days keeps late rows from making a tiny file in every task,
-            # while a month is still written in parallel. Rebalancing splits a busy run further.
-            places = {"year_month": F.expr(YEAR_MONTH), "_days": F.expr("date_key div 4")}
-            rows = rows.withColumns(places).hint("rebalance", "_days").drop("_days")
-            rows, observation = observed(rows, **metrics)
+            rows, observation = observed(_gathered_by_month(rows), **metrics)
             order = [key for key in ("year_month", "date_key", "store_key") if key in rows.columns]
             writer = rows.sortWithinPartitions(*order).write.partitionBy("year_month")
         else:
             rows, observation = observed(rows, **metrics)
             writer = rows.write
         writer.parquet(f"{self.root}/{name}/{part}")
-        self.changed = True
         return part, Written(self._scan(name, ddl(schema), [part]).drop("write"), observation.get)
 
 
@@ -295,12 +311,28 @@ class TableSet:
         """Commit all changes made in the block when it ends, or none of them if it raises."""
         transaction = Transaction(self.spark, self.root, self._manifests.read_last() or {})
         yield transaction
-        if transaction.changed:
+        if transaction.manifest() != transaction.base:
             self.commit(transaction)
 
     def commit(self, transaction: Transaction) -> None:
-        manifest = transaction.manifest()
-        try:
-            self._manifests.publish(f"{manifest['version']:010d}", manifest)
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"another job changed {self.root} meanwhile") from error
+        """Publish a transaction's changes on top of whatever others have published meanwhile."""
+        while True:
+            latest = self._manifests.read_last() or deepcopy(transaction.base)
+            manifest = _with_changes(latest, transaction.base, transaction.manifest())
+            with suppress(FileExistsError):
+                self._manifests.publish(f"{manifest['version']:010d}", manifest)
+                return
+
+
+def _with_changes(latest: dict, base: dict, changed: dict) -> dict:
+    """The manifest after `latest`, with the differences from `base` to `changed` applied."""
+    manifest = {"version": latest["version"] + 1}
+    for section in changed.keys() - {"version"}:
+        before, ours, theirs = base[section], changed[section], latest[section]
+        touched = {name for name in before | ours if before.get(name) != ours.get(name)}
+        clashes = sorted(name for name in touched if before.get(name) != theirs.get(name))
+        if clashes:
+            raise ConcurrentWriteError(f"another job has changed {', '.join(clashes)} meanwhile")
+        manifest[section] = {name: value for name, value in theirs.items() if name not in touched}
+        manifest[section] |= {name: value for name, value in ours.items() if name in touched}
+    return manifest

@@ -89,11 +89,10 @@ def _calendar(snapshot: Snapshot) -> Calendar:
 
 def _staged(snapshot: Snapshot, name: str) -> DataFrame:
     """Staged files are never rewritten; pending rows of consumed deliveries read as processed."""
-    entry = snapshot.entry(name)
     waiting = snapshot.unconsumed(name)
-    if not entry.consumed:
+    if name not in snapshot.consumed:
         return waiting
-    consumed = snapshot.read_parts(name, entry.parts[: entry.consumed])
+    consumed = snapshot.read_parts(name, snapshot.entry(name).parts[: snapshot.consumed[name]])
     done = consumed.withColumn("processed", F.expr("if(processed IS NULL, NULL, true)"))
     return done.unionByName(waiting)
 

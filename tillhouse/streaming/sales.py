@@ -68,7 +68,8 @@ def _add_to_store_days(transaction: Transaction, lines: DataFrame) -> LoadResult
     tickets = lines.where("ticket_id IS NOT NULL").select(_TICKET).distinct()
     transaction.declare(_SEEN_TICKETS, tickets.schema, monthly=True)
     seen = on_days(transaction.read(_SEEN_TICKETS), days)
-    unseen = tickets.join(seen, [tickets[key].eqNullSafe(seen[key]) for key in _TICKET], "left_anti")
+    same_ticket = [tickets[key].eqNullSafe(seen[key]) for key in _TICKET]
+    unseen = tickets.join(seen, same_ticket, "left_anti")
     new_tickets = transaction.append(_SEEN_TICKETS, unseen).rows
 
     additions = summarize(lines, _STORE_DAY, "lines", "units", "sales").unionByName(
