@@ -1,7 +1,6 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -13,6 +12,7 @@ from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
 
 from tillhouse import Warehouse
 from tillhouse.schema import DIM_DATE, ETL_LOG_EVENTS, ETL_RUN_LOG, TABLES, Field
+from tillhouse.session import changed_settings
 
 NOW = datetime(2025, 12, 1)
 
@@ -108,22 +108,9 @@ def run_sql(text: str, folder: str) -> tuple[list[str], list[tuple]]:
     return result.columns, result.fetchall()
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def executed_plan(rows: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended with."""
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with changed_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         rows.collect()
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, bag, settings, values
+from tests.support import NOW, bag, values
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.conform import columns_at_fault, conform, screen
 from tillhouse.operators.hierarchy import roll_up
@@ -22,6 +22,7 @@ from tillhouse.operators.ranking import assign_keys, keys_after, running_totals
 from tillhouse.operators.subtotals import subtotals
 from tillhouse.operators.timeline import Timeline
 from tillhouse.schema import DIM_PRODUCT
+from tillhouse.session import changed_settings
 
 MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -29,7 +30,7 @@ MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_keys_follow_the_order_however_the_input_is_split(spark, partitions):
     rows = spark.range(1000).selectExpr("id", "nullif(id % 3, 1) AS hot").repartition(partitions)
-    with settings(spark, MANY_BLOCKS):
+    with changed_settings(spark, MANY_BLOCKS):
         keyed = assign_keys(rows, "key", ["hot", "id"], start=50)
     in_order = sorted(range(1000), key=lambda n: (n % 3 != 1, n % 3, n))
     assert keyed.rdd.getNumPartitions() > 1
@@ -52,7 +53,7 @@ def test_keys_are_shifted_ids_unless_those_are_scattered(rows, ids, keys, highes
 
 def test_running_totals_carry_over_between_blocks(spark):
     rows = spark.range(500).selectExpr("id", "CAST((id % 17 - 5) / 4 AS decimal(28,2)) AS amount")
-    with settings(spark, MANY_BLOCKS):
+    with changed_settings(spark, MANY_BLOCKS):
         totals = running_totals(rows.repartition(5), [F.desc("id")], "amount").orderBy("place")
     expected = list(accumulate(Decimal(n % 17 - 5) / 4 for n in reversed(range(500))))
     assert values(totals, "place", "running_total", "grand_total") == [

@@ -6,12 +6,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, settings, values
+from tests.support import executed_plan, values
 from tillhouse import open_star
 from tillhouse.audits.staging import audit_resent_lines
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.plans import catch_up
 from tillhouse.reports import budget, customers, periods, products, restatement, views
+from tillhouse.session import changed_settings
 
 # Dimensions too large to broadcast, and skew limits scaled down to the size of the test tables.
 LARGE_CLUSTER = {
@@ -55,7 +56,7 @@ def skewed(spark, folders):
     ],
 )
 def test_joins_of_single_lines_split_their_hot_keys(spark, skewed, job, joins):
-    with settings(spark, LARGE_CLUSTER):
+    with changed_settings(spark, LARGE_CLUSTER):
         plan = executed_plan(job(spark, skewed))
     assert "Broadcast" not in plan
     assert plan.count("Join(skew=true)") >= joins

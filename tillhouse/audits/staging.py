@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, days_in, on_days
 from tillhouse.loads.sales import loadable
-from tillhouse.operators.lookup import lookup
 from tillhouse.operators.measures import summarize
 from tillhouse.schema import DIMENSIONS, FEEDS
 from tillhouse.sources.scratch import sized
@@ -94,7 +93,7 @@ def audit_resent_lines(spark: SparkSession, source: Source) -> DataFrame:
     facts = on_days(star.table("fact_sales"), days_in(lines)).select("sales_key", *_SAME_LINE)
     (late_tickets,) = sized(on_days(lines, days_in(facts)).select(ticket).distinct())
     facts = facts.join(late_tickets, ticket, "left_semi")
-    repeated = (
+    (repeated,) = sized(
         lines.unionByName(facts, allowMissingColumns=True)
         .groupBy(*_SAME_LINE)
         .agg(
@@ -105,7 +104,7 @@ def audit_resent_lines(spark: SparkSession, source: Source) -> DataFrame:
         .where("first_id IS NOT NULL AND copies > 1")
     )
     return (
-        lookup(lines, repeated, *_SAME_LINE, how="inner")
+        lines.join(repeated, _SAME_LINE)
         .where("loaded_sales_key IS NOT NULL OR first_id < staging_id")
         .selectExpr(
             "staging_id",

@@ -8,32 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.loads.step import LoadResult, quarantine, run_step
-from tillhouse.operators.conform import Rules, required, screen, shaped
-from tillhouse.schema import FACT_BUDGET, FACT_INVENTORY, STORE, Table
+from tillhouse.operators.conform import insert_rules, screen, shaped
+from tillhouse.schema import FACT_BUDGET, FACT_INVENTORY, STORE
 from tillhouse.sources.tables import Transaction
 from tillhouse.sources.warehouse import Warehouse
 
 
-def _complete(table: Table) -> Rules:
-    return required(*(column.name for column in table.fields if column.required))
-
-
 def append_inventory(
     warehouse: Warehouse, counts: DataFrame, delivery: str, as_of: date | datetime
 ) -> LoadResult:
     """Append a delivery of stock counts. Sending a `delivery` of the same name again adds nothing.
 
     Counts are stored as sent, late ones under their own month. Only those that lack a required
-    column are rejected.
+    value or have one of the wrong type are rejected.
     """
+    rules = insert_rules(counts, FACT_INVENTORY, text_lengths=False)
 
     def work(transaction: Transaction) -> LoadResult:
         if not transaction.claim(f"{FACT_INVENTORY.name}/{delivery}"):
             return LoadResult()
-        offered = shaped(counts, FACT_INVENTORY, as_of)
-        accepted, rejected = screen(offered, _complete(FACT_INVENTORY))
-        stored = transaction.append(FACT_INVENTORY.name, accepted)
-        refused = quarantine(transaction, FACT_INVENTORY.name, rejected, delivery)
+        accepted, rejected = screen(counts, rules)
+        stored = transaction.append(FACT_INVENTORY.name, shaped(accepted, FACT_INVENTORY, as_of))
+        evidence = shaped(rejected, FACT_INVENTORY, as_of, "reasons")
+        refused = quarantine(transaction, FACT_INVENTORY.name, evidence, delivery)
         return LoadResult.of(stored, refused)
 
     return run_step(warehouse, "append_inventory", work, delivery)
@@ -48,21 +45,18 @@ def replace_budget(
     quarantine is replaced along with the plan, so it always shows what the present one lacks.
     """
     rules = {
-        **_complete(FACT_BUDGET),
+        **insert_rules(plan_lines, FACT_BUDGET, text_lengths=False),
         "date_key:not_a_month_start": "in_calendar AND date_key % 100 = 1",
         "store_key:unknown": "known_store",
     }
 
     def work(transaction: Transaction) -> LoadResult:
         star = warehouse.star(transaction)
-        offered = (
-            shaped(plan_lines, FACT_BUDGET, as_of)
-            .join(star.versions(STORE).withColumn("known_store", F.lit(True)), "store_key", "left")
-            .withColumn("in_calendar", star.calendar.contains())
-        )
-        accepted, rejected = screen(offered, rules)
-        stored = transaction.replace(FACT_BUDGET.name, accepted.select(FACT_BUDGET.columns))
-        evidence = rejected.select(*FACT_BUDGET.columns, "reasons")
+        stores = star.versions(STORE).withColumn("known_store", F.lit(True))
+        dated = plan_lines.withColumn("in_calendar", star.calendar.contains())
+        accepted, rejected = screen(dated.join(stores, "store_key", "left"), rules)
+        stored = transaction.replace(FACT_BUDGET.name, shaped(accepted, FACT_BUDGET, as_of))
+        evidence = shaped(rejected, FACT_BUDGET, as_of, "reasons")
         refused = quarantine(transaction, FACT_BUDGET.name, evidence, batch_id, replace=True)
         return LoadResult.of(stored, refused)
 

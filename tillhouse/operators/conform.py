@@ -48,9 +48,20 @@ def split(checked: DataFrame) -> Screened:
     )
 
 
-def shaped(rows: DataFrame, table: Table, as_of: date | datetime) -> DataFrame:
-    """The rows with exactly a table's columns and types; omitted columns take their defaults."""
-    return rows.select(*_table_columns(rows, table, as_of))
+def shaped(
+    rows: DataFrame, table: Table, as_of: date | datetime, *extra: Column | str
+) -> DataFrame:
+    """The rows with a table's columns and types, then `extra`. Omitted columns take defaults."""
+    offered = {column.name: column.dataType for column in rows.schema}
+
+    def value(column: Field) -> Column | str:
+        if offered.get(column.name) == column.type:
+            return column.name
+        if column.name in offered:
+            return F.col(column.name).try_cast(column.type).alias(column.name)
+        return _default(column, as_of)
+
+    return rows.select(*map(value, table.fields), *extra)
 
 
 def with_defaults(rows: DataFrame, table: Table, as_of: date | datetime) -> DataFrame:
@@ -60,11 +71,15 @@ def with_defaults(rows: DataFrame, table: Table, as_of: date | datetime) -> Data
     return rows.select("*", *(_default(column, as_of) for column in omitted))
 
 
-def check_insert(rows: DataFrame, table: Table, as_of: date | datetime) -> DataFrame:
-    """Shape rows for a table and add the `reasons` for which it would refuse them.
+def _default(column: Field, as_of: date | datetime) -> Column:
+    value = wall_time(as_of) if column.default is RUN_TIME else F.lit(column.default)
+    return value.cast(column.type.simpleString()).alias(column.name)
+
 
-    A reason is `<column>:bad_type`, `<column>:missing` or `<column>:too_long`, in alphabetical
-    order of columns. Text is never cut or trimmed. Columns the table lacks are passed along.
+def insert_rules(rows: DataFrame, table: Table, text_lengths: bool = True) -> dict[str, str]:
+    """What a table asks of these rows, in alphabetical order of columns.
+
+    The reasons are `<column>:bad_type`, `<column>:missing` and `<column>:too_long`.
     """
     offered = {column.name: column.dataType for column in rows.schema}
     rules = {}
@@ -79,12 +94,18 @@ def check_insert(rows: DataFrame, table: Table, as_of: date | datetime) -> DataF
             rules[f"{name}:bad_type"] = f"{converted} IS NOT NULL OR {value} IS NULL"
         if column.required:
             rules |= required(name)
-        if column.max_length is not None:
+        if text_lengths and column.max_length is not None:
             rules[f"{name}:too_long"] = f"{value} IS NULL OR length({value}) <= {column.max_length}"
-    others = [name for name in offered if name not in table.columns]
-    return rows.select(
-        *_table_columns(rows, table, as_of), *others, reasons(rules).alias("reasons")
-    )
+    return rules
+
+
+def check_insert(rows: DataFrame, table: Table, as_of: date | datetime) -> DataFrame:
+    """Shape rows for a table and add the `reasons` for which it would refuse them.
+
+    Text is never cut or trimmed. Columns that the table lacks are passed along.
+    """
+    others = [name for name in rows.columns if name not in table.columns]
+    return shaped(rows, table, as_of, *others, reasons(insert_rules(rows, table)).alias("reasons"))
 
 
 def conform(rows: DataFrame, table: Table, as_of: date | datetime) -> Screened:
@@ -95,21 +116,3 @@ def conform(rows: DataFrame, table: Table, as_of: date | datetime) -> Screened:
 def columns_at_fault() -> Column:
     """The column names in the `reasons` that `check_insert` gave, joined by commas."""
     return F.regexp_replace("reasons", ":[a-z_]+", "")
-
-
-def _table_columns(rows: DataFrame, table: Table, as_of: date | datetime) -> list[Column | str]:
-    offered = {column.name: column.dataType for column in rows.schema}
-
-    def value(column: Field) -> Column | str:
-        if offered.get(column.name) == column.type:
-            return column.name
-        if column.name in offered:
-            return F.col(column.name).try_cast(column.type).alias(column.name)
-        return _default(column, as_of)
-
-    return [value(column) for column in table.fields]
-
-
-def _default(column: Field, as_of: date | datetime) -> Column:
-    value = wall_time(as_of) if column.default is RUN_TIME else F.lit(column.default)
-    return value.cast(column.type.simpleString()).alias(column.name)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, repartitionable
 from tillhouse.operators.ranking import assign_keys
 
 BY_ARRIVAL = ("staging_id",)
@@ -111,7 +111,7 @@ def _verdicts(dimension: DataFrame, changes: DataFrame, rules: Type2Rules) -> Da
         Versioning.AFTER_CURRENT: f"if(bool_or(is_current), {after_current}, {after_highest})",
     }.get(rules.versioning, "1")
     members = (
-        _against_change(dimension, changes, rules, "inner")
+        repartitionable(_against_change(dimension, changes, rules, "inner"), rules.member)
         .groupBy(rules.member)
         .agg(
             F.expr("bool_or(closes) AS closes_any"),

@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def repartitionable(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, with the planner unaware that they are partitioned by `keys`.
+
+    Adaptive execution splits a join's hot key over many tasks, but not if the join shares its
+    partitioning with a grouping on the same keys just before or after it. To the planner,
+    `greatest(k, k)` is a new column, so that grouping gets a shuffle of its own.
+    """
+    return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
+
+
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join many rows, among which a key or null may be very common, to one row per key.
+    """Join many rows, among which a key or null may be very common, to a table grouped by key.
 
-    Spark broadcasts a table that is under its size threshold. Beyond that, adaptive execution
-    splits a hot key over many tasks, but only if both sides come straight from a shuffle, and
-    Spark skips the shuffle for a table that it has just grouped by the join keys. To the planner,
-    `greatest(k, k)` is a new column, which restores that shuffle at no other cost.
+    Spark broadcasts the table while it is under the size threshold, and splits hot keys beyond.
     """
-    table = table.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
-    return rows.join(table, list(keys), how)
+    return rows.join(repartitionable(table, *keys), list(keys), how)
 
 
 def current_keys(dimension: DataFrame, by: str, key: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import repartitionable
 from tillhouse.sources.scratch import materialized, observed, sized
 
 _PAIR = ["item_a", "item_b"]
@@ -63,7 +64,7 @@ def _oversized_entries(lines: DataFrame, lengths: DataFrame, limit: int) -> Data
     suspects, found = materialized(lengths.where(f"size > {limit}").select("basket"))
     if not found["rows"]:
         return None
-    entries, _ = materialized(lines.join(suspects, "basket").distinct())
+    entries, _ = materialized(repartitionable(lines.join(suspects, "basket"), "basket").distinct())
     oversized, found = materialized(_sizes(entries).where(f"size > {limit}"))
     return entries.join(oversized, "basket") if found["rows"] else None
 
@@ -77,10 +78,10 @@ def _count_with_oversized(
         large.withColumn("place", place).where(f"place < {min_baskets}").select("basket", "item"),
     )
     chunks = _chunks(large.join(set_aside, ["basket", "item"], "left_anti"), chunk_size)
-    ordinary = _item_sets(lines.join(oversized, "basket", "left_anti"), "basket")
+    ordinary = repartitionable(lines.join(oversized, "basket", "left_anti"), "basket")
     found, _ = materialized(
         _counted(
-            _pairs_within(ordinary)
+            _pairs_within(_item_sets(ordinary, "basket"))
             .union(_pairs_within(chunks))
             .union(_pairs_across(chunks))
             .union(set_aside.select("item", "item"))

@@ -10,18 +10,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialized
 
+# A width that reaches from any day to all later ones.
+_OPEN_ENDED = 2**32
+
 
 @dataclass(frozen=True)
 class Timeline:
     """For each value of `by`, the sorted `turns`: (since, holder) pairs, at most one per day.
 
-    The holder is the highest surrogate key that is valid from that day, and null in a gap.
+    `since` is a day number. The holder is the highest surrogate key that is valid from that day,
+    and null in a gap.
     """
 
     members: DataFrame
@@ -31,28 +35,13 @@ class Timeline:
 
     @classmethod
     def of(cls, dimension: DataFrame, by: str, key: str) -> Timeline:
-        """Build the timeline from `valid_from` and the inclusive `valid_to`.
-
-        Versions with equal dates are merged first, so the work for one member depends on how many
-        different dates it has and not on how many rows.
-        """
-        periods = (
-            dimension.where("valid_to IS NULL OR valid_to >= valid_from")
-            .groupBy(by, "valid_from", "valid_to")
-            .agg(F.max(key).alias("holder"))
-            .repartition(by)
-        )
-        days = periods.selectExpr(
-            f"{by} AS member", "explode(array(valid_from, date_add(valid_to, 1))) AS since"
-        )
-        valid = f"member = {by} AND since >= valid_from AND since <= coalesce(valid_to, since)"
+        """Build the timeline from `valid_from` and the inclusive `valid_to`."""
+        before = F.lag("holder").over(Window.partitionBy(by).orderBy("since"))
         members, found = materialized(
-            days.where("since IS NOT NULL")
-            .distinct()
-            .join(periods.hint("merge"), F.expr(valid), "left")
-            .groupBy("member", "since")
-            .agg(F.expr("max(holder) AS holder"))
-            .groupBy(F.col("member").alias(by))
+            _holders(dimension, by, key)
+            .withColumn("before", before)
+            .where("NOT (holder <=> before)")
+            .groupBy(by)
             .agg(F.expr("sort_array(collect_list(struct(since, holder))) AS turns")),
             most_turns=F.expr("coalesce(max(size(turns)), 0)"),
         )
@@ -61,7 +50,7 @@ class Timeline:
     def look_up(self, rows: DataFrame, day: str) -> DataFrame:
         """Add the key that was valid on each row's `day`, a SQL expression; null if none was."""
         joined = lookup(rows, self.members, self.by)
-        searching = joined.selectExpr("*", f"{day} AS _day", "-1 AS _at")
+        searching = joined.selectExpr("*", f"unix_date({day}) AS _day", "-1 AS _at")
         # One projection per step of the search keeps it inside generated code.
         for power in reversed(range(self.most_turns.bit_length())):
             probe = f"_at + {2**power}"
@@ -69,3 +58,32 @@ class Timeline:
             searching = searching.withColumn("_at", step)
         found = searching.withColumn(self.key, F.expr("get(turns, _at).holder"))
         return found.drop("turns", "_day", "_at")
+
+
+def _holders(dimension: DataFrame, by: str, key: str) -> DataFrame:
+    """The highest valid key on every day on which it may change, without pairing up versions.
+
+    As in a sparse table, a version's days are covered by two stretches whose width is a power of
+    two: one from its first day and one up to its last. Among stretches of one width, those that
+    cover a day are those that began less than that width before it, which is a sliding window.
+    """
+    stretches = (
+        dimension.where("valid_to IS NULL OR valid_to >= valid_from")
+        .selectExpr(by, key, "unix_date(valid_from) AS first", "unix_date(valid_to) + 1L AS after")
+        .withColumn("width", F.expr("shiftleft(1L, length(bin(after - first)) - 1)"))
+        .selectExpr(
+            by,
+            f"coalesce(width, {_OPEN_ENDED}) AS width",
+            f"stack(3, bigint(first), {key}, after - width, {key}, after, NULL) AS (since, key)",
+        )
+        .where("since IS NOT NULL")
+    )
+    # At most 33 widths exist, and only those in use need a window. `greatest` wants at least two.
+    in_use = stretches.select("width").distinct().collect()
+    widths = sorted({1, _OPEN_ENDED, *(row.width for row in in_use)})
+    days = stretches.groupBy(by, "since").agg(
+        *(F.expr(f"max(if(width = {width}, key, NULL)) AS key_{width}") for width in widths)
+    )
+    by_day = Window.partitionBy(by).orderBy("since")
+    covering = (F.max(f"key_{width}").over(by_day.rangeBetween(1 - width, 0)) for width in widths)
+    return days.select(by, "since", F.greatest(*covering).alias("holder"))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.schema import PRODUCT
+from tillhouse.sources.scratch import sized
 from tillhouse.sources.warehouse import Source, open_star
 
 
@@ -18,20 +21,27 @@ def basket_pairs(spark: SparkSession, source: Source, min_baskets: int = 5) -> D
     often the two meet than they would by chance.
     """
     star = open_star(spark, source)
-    entries = (
+    # Pairs far outnumber lines, so they are counted as pairs of numbers: a SKU's first key.
+    versions = star.versions(PRODUCT, "sku")
+    first_keys = versions.groupBy("sku").agg(F.expr("min(product_key) AS item"))
+    (items,) = sized(lookup(versions, first_keys, "sku"))
+    lines = (
         star.table("fact_sales")
         .where("ticket_id IS NOT NULL AND quantity > 0")
-        .join(star.versions(PRODUCT, "sku"), "product_key")
-        .selectExpr("concat_ws(' ', date_key, store_key, ticket_id) AS basket", "sku AS item")
+        .join(items, "product_key")
+        .selectExpr("concat_ws(' ', date_key, store_key, ticket_id) AS basket", "item")
     )
-    return (
-        frequent_pairs(entries, min_baskets)
-        .withColumnsRenamed({"item_a": "sku_a", "item_b": "sku_b"})
-        .withColumns(
-            {
-                "confidence": ratio("baskets", "baskets_a"),
-                "lift": ratio("double(baskets) * all_baskets", "double(baskets_a) * baskets_b"),
-            }
-        )
-        .drop("all_baskets")
+    pairs, skus = frequent_pairs(lines, min_baskets), items.where("product_key = item")
+    for side in "ab":
+        named = skus.selectExpr(f"item AS item_{side}", "sku")
+        described = F.expr(f"struct(sku, baskets_{side} AS baskets)")
+        pairs = pairs.join(named, f"item_{side}").withColumn(side, described).drop("sku")
+    return pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}).select(
+        F.col("a.sku").alias("sku_a"),
+        F.col("b.sku").alias("sku_b"),
+        "baskets",
+        F.col("a.baskets").alias("baskets_a"),
+        F.col("b.baskets").alias("baskets_b"),
+        ratio("baskets", "a.baskets").alias("confidence"),
+        ratio("double(baskets) * all_baskets", "double(a.baskets) * b.baskets").alias("lift"),
     )

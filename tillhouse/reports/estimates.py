@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, repartitionable
 from tillhouse.operators.measures import DISTINCT_COUNTS, summarize
 from tillhouse.operators.ranking import assign_keys
 from tillhouse.sources.scratch import materialized
@@ -83,7 +83,8 @@ def _exact_percentiles(tickets: DataFrame) -> DataFrame:
         F.expr(f"min(if(position - before >= {share} * tickets, sales, NULL)) AS {name}")
         for name, share in _PERCENTILES.items()
     )
-    return lookup(ranked, spans, "store_key").groupBy("store_key", "tickets").agg(*picks)
+    placed = repartitionable(lookup(ranked, spans, "store_key"), "store_key")
+    return placed.groupBy("store_key", "tickets").agg(*picks)
 
 
 def approx_best_sellers(

@@ -35,7 +35,7 @@ def _daily_sales(star: Star, by: str) -> DataFrame:
     days = presum(star.dated("fact_sales"), "store_key", "date_key").join(
         star.versions(STORE, by), "store_key"
     )
-    days = summarize(days.repartition(by), [by, "date_key"], "sales")
+    days = summarize(days, [by, "date_key"], "sales")
     return with_day_attributes(days, "date", "year").withColumn("day_number", F.unix_date("date"))
 
 
@@ -84,7 +84,7 @@ def team_sales(spark: SparkSession, source: Source) -> DataFrame:
     Both are null where the chain runs in a circle, which still counts everybody once.
     """
     star = open_star(spark, source)
-    sold = star.table("fact_sales").groupBy("employee_key").agg(F.expr("sum(total) AS total"))
+    sold = presum(star.table("fact_sales"), "employee_key")
     staff = (
         star.versions(EMPLOYEE, "employee_id", "supervisor_id", "is_current")
         .join(sold, "employee_key", "left")

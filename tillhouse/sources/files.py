@@ -7,6 +7,7 @@ failing, so they go through Hadoop's file system client and not through a job.
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -24,6 +25,7 @@ class DocumentFolder:
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._make_path(path)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._last_published = "", b""
 
     def exists(self) -> bool:
         return self._files.exists(self._folder)
@@ -38,26 +40,25 @@ class DocumentFolder:
         found = self._files.globStatus(self._make_path(self._folder, "*.json"))
         if not found:
             return None
-        stream = self._files.open(found[len(found) - 1].getPath())
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        path = found[len(found) - 1].getPath()
+        name, content = self._last_published
+        if name != path.getName():
+            with closing(self._files.open(path)) as stream:
+                content = bytes(stream.readAllBytes())
+        return json.loads(content)
 
     def publish(self, name: str, document: dict[str, Any]) -> None:
         """Make a document appear whole or not at all. Raises FileExistsError on a taken name.
 
         Between applications, that relies on a rename that refuses to overwrite, as HDFS has.
         """
+        name, content = f"{name}.json", json.dumps(document).encode()
         draft = self._make_path(self._folder, f".{uuid4().hex}.draft")
-        target = self._make_path(self._folder, f"{name}.json")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(document).encode())
-        finally:
-            stream.close()
+        target = self._make_path(self._folder, name)
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(content)
         with _PUBLISHING:
-            if not self._files.exists(target) and self._files.rename(draft, target):
-                return
-        error = FileExistsError if self._files.exists(target) else OSError
-        raise error(f"cannot publish {self.path}/{name}.json")
+            if self._files.exists(target) or not self._files.rename(draft, target):
+                error = FileExistsError if self._files.exists(target) else OSError
+                raise error(f"cannot publish {self.path}/{name}")
+        self._last_published = name, content

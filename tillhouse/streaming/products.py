@@ -44,8 +44,12 @@ def stream_product_upserts(warehouse: Warehouse, arrivals: Arrivals) -> Streamin
 
 
 def _upsert_newer(transaction: Transaction, changes: DataFrame) -> LoadResult:
-    stored = transaction.read(LATEST_PRODUCTS).selectExpr(
-        "sku", "struct(changed_at, staging_id) AS stored"
+    # Picking the batch's SKUs out first lets a small batch be broadcast, where the outer join alone
+    # would shuffle the whole table.
+    stored = (
+        transaction.read(LATEST_PRODUCTS)
+        .join(changes.select("sku").distinct(), "sku", "left_semi")
+        .selectExpr("sku", "struct(changed_at, staging_id) AS stored")
     )
     newer = (
         latest_per_key(changes, ["sku"], ["changed_at", "staging_id"])

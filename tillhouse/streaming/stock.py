@@ -11,6 +11,7 @@ from tillhouse.loads.step import LoadResult
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.reports.inventory import SHELF
 from tillhouse.schema import FACT_INVENTORY
+from tillhouse.session import changed_settings
 from tillhouse.sources.tables import Transaction
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Arrivals, start_stream
@@ -18,14 +19,18 @@ from tillhouse.streaming.runner import Arrivals, start_stream
 STOCK_ALERTS = "stock_alerts"
 
 
-def stream_stock_alerts(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
+def stream_stock_alerts(
+    warehouse: Warehouse, arrivals: Arrivals, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep `stock_alerts`: the products whose latest count in a store is below safety stock.
 
     A newer count that is not below clears the alert; a late older count changes nothing. The state
-    is Spark's own and holds one count per product and store.
+    is Spark's own and holds one count per product and store. Every batch saves every partition of
+    it, so by default there is one per core; the number is fixed when the job first starts.
     """
+    spark = warehouse.spark
     order = ["date_key", "inventory_key"]
-    counts = warehouse.star().calendar.restrict(arrivals.read(warehouse.spark, FACT_INVENTORY))
+    counts = warehouse.star().calendar.restrict(arrivals.read(spark, FACT_INVENTORY))
     counts = counts.select(*SHELF, *order, "closing_stock", "safety_stock")
     shelves = latest_per_key(counts, SHELF, order).select(
         *SHELF,
@@ -36,9 +41,11 @@ def stream_stock_alerts(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQu
     )
     with warehouse.transaction() as transaction:
         transaction.declare(STOCK_ALERTS, shelves.schema, merge_keys=SHELF)
-    return start_stream(
-        warehouse, "stream_stock_alerts", arrivals, shelves, _raise_and_clear, output_mode="update"
-    )
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return start_stream(
+            warehouse, "stream_stock_alerts", arrivals, shelves, _raise_and_clear, "update"
+        )
 
 
 def _raise_and_clear(transaction: Transaction, shelves: DataFrame) -> LoadResult:
