@@ -91,7 +91,7 @@ def test_upserts_do_not_pile_up(rows, tables, monkeypatch):
     for value in range(4):
         with tables.transaction() as transaction:
             change = rows.plain(key=[value % 2], value=[value])
-            transaction.declare("t", change.schema, merge_keys=["key"])
+            transaction.declare("t", dict(change.dtypes), merge_keys=["key"])
             transaction.upsert("t", change)
     assert len(tables.snapshot().entry("t").upserts) == 1
     assert bag(tables.table("t")) == {(0, 2): 1, (1, 3): 1}
@@ -105,6 +105,11 @@ def test_the_second_of_two_writers_to_one_table_fails(spark, tables):
     assert tables.table("a").count() == 1
 
 
+def test_rows_that_could_not_be_read_back_are_refused(rows, warehouse):
+    with pytest.raises(TypeError, match="store_key is bigint"), warehouse.transaction() as change:
+        change.append("dim_store", rows.plain(store_key=["one"]))
+
+
 def test_only_a_committed_claim_counts(tables):
     with pytest.raises(ZeroDivisionError), tables.transaction() as transaction:
         assert transaction.claim("job", 3)
@@ -117,7 +122,7 @@ def test_only_a_committed_claim_counts(tables):
 def test_upserts_replace_add_and_delete_and_survive_compaction(rows, tables):
     with tables.transaction() as transaction:
         start = rows.plain(key=[1, 2, 3, None], value=[10, 20, 30, 40])
-        transaction.declare("t", start.schema, merge_keys=["key"])
+        transaction.declare("t", dict(start.dtypes), merge_keys=["key"])
         transaction.replace("t", start)
         transaction.upsert("t", rows.plain(key=[1, 2, 4], value=[11, 0, 0]), F.col("value") == 0)
         transaction.upsert("t", rows.plain(key=[1, None], value=[None, 41]))

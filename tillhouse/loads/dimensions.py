@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import as_date, wall_time
 from tillhouse.functions.numbers import rounded_percent
 from tillhouse.loads.step import LoadResult, last_key, quarantine, replace_table, run_step
-from tillhouse.operators.conform import Rules, required, screen, with_defaults
+from tillhouse.operators.conform import Rules, required, screen, shaped, with_defaults
 from tillhouse.operators.history import (
     BY_ARRIVAL,
     Type2Rules,
@@ -23,7 +23,7 @@ from tillhouse.operators.history import (
     shift_column,
 )
 from tillhouse.parallel import side_by_side
-from tillhouse.schema import CUSTOMER, EMPLOYEE, PERCENT, PRODUCT, STORE, Dimension
+from tillhouse.schema import CUSTOMER, EMPLOYEE, PERCENT, PRODUCT, STAFF_RECORDS, STORE, Dimension
 from tillhouse.sources.tables import Transaction, Written
 from tillhouse.sources.warehouse import Warehouse
 
@@ -91,7 +91,7 @@ STORE_FEED = Feed(
 
 EMPLOYEE_FEED = Feed(
     EMPLOYEE,
-    checks=required("employee_id", "employee_number", "full_name"),
+    checks=required("staging_id", "employee_id", "employee_number", "full_name"),
     merge=Type2Rules(
         EMPLOYEE.key,
         EMPLOYEE.member,
@@ -130,6 +130,7 @@ def load_employees(
     Employees have no staging table. `records` has the dimension's attribute columns and a unique
     `staging_id`, of which an employee's highest wins.
     """
+    records = shaped(records, STAFF_RECORDS, as_of)
     return load_dimension(warehouse, EMPLOYEE_FEED, as_of, batch_id, records)
 
 
@@ -228,8 +229,8 @@ def shift_dimension(
     def work(transaction: Transaction) -> LoadResult:
         versions = transaction.read(dimension.table.name)
         shifted = shift_column(versions, changes, dimension.member, column, order_by)
-        if f"previous_{column}" not in versions.columns:
-            transaction.add_column(dimension.table.name, shifted.schema[f"previous_{column}"])
+        sql_type = dimension.table.sql_types[column]
+        transaction.add_column(dimension.table.name, f"previous_{column}", sql_type)
         return _store_in_place(transaction, dimension, shifted, "shifted")
 
     return run_step(warehouse, f"shift_{dimension.name}_{column}", work)

@@ -63,7 +63,7 @@ def replace_table(
     """Fully refresh a table. If this fails, readers still see the previous contents."""
 
     def work(transaction: Transaction) -> LoadResult:
-        transaction.declare(name, rows.schema, monthly=monthly)
+        transaction.declare(name, dict(rows.dtypes), monthly=monthly)
         return LoadResult.of(transaction.replace(name, rows))
 
     return run_step(warehouse, step, work)

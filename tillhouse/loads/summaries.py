@@ -52,7 +52,7 @@ def build_monthly_summary(warehouse: Warehouse) -> LoadResult:
     )
 
     def work(transaction: Transaction) -> LoadResult:
-        transaction.declare(MONTHLY_SUMMARY, rows.schema, merge_keys=_STORE_MONTH)
+        transaction.declare(MONTHLY_SUMMARY, dict(rows.dtypes), merge_keys=_STORE_MONTH)
         return LoadResult.of(transaction.replace(MONTHLY_SUMMARY, rows))
 
     return run_step(warehouse, "build_monthly_summary", work)

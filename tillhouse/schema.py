@@ -72,6 +72,10 @@ class Table:
     def columns(self) -> list[str]:
         return [column.name for column in self.fields]
 
+    @property
+    def sql_types(self) -> dict[str, str]:
+        return {column.name: column.type.simpleString() for column in self.fields}
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(column.name, column.type) for column in self.fields])
@@ -397,6 +401,15 @@ STG_STORES = Table(
     ),
 )
 
+# The layout of staff records, which are merged without passing through a staging table.
+STAFF_RECORDS = Table(
+    "staff_records",
+    (
+        Field("staging_id", BIGINT, required=True),
+        *(column for column in DIM_EMPLOYEE.fields[1:] if column not in _HISTORY),
+    ),
+)
+
 _RUN_COUNTS = (
     Field("rows_processed", BIGINT),
     Field("rows_inserted", BIGINT),

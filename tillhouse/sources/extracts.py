@@ -47,7 +47,7 @@ def read_csv(spark: SparkSession, path: str, layout: Table, **options: str) -> D
     `lineSep="\\r\\n"` for files from Windows. Values stay text, so that conforming them can name
     the column that does not parse.
     """
-    as_text = ", ".join(f"`{name}` string" for name in [*layout.columns, "_corrupt_record"])
+    as_text = ddl(dict.fromkeys([*layout.columns, "_corrupt_record"], "string"))
     # With Spark's default null marker, the empty string, quoted empty text would be null as well.
     dialect = CSV_DIALECT | {"nullValue": uuid4().hex, "multiLine": "true", "lineSep": "\n"}
     reader = spark.read.schema(as_text).options(header=True, enforceSchema=False)
@@ -57,8 +57,8 @@ def read_csv(spark: SparkSession, path: str, layout: Table, **options: str) -> D
 
 def read_json(spark: SparkSession, path: str, layout: Table, **options: str) -> DataFrame:
     """UTF-8 files with one JSON object per line. An absent field is null."""
-    reader = spark.read.schema(f"{ddl(layout.schema)}, _corrupt_record string").options(**options)
-    return _described(reader.json(path), layout, _as_json(layout))
+    reader = spark.read.schema(ddl(layout.sql_types | {"_corrupt_record": "string"}))
+    return _described(reader.options(**options).json(path), layout, _as_json(layout))
 
 
 def read_parquet(spark: SparkSession, path: str, layout: Table, **options: str) -> DataFrame:

@@ -96,7 +96,7 @@ class Journal:
     def events(self) -> DataFrame:
         """Every event logged so far."""
         if not self._folder.exists():
-            return empty(self._spark, ddl(ETL_LOG_EVENTS.schema))
+            return empty(self._spark, ddl(ETL_LOG_EVENTS.sql_types))
         return self._spark.read.schema(ETL_LOG_EVENTS.schema).json(self._folder.path)
 
     def _log(self, status: str, **fields: object) -> None:

@@ -13,7 +13,7 @@ run at the same time; of two that change the same table, the later one fails.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -23,7 +23,6 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.dates import YEAR_MONTH
 from tillhouse.operators.latest import latest_per_key
@@ -45,12 +44,12 @@ class ConcurrentWriteError(RuntimeError):
 class TableEntry:
     """What the manifest records about a table.
 
-    `parts` hold its rows, oldest first: own write folders, or paths of attached files. `upserts`
-    are write folders whose rows supersede earlier rows with the same `merge_keys`. `last_key` is
-    the highest surrogate key, if it is known.
+    `columns` maps names to SQL types. `parts` hold the rows, oldest first: own write folders, or
+    paths of attached files. `upserts` are write folders whose rows supersede earlier rows with the
+    same `merge_keys`. `last_key` is the highest surrogate key, if it is known.
     """
 
-    schema: str
+    columns: dict[str, str]
     monthly: bool = False
     merge_keys: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
@@ -70,9 +69,9 @@ class Written:
         return self.metrics["rows"]
 
 
-def ddl(schema: StructType) -> str:
-    """A schema as the text that `spark.read.schema` takes."""
-    return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
+def ddl(columns: Mapping[str, str]) -> str:
+    """Column names and their SQL types as the text that `spark.read.schema` takes."""
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -119,7 +118,7 @@ class Snapshot:
         rows = self.read_parts(name, entry.parts)
         if not entry.upserts:
             return rows
-        revisions = self._scan(name, f"{entry.schema}, deleted boolean", entry.upserts)
+        revisions = self._scan(name, entry.columns | {"deleted": "boolean"}, entry.upserts)
         keys = entry.merge_keys + (["year_month"] if entry.monthly else [])
         same_key = [rows[key].eqNullSafe(revisions[key]) for key in keys]
         newest = latest_per_key(revisions, keys, ["write"]).where("NOT deleted")
@@ -130,23 +129,23 @@ class Snapshot:
         entry = self.entry(name)
         own = [part for part in parts if part.startswith(_OWN_PART)]
         attached = [part for part in parts if not part.startswith(_OWN_PART)]
-        frames = [self.spark.read.schema(entry.schema).parquet(path) for path in attached]
+        frames = [self.spark.read.schema(ddl(entry.columns)).parquet(path) for path in attached]
         if not parts:
-            frames = [empty(self.spark, entry.schema)]
+            frames = [empty(self.spark, ddl(entry.columns))]
         if entry.monthly:
             frames = [rows.withColumn("year_month", F.expr(YEAR_MONTH)) for rows in frames]
         if own:
-            frames.append(self._scan(name, entry.schema, own).drop("write"))
+            frames.append(self._scan(name, entry.columns, own).drop("write"))
         return reduce(DataFrame.unionByName, frames)
 
     def unconsumed(self, name: str) -> DataFrame:
         """The rows that no load has taken yet. Files of earlier deliveries are not opened."""
         return self.read_parts(name, self.entry(name).parts[self.consumed.get(name, 0) :])
 
-    def _scan(self, name: str, schema: str, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, name: str, columns: Mapping[str, str], parts: Sequence[str]) -> DataFrame:
         base = f"{self.root}/{name}"
         folders = "write string, year_month int" if self.entry(name).monthly else "write string"
-        reader = self.spark.read.schema(f"{schema}, {folders}").option("basePath", base)
+        reader = self.spark.read.schema(f"{ddl(columns)}, {folders}").option("basePath", base)
         return reader.parquet(*(f"{base}/{part}" for part in parts))
 
 
@@ -158,15 +157,19 @@ class Transaction(Snapshot):
         self.base = deepcopy(self.manifest())
 
     def declare(
-        self, name: str, schema: StructType, monthly: bool = False, merge_keys: Sequence[str] = ()
+        self,
+        name: str,
+        columns: Mapping[str, str],
+        monthly: bool = False,
+        merge_keys: Sequence[str] = (),
     ) -> None:
         """Add an empty table, unless there is one of that name."""
         if name not in self.entries:
-            self.entries[name] = TableEntry(ddl(schema), monthly, list(merge_keys))
+            self.entries[name] = TableEntry(dict(columns), monthly, list(merge_keys))
 
-    def add_column(self, name: str, column: StructField) -> None:
+    def add_column(self, name: str, column: str, sql_type: str) -> None:
         """Widen a table. Rows written before read as null in the new column."""
-        self.entry(name).schema += f", {ddl(StructType([column]))}"
+        self.entry(name).columns.setdefault(column, sql_type)
 
     def set_property(self, name: str, value: Any) -> None:
         self.properties[name] = value
@@ -252,13 +255,17 @@ class Transaction(Snapshot):
         }
 
     def _write(self, name: str, rows: DataFrame, metrics: dict[str, Column]) -> tuple[str, Written]:
-        self.declare(name, rows.schema)
+        """Columns that the table lacks are stored too, but show only in the result's rows."""
+        columns = dict(rows.dtypes)
+        self.declare(name, columns)
         entry = self.entry(name)
+        for column, sql_type in entry.columns.items():
+            if columns.get(column, sql_type) != sql_type:
+                raise TypeError(f"{name}.{column} is {sql_type}, not {columns[column]}")
         # Folder names sort in order of writing, which is how the newest upsert is recognised.
         part = f"{_OWN_PART}{self.version + 1:010d}-{len(entry.upserts):06d}-{uuid4().hex[:12]}"
-        schema = rows.schema
         if entry.monthly:
-            schema = StructType([column for column in schema if column.name != "year_month"])
+            columns.pop("year_month", None)
             rows, observation = observed(_gathered_by_month(rows), **metrics)
             order = [key for key in ("year_month", "date_key", "store_key") if key in rows.columns]
             writer = rows.sortWithinPartitions(*order).write.partitionBy("year_month")
@@ -266,7 +273,7 @@ class Transaction(Snapshot):
             rows, observation = observed(rows, **metrics)
             writer = rows.write
         writer.parquet(f"{self.root}/{name}/{part}")
-        return part, Written(self._scan(name, ddl(schema), [part]).drop("write"), observation.get)
+        return part, Written(self._scan(name, columns, [part]).drop("write"), observation.get)
 
 
 class TableSet:

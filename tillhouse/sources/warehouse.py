@@ -77,7 +77,7 @@ class Warehouse(TableSet):
 
 def _declare_tables(transaction: Transaction) -> None:
     for table in TABLES.values():
-        transaction.declare(table.name, table.schema, monthly=table.monthly)
+        transaction.declare(table.name, table.sql_types, monthly=table.monthly)
 
 
 def _calendar(snapshot: Snapshot) -> Calendar:

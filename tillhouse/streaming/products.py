@@ -33,7 +33,7 @@ def stream_product_upserts(warehouse: Warehouse, arrivals: Arrivals) -> Streamin
                 "CAST(valid_from AS timestamp_ntz) AS changed_at",
                 "bigint(NULL) AS staging_id",
             )
-            transaction.declare(LATEST_PRODUCTS, start.schema, merge_keys=["sku"])
+            transaction.declare(LATEST_PRODUCTS, dict(start.dtypes), merge_keys=["sku"])
             transaction.replace(LATEST_PRODUCTS, start)
 
     pending = arrivals.read(warehouse.spark, STG_PRODUCTS).where("processed = false")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,24 @@ _SEEN_LINES = "seen_ticket_lines"
 
 _STORE_DAY = ["store_id", "date_key", "date"]
 _TICKET = [*_STORE_DAY, "ticket_id"]
+_LINE = [*_TICKET, "ticket_line", "staging_id", "quantity", "total"]
+_DAY_TOTALS = ("lines", "tickets", "units", "sales")
+
+_TYPES = STG_SALES.sql_types | {
+    "date_key": "int",
+    "date": "date",
+    "lines": "bigint",
+    "tickets": "bigint",
+    "copies": "bigint",
+    "resent_lines": "bigint",
+    "units": QUANTITY_SUM,
+    "sales": MONEY_SUM,
+    "avg_ticket": "double",
+}
+
+
+def _typed(*columns: str) -> dict[str, str]:
+    return {name: _TYPES[name] for name in columns}
 
 
 def stream_sales_load(
@@ -59,6 +78,10 @@ def stream_daily_store_kpis(warehouse: Warehouse, arrivals: Arrivals) -> Streami
 
     A late line corrects its own day, and a ticket counts once however many batches it spans.
     """
+    with warehouse.transaction() as transaction:
+        transaction.declare(_SEEN_TICKETS, _typed(*_TICKET), monthly=True)
+        figures = _typed(*_STORE_DAY, *_DAY_TOTALS, "avg_ticket")
+        transaction.declare(STORE_DAYS, figures, merge_keys=_STORE_DAY)
     lines = _dated_lines(warehouse, arrivals).select(*_TICKET, "quantity", "total")
     return start_stream(warehouse, "stream_daily_store_kpis", arrivals, lines, _add_to_store_days)
 
@@ -66,36 +89,26 @@ def stream_daily_store_kpis(warehouse: Warehouse, arrivals: Arrivals) -> Streami
 def _add_to_store_days(transaction: Transaction, lines: DataFrame) -> LoadResult:
     days = days_in(lines)
     tickets = lines.where("ticket_id IS NOT NULL").select(_TICKET).distinct()
-    transaction.declare(_SEEN_TICKETS, tickets.schema, monthly=True)
     seen = on_days(transaction.read(_SEEN_TICKETS), days)
     same_ticket = [tickets[key].eqNullSafe(seen[key]) for key in _TICKET]
-    unseen = tickets.join(seen, same_ticket, "left_anti")
-    new_tickets = transaction.append(_SEEN_TICKETS, unseen).rows
+    new_tickets = transaction.append(_SEEN_TICKETS, tickets.join(seen, same_ticket, "left_anti"))
 
-    additions = summarize(lines, _STORE_DAY, "lines", "units", "sales").unionByName(
-        new_tickets.selectExpr(*_STORE_DAY, "1L AS tickets"), allowMissingColumns=True
+    figures = (
+        summarize(lines, _STORE_DAY, "lines", "units", "sales", touched=F.lit(True)),
+        new_tickets.rows.selectExpr(*_STORE_DAY, "1L AS tickets"),
+        on_days(transaction.read(STORE_DAYS), days),
     )
-    additions = additions.withColumn("touched", F.lit(True))
-    transaction.declare(STORE_DAYS, _added_up(additions).schema, merge_keys=_STORE_DAY)
-    stored = on_days(transaction.read(STORE_DAYS), days)
-    totals = _added_up(additions.unionByName(stored, allowMissingColumns=True))
-    return LoadResult.of_upsert(transaction.upsert(STORE_DAYS, totals))
-
-
-def _added_up(figures: DataFrame) -> DataFrame:
-    return (
-        figures.groupBy(*_STORE_DAY)
-        .agg(
-            F.expr("sum(lines) AS lines"),
-            F.expr("coalesce(sum(tickets), 0) AS tickets"),
-            F.expr(f"CAST(sum(units) AS {QUANTITY_SUM}) AS units"),
-            F.expr(f"CAST(sum(sales) AS {MONEY_SUM}) AS sales"),
-            F.expr("bool_or(touched) AS touched"),
-        )
+    sums = (F.sum(name).cast(_TYPES[name]).alias(name) for name in _DAY_TOTALS)
+    totals = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+        .groupBy(*_STORE_DAY)
+        .agg(*sums, F.expr("bool_or(touched) AS touched"))
         .where("touched")
         .drop("touched")
+        .fillna({"tickets": 0})
         .withColumn("avg_ticket", ratio("sales", "tickets"))
     )
+    return LoadResult.of_upsert(transaction.upsert(STORE_DAYS, totals))
 
 
 def stream_ticket_totals(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
@@ -104,18 +117,20 @@ def stream_ticket_totals(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQ
     A ticket is a ticket id in one store on one day. Of the rows sent for one of its lines the
     highest staging id counts, whenever it comes, and the others are counted as `resent_lines`.
     """
+    with warehouse.transaction() as transaction:
+        transaction.declare(_SEEN_LINES, _typed(*_LINE, "copies"), monthly=True)
+        figures = _typed(*_TICKET, "lines", "units", "sales", "resent_lines")
+        transaction.declare(TICKET_TOTALS, figures, monthly=True, merge_keys=_TICKET)
     lines = (
         _dated_lines(warehouse, arrivals)
         .where("store_id IS NOT NULL AND ticket_id IS NOT NULL AND ticket_line IS NOT NULL")
-        .selectExpr(*_TICKET, "ticket_line", "staging_id", "quantity", "total", "1L AS copies")
+        .selectExpr(*_LINE, "1L AS copies")
     )
     return start_stream(warehouse, "stream_ticket_totals", arrivals, lines, _add_to_tickets)
 
 
 def _add_to_tickets(transaction: Transaction, rows: DataFrame) -> LoadResult:
-    lines = _last_copies(rows)
-    transaction.declare(_SEEN_LINES, lines.schema, monthly=True)
-    arrived = transaction.append(_SEEN_LINES, lines, days=F.collect_set("date_key"))
+    arrived = transaction.append(_SEEN_LINES, _last_copies(rows), days=F.collect_set("date_key"))
     whole_tickets = on_days(transaction.read(_SEEN_LINES), arrived.metrics["days"]).join(
         arrived.rows.select(_TICKET).distinct(), _TICKET, "left_semi"
     )
@@ -127,7 +142,6 @@ def _add_to_tickets(transaction: Transaction, rows: DataFrame) -> LoadResult:
         "sales",
         resent_lines=F.expr("sum(copies - 1)"),
     )
-    transaction.declare(TICKET_TOTALS, totals.schema, monthly=True, merge_keys=_TICKET)
     return LoadResult.of_upsert(transaction.upsert(TICKET_TOTALS, totals))
 
 

@@ -40,7 +40,7 @@ def stream_stock_alerts(
         F.expr("bigint(safety_stock) - closing_stock AS shortfall"),
     )
     with warehouse.transaction() as transaction:
-        transaction.declare(STOCK_ALERTS, shelves.schema, merge_keys=SHELF)
+        transaction.declare(STOCK_ALERTS, dict(shelves.dtypes), merge_keys=SHELF)
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     with changed_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         return start_stream(
