@@ -54,9 +54,14 @@ def init(spark: SparkSession, args: Namespace) -> object:
     """Create a warehouse and fill its calendar."""
     names = tables_in(spark, args.history) if args.history else []
     history = {name: read_table(spark, args.history, TABLES[name]) for name in names}
-    calendar = Calendar(*args.years, locale=args.locale)
-    warehouse = initial.bootstrap(spark, args.root, args.as_of, history, calendar)
-    return table_row_counts(spark, warehouse)
+    days = Calendar(*args.years, locale=args.locale)
+    return table_row_counts(spark, initial.bootstrap(spark, args.root, args.as_of, history, days))
+
+
+def calendar(spark: SparkSession, args: Namespace) -> object:
+    """Replace the calendar, for example to add years."""
+    days = Calendar(*args.years, locale=args.locale)
+    return initial.fill_calendar(Warehouse(spark, args.root), days, args.as_of)
 
 
 def seed(spark: SparkSession, args: Namespace) -> object:
@@ -150,10 +155,11 @@ def build_parser() -> ArgumentParser:
 
     once = "the name under which it is applied only once; default: the path"
 
-    add = command(init)
-    add("--history", help="a folder of <table>.parquet files to bring in")
-    add("--years", type=int, nargs=2, default=(), metavar=("FIRST", "LAST"))
-    add("--locale", choices=MONTH_NAMES, default="en", help="for names of months and weekdays")
+    add_to_init = command(init)
+    add_to_init("--history", help="a folder of <table>.parquet files to bring in")
+    for add in (add_to_init, command(calendar)):
+        add("--years", type=int, nargs=2, default=(), metavar=("FIRST", "LAST"))
+        add("--locale", choices=MONTH_NAMES, default="en", help="for names of months and weekdays")
 
     add = command(seed)
     add("dimension", choices=SEEDS)

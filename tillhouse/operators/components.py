@@ -11,19 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialized
+from tillhouse.sources.scratch import materialized, sized
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """(node, component) for every linked node, except the smallest id that names its component."""
-    links = links.where(f"{left} != {right}").selectExpr(
-        f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low"
-    )
-    links, _ = materialized(links.distinct())
+    """(node, component) for every linked node, except the smallest id that names its component.
+
+    Each node is first merged into its lowest neighbour. That settles pairs and hubs, which are
+    nearly all components, so the passes that a long chain needs run over what is left only.
+    """
+    links, _ = materialized(_pointing_down(links, left, right))
+    (merged_into,) = sized(_lowest_neighbours(links))
+    for end in ("high", "low"):
+        links = links.join(merged_into.selectExpr(f"high AS {end}", "lowest"), end, "left")
+        links = links.withColumn(end, F.coalesce("lowest", end)).drop("lowest")
+    centres = _stars(_pointing_down(links, "high", "low")).selectExpr("high AS lowest", "low")
+    merged = merged_into.join(centres, "lowest", "left")
+    unmerged = centres.join(merged_into.selectExpr("high AS lowest"), "lowest", "left_anti")
+    return merged.selectExpr("high AS node", "coalesce(low, lowest) AS component").union(unmerged)
+
+
+def _pointing_down(links: DataFrame, one: str, other: str) -> DataFrame:
+    ends = f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low"
+    return links.where(f"{one} != {other}").selectExpr(*ends).distinct()
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """Move links until each points at the smallest id of its component."""
+    links, _ = materialized(links)
     while True:
         links, metrics = materialized(_small_star(_large_star(links)), moved=F.bool_or("moved"))
         if not metrics["moved"]:
-            return links.selectExpr("high AS node", "low AS component")
+            return links
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
