@@ -11,6 +11,7 @@ from tillhouse.audits.keys import table_row_counts
 from tillhouse.loads import dimensions, facts, initial, sales, summaries
 from tillhouse.loads.full import run_full_etl
 from tillhouse.loads.step import LoadResult
+from tillhouse.reports.estimates import distinct_estimates
 from tillhouse.reports.periods import monthly_sales
 from tillhouse.schema import CUSTOMER, PRODUCT
 
@@ -245,7 +246,7 @@ def test_a_failed_refresh_leaves_the_previous_contents(rows, warehouse):
 
 def test_a_load_is_merged_into_the_summary_once(rows, warehouse):
     rows.store(warehouse, fact_sales=[{}, {"store_key": 2}])
-    summaries.build_monthly_summary(warehouse)
+    summaries.refresh_monthly_summary(warehouse)
     new_facts = rows("fact_sales", {"total": 5}, {"date_key": 20240201})
     for written in (2, 0):
         assert summaries.merge_into_monthly_summary(warehouse, new_facts, "x").updated == written
@@ -255,3 +256,22 @@ def test_a_load_is_merged_into_the_summary_once(rows, warehouse):
         (1, 10, None, None),
         (1, 10, "x", "x"),
     ]
+
+
+def test_sales_loads_keep_the_monthly_summaries_as_a_rebuild_would(rows, warehouse):
+    def rebuild():
+        summaries.refresh_monthly_summary(warehouse)
+        summaries.refresh_monthly_sketches(warehouse)
+
+    def figures():
+        summary = warehouse.table(summaries.MONTHLY_SUMMARY).drop("created_by", "changed_by")
+        return bag(summary), bag(distinct_estimates(warehouse.table(summaries.MONTHLY_SKETCHES)))
+
+    staged = [{}, {"ticket_id": "U"}, {"sold_at": "2021-06-01"}, {"total": None}]
+    rows.store(warehouse, fact_sales=[{}, {"store_key": 2}], stg_sales=staged)
+    rebuild()
+    before = figures()
+    sales.load_sales(warehouse, NOW)
+    kept_current = figures()
+    rebuild()
+    assert before != kept_current == figures()

@@ -75,6 +75,30 @@ def test_sales_load_once_against_the_dimensions_of_the_moment(rows, warehouse, a
     assert values(warehouse.table("rejected_stg_sales"), "reasons") == ["no_total"]
 
 
+def test_streams_keep_running_side_by_side_while_a_dimension_loads(rows, warehouse, tmp_path):
+    arrivals = Arrivals(str(tmp_path / "arrivals"), interval="200 milliseconds")
+
+    def send(staging_id):
+        line = rows("stg_sales", {"staging_id": staging_id, "product_id": 1})
+        line.write.mode("append").parquet(arrivals.path)
+
+    rows.store(warehouse, dim_product=[{"product_key": 5}], stg_products=[{"name": "Renamed"}])
+    send(1)
+    jobs = (sales.stream_sales_load, sales.stream_daily_store_kpis)
+    running = [job(warehouse, arrivals) for job in jobs]
+    try:
+        running[0].processAllAvailable()
+        load_products(warehouse, NOW)
+        send(2)
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert sorted(values(warehouse.table("fact_sales"), "product_key")) == [5, 6]
+    assert values(warehouse.table(sales.STORE_DAYS), "lines", "tickets") == [(2, 1)]
+
+
 def test_store_days_take_late_lines_and_count_a_ticket_once(warehouse, arrive):
     job, nowhere = sales.stream_daily_store_kpis, {"store_id": None}
     arrive(job, warehouse, "stg_sales", {}, nowhere, {"sold_at": "2036-01-01", "ticket_id": None})

@@ -37,7 +37,7 @@ LOADS = {
 SEEDS = {"products": initial.seed_products, "stores": initial.seed_stores}
 REFRESHES = {
     "daily_sales": summaries.refresh_daily_sales,
-    "monthly_summary": summaries.build_monthly_summary,
+    "monthly_summary": summaries.refresh_monthly_summary,
     "monthly_sketches": summaries.refresh_monthly_sketches,
     "product_history": dimensions.backfill_product_history,
 }

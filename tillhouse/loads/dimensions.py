@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import as_date, wall_time
 from tillhouse.functions.numbers import rounded_percent
-from tillhouse.loads.step import LoadResult, last_key, quarantine, replace_table, run_step
+from tillhouse.loads.step import LoadResult, last_key, quarantine, refresh_table, run_step
 from tillhouse.operators.conform import Rules, required, screen, shaped, with_defaults
 from tillhouse.operators.history import (
     BY_ARRIVAL,
@@ -24,6 +24,7 @@ from tillhouse.operators.history import (
 )
 from tillhouse.parallel import side_by_side
 from tillhouse.schema import CUSTOMER, EMPLOYEE, PERCENT, PRODUCT, STAFF_RECORDS, STORE, Dimension
+from tillhouse.sources.star import Star
 from tillhouse.sources.tables import Transaction, Written
 from tillhouse.sources.warehouse import Warehouse
 
@@ -248,12 +249,13 @@ def backfill_product_history(warehouse: Warehouse) -> LoadResult:
 
     The daily load keeps only the latest of a SKU's pending changes; this recovers the others.
     """
-    feed = screen(warehouse.table(PRODUCT.staging.name), COMPLETE_PRODUCT).accepted
     attributes = ["sku", "product_id", "name", "category", "sale_price", "status"]
     rules = PRODUCT_FEED.merge
-    history = rebuild_history(
-        feed.select(*attributes, *rules.order_by), rules.member, rules.tracked, rules.order_by
-    )
-    return replace_table(
-        warehouse, "backfill_product_history", "product_history", history.drop(*rules.order_by)
-    )
+
+    def history(star: Star) -> DataFrame:
+        complete = screen(star.table(PRODUCT.staging.name), COMPLETE_PRODUCT).accepted
+        feed = complete.select(*attributes, *rules.order_by)
+        versions = rebuild_history(feed, rules.member, rules.tracked, rules.order_by)
+        return versions.drop(*rules.order_by)
+
+    return refresh_table(warehouse, "product_history", history)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import Calendar
 from tillhouse.loads.sales import COST_RATIO
-from tillhouse.loads.step import LoadResult, run_step
+from tillhouse.loads.step import LoadResult, refresh_table, run_step
 from tillhouse.operators.conform import required, screen, shaped
 from tillhouse.operators.history import BY_ARRIVAL
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ranking import assign_keys
 from tillhouse.parallel import side_by_side
-from tillhouse.schema import DIM_DATE, PRODUCT, STORE, TABLES, Dimension
+from tillhouse.schema import DIM_DATE, ETL_RUN_LOG, PRODUCT, STORE, TABLES, Dimension
+from tillhouse.sources.journal import fold_events
 from tillhouse.sources.tables import Transaction
 from tillhouse.sources.warehouse import Warehouse
 
@@ -70,6 +71,14 @@ def _store_calendar(
     return LoadResult.of(transaction.replace(DIM_DATE.name, days))
 
 
+def import_run_log(warehouse: Warehouse, events: DataFrame) -> LoadResult:
+    """Fold events that another system logged into runs, and store them in the run log.
+
+    They replace any earlier import. The warehouse's own runs are always listed beside them.
+    """
+    return refresh_table(warehouse, ETL_RUN_LOG.name, lambda _: fold_events(events))
+
+
 def seed_products(
     warehouse: Warehouse, catalogue: DataFrame, valid_from: date, as_of: date | datetime
 ) -> LoadResult:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import as_datetime, date_key
 from tillhouse.loads.step import LoadResult, last_key, quarantine, run_step
+from tillhouse.loads.summaries import add_to_summaries
 from tillhouse.operators.conform import Screened, screen, shaped
 from tillhouse.operators.lookup import current_keys, lookup
 from tillhouse.operators.ranking import keys_after
@@ -130,6 +131,7 @@ def book_sales(
         append_facts,
         lambda: quarantine(transaction, STG_SALES.name, rejected, batch_id),
     )
+    add_to_summaries(transaction, star, loaded.rows, batch_id)
     return replace(LoadResult.of(loaded, refused), rows=with_computed(loaded.rows, FACT_SALES))
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schema import Table
+from tillhouse.sources.star import Star
 from tillhouse.sources.tables import Transaction, Written
 from tillhouse.sources.warehouse import Warehouse
 
@@ -57,16 +58,24 @@ def run_step(
     return result
 
 
-def replace_table(
-    warehouse: Warehouse, step: str, name: str, rows: DataFrame, monthly: bool = False
+def refresh_table(
+    warehouse: Warehouse,
+    name: str,
+    compute: Callable[[Star], DataFrame],
+    monthly: bool = False,
+    merge_keys: Sequence[str] = (),
 ) -> LoadResult:
-    """Fully refresh a table. If this fails, readers still see the previous contents."""
+    """Replace a table with what `compute` makes of the warehouse.
+
+    If this fails, readers still see the previous contents.
+    """
 
     def work(transaction: Transaction) -> LoadResult:
-        transaction.declare(name, dict(rows.dtypes), monthly=monthly)
+        rows = compute(warehouse.star(transaction))
+        transaction.declare(name, dict(rows.dtypes), monthly, merge_keys)
         return LoadResult.of(transaction.replace(name, rows))
 
-    return run_step(warehouse, step, work)
+    return run_step(warehouse, f"refresh_{name}", work)
 
 
 def quarantine(

@@ -1,4 +1,8 @@
-"""Stored summaries, which answer common questions without reading the sales fact."""
+"""Stored summaries, which answer common questions without reading the sales fact.
+
+The two monthly ones can be added to. Once built, every sales load keeps them current in its own
+transaction, from its new facts alone, so they never drift from the fact.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import YEAR_MONTH
 from tillhouse.functions.numbers import MONEY_SUM, QUANTITY_SUM
-from tillhouse.loads.step import LoadResult, replace_table, run_step
+from tillhouse.loads.step import LoadResult, refresh_table, run_step
 from tillhouse.operators.measures import summarize
-from tillhouse.reports.estimates import monthly_sketches
-from tillhouse.schema import ETL_RUN_LOG
-from tillhouse.sources.journal import fold_events
-from tillhouse.sources.tables import Transaction
+from tillhouse.reports.estimates import combined_sketches, monthly_sketches
+from tillhouse.sources.star import Star
+from tillhouse.sources.tables import Transaction, Written
 from tillhouse.sources.warehouse import Warehouse
 
 DAILY_SALES = "daily_sales"
@@ -25,69 +28,71 @@ _ADDITIVE = {"lines": "bigint", "units": QUANTITY_SUM, "sales": MONEY_SUM}
 
 def refresh_daily_sales(warehouse: Warehouse) -> LoadResult:
     """Rebuild `daily_sales`: all sales at the grain of day, product and store."""
-    measures = ("lines", "tickets", "units", "sales", "discounts", "taxes", "margin")
-    grain = ["date_key", "product_key", "store_key"]
-    rows = summarize(warehouse.table("fact_sales"), grain, *measures)
-    return replace_table(warehouse, "refresh_daily_sales", DAILY_SALES, rows, monthly=True)
+
+    def summary(star: Star) -> DataFrame:
+        grain = ["date_key", "product_key", "store_key"]
+        measures = ("lines", "tickets", "units", "sales", "discounts", "taxes", "margin")
+        return summarize(star.table("fact_sales"), grain, *measures)
+
+    return refresh_table(warehouse, DAILY_SALES, summary, monthly=True)
 
 
 def refresh_monthly_sketches(warehouse: Warehouse) -> LoadResult:
     """Rebuild `monthly_sketches`, from which `distinct_estimates` answers for any set of months."""
-    rows = monthly_sketches(warehouse.spark, warehouse)
-    return replace_table(warehouse, "refresh_monthly_sketches", MONTHLY_SKETCHES, rows)
 
+    def summary(star: Star) -> DataFrame:
+        return monthly_sketches(warehouse.spark, star)
 
-def _store_months(facts: DataFrame) -> DataFrame:
-    return summarize(facts.withColumn("year_month", F.expr(YEAR_MONTH)), _STORE_MONTH, *_ADDITIVE)
+    return refresh_table(warehouse, MONTHLY_SKETCHES, summary)
 
 
-def build_monthly_summary(warehouse: Warehouse) -> LoadResult:
+def refresh_monthly_summary(warehouse: Warehouse) -> LoadResult:
     """Rebuild `monthly_summary`, the lines, units and sales of each store and month.
 
     `created_by` and `changed_by` name the merged loads that added a row and last touched it, and
     are null after a rebuild.
     """
-    rows = _store_months(warehouse.table("fact_sales")).selectExpr(
-        "*", "string(NULL) AS created_by", "string(NULL) AS changed_by"
-    )
 
-    def work(transaction: Transaction) -> LoadResult:
-        transaction.declare(MONTHLY_SUMMARY, dict(rows.dtypes), merge_keys=_STORE_MONTH)
-        return LoadResult.of(transaction.replace(MONTHLY_SUMMARY, rows))
+    def summary(star: Star) -> DataFrame:
+        return _store_months(star.table("fact_sales")).selectExpr(
+            "*", "string(NULL) AS created_by", "string(NULL) AS changed_by"
+        )
 
-    return run_step(warehouse, "build_monthly_summary", work)
+    return refresh_table(warehouse, MONTHLY_SUMMARY, summary, merge_keys=_STORE_MONTH)
 
 
-def merge_into_monthly_summary(warehouse: Warehouse, facts: DataFrame, load: str) -> LoadResult:
-    """Add the new `facts` of a named `load` to `monthly_summary`, once.
+def add_to_summaries(transaction: Transaction, star: Star, facts: DataFrame, load: str) -> None:
+    """Add a load's new `facts` to whichever of the monthly summaries have been built."""
+    if MONTHLY_SUMMARY in transaction.entries:
+        _add_to_store_months(transaction, facts, load)
+    if MONTHLY_SKETCHES in transaction.entries:
+        new = monthly_sketches(transaction.spark, star.replacing(fact_sales=facts))
+        stored = transaction.read(MONTHLY_SKETCHES)
+        transaction.replace(MONTHLY_SKETCHES, combined_sketches(stored.unionByName(new)))
 
-    Only the store-months that the load touches are written, old ones with late sales among them.
-    """
+
+def merge_into_monthly_summary(warehouse: Warehouse, facts: DataFrame, load: str) -> LoadResult:
+    """Add `facts` that no sales load has booked to `monthly_summary`, once per named `load`."""
 
     def work(transaction: Transaction) -> LoadResult:
         if not transaction.claim(f"{MONTHLY_SUMMARY}/{load}"):
             return LoadResult()
-        stored = transaction.read(MONTHLY_SUMMARY).selectExpr(*_STORE_MONTH, "struct(*) AS old")
-        totals = (
-            F.expr(f"CAST({name} + coalesce(old.{name}, 0) AS {sum_type}) AS {name}")
-            for name, sum_type in _ADDITIVE.items()
-        )
-        creator = F.when(F.col("old").isNull(), load).otherwise(F.col("old.created_by"))
-        touched = (
-            _store_months(facts)
-            .join(stored, _STORE_MONTH, "left")
-            .select(
-                *_STORE_MONTH, *totals, creator.alias("created_by"), F.lit(load).alias("changed_by")
-            )
-        )
-        return LoadResult.of_upsert(transaction.upsert(MONTHLY_SUMMARY, touched))
+        return LoadResult.of_upsert(_add_to_store_months(transaction, facts, load))
 
     return run_step(warehouse, "merge_into_monthly_summary", work, load)
 
 
-def import_run_log(warehouse: Warehouse, events: DataFrame) -> LoadResult:
-    """Fold events that another system logged into runs, and store them in the run log.
+def _store_months(facts: DataFrame) -> DataFrame:
+    return summarize(facts.withColumn("year_month", F.expr(YEAR_MONTH)), _STORE_MONTH, *_ADDITIVE)
 
-    They replace any earlier import. The warehouse's own runs are always listed beside them.
-    """
-    return replace_table(warehouse, "import_run_log", ETL_RUN_LOG.name, fold_events(events))
+
+def _add_to_store_months(transaction: Transaction, facts: DataFrame, load: str) -> Written:
+    stored = transaction.read(MONTHLY_SUMMARY).selectExpr(*_STORE_MONTH, "struct(*) AS old")
+    totals = (
+        F.expr(f"CAST({name} + coalesce(old.{name}, 0) AS {sum_type}) AS {name}")
+        for name, sum_type in _ADDITIVE.items()
+    )
+    creator = F.when(F.col("old").isNull(), load).otherwise(F.col("old.created_by"))
+    lineage = creator.alias("created_by"), F.lit(load).alias("changed_by")
+    touched = _store_months(facts).join(stored, _STORE_MONTH, "left")
+    return transaction.upsert(MONTHLY_SUMMARY, touched.select(*_STORE_MONTH, *totals, *lineage))

@@ -240,7 +240,7 @@ def merge_monthly_summary(
     """
     warehouse = Warehouse.over(spark, folder, ["fact_sales", "stg_sales", "dim_store"])
     star, load = warehouse.star(), sales.sales_batch_id(as_of)
-    summaries.build_monthly_summary(warehouse)
+    summaries.refresh_monthly_summary(warehouse)
     new_facts = sales.with_dimension_keys(_loadable(star), star, dimensions=[STORE])
     summaries.merge_into_monthly_summary(warehouse, new_facts, load)
     outcome = (

@@ -101,4 +101,4 @@ def refresh_daily_grain_sales(spark: SparkSession, folder: str) -> DataFrame:
 def run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The export's start and end events as a stored log of one row per run."""
     events = read_table(spark, folder, ETL_LOG_EVENTS)
-    return summaries.import_run_log(_new_warehouse(spark), events).rows
+    return initial.import_run_log(_new_warehouse(spark), events).rows

@@ -37,6 +37,12 @@ def monthly_sketches(spark: SparkSession, source: Source) -> DataFrame:
     return lines.groupBy("year", "month").agg(F.expr("count(1) AS lines"), *sketches)
 
 
+def combined_sketches(sketches: DataFrame) -> DataFrame:
+    """Merge the `monthly_sketches` of several sets of lines into those of all the lines."""
+    unions = [F.hll_union_agg(name).alias(name) for name in _SKETCHED]
+    return sketches.groupBy("year", "month").agg(F.expr("sum(lines) AS lines"), *unions)
+
+
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Unique tickets and customers per month, per year and overall, from `monthly_sketches`.
 
