@@ -14,7 +14,7 @@ ODD_SHARE = 0.15
 
 # Awkward text, made up for the test: blanks, case and Unicode variants, quotes, line breaks.
 ODD_TEXT = [
-    *("", " ", "a", "A", "a ", "é", "é", "\U0001f600" * 50, "\U0001f600" * 51, "￿"),
+    *("", " ", "a", "A", "a ", "\u00e9", "e\u0301", "\U0001f600" * 50, "\U0001f600" * 51, "\uffff"),
     *('"', '""', "a,b", "x\ny", "x\r\ny", "\r", "\\", '\\"', "n/a", "null", "#", "\t", "a|1"),
     *("Inicio", "VIP", "x" * 600),
 ]

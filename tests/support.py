@@ -99,13 +99,17 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(values(rows, *columns))
 
 
-def run_sql(text: str, folder: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows that DuckDB gives for a statement over a folder of tables."""
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
+
+def run_sql(text: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The typed columns and the rows that DuckDB gives for a statement over a folder of tables."""
     connection = duckdb.connect()
     for table in EXPORTED_TABLES:
         connection.sql(f"CREATE VIEW {table.name} AS FROM '{folder}/{table.name}.parquet'")
     result = connection.sql(text)
-    return result.columns, result.fetchall()
+    types = [_SPARK_TYPES.get(name, name) for name in (str(kind).lower() for kind in result.types)]
+    return list(zip(result.columns, types)), result.fetchall()
 
 
 def executed_plan(rows: DataFrame) -> str:

@@ -12,8 +12,8 @@ from tests.support import bag, executed_plan, values
 from tillhouse import Warehouse, open_star
 from tillhouse.parallel import side_by_side
 from tillhouse.schema import TABLES
+from tillhouse.scratch import materialized, shared_folder
 from tillhouse.sources.journal import fold_events
-from tillhouse.sources.scratch import materialized, shared_folder
 from tillhouse.sources.tables import ConcurrentWriteError, TableSet
 
 

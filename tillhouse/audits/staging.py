@@ -11,7 +11,7 @@ from tillhouse.functions.dates import date_key, days_in, on_days
 from tillhouse.loads.sales import loadable
 from tillhouse.operators.measures import summarize
 from tillhouse.schema import DIMENSIONS, FEEDS
-from tillhouse.sources.scratch import sized
+from tillhouse.scratch import sized
 from tillhouse.sources.warehouse import Source, open_star
 
 # Two till lines are the same if they agree in all of these.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.layout import in_fixed_order
 from tillhouse.reports.customers import purchase_profiles
-from tillhouse.sources.scratch import materialized
+from tillhouse.scratch import materialized
 from tillhouse.sources.warehouse import Source, open_star
 
 _TRAITS = ("recency_days", "tickets", "sales")

@@ -17,7 +17,7 @@ from tillhouse.functions.calendar import with_day_attributes
 from tillhouse.functions.numbers import money
 from tillhouse.operators.measures import presum, summarize
 from tillhouse.schema import STORE
-from tillhouse.sources.scratch import materialized
+from tillhouse.scratch import materialized
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
 

@@ -15,7 +15,7 @@ from tillhouse.models.layout import in_fixed_order
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.measures import summarize
 from tillhouse.schema import CUSTOMER
-from tillhouse.sources.scratch import materialized
+from tillhouse.scratch import materialized
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialized, sized
+from tillhouse.scratch import materialized, sized
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialized
+from tillhouse.scratch import materialized
 
 
 def roll_up(nodes: DataFrame) -> DataFrame:

@@ -114,6 +114,7 @@ def _verdicts(dimension: DataFrame, changes: DataFrame, rules: Type2Rules) -> Da
         repartitionable(_against_change(dimension, changes, rules, "inner"), rules.member)
         .groupBy(rules.member)
         .agg(
+            F.expr("true AS known"),
             F.expr("bool_or(closes) AS closes_any"),
             F.expr("bool_or(is_current AND NOT closes) AS stays_current"),
             F.expr("bool_or(is_current AND valid_from > change.valid_from) AS outdated"),
@@ -150,7 +151,7 @@ def _new_versions(verdicts: DataFrame, rules: Type2Rules) -> DataFrame:
             rules.key: F.col("new_key"),
             "valid_to": F.expr("date(NULL)"),
             "is_current": F.lit(True),
-            "version": F.expr("coalesce(next_version, if(closes_any IS NULL, 1, NULL))"),
+            "version": F.expr("if(known, next_version, 1)"),
             "outcome": F.lit("inserted"),
             "origin_id": F.col(rules.order_by[-1]),
         }

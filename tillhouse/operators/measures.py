@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import exact_sum, percent, ratio
-from tillhouse.sources.scratch import materialized
+from tillhouse.scratch import materialized
 
 # Measure: the decimal column that it sums.
 SUMS = {

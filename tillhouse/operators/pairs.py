@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import repartitionable
-from tillhouse.sources.scratch import materialized, observed, sized
+from tillhouse.scratch import materialized, observed, sized
 
 _PAIR = ["item_a", "item_b"]
 

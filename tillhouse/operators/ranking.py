@@ -13,7 +13,7 @@ from decimal import Context, Decimal
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import checkpointed
+from tillhouse.scratch import checkpointed
 
 Order = Sequence[Column | str]
 

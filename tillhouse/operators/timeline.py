@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialized
+from tillhouse.scratch import materialized
 
 # A width that reaches from any day to all later ones.
 _OPEN_ENDED = 2**32

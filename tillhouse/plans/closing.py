@@ -11,7 +11,7 @@ from tillhouse.loads.summaries import refresh_monthly_sketches
 from tillhouse.models import clusters, forecast, segments
 from tillhouse.plans import BOOKS_CLOSED
 from tillhouse.reports import customers, estimates, pack, periods, products
-from tillhouse.sources.scratch import new_folder
+from tillhouse.scratch import new_folder
 from tillhouse.sources.warehouse import Warehouse
 
 # The first day of the loaded history, and the day on which the Christmas season is assessed.

@@ -18,7 +18,7 @@ from tillhouse.schema import (
     STG_PRODUCTS,
     STG_STORES,
 )
-from tillhouse.sources.scratch import new_folder
+from tillhouse.scratch import new_folder
 from tillhouse.sources.star import read_table
 from tillhouse.sources.warehouse import Warehouse
 

@@ -9,7 +9,7 @@ from tillhouse.functions.numbers import ratio
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.schema import PRODUCT
-from tillhouse.sources.scratch import sized
+from tillhouse.scratch import sized
 from tillhouse.sources.warehouse import Source, open_star
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_attribute
@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import percent
 from tillhouse.operators.measures import presum, summarize, summarize_top
 from tillhouse.operators.ranking import assign_keys
 from tillhouse.schema import CUSTOMER
-from tillhouse.sources.scratch import materialized
+from tillhouse.scratch import materialized
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
 
@@ -74,7 +74,7 @@ def customer_rfm(
     wanted = F.col("position").isin([place for places in positions.values() for place in places])
     cuts = dict(ranked.where(wanted).select("position", "value").collect())
 
-    def score(name: str):
+    def score(name: str) -> Column:
         beaten = (F.expr(_SCORED[name]) > F.lit(cuts.get(place)) for place in positions[name])
         return sum((beats.cast("int") for beats in beaten), F.lit(1))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.lookup import lookup, repartitionable
 from tillhouse.operators.measures import DISTINCT_COUNTS, summarize
 from tillhouse.operators.ranking import assign_keys
-from tillhouse.sources.scratch import materialized
+from tillhouse.scratch import materialized
 from tillhouse.sources.warehouse import Source, open_star
 
 # 2^14 registers: about 8 KB per sketch and a standard error of 0.8%.

@@ -19,7 +19,7 @@ from tillhouse.functions.numbers import (
 from tillhouse.operators.measures import aggregate, presum, summarize, summarize_top
 from tillhouse.operators.ranking import running_totals
 from tillhouse.schema import MONEY, PRODUCT, STORE
-from tillhouse.sources.scratch import materialized
+from tillhouse.scratch import materialized
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
 

@@ -14,7 +14,7 @@ from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup, restate_keys, superseded_keys
 from tillhouse.operators.measures import presum
 from tillhouse.schema import CUSTOMER, PRODUCT, STORE
-from tillhouse.sources.scratch import sized
+from tillhouse.scratch import sized
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
 

@@ -1 +1 @@
-"""Where data is read and written: warehouses, folders of tables, extracts and scratch space."""
+"""Where data is read and written: warehouses, folders of tables, extracts and the run log."""

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import YEAR_MONTH
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.scratch import observed
 from tillhouse.sources.files import DocumentFolder
-from tillhouse.sources.scratch import observed
 
 _OWN_PART = "write="
 _LANES_PER_MONTH = 16

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import Calendar
 from tillhouse.schema import ETL_RUN_LOG, FEEDS, TABLES
+from tillhouse.scratch import new_folder
 from tillhouse.sources.journal import Journal, fold_events
-from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.star import Star, table_path, with_computed
 from tillhouse.sources.tables import Snapshot, TableSet, Transaction
 
