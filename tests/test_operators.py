@@ -16,7 +16,7 @@ from tillhouse.operators.conform import columns_at_fault, conform, screen
 from tillhouse.operators.hierarchy import roll_up
 from tillhouse.operators.integrity import orphan_keys, repeated_keys
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.measures import aggregate, presum, summarize
+from tillhouse.operators.measures import aggregate, presum, summarize, summarize_apart
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.ranking import assign_keys, keys_after, running_totals
 from tillhouse.operators.subtotals import subtotals
@@ -154,6 +154,12 @@ def test_presummed_lines_give_the_same_measures(lines):
     )
 
 
+@pytest.mark.parametrize("by", [[], ["store_key"], ["customer_key", "product_key"]])
+def test_measures_taken_apart_are_the_same(lines, by):
+    measures = ("customers", "avg_ticket", "margin", "avg_line")
+    assert bag(summarize_apart(lines, by, *measures)) == bag(summarize(lines, by, *measures))
+
+
 def test_an_unknown_measure_is_named(lines):
     with pytest.raises(ValueError, match="profit"):
         summarize(lines, [], "profit")

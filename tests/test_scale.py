@@ -64,9 +64,9 @@ def test_joins_of_single_lines_split_their_hot_keys(spark, skewed, job, joins):
 
 def test_a_report_reads_only_its_columns_and_its_years(spark, folders):
     plan = executed_plan(periods.monthly_sales_brief(spark, folders["given"]))
-    (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert re.findall(r"(\w+):", columns) == ["date_key", "ticket_id", "total", "margin"]
-    assert "GreaterThanOrEqual(date_key,20200101)" in plan
+    scans = [re.findall(r"(\w+):", read) for read in re.findall(r"ReadSchema: struct<(.*)>", plan)]
+    assert scans == [["date_key", "total", "margin"], ["date_key", "ticket_id"]]
+    assert plan.count("GreaterThanOrEqual(date_key,20200101)") == 2
     assert "Join" not in plan
 
 

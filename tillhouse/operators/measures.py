@@ -8,6 +8,7 @@ Ratios are unrounded ratios of sums and null on a zero divisor.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,18 +64,56 @@ def summarize(lines: DataFrame, by: Sequence[str], *measures: str, **others: Col
     return lines.groupBy(*by).agg(*aggregates).select(*by, *map(_finished, measures), *others)
 
 
+def summarize_apart(lines: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
+    """`summarize` for few groups of lines that are cheap to read, such as a fact by period.
+
+    In one aggregation, every ticket would be shuffled with its own running sums, and each further
+    distinct count would copy every line. Here the sums and each distinct count read only their own
+    columns and meet as one row per group, which shuffles as little as a third of the bytes.
+    """
+    counts = [name for name in _ingredients(measures) if name in DISTINCT_COUNTS]
+    return _in_passes(lines, lines, counts, by, measures)
+
+
+def summarize_members(lines: DataFrame, members: DataFrame, *measures: str) -> DataFrame:
+    """`summarize` by the attributes of a dimension.
+
+    `members` has a surrogate key followed by the attributes to group by. Lines are added up per
+    key before the join; only a distinct count of something else has to join single lines.
+    """
+    key, *by = members.columns
+    counts = [name for name in _ingredients(measures) if DISTINCT_COUNTS.get(name, key) != key]
+    per_member = presum(lines, key).join(members, key)
+    return _in_passes(per_member, lines.join(members, key), counts, by, measures)
+
+
+def _in_passes(
+    sums: DataFrame, lines: DataFrame, counts: list[str], by: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Take each of `counts` from `lines` in a pass of its own, and everything else from `sums`."""
+    rest = sorted({"lines", *_ingredients(measures)} - set(counts))
+    parts = [summarize(sums, by, *rest), *(summarize(lines, by, name) for name in counts)]
+    return assembled(parts, by).select(*by, *map(_finished, measures))
+
+
+def assembled(parts: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+    """Put tables with one row per `by` side by side: a full outer join in which nulls match."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    values = (F.expr(f"max({name}) AS {name}") for name in stacked.columns if name not in by)
+    return stacked.groupBy(*by).agg(*values)
+
+
 def summarize_top(
     lines: DataFrame, members: DataFrame, rank_by: str, n: int, *measures: str, **others: Column
 ) -> DataFrame:
-    """`summarize` for the `n` groups with the highest sum `rank_by`, highest first.
+    """`summarize_members` for the `n` groups with the highest sum `rank_by`, highest first.
 
-    `members` has a surrogate key followed by the attributes to group by, which also break ties.
-    The leaders are found from sums alone, and only their lines are then read for the other
-    measures. That spares shuffling everybody's tickets to count those of a few.
+    Ties go by the attributes. The leaders are found from sums alone, and only their lines are used
+    for the other measures. That spares shuffling everybody's tickets to count those of a few.
     """
     key, *by = members.columns
     best_first = [F.desc(rank_by), *by]
-    totals = summarize(presum(lines, key).join(members, key), by, rank_by)
+    totals = summarize_members(lines, members, rank_by)
     best = totals.orderBy(*best_first).limit(n).select(F.struct(*by).alias("leader"))
     leaders, _ = materialized(members.join(best, F.struct(*by) == F.col("leader"), "left_semi"))
     summary = summarize(lines.join(leaders, key), by, *measures, **others)

@@ -7,13 +7,12 @@ shuffle. Here each measure is first reduced without copying, and only the reduce
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.measures import DISTINCT_COUNTS, aggregate, presum
+from tillhouse.operators.measures import DISTINCT_COUNTS, aggregate, assembled, presum
 
 
 def subtotals(lines: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
@@ -21,13 +20,9 @@ def subtotals(lines: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     additive = {"lines", *measures} - DISTINCT_COUNTS.keys()
     finest = presum(lines, *by)
     parts = [finest.cube(*by).agg(*(aggregate(finest, name) for name in sorted(additive)))]
-    parts += [_distinct_counts(lines, by, name) for name in measures if name not in additive]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    merged = (
-        F.expr(f"max({name})" if name in additive else f"coalesce(max({name}), 0)").alias(name)
-        for name in measures
-    )
-    return stacked.groupBy(*by).agg(*merged)
+    counts = [name for name in measures if name not in additive]
+    parts += [_distinct_counts(lines, by, name) for name in counts]
+    return assembled(parts, by).fillna(0, counts).select(*by, *measures)
 
 
 def _distinct_counts(lines: DataFrame, by: Sequence[str], measure: str) -> DataFrame:

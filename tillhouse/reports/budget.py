@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import with_day_attributes
 from tillhouse.functions.numbers import money, percent
-from tillhouse.operators.measures import summarize
+from tillhouse.operators.measures import assembled, summarize, summarize_apart
 from tillhouse.schema import STORE
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
@@ -118,11 +117,11 @@ def store_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         .agg(shrinkage, F.expr("sum(stock) AS closing_stock"))
     )
     sides = (
-        summarize(fact("fact_sales"), by, "sales", "margin", "tickets"),
+        summarize_apart(fact("fact_sales"), by, "sales", "margin", "tickets"),
         _coarsest_plan(fact("fact_budget"), by),
         stock,
     )
-    return reduce(lambda left, right: left.join(right, by, "full"), sides).select(
+    return assembled(sides, by).select(
         *by,
         "sales",
         "margin",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import day_attribute
 from tillhouse.functions.dates import as_date
 from tillhouse.functions.numbers import percent
-from tillhouse.operators.measures import presum, summarize, summarize_top
+from tillhouse.operators.measures import presum, summarize, summarize_members, summarize_top
 from tillhouse.operators.ranking import assign_keys
 from tillhouse.schema import CUSTOMER
 from tillhouse.scratch import materialized
@@ -24,9 +24,9 @@ _SCORED = {"recency_score": "-recency_days", "frequency_score": "tickets", "spen
 def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Buyers, tickets, sales and value per buyer for each segment of current customers."""
     star = open_star(spark, source)
-    lines = star.table("fact_sales").join(star.current(CUSTOMER, "segment"), "customer_key")
+    lines, customers = star.table("fact_sales"), star.current(CUSTOMER, "segment")
     measures = ("customers", "tickets", "sales", "avg_line", "value_per_customer")
-    return summarize(lines, ["segment"], *measures).orderBy(F.desc("sales"), "segment")
+    return summarize_members(lines, customers, *measures).orderBy(F.desc("sales"), "segment")
 
 
 def top_customers(spark: SparkSession, source: Source, n: int = 20) -> DataFrame:

@@ -10,16 +10,16 @@ from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.calendar import calendar_attributes
 from tillhouse.functions.numbers import formatted, rounded_percent, rounded_ratio
-from tillhouse.operators.measures import summarize
+from tillhouse.operators.measures import summarize_apart
 from tillhouse.operators.subtotals import subtotals
 from tillhouse.reports.views import current_lines
 from tillhouse.sources.warehouse import Source, open_star
 
 
 def executive_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Seven formatted figures over all sales, as (metric, value) rows, from one scan."""
+    """Seven formatted figures over all sales, as (metric, value) rows."""
     lines = open_star(spark, source).table("fact_sales")
-    totals = summarize(lines, [], "sales", "margin", "tickets", "units", "customers", "lines")
+    totals = summarize_apart(lines, [], "sales", "margin", "tickets", "units", "customers", "lines")
     shown = DecimalType(33, 2)
     margin_pct = formatted(rounded_percent("margin", "sales", shown), 2)
     # The labels that management's dashboards look for.
@@ -38,7 +38,7 @@ def executive_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 def _at_grain(spark: SparkSession, source: Source, by: Sequence[str], *measures: str) -> DataFrame:
     lines = open_star(spark, source).dated("fact_sales", *calendar_attributes(by))
-    return summarize(lines, by, *measures)
+    return summarize_apart(lines, by, *measures)
 
 
 def sales_kpis(

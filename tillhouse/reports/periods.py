@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from tillhouse.functions.calendar import day_attribute, with_day_attributes
 from tillhouse.functions.dates import as_datetime, months_before
 from tillhouse.functions.numbers import money, percent, ratio, rounded_percent
-from tillhouse.operators.measures import aggregate, summarize
+from tillhouse.operators.measures import assembled, summarize, summarize_apart
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
 
@@ -21,7 +21,7 @@ def monthly_sales(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     measures = ("tickets", "units", "sales", "discounts", "margin", "avg_line")
     return (
-        summarize(star.dated("fact_sales", "year", "month"), ["year", "month"], *measures)
+        summarize_apart(star.dated("fact_sales", "year", "month"), ["year", "month"], *measures)
         .select("year", "month", star.calendar.month_name(), *measures)
         .orderBy("year", "month")
     )
@@ -37,7 +37,7 @@ def quarterly_sales(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     measures = ("tickets", "units", "sales", "margin", "margin_pct")
     return (
-        summarize(star.dated("fact_sales", "year", "quarter"), ["year", "quarter"], *measures)
+        summarize_apart(star.dated("fact_sales", "year", "quarter"), ["year", "quarter"], *measures)
         .select("year", "quarter", star.calendar.quarter_name(), *measures)
         .orderBy("year", "quarter")
     )
@@ -61,7 +61,7 @@ def daily_kpis(spark: SparkSession, source: Source, as_of: date | datetime) -> D
         "units_per_ticket",
         "margin_pct",
     )
-    days = summarize(star.dated("fact_sales", first=first), ["date_key"], *measures)
+    days = summarize_apart(star.dated("fact_sales", first=first), ["date_key"], *measures)
     return (
         with_day_attributes(days, "date", "weekday")
         .select("date", star.calendar.weekday_name(), *measures)
@@ -100,29 +100,32 @@ def weekday_share(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _weekdays(star: Star) -> DataFrame:
-    """One scan gives the weekdays and the grand total; the window sees at most nine rows."""
+    """Each ticket is shuffled once, with a bit per weekday, for both its days and the total."""
     weekday = F.when(star.calendar.contains(), day_attribute("weekday"))
     lines = star.table("fact_sales").withColumn("weekday", weekday)
-    return (
-        lines.rollup("weekday")
-        .agg(*(aggregate(lines, name) for name in ("tickets", "sales", "lines")))
-        .withColumn("all_tickets", F.expr("max(tickets) OVER ()"))
-        .where("weekday IS NOT NULL")
-        .orderBy("weekday")
+    per_day = ", ".join(f"{day}, count_if(bit_get(days, {day}) = 1)" for day in range(1, 8))
+    tickets = (
+        lines.where("ticket_id IS NOT NULL")
+        .groupBy("ticket_id")
+        .agg(F.expr("bit_or(shiftleft(1, weekday)) AS days"))
+        .selectExpr("count(1) AS all_tickets", f"map({per_day}) AS per_day")
+        .selectExpr("all_tickets", "explode(per_day) AS (weekday, tickets)")
     )
+    sold = summarize(star.dated("fact_sales", "weekday"), ["weekday"], "sales", "lines")
+    return assembled([sold, tickets], ["weekday"]).where("lines > 0").orderBy("weekday")
 
 
 def month_over_month(spark: SparkSession, source: Source) -> DataFrame:
     """Each month against the nearest earlier month with sales; a year's latest month is first."""
     lines = open_star(spark, source).dated("fact_sales", "year", "month")
-    months = summarize(lines, ["year", "month"], "sales", "tickets", "margin")
+    months = summarize_apart(lines, ["year", "month"], "sales", "tickets", "margin")
     return _against_previous(months, "year", "month").orderBy("year", F.desc("month"))
 
 
 def year_over_year(spark: SparkSession, source: Source) -> DataFrame:
     """Each year, complete or not, against the nearest earlier year with sales; latest first."""
     lines = open_star(spark, source).dated("fact_sales", "year")
-    years = summarize(lines, ["year"], "sales", "tickets", "margin", "customers")
+    years = summarize_apart(lines, ["year"], "sales", "tickets", "margin", "customers")
     return _against_previous(years, "year").drop("prev_sales").orderBy(F.desc("year"))
 
 

@@ -16,7 +16,13 @@ from tillhouse.functions.numbers import (
     percent_reaches,
     rounded_percent,
 )
-from tillhouse.operators.measures import aggregate, presum, summarize, summarize_top
+from tillhouse.operators.measures import (
+    aggregate,
+    presum,
+    summarize,
+    summarize_members,
+    summarize_top,
+)
 from tillhouse.operators.ranking import running_totals
 from tillhouse.schema import MONEY, PRODUCT, STORE
 from tillhouse.scratch import materialized
@@ -30,21 +36,13 @@ QUESTION_MARK = "INTERROGANTE"
 DOG = "PERRO"
 
 
-def _by_current_product(star: Star, attributes: list[str]) -> DataFrame:
-    sold = presum(star.table("fact_sales"), "product_key")
-    return sold.join(star.current(PRODUCT, *attributes), "product_key")
-
-
 def category_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Products sold, sales and margin by category and subcategory of current products."""
+    star = open_star(spark, source)
     by = ["category", "subcategory"]
-    measures = ("units", "sales", "margin", "margin_pct", "avg_line")
-    sold = _by_current_product(open_star(spark, source), by)
-    return (
-        summarize(sold, by, *measures, products=F.count("product_key"))
-        .select(*by, "products", *measures)
-        .orderBy(F.desc("sales"), *by)
-    )
+    measures = ("products", "units", "sales", "margin", "margin_pct", "avg_line")
+    categories = summarize_members(star.table("fact_sales"), star.current(PRODUCT, *by), *measures)
+    return categories.orderBy(F.desc("sales"), *by)
 
 
 def top_products(spark: SparkSession, source: Source, n: int = 20) -> DataFrame:
@@ -57,9 +55,10 @@ def top_products(spark: SparkSession, source: Source, n: int = 20) -> DataFrame:
 
 def top_products_by_name(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """The `n` articles that sold the most units; SKUs with one name and category are merged."""
-    by = ["name", "category"]
-    sold = _by_current_product(open_star(spark, source), by)
-    return summarize(sold, by, "units", "sales", "margin").orderBy(F.desc("units"), *by).limit(n)
+    star = open_star(spark, source)
+    products = star.current(PRODUCT, "name", "category")
+    articles = summarize_members(star.table("fact_sales"), products, "units", "sales", "margin")
+    return articles.orderBy(F.desc("units"), "name", "category").limit(n)
 
 
 def top_products_per_region(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import with_day_attributes
 from tillhouse.functions.numbers import money, percent, ratio
 from tillhouse.operators.hierarchy import roll_up
-from tillhouse.operators.measures import presum, summarize, summarize_top
+from tillhouse.operators.measures import presum, summarize, summarize_members, summarize_top
 from tillhouse.schema import EMPLOYEE, STORE
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
@@ -17,9 +17,9 @@ from tillhouse.sources.warehouse import Source, open_star
 def region_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Selling stores, tickets, sales and margin by region of current stores."""
     star = open_star(spark, source)
-    lines = star.table("fact_sales").join(star.current(STORE, "region"), "store_key")
     measures = ("stores", "tickets", "units", "sales", "margin", "avg_line")
-    return summarize(lines, ["region"], *measures).orderBy(F.desc("sales"), "region")
+    regions = summarize_members(star.table("fact_sales"), star.current(STORE, "region"), *measures)
+    return regions.orderBy(F.desc("sales"), "region")
 
 
 def top_stores(spark: SparkSession, source: Source, n: int = 20) -> DataFrame:
