@@ -14,7 +14,7 @@ from tests.support import NOW, bag, values
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.conform import columns_at_fault, conform, screen
 from tillhouse.operators.hierarchy import roll_up
-from tillhouse.operators.integrity import orphan_keys, repeated_keys
+from tillhouse.operators.integrity import orphan_keys, repeated_ids, repeated_keys
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.measures import aggregate, presum, summarize, summarize_apart
 from tillhouse.operators.pairs import frequent_pairs
@@ -51,6 +51,12 @@ def test_keys_are_shifted_ids_unless_those_are_scattered(rows, ids, keys, highes
     assert (dict(values(keyed, "id", "key")), last) == (dict(zip(ids, keys)), highest)
 
 
+@pytest.mark.parametrize("ids", [[5, 5, 7], [5, None, 7], [None, None, None]])
+def test_keys_are_unique_even_if_ids_are_not(rows, ids):
+    keyed, last = keys_after(rows.plain(id=pa.array(ids, pa.int64())), "key", "id", last_key=10)
+    assert (sorted(values(keyed, "key")), last) == ([11, 12, 13], 13)
+
+
 def test_running_totals_carry_over_between_blocks(spark):
     rows = spark.range(500).selectExpr("id", "CAST((id % 17 - 5) / 4 AS decimal(28,2)) AS amount")
     with changed_settings(spark, MANY_BLOCKS):
@@ -130,6 +136,12 @@ def test_integrity_checks_skip_null_keys(rows):
     assert dict(values(orphan_keys(table, rows.plain(key=[1, 1]), ["key"]))) == {2: 1, 3: 3}
 
 
+def test_repeated_ids_are_found_in_any_block(rows):
+    twice = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1]
+    table = rows.plain(key=[*{*range(-200, 200), *twice}, *twice, None, None])
+    assert dict(values(repeated_ids(table, "key"))) == dict.fromkeys(twice, 2)
+
+
 @pytest.fixture(scope="module")
 def lines(rows):
     chance = random.Random(3)

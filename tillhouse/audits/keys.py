@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.integrity import orphan_keys, repeated_keys
+from tillhouse.operators.integrity import orphan_keys, repeated_ids, repeated_keys
 from tillhouse.schema import DIMENSIONS, FACTS, Table
 from tillhouse.sources.warehouse import Source, open_star
 
@@ -29,19 +29,24 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     daily stock counts. A key of several columns is shown joined by "|".
     """
     star = open_star(spark, source)
+    sales, counts = star.table("fact_sales"), star.table("fact_inventory")
     checks = {
-        column: (star.current(dimension, column), [column])
-        for dimension in DIMENSIONS
-        for column in (dimension.member, dimension.source_id)
+        **{
+            column: repeated_keys(star.current(dimension, column), [column])
+            for dimension in DIMENSIONS
+            for column in dict.fromkeys((dimension.member, dimension.source_id))
+        },
+        "sales_key": repeated_ids(sales, "sales_key"),
+        "ticket_line": repeated_keys(sales, ["ticket_id", "ticket_line"]),
+        "stock_day": repeated_keys(counts, ["date_key", "product_key", "store_key"]),
     }
-    checks["sales_key"] = star.table("fact_sales"), ["sales_key"]
-    checks["ticket_line"] = star.table("fact_sales"), ["ticket_id", "ticket_line"]
-    checks["stock_day"] = star.table("fact_inventory"), ["date_key", "product_key", "store_key"]
     findings = (
-        repeated_keys(rows, keys).select(
-            F.lit(name).alias("check_name"), F.concat_ws("|", *keys).alias("key_value"), "row_count"
+        repeats.select(
+            F.lit(name).alias("check_name"),
+            F.concat_ws("|", *repeats.columns[:-1]).alias("key_value"),
+            "row_count",
         )
-        for name, (rows, keys) in checks.items()
+        for name, repeats in checks.items()
     )
     return reduce(DataFrame.union, findings)
 

@@ -115,7 +115,7 @@ def book_sales(
 ) -> LoadResult:
     """Append the loadable `lines` to the sales fact and quarantine the others.
 
-    Repeated and late lines all load, each under its own month. `staging_id` must be unique.
+    Repeated and late lines all load, each under its own month.
     """
     accepted, rejected = screen_sales(lines)
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.scratch import sized
+
 
 def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key with its `row_count`. Keys that contain a null are skipped."""
@@ -19,6 +21,26 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return key_counts(rows, keys).where("row_count > 1")
 
 
+def id_blocks(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each `block` of 64 integer ids in use: its `rows`, distinct `ids`, and `low` and `high` id.
+
+    A block's ids are the bits of one bigint, so consecutive ids shuffle as one row in 64.
+    """
+    return rows.groupBy(F.shiftright(id_column, 6).alias("block")).agg(
+        F.expr("count(1) AS rows"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, int({id_column} & 63)))) AS ids"),
+        F.min(id_column).alias("low"),
+        F.max(id_column).alias("high"),
+    )
+
+
+def repeated_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """`repeated_keys` for a surrogate key; it counts only in blocks that have a repeat."""
+    (crowded,) = sized(id_blocks(rows, id_column).where("rows > ids").select("block"))
+    suspects = rows.join(crowded, F.shiftright(id_column, 6) == crowded["block"], "left_semi")
+    return repeated_keys(suspects, [id_column])
+
+
 def orphan_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that `known` lacks, each with its `row_count`. Rows are counted before the join."""
     return key_counts(rows, keys).join(known, list(keys), "left_anti")

@@ -13,6 +13,7 @@ from decimal import Context, Decimal
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.integrity import id_blocks
 from tillhouse.scratch import checkpointed
 
 Order = Sequence[Column | str]
@@ -33,20 +34,22 @@ def assign_keys(rows: DataFrame, key: str, order_by: Order = (), start: int = 1)
     return blocks.withColumn(key, _position(_summaries(blocks), start)).drop("_block", "_serial")
 
 
-def keys_after(rows: DataFrame, key: str, unique_id: str, last_key: int) -> tuple[DataFrame, int]:
-    """Add unique keys above `last_key`, in the order of `unique_id`; also return the highest.
+def keys_after(rows: DataFrame, key: str, row_id: str, last_key: int) -> tuple[DataFrame, int]:
+    """Add unique keys above `last_key`, and also return the highest.
 
-    Ids that are nearly consecutive, as those of a staging delivery are, only need shifting, which
-    takes neither a shuffle nor a checkpoint but leaves their gaps. Scattered ids would use up the
-    key space that way, so those rows are sorted and numbered.
+    If the `row_id`s are unique and nearly consecutive, as those of a staging delivery are, they
+    only need shifting. That moves no rows, but leaves their gaps. Scattered ids would use up the
+    key space that way, so those rows are sorted and numbered; rows with repeated or missing ids
+    are numbered as they lie.
     """
-    count, low, high = rows.agg(F.expr("count(1)"), F.min(unique_id), F.max(unique_id)).first()
+    totals = id_blocks(rows, row_id).selectExpr("sum(rows)", "sum(ids)", "min(low)", "max(high)")
+    count, ids, low, high = totals.first()
     if not count:
-        return rows.withColumn(key, F.col(unique_id)), last_key
-    span = high - low + 1
-    if span > count * _MAX_KEYS_PER_ROW:
-        return assign_keys(rows, key, [unique_id], last_key + 1), last_key + count
-    return rows.withColumn(key, F.col(unique_id) - low + (last_key + 1)), last_key + span
+        return rows.withColumn(key, F.col(row_id)), last_key
+    if ids == count and high - low < count * _MAX_KEYS_PER_ROW:
+        return rows.withColumn(key, F.col(row_id) - low + (last_key + 1)), last_key + high - low + 1
+    order = [row_id] if ids == count else []
+    return assign_keys(rows, key, order, last_key + 1), last_key + count
 
 
 def running_totals(rows: DataFrame, order_by: Order, amount: str) -> DataFrame:

@@ -40,9 +40,10 @@ def _distinct_counts(lines: DataFrame, by: Sequence[str], measure: str) -> DataF
         .count()
     )
     choices = [(f"finest.{name} AS {name}", f"NULL AS {name}") for name in by]
-    levels = ", ".join(
+    _, *coarser_levels = product(*choices)
+    coarser_groups = ", ".join(
         f"array_distinct(transform(footprint, finest -> struct({', '.join(level)})))"
-        for level in product(*choices)
+        for level in coarser_levels
     )
-    expanded = footprints.selectExpr("count", f"inline(concat({levels}))")
+    expanded = footprints.selectExpr("count", f"inline(concat(footprint, {coarser_groups}))")
     return expanded.groupBy(*by).agg(F.sum("count").alias(measure))
