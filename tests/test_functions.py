@@ -91,6 +91,17 @@ def test_sums_are_exact_beyond_the_range_of_a_bigint(rows, given):
     assert total.dtypes[0][1] == "decimal(28,2)"
 
 
+@pytest.mark.parametrize("scale", [0, 2, 4, 5, 6])
+def test_sums_are_exact_for_amounts_of_every_size(rows, scale):
+    chance = random.Random(scale)
+    digits = [chance.randint(1 - 10**size, 10**size - 1) for size in range(1, 19) for _ in range(9)]
+    given = [Decimal(number).scaleb(-scale) for number in [*digits, 99999, 100000, -100000]]
+    table = rows.plain(amount=pa.array(given, pa.decimal128(18, scale)))
+    total = exact_sum("amount", DecimalType(18, scale))
+    assert values(table.agg(total)) == [sum(given)]
+    assert dict(values(table.distinct().groupBy("amount").agg(total))) == dict(zip(given, given))
+
+
 def test_a_sum_of_nothing_is_null(rows):
     assert values(amounts(rows, a=[None]).agg(exact_sum("a", DecimalType(18, 2)))) == [None]
 

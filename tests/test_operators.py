@@ -16,7 +16,7 @@ from tillhouse.operators.conform import columns_at_fault, conform, screen
 from tillhouse.operators.hierarchy import roll_up
 from tillhouse.operators.integrity import orphan_keys, repeated_ids, repeated_keys
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.measures import aggregate, presum, summarize, summarize_apart
+from tillhouse.operators.measures import aggregate, precount, presum, summarize, summarize_apart
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.ranking import assign_keys, keys_after, running_totals
 from tillhouse.operators.subtotals import subtotals
@@ -172,6 +172,20 @@ def test_measures_taken_apart_are_the_same(lines, by):
     assert bag(summarize_apart(lines, by, *measures)) == bag(summarize(lines, by, *measures))
 
 
+def test_precounted_tickets_give_the_same_measures_at_every_grain(rows, lines):
+    whole = [{"ticket_id": f"whole {number // 3}"} for number in range(9)]
+    half_anonymous = [{"ticket_id": "half"}, {"ticket_id": "half", "customer_key": 1}]
+    lines = lines.unionByName(rows("fact_sales", *whole, *half_anonymous).select(lines.columns))
+    tickets = precount(lines, "store_key", "customer_key")
+    named = set(values(tickets, "ticket_id"))
+    assert "half" in named and "whole 0" not in named
+    measures = ("lines", "tickets", "sales", "margin")
+    for by in ([], ["store_key"], ["customer_key"]):
+        expected = bag(summarize(lines, by, *measures))
+        assert bag(summarize(tickets, by, *measures)) == expected
+        assert bag(summarize(presum(tickets, *by, "ticket_id"), by, *measures)) == expected
+
+
 def test_an_unknown_measure_is_named(lines):
     with pytest.raises(ValueError, match="profit"):
         summarize(lines, [], "profit")

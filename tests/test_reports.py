@@ -11,7 +11,7 @@ from tillhouse.audits.duplicates import duplicate_customer_groups
 from tillhouse.audits.history import audit_dimension_history
 from tillhouse.audits.staging import audit_resent_lines
 from tillhouse.reports import budget, customers, inventory, kpis, periods, products, stores, views
-from tillhouse.reports.pack import control_totals, publish_reports
+from tillhouse.reports.pack import control_totals, publish_reports, standing_reports
 from tillhouse.reports.restatement import restated
 
 
@@ -213,6 +213,15 @@ def test_publishing_again_replaces_every_report(spark, folders, tmp_path):
     assert all((tmp_path / name).is_dir() for name in second.entries)
 
 
+def test_a_published_report_equals_the_one_run_alone(spark, folders, tmp_path):
+    as_of = datetime(2025, 9, 1)
+    published = publish_reports(spark, folders["odd"], as_of, str(tmp_path))
+    for name, report in standing_reports(as_of).items():
+        alone = report(spark, folders["odd"])
+        assert published.read(name).dtypes == alone.dtypes, name
+        assert bag(published.read(name)) == bag(alone), name
+
+
 def test_history_problems(spark, rows):
     def version(begins, ends):
         until = ends and f"2024-01-{ends}"

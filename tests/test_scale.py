@@ -1,7 +1,7 @@
 """What the plans must look like for the jobs to hold at scale."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from tillhouse.audits.staging import audit_resent_lines
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.plans import catch_up
 from tillhouse.reports import budget, customers, periods, products, restatement, views
+from tillhouse.schema import DIMENSIONS
 from tillhouse.session import changed_settings
 
 # Dimensions too large to broadcast, and skew limits scaled down to the size of the test tables.
@@ -87,6 +88,15 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, folders):
     assert "TakeOrdered" in executed_plan(customers.top_customers(spark, folders["given"]))
 
 
+def test_long_version_histories_are_searched_in_compiled_code(spark, rows, capsys):
+    days = [{"valid_from": date(2020, 1, 1) + timedelta(days=number)} for number in range(1100)]
+    star = rows.star(stg_sales=[{}], **{dimension.table.name: days for dimension in DIMENSIONS})
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        catch_up.resolve_keys_as_of(spark, star).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_budget_matches_are_counted_and_not_formed(spark):
     def copies(amount):
         one = f"CAST(1 AS decimal(18,2)) AS {amount}"

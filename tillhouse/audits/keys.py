@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.integrity import orphan_keys, repeated_ids, repeated_keys
-from tillhouse.schema import DIMENSIONS, FACTS, Table
+from tillhouse.schema import DIMENSIONS, FACTS
 from tillhouse.sources.warehouse import Source, open_star
 
 # The names under which operators know the tables in the row count report.
@@ -54,27 +54,24 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
 def check_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Fact keys that no dimension version or calendar day answers to, with their row counts.
 
-    Such facts silently vanish from every report that joins that dimension. Each fact is scanned
-    once for all of its keys.
+    Such facts silently vanish from every report that joins that dimension. Each check reads only
+    its own column of a fact.
     """
     star = open_star(spark, source)
     members = {dimension.key: star.versions(dimension) for dimension in DIMENSIONS}
     members["date_key"] = star.calendar.days(spark)
-    known = reduce(
-        DataFrame.union,
-        (
-            rows.selectExpr(f"'{key}' AS key_column", f"bigint({key}) AS key_value")
-            for key, rows in members.items()
-        ),
+    findings = (
+        orphan_keys(star.table(fact.name), known, [key]).selectExpr(
+            f"'{fact.name}' AS fact_table",
+            f"'{key}' AS key_column",
+            f"bigint({key}) AS key_value",
+            "row_count",
+        )
+        for fact in FACTS
+        for key, known in members.items()
+        if key in fact.columns
     )
-
-    def orphans(fact: Table) -> DataFrame:
-        keys = [name for name in fact.columns if name in members]
-        held = star.table(fact.name).unpivot([], keys, "key_column", "key_value")
-        found = orphan_keys(held, known, ["key_column", "key_value"])
-        return found.select(F.lit(fact.name).alias("fact_table"), "*")
-
-    return reduce(DataFrame.union, map(orphans, FACTS))
+    return reduce(DataFrame.union, findings)
 
 
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -18,6 +18,8 @@ QUANTITY_SUM = "decimal(28,4)"
 
 Operand = Column | str
 
+_LOW_DIGITS = 5
+
 
 def _cast(value: Operand, type_name: str) -> Column:
     """Operands are columns or SQL expressions."""
@@ -34,17 +36,22 @@ def money(amount: Operand) -> Column:
 def exact_sum(amount: str, amount_type: DecimalType) -> Column:
     """The sum of a decimal expression, as a decimal of 28 digits with the same scale.
 
-    Spark keeps a running total of more than 18 digits as a byte array and decodes it for every
-    row. Amounts that fit a bigint are therefore added as whole numbers of their last digit, which
-    takes a third off a typical report. High and low digits are added apart, so that neither sum
-    can overflow below 9 * 10^13 rows or a total of 23 digits.
+    Spark adds decimals of up to eight digits as plain integers, and wider ones as byte arrays that
+    it decodes for every row, at twice the cost of the whole report. So the last five digits of
+    each amount are summed as a narrow decimal and the rest, which few amounts have, as a bigint.
+    Neither sum can overflow below 10^13 rows or a total of 23 digits.
     """
-    result = f"decimal(28,{amount_type.scale})"
-    if amount_type.precision > 18:
+    scale, result = amount_type.scale, f"decimal(28,{amount_type.scale})"
+    if amount_type.precision > 18 or scale > _LOW_DIGITS:
         return F.expr(f"CAST(sum({amount}) AS {result})")
-    whole = f"bigint(({amount}) * {10**amount_type.scale})"
-    total = f"CAST(sum({whole} div 100000) AS decimal(19,0)) * 100000 + sum({whole} % 100000)"
-    return F.expr(f"CAST(({total}) * 1E-{amount_type.scale}BD AS {result})")
+    unit, narrow = 10 ** (_LOW_DIGITS - scale), f"decimal(8,{scale})"
+    small = f"({amount}) > -{unit} AND ({amount}) < {unit}"
+    digits = f"bigint(({amount}) * {10**scale})"
+    last_digits = f"{digits} % {10**_LOW_DIGITS} * 1E-{scale}BD"
+    low = f"sum(if({small}, CAST({amount} AS {narrow}), CAST({last_digits} AS {narrow})))"
+    high = f"sum(if({small}, NULL, {digits} div {10**_LOW_DIGITS}))"
+    both = f"CAST({high} AS decimal(19,0)) * {unit} + {low}"
+    return F.expr(f"if({high} IS NULL, CAST({low} AS {result}), CAST({both} AS {result}))")
 
 
 def ratio(numerator: Operand, denominator: Operand) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import exact_sum, percent, ratio
-from tillhouse.scratch import materialized
+from tillhouse.scratch import materialized, sized
 
 # Measure: the decimal column that it sums.
 SUMS = {
@@ -45,6 +45,7 @@ RATIOS = {
 }
 
 _LINE_COUNT = "line_count"
+_TICKET_COUNT = "ticket_count"
 
 
 def presum(lines: DataFrame, *keys: str) -> DataFrame:
@@ -53,8 +54,36 @@ def presum(lines: DataFrame, *keys: str) -> DataFrame:
     Doing this before a join means that a best seller reaches it as one row. Amounts that nothing
     uses later are never read.
     """
-    sums = [_sum(lines, name).alias(name) for name in SUMS.values() if name in lines.columns]
-    return lines.groupBy(*keys).agg(_line_count(lines).alias(_LINE_COUNT), *sums)
+    return lines.groupBy(*keys).agg(*_additive(lines))
+
+
+def precount(lines: DataFrame, *keys: str) -> DataFrame:
+    """`presum` by ticket, stored so that tickets can be counted by any `keys` without a shuffle.
+
+    Nearly every ticket has one day, one store and one customer. A ticket whose lines agree in all
+    `keys` falls in one group at any grain, so it gives up its id for a count of 1, which adds up.
+    Only the others, such as reused ids, keep theirs and still need a distinct count.
+    """
+    agree = (f"min({key}) <=> max({key}) AND count({key}) IN (0, count(1))" for key in keys)
+    counted = " AND ".join(["ticket_id IS NOT NULL", *agree])
+    (tickets,) = sized(
+        lines.groupBy("ticket_id")
+        .agg(
+            *(F.min(key).alias(key) for key in keys),
+            *_additive(lines),
+            F.expr(f"bigint({counted}) AS {_TICKET_COUNT}"),
+        )
+        .withColumn("ticket_id", F.expr(f"if({_TICKET_COUNT} = 0, ticket_id, NULL)"))
+    )
+    (scattered,) = sized(tickets.where(f"{_TICKET_COUNT} = 0").selectExpr("ticket_id AS scattered"))
+    their_lines = lines.join(scattered, F.expr("ticket_id <=> scattered"), "left_semi")
+    (pieces,) = sized(presum(their_lines, "ticket_id", *keys))
+    return tickets.where(f"{_TICKET_COUNT} = 1").unionByName(pieces, allowMissingColumns=True)
+
+
+def precounted_tickets(lines: DataFrame) -> str:
+    """A SQL expression for the number of tickets that a row stands for without naming them."""
+    return _TICKET_COUNT if _TICKET_COUNT in lines.columns else "0L"
 
 
 def summarize(lines: DataFrame, by: Sequence[str], *measures: str, **others: Column) -> DataFrame:
@@ -126,12 +155,23 @@ def aggregate(lines: DataFrame, measure: str) -> Column:
         return _line_count(lines).alias(measure)
     if measure in SUMS:
         return _sum(lines, SUMS[measure]).alias(measure)
+    if measure == "tickets" and _TICKET_COUNT in lines.columns:
+        return F.expr(f"count(DISTINCT ticket_id) + coalesce(sum({_TICKET_COUNT}), 0) AS tickets")
     if measure in DISTINCT_COUNTS:
         return F.expr(f"count(DISTINCT {DISTINCT_COUNTS[measure]}) AS {measure}")
     known = ["lines", *SUMS, *DISTINCT_COUNTS, *RATIOS]
     raise ValueError(f"unknown measure {measure!r}; choose from {known}")
 
 
+def _additive(lines: DataFrame) -> list[Column]:
+    present = lines.columns
+    totals = [_line_count(lines).alias(_LINE_COUNT)]
+    totals += [_sum(lines, name).alias(name) for name in SUMS.values() if name in present]
+    if _TICKET_COUNT in present:
+        totals.append(F.sum(_TICKET_COUNT).alias(_TICKET_COUNT))
+    return totals
+
+
 def _sum(lines: DataFrame, column: str) -> Column:
     return exact_sum(column, lines.schema[column].dataType)
 

@@ -19,6 +19,9 @@ from tillhouse.scratch import materialized
 # A width that reaches from any day to all later ones.
 _OPEN_ENDED = 2**32
 
+# A search of more steps than this does not share its generated code with the next lookup.
+_SHORT_SEARCH = 4
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -51,13 +54,17 @@ class Timeline:
         """Add the key that was valid on each row's `day`, a SQL expression; null if none was."""
         joined = lookup(rows, self.members, self.by)
         searching = joined.selectExpr("*", f"unix_date({day}) AS _day", "-1 AS _at")
+        steps = self.most_turns.bit_length()
         # One projection per step of the search keeps it inside generated code.
-        for power in reversed(range(self.most_turns.bit_length())):
+        for power in reversed(range(steps)):
             probe = f"_at + {2**power}"
             step = F.expr(f"if(get(turns, {probe}).since <= _day, {probe}, _at)")
             searching = searching.withColumn("_at", step)
         found = searching.withColumn(self.key, F.expr("get(turns, _at).holder"))
-        return found.drop("turns", "_day", "_at")
+        found = found.drop("turns", "_day", "_at")
+        # Several long searches would make one method of over 8,000 bytes, which the JVM only
+        # interprets. This coalesce merges no partitions, but ends the method.
+        return found.coalesce(2**31 - 1) if steps > _SHORT_SEARCH else found
 
 
 def _holders(dimension: DataFrame, by: str, key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -10,13 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money
+from tillhouse.operators.measures import precount, presum
 from tillhouse.parallel import side_by_side
 from tillhouse.reports import budget, customers, inventory, kpis, periods, products, stores
+from tillhouse.scratch import sized
 from tillhouse.sources.tables import Snapshot, TableSet
 from tillhouse.sources.warehouse import Source, open_star
 
 Report = Callable[[SparkSession, Source], DataFrame]
 
+# The reports that need sales in no more detail than this.
+_BY_TICKET = ("customer_segments", "top_customers", "year_over_year", "executive_summary")
+_BY_STORE_DAY = (
+    "monthly_sales",
+    "quarterly_sales",
+    "region_sales",
+    "top_stores",
+    "weekday_kpis",
+    "month_over_month",
+    "sales_vs_budget",
+)
+
 
 def standing_reports(as_of: date | datetime) -> dict[str, Report]:
     """The reports of the pack, by name."""
@@ -47,17 +61,28 @@ def publish_reports(
     """Run the pack over one state of `source` and store each report in a folder below `output`.
 
     The new reports replace the earlier ones together, when the last is written, so a dashboard
-    never mixes two states.
+    never mixes two states. Run one by one, most reports would each shuffle every ticket id. Here
+    tickets are counted once, and those reports read the totals per ticket or per store and day.
     """
-    star = open_star(spark, source)
-    outputs = TableSet(spark, output)
+    star, reports = open_star(spark, source), standing_reports(as_of)
+    lines, outputs = star.table("fact_sales"), TableSet(spark, output)
     with outputs.transaction() as transaction:
 
-        def publish(name: str, report: Report) -> None:
-            transaction.replace(name, report(spark, star))
+        def store(name: str, sales: DataFrame) -> None:
+            transaction.replace(name, reports[name](spark, star.replacing(fact_sales=sales)))
+
+        def publish(names: Iterable[str], sales: DataFrame, *meanwhile: Callable[[], None]) -> None:
+            side_by_side(spark, *meanwhile, *(partial(store, name, sales) for name in names))
+
+        def from_store_days(tickets: DataFrame) -> None:
+            (store_days,) = sized(presum(tickets, "date_key", "store_key", "ticket_id"))
+            publish(_BY_STORE_DAY, store_days)
+
+        def from_tickets() -> None:
+            tickets = precount(lines.drop("tax"), "date_key", "store_key", "customer_key")
+            publish(_BY_TICKET, tickets, partial(from_store_days, tickets))
 
-        reports = standing_reports(as_of).items()
-        side_by_side(spark, *(partial(publish, name, report) for name, report in reports))
+        publish(sorted(reports.keys() - {*_BY_TICKET, *_BY_STORE_DAY}), lines, from_tickets)
     return outputs.snapshot()
 
 

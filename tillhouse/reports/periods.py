@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from tillhouse.functions.calendar import day_attribute, with_day_attributes
 from tillhouse.functions.dates import as_datetime, months_before
 from tillhouse.functions.numbers import money, percent, ratio, rounded_percent
-from tillhouse.operators.measures import assembled, summarize, summarize_apart
+from tillhouse.operators.measures import assembled, precounted_tickets, summarize, summarize_apart
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
 
@@ -103,12 +103,15 @@ def _weekdays(star: Star) -> DataFrame:
     """Each ticket is shuffled once, with a bit per weekday, for both its days and the total."""
     weekday = F.when(star.calendar.contains(), day_attribute("weekday"))
     lines = star.table("fact_sales").withColumn("weekday", weekday)
-    per_day = ", ".join(f"{day}, count_if(bit_get(days, {day}) = 1)" for day in range(1, 8))
+    per_day = ", ".join(f"{day}, coalesce(sum(bit_get(days, {day}) * n), 0)" for day in range(1, 8))
+    unnamed = lines.selectExpr("shiftleft(1, weekday)", f"{precounted_tickets(lines)} AS n")
     tickets = (
         lines.where("ticket_id IS NOT NULL")
         .groupBy("ticket_id")
         .agg(F.expr("bit_or(shiftleft(1, weekday)) AS days"))
-        .selectExpr("count(1) AS all_tickets", f"map({per_day}) AS per_day")
+        .selectExpr("days", "1L AS n")
+        .union(unnamed.where("n > 0"))
+        .selectExpr("sum(n) AS all_tickets", f"map({per_day}) AS per_day")
         .selectExpr("all_tickets", "explode(per_day) AS (weekday, tickets)")
     )
     sold = summarize(star.dated("fact_sales", "weekday"), ["weekday"], "sales", "lines")

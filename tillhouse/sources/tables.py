@@ -30,6 +30,8 @@ from tillhouse.scratch import observed
 from tillhouse.sources.files import DocumentFolder
 
 _OWN_PART = "write="
+
+# New rows fall mostly in one month, which this many tasks share. A whole table has months enough.
 _LANES_PER_MONTH = 16
 
 # Reading a table means resolving all its upserts, so they are folded in when there are this many.
@@ -79,12 +81,12 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _gathered_by_month(rows: DataFrame) -> DataFrame:
+def _gathered_by_month(rows: DataFrame, lanes: int) -> DataFrame:
     """Bring each month's rows into a few tasks, so that late rows do not make a tiny file in all.
 
     Rebalancing splits whatever is still too large for one task, such as the current month.
     """
-    lane = F.spark_partition_id() % _LANES_PER_MONTH
+    lane = F.spark_partition_id() % lanes
     placed = rows.withColumns({"year_month": F.expr(YEAR_MONTH), "_lane": lane})
     return placed.hint("rebalance", "year_month", "_lane").drop("_lane")
 
@@ -203,7 +205,7 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
         """Make `rows` the whole content of a table. They may be computed from the table itself."""
-        part, written = self._write(name, rows, metrics)
+        part, written = self._write(name, rows, metrics, lanes=1)
         entry = self.entry(name)
         entry.parts, entry.upserts, entry.last_key = [part], [], None
         self.consumed.pop(name, None)
@@ -254,7 +256,9 @@ class Transaction(Snapshot):
             "tables": {name: asdict(entry) for name, entry in self.entries.items()},
         }
 
-    def _write(self, name: str, rows: DataFrame, metrics: dict[str, Column]) -> tuple[str, Written]:
+    def _write(
+        self, name: str, rows: DataFrame, metrics: dict[str, Column], lanes: int = _LANES_PER_MONTH
+    ) -> tuple[str, Written]:
         """Columns that the table lacks are stored too, but show only in the result's rows."""
         columns = dict(rows.dtypes)
         self.declare(name, columns)
@@ -266,7 +270,7 @@ class Transaction(Snapshot):
         part = f"{_OWN_PART}{self.version + 1:010d}-{len(entry.upserts):06d}-{uuid4().hex[:12]}"
         if entry.monthly:
             columns.pop("year_month", None)
-            rows, observation = observed(_gathered_by_month(rows), **metrics)
+            rows, observation = observed(_gathered_by_month(rows, lanes), **metrics)
             order = [key for key in ("year_month", "date_key", "store_key") if key in rows.columns]
             writer = rows.sortWithinPartitions(*order).write.partitionBy("year_month")
         else:

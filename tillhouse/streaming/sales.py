@@ -18,6 +18,7 @@ from tillhouse.functions.dates import date_key, days_in, on_days
 from tillhouse.functions.numbers import MONEY_SUM, QUANTITY_SUM, ratio
 from tillhouse.loads.sales import SalesPolicy, book_sales, loadable, sales_batch_id
 from tillhouse.loads.step import LoadResult
+from tillhouse.operators.lookup import lookup, repartitionable
 from tillhouse.operators.measures import summarize
 from tillhouse.schema import STG_SALES
 from tillhouse.sources.tables import Transaction
@@ -131,9 +132,9 @@ def stream_ticket_totals(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQ
 
 def _add_to_tickets(transaction: Transaction, rows: DataFrame) -> LoadResult:
     arrived = transaction.append(_SEEN_LINES, _last_copies(rows), days=F.collect_set("date_key"))
-    whole_tickets = on_days(transaction.read(_SEEN_LINES), arrived.metrics["days"]).join(
-        arrived.rows.select(_TICKET).distinct(), _TICKET, "left_semi"
-    )
+    seen = on_days(transaction.read(_SEEN_LINES), arrived.metrics["days"])
+    touched = arrived.rows.select(_TICKET).distinct()
+    whole_tickets = repartitionable(lookup(seen, touched, *_TICKET, how="left_semi"), *_TICKET)
     totals = summarize(
         _last_copies(whole_tickets),
         _TICKET,
