@@ -9,9 +9,12 @@ from tests.support import bag, values
 from tillhouse import Star
 from tillhouse.audits.duplicates import duplicate_customer_groups
 from tillhouse.audits.history import audit_dimension_history
+from tillhouse.audits.runs import load_health
 from tillhouse.audits.staging import audit_resent_lines
+from tillhouse.audits.tills import audit_line_totals, audit_till_delays
 from tillhouse.reports import budget, customers, inventory, kpis, periods, products, stores, views
 from tillhouse.reports.pack import control_totals, publish_reports, standing_reports
+from tillhouse.reports.prices import price_change_impact
 from tillhouse.reports.restatement import restated
 
 
@@ -263,3 +266,99 @@ def test_accounts_are_linked_by_equal_identifiers_of_one_kind(spark, rows):
     found = duplicate_customer_groups(spark, rows.star(dim_customer=versions))
     groups = values(found.orderBy("customer_id"), "group_id", "group_size")
     assert groups == [(1, 3), (1, 3), (1, 3), (4, 1), (5, 1), (6, 1)]
+
+
+def test_same_store_growth_ignores_opened_and_closed_stores(spark, rows):
+    def sale(store_key, year, total):
+        return {"store_key": store_key, "date_key": year * 10000 + 110, "total": total}
+
+    lines = [sale(1, 2023, 100), sale(2, 2024, 110), sale(3, 2023, 70), sale(4, 2024, 500)]
+    star = rows.star(fact_sales=lines, dim_store=[{}, {}, {"store_id": 2}, {"store_id": 3}])
+    assert values(stores.same_store_sales(spark, star), "sales", "same_stores", "growth_pct") == [
+        (170, 0, None),
+        (610, 1, 10),
+    ]
+
+
+def test_a_new_store_version_without_an_area_keeps_the_old_one(spark, rows):
+    versions = [{"sales_area": 5, "headcount": 1}, {"headcount": 4}]
+    star = rows.star(fact_sales=[{}, {"store_key": 2}], dim_store=versions)
+    shown = ("sales_per_day", "sales_per_square_metre", "sales_per_head")
+    assert values(stores.store_productivity(spark, star), *shown) == [(20, 4, 5)]
+
+
+def test_expenses_come_from_the_coarsest_plan_even_if_it_has_none(spark, rows):
+    product_line = {"product_key": 1, "operating_expenses": 99}
+    plan = [{"budget_margin": 50, "operating_expenses": 20}, product_line]
+    plan += [{"date_key": 20240201}, product_line | {"date_key": 20240201}]
+    star = rows.star(fact_sales=[{"margin": 15}], fact_budget=plan, dim_store=[{}])
+    found = budget.operating_result(spark, star).orderBy("month")
+    assert values(found, "margin", "result", "budget_result") == [(15, -5, 30), (0, None, None)]
+
+
+def test_a_product_plan_is_met_by_later_versions(spark, rows):
+    star = rows.star(
+        fact_sales=[{"product_key": 2}, {"product_key": 3}],
+        fact_budget=[{"product_key": 1, "budget_sales": 40, "budget_quantity": 2}, {}],
+        dim_product=[{"is_current": False}, {}, {"sku": "B"}],
+        dim_store=[{}],
+    )
+    found = budget.product_plan_attainment(spark, star)
+    assert values(found, "sku", "units_pct", "sales_pct") == [("A", 50, 25)]
+
+
+def test_a_missing_segment_is_not_a_missing_customer(spark, rows):
+    versions = [
+        {"segment": "Regular", "valid_to": "2024-12-31"},
+        {"segment": "VIP", "valid_from": "2025-01-01"},
+        {"customer_id": 2},
+        {"customer_id": 3, "valid_from": "2024-01-02"},
+        {"customer_id": 4, "valid_to": "2024-01-01"},
+    ]
+    found = customers.segment_migration(spark, rows.star(dim_customer=versions), date(2025, 1, 1))
+    assert set(values(found)) == {
+        ("moved", "Regular", "VIP", 1),
+        *((change, None, None, 1) for change in ("stayed", "joined", "left")),
+    }
+
+
+def test_the_day_of_a_price_change_counts_as_after_it(spark, rows):
+    versions = [{"sale_price": 10}, {"valid_from": "2024-01-05"}]
+    versions += [{"sale_price": 8, "valid_from": day} for day in ("2024-01-10", "2024-01-11")]
+    sold = {7: 99, 8: 2, 10: 1, 11: 2, 12: 99}
+    lines = [{"date_key": 20240100 + day, "quantity": units} for day, units in sold.items()]
+    found = price_change_impact(spark, rows.star(dim_product=versions, fact_sales=lines), days=2)
+    assert values(found) == [("A", date(2024, 1, 10), 10, 8, 2, 3, -20, 50, -2.5)]
+
+
+def test_a_refund_does_not_make_idle_stock_move(spark, rows):
+    count = {"date_key": 20240120, "closing_stock": 3}
+    star = rows.star(
+        fact_inventory=[count | {"product_key": key} for key in (1, 2, 3)],
+        fact_sales=[{}, {"product_key": 2, "date_key": 20240111}, {"product_key": 3, "quantity": -1}],
+        dim_product=[{"sku": sku} for sku in "ABC"],
+        dim_store=[{}],
+    )
+    found = inventory.idle_stock(spark, star, days=10)
+    assert dict(values(found, "sku", "idle_days")) == {"A": 10, "C": None}
+
+
+def test_a_cent_of_rounding_is_no_wrong_total(spark, rows):
+    lines = [{"discount": 2, "tax": 1, "total": "9.01"}, {"total": "9.98"}, {"quantity": 0}]
+    found = audit_line_totals(spark, rows.star(stg_sales=lines))
+    assert values(found, "staging_id", "difference") == [(2, Decimal("-0.02"))]
+
+
+def test_an_overnight_delivery_is_not_late(spark, rows):
+    arrivals = ("2024-01-11 23:59", "2024-01-12", "2024-01-09 23:59", None)
+    star = rows.star(stg_sales=[{"loaded_at": arrived} for arrived in arrivals])
+    assert values(audit_till_delays(spark, star)) == [(1, 3, 1, 10, 2, 1)]
+
+
+def test_load_health_reads_the_warehouses_own_runs(spark, warehouse):
+    with warehouse.journal.run("job", None):
+        pass
+    with pytest.raises(ValueError), warehouse.journal.run("job", None):
+        raise ValueError("broken")
+    found = load_health(spark, warehouse)
+    assert values(found, "runs", "finished", "failed", "last_error") == [(2, 1, 1, "broken")]

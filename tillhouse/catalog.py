@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from tillhouse.audits import duplicates, history, keys, staging, stock
+from tillhouse.audits import duplicates, history, keys, runs, staging, stock, tills
 from tillhouse.functions.dates import as_date
 from tillhouse.models import clusters, forecast, segments
 from tillhouse.reports import (
@@ -16,6 +16,7 @@ from tillhouse.reports import (
     inventory,
     kpis,
     periods,
+    prices,
     products,
     restatement,
     stores,
@@ -31,9 +32,12 @@ _UNDATED = (
     products.top_products_per_region,
     products.product_abc,
     products.margin_at_product_cost,
+    prices.price_change_impact,
     baskets.basket_pairs,
     stores.rolling_store_sales,
     stores.holiday_uplift,
+    stores.same_store_sales,
+    stores.store_productivity,
     stores.team_sales,
     restatement.restate_to_current,
     restatement.category_sales_restated,
@@ -44,10 +48,13 @@ _UNDATED = (
     views.kpi_view,
     inventory.inventory_kpis,
     inventory.reorder_list,
+    inventory.idle_stock,
     inventory.stockout_spells,
     budget.monthly_budget_variance,
     budget.budget_attainment,
     budget.store_scorecard,
+    budget.operating_result,
+    budget.product_plan_attainment,
     budget.plan_overview,
     estimates.approx_ticket_percentiles,
     estimates.approx_best_sellers,
@@ -59,6 +66,9 @@ _UNDATED = (
     staging.staging_backlog,
     staging.audit_key_fallbacks,
     staging.audit_resent_lines,
+    tills.audit_line_totals,
+    tills.audit_till_delays,
+    runs.load_health,
     stock.audit_stock_balance,
     stock.reconcile_sales_inventory,
 )
@@ -67,6 +77,7 @@ _DATED = (
     products.bcg_matrix_rolling,
     customers.customer_rfm,
     customers.cohort_retention,
+    customers.segment_migration,
     clusters.cluster_customers,
     segments.predict_customer_segment,
 )

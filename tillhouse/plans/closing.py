@@ -46,6 +46,11 @@ def cohort_retention(spark: SparkSession, folder: str, as_of: date = BOOKS_CLOSE
     return customers.cohort_retention(spark, folder, as_of)
 
 
+def segment_migration(spark: SparkSession, folder: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
+    """How customers moved between segments in the last year of the books."""
+    return customers.segment_migration(spark, folder, as_of)
+
+
 def cluster_customers(spark: SparkSession, folder: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
     """Four behavioural clusters of buyers."""
     return clusters.cluster_customers(spark, folder, as_of)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import with_day_attributes
-from tillhouse.functions.numbers import money, percent
-from tillhouse.operators.measures import assembled, summarize, summarize_apart
-from tillhouse.schema import STORE
+from tillhouse.functions.numbers import QUANTITY_SUM, money, percent
+from tillhouse.operators.measures import assembled, presum, summarize, summarize_apart
+from tillhouse.schema import PRODUCT, STORE
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
 
@@ -74,10 +74,16 @@ def _by_month_name(star: Star, months: DataFrame) -> DataFrame:
     return months.select("year", "month", star.calendar.month_name(), *months.columns[2:])
 
 
-def _coarsest_plan(plan_lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each level covers the same sales, so only the coarsest one present makes the `budget`."""
-    levels = (f"sum(if({_PLAN_LEVEL} = '{level}', budget_sales, NULL))" for level in PLAN_LEVELS)
-    return plan_lines.groupBy(*by).agg(money(f"coalesce({', '.join(levels)})").alias("budget"))
+def _coarsest_plan(plan_lines: DataFrame, by: Sequence[str], *amounts: str) -> DataFrame:
+    """The `budget` and other `amounts` at the coarsest level present; all cover the same sales."""
+
+    def total(amount: str) -> Column:
+        at_levels = (f"{_PLAN_LEVEL} = '{level}'" for level in PLAN_LEVELS)
+        cases = (f"WHEN bool_or({at}) THEN sum(if({at}, {amount}, NULL))" for at in at_levels)
+        return money(f"CASE {' '.join(cases)} END")
+
+    others = (total(amount).alias(amount) for amount in amounts)
+    return plan_lines.groupBy(*by).agg(total("budget_sales").alias("budget"), *others)
 
 
 def budget_attainment(spark: SparkSession, source: Source) -> DataFrame:
@@ -133,6 +139,60 @@ def store_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def operating_result(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each store's monthly margin covers its planned expenses, and what the plan expected.
+
+    `result` is the booked margin less those expenses, and `budget_result` the planned margin less
+    them. Every planned store-month has a row; one without sales has a margin of 0.
+    """
+    star = open_star(spark, source)
+    by, stores = ["store_id", "year", "month"], star.versions(STORE, "store_id")
+    sold = presum(star.dated("fact_sales", "year", "month"), "store_key", "year", "month")
+    plan_lines = star.dated("fact_budget", "year", "month").join(stores, "store_key")
+    return (
+        _coarsest_plan(plan_lines, by, "budget_margin", "operating_expenses")
+        .join(summarize(sold.join(stores, "store_key"), by, "margin"), by, "left")
+        .withColumn("margin", money("coalesce(margin, 0)"))
+        .select(
+            *by,
+            "margin",
+            "budget_margin",
+            "operating_expenses",
+            money("margin - operating_expenses").alias("result"),
+            money("budget_margin - operating_expenses").alias("budget_result"),
+        )
+    )
+
+
+def product_plan_attainment(spark: SparkSession, source: Source) -> DataFrame:
+    """Units and sales against the plan, for every SKU that is planned in a store and month.
+
+    A plan names the versions that were current when it was made, so plan and sales are matched by
+    SKU and store id, across versions.
+    """
+    star = open_star(spark, source)
+    by, keys = ["sku", "store_id", "year", "month"], ["product_key", "store_key", "year", "month"]
+    planned = star.dated("fact_budget", "year", "month")
+    sold = presum(star.dated("fact_sales", "year", "month"), *keys)
+    return (
+        planned.select(*keys, "budget_quantity", "budget_sales")
+        .unionByName(sold.select(*keys, "quantity", "total"), allowMissingColumns=True)
+        .join(star.versions(PRODUCT, "sku"), "product_key")
+        .join(star.versions(STORE, "store_id"), "store_key")
+        .groupBy(*by)
+        .agg(
+            F.expr(f"CAST(coalesce(sum(quantity), 0) AS {QUANTITY_SUM}) AS units"),
+            F.expr(f"CAST(sum(budget_quantity) AS {QUANTITY_SUM}) AS budget_units"),
+            money("coalesce(sum(total), 0)").alias("sales"),
+            money("sum(budget_sales)").alias("budget"),
+        )
+        .where("budget IS NOT NULL")
+        .withColumns(
+            {"units_pct": percent("units", "budget_units"), "sales_pct": percent("sales", "budget")}
+        )
+    )
+
+
 def plan_overview(spark: SparkSession, source: Source) -> DataFrame:
     """How much is planned for each month at each level, in how many lines and stores."""
     return (

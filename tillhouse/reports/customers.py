@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_attribute
-from tillhouse.functions.dates import as_date
+from tillhouse.functions.dates import as_date, months_before
 from tillhouse.functions.numbers import percent
 from tillhouse.operators.measures import presum, summarize, summarize_members, summarize_top
 from tillhouse.operators.ranking import assign_keys
@@ -107,3 +107,34 @@ def cohort_retention(spark: SparkSession, source: Source, as_of: date | datetime
             "sales",
         )
     )
+
+
+def segment_migration(
+    spark: SparkSession, source: Source, as_of: date | datetime, months: int = 12
+) -> DataFrame:
+    """How many customers went from each segment to each other in the `months` up to `as_of`.
+
+    A customer's segment on a day is that of their highest version valid on it. `change` is
+    "joined" or "left" if they had a version on only one of the two days, else "moved" or "stayed".
+    """
+
+    def version_on(day: date) -> Column:
+        valid = f"valid_from <= DATE '{day}' AND coalesce(valid_to >= DATE '{day}', true)"
+        return F.expr(f"max_by(struct(segment), if({valid}, customer_key, NULL))")
+
+    change = """CASE WHEN before IS NULL THEN 'joined' WHEN after IS NULL THEN 'left'
+        WHEN before = after THEN 'stayed' ELSE 'moved' END AS change"""
+    today = as_date(as_of)
+    return (
+        open_star(spark, source)
+        .table("dim_customer")
+        .groupBy("customer_id")
+        .agg(
+            version_on(months_before(today, months)).alias("before"),
+            version_on(today).alias("after"),
+        )
+        .where("before IS NOT NULL OR after IS NOT NULL")
+        .selectExpr(change, "before.segment AS from_segment", "after.segment AS to_segment")
+        .groupBy("change", "from_segment", "to_segment")
+        .agg(F.expr("count(1) AS customers"))
+    )

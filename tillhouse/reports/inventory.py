@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import calendar_attributes, with_day_attributes
+from tillhouse.functions.calendar import calendar_attributes, day_attribute, with_day_attributes
 from tillhouse.functions.numbers import money, percent, ratio
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.schema import PRODUCT, STORE
@@ -118,6 +118,16 @@ def inventory_kpis(
     )
 
 
+def _across_versions(star: Star, fact: str, *columns: str) -> DataFrame:
+    """A fact's `columns` by SKU, store id and calendar day."""
+    return (
+        star.dated(fact)
+        .join(star.versions(PRODUCT, "sku"), "product_key")
+        .join(star.versions(STORE, "store_id"), "store_key")
+        .select("sku", "store_id", "date_key", *columns)
+    )
+
+
 def reorder_list(spark: SparkSession, source: Source) -> DataFrame:
     """The SKUs at or below their minimum in a store at their latest count, and what to order.
 
@@ -127,12 +137,7 @@ def reorder_list(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     shelf = ["sku", "store_id"]
     levels = ["closing_stock", "min_stock", "max_stock", "units_sold"]
-    counts = (
-        star.dated("fact_inventory")
-        .join(star.versions(PRODUCT, "sku"), "product_key")
-        .join(star.versions(STORE, "store_id"), "store_key")
-        .select(*shelf, "date_key", "inventory_key", *levels)
-    )
+    counts = _across_versions(star, "fact_inventory", "inventory_key", *levels)
     days = latest_per_key(counts, [*shelf, "date_key"], ["inventory_key"])
     same_shelf = Window.partitionBy(*shelf)
     recent_sales = F.expr("sum(if(datediff(counted_on, date) < 30, coalesce(units_sold, 0), 0))")
@@ -154,6 +159,32 @@ def reorder_list(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def idle_stock(spark: SparkSession, source: Source, days: int = 90) -> DataFrame:
+    """The SKUs that a store holds at its latest count, but last sold `days` or more before it.
+
+    This is the money tied up in goods that do not move. Sales are those at the tills, under any
+    version; refunds are none. `last_sold_on` and `idle_days` are null if it never sold there.
+    """
+    star = open_star(spark, source)
+    shelf, held = ["sku", "store_id"], ["closing_stock", "inventory_value"]
+    counts = _across_versions(star, "fact_inventory", "inventory_key", *held)
+    last_sales = (
+        _across_versions(star, "fact_sales", "quantity")
+        .where("quantity > 0")
+        .groupBy(*shelf)
+        .agg(F.max("date_key").alias("date_key"))
+        .select(*shelf, day_attribute("date").alias("last_sold_on"))
+    )
+    return (
+        latest_per_key(counts, shelf, ["date_key", "inventory_key"])
+        .where("closing_stock > 0")
+        .select(*shelf, day_attribute("date").alias("counted_on"), *held)
+        .join(last_sales, shelf, "left")
+        .withColumn("idle_days", F.datediff("counted_on", "last_sold_on"))
+        .where(f"idle_days IS NULL OR idle_days >= {days}")
+    )
+
+
 def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Each unbroken run of days on which a store had none of a product.
 

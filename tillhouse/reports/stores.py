@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import with_day_attributes
 from tillhouse.functions.numbers import money, percent, ratio
 from tillhouse.operators.hierarchy import roll_up
+from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.measures import presum, summarize, summarize_members, summarize_top
 from tillhouse.schema import EMPLOYEE, STORE
 from tillhouse.sources.star import Star
@@ -77,6 +78,59 @@ def holiday_uplift(spark: SparkSession, source: Source, weeks: int = 4) -> DataF
     )
 
 
+def _store_periods(star: Star, *period: str) -> DataFrame:
+    """Sales per store version and period, with the `store_id` that unites the versions."""
+    sold = presum(star.dated("fact_sales", *period), "store_key", *period)
+    return sold.join(star.versions(STORE, "store_id"), "store_key")
+
+
+def same_store_sales(spark: SparkSession, source: Source) -> DataFrame:
+    """Each month's growth on the same month a year earlier, in the stores that sold in both.
+
+    Opening a store raises the chain's sales and closing one lowers them. Comparing like with like
+    shows how trade itself has moved.
+    """
+    month = ["year", "month"]
+    sold = summarize(_store_periods(open_star(spark, source), *month), ["store_id", *month], "sales")
+    by_year = Window.partitionBy("store_id", "month").orderBy("year")
+    return (
+        sold.withColumn("year_ago", _sales_between(by_year, -1, -1))
+        .groupBy(*month)
+        .agg(
+            F.expr("count(1) AS stores"),
+            money("sum(sales)").alias("sales"),
+            F.expr("count(year_ago) AS same_stores"),
+            money("sum(if(year_ago IS NULL, NULL, sales))").alias("same_store_sales"),
+            money("sum(year_ago)").alias("sales_year_ago"),
+        )
+        .withColumn("growth_pct", percent("same_store_sales - sales_year_ago", "sales_year_ago"))
+        .orderBy(*month)
+    )
+
+
+def store_productivity(spark: SparkSession, source: Source) -> DataFrame:
+    """Each store's yearly sales per trading day, per square metre and per member of staff.
+
+    These make large and small stores comparable. The store feed carries neither area nor
+    headcount, so each is taken from the store's newest version that has it.
+    """
+    star = open_star(spark, source)
+    days = _store_periods(star, "year", "date")
+    trading_days = F.count_distinct("date")
+    years = summarize(days, ["store_id", "year"], "sales", "margin", trading_days=trading_days)
+    for resource in ("sales_area", "headcount"):
+        known = star.versions(STORE, "store_id", resource).where(f"{resource} IS NOT NULL")
+        newest = latest_per_key(known, ["store_id"], [STORE.key]).drop(STORE.key)
+        years = years.join(newest, "store_id", "left")
+    return years.withColumns(
+        {
+            "sales_per_day": ratio("sales", "trading_days"),
+            "sales_per_square_metre": ratio("sales", "sales_area"),
+            "sales_per_head": ratio("sales", "headcount"),
+        }
+    )
+
+
 def team_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Each current employee's own sales and those of everyone under them, at any depth.
 

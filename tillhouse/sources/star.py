@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import Calendar
-from tillhouse.schema import DIM_DATE, TABLES, Dimension, Table
+from tillhouse.schema import DIM_DATE, ETL_LOG_EVENTS, ETL_RUN_LOG, TABLES, Dimension, Table
 from tillhouse.sources.files import DocumentFolder
+from tillhouse.sources.journal import fold_events
 
 
 def table_path(folder: str, name: str) -> str:
@@ -45,11 +46,16 @@ class Star:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, calendar: Calendar = Calendar()) -> Star:
-        """The tables kept as `<folder>/<table>.parquet`. The calendar needs no file."""
+        """The tables kept as `<folder>/<table>.parquet`.
+
+        The calendar needs no file, and the run log is folded from `etl_log_events`.
+        """
 
         def read(name: str) -> DataFrame:
             if name == DIM_DATE.name:
                 return calendar.days(spark)
+            if name == ETL_RUN_LOG.name:
+                return fold_events(read_table(spark, folder, ETL_LOG_EVENTS))
             return with_computed(read_table(spark, folder, TABLES[name]), TABLES[name])
 
         return cls(read, calendar)
