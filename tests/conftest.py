@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         # Thousands of tiny queries end before the JVM's optimising compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        # The recovery tests lose data far more often than a cluster does.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving gaps, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",

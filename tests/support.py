@@ -119,6 +119,14 @@ def executed_plan(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as Spark does when it loses an executor."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().master().removeRdd(rdd_id, False)
+
+
 class CommitFailure(RuntimeError):
     pass
 

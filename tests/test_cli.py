@@ -40,6 +40,15 @@ def test_from_an_empty_folder_to_a_report(spark, rows, tmp_path, capsys):
     assert Warehouse(spark, root).table("rejected_stg_sales").count() == 2
 
 
+def test_an_extract_may_have_its_own_dialect(warehouse, tmp_path):
+    extract = tmp_path / "stores.csv"
+    extract.write_bytes(b"store_code;city\r\nS;Town, North\r\n")
+    dialect = ["--option", "sep", ";", "--option", "lineSep", "\r\n"]
+    layout = ["--columns", "store_code", "city"]
+    main(["stage", warehouse.root, "stores", str(extract), *dialect, *layout])
+    assert values(warehouse.table("stg_stores"), "store_code", "city") == [("S", "Town, North")]
+
+
 def test_an_unknown_report_lists_the_known_ones(capsys):
     with pytest.raises(SystemExit):
         main(["run", "anywhere", "profit"])

@@ -97,6 +97,25 @@ def test_upserts_do_not_pile_up(rows, tables, monkeypatch):
     assert bag(tables.table("t")) == {(0, 2): 1, (1, 3): 1}
 
 
+def test_compaction_can_leave_the_history_alone(spark, tables):
+    for start in (0, 10, 20):
+        with tables.transaction() as transaction:
+            transaction.append("t", spark.range(start, start + 10), last_key=start + 9)
+    history = tables.snapshot().entry("t").parts[0]
+    tables.compact("t", keep=1)
+    entry = tables.snapshot().entry("t")
+    assert (entry.parts[0], len(entry.parts), entry.last_key) == (history, 2, 29)
+    assert sorted(values(tables.table("t"))) == list(range(30))
+
+
+def test_commits_of_other_applications_are_seen(spark, tables):
+    for writer, name in [(tables, "own"), *((TableSet(spark, tables.root), n) for n in "ab")]:
+        with writer.transaction() as transaction:
+            transaction.claim(name)
+        if name != "a":
+            assert name in tables.snapshot().applied
+
+
 def test_the_second_of_two_writers_to_one_table_fails(spark, tables):
     with pytest.raises(ConcurrentWriteError), tables.transaction() as slow:
         slow.append("a", spark.range(5))

@@ -81,6 +81,7 @@ def stage(spark: SparkSession, args: Namespace) -> object:
         args.as_of,
         delivery=args.delivery,
         columns=args.columns,
+        **dict(args.option),
     )
 
 
@@ -129,10 +130,10 @@ def sql(spark: SparkSession, args: Namespace) -> object:
 
 
 def compact(spark: SparkSession, args: Namespace) -> object:
-    """Rewrite tables as one part each, and list the folders that are no longer in use."""
+    """Merge each table's writes into one, and list the folders that are no longer in use."""
     warehouse = Warehouse(spark, args.root)
     for table in args.tables:
-        warehouse.compact(table)
+        warehouse.compact(table, args.keep)
     return "\n".join(warehouse.unused_folders())
 
 
@@ -154,6 +155,7 @@ def build_parser() -> ArgumentParser:
         return options.add_argument
 
     once = "the name under which it is applied only once; default: the path"
+    reader = "an option of Spark's reader for the format, such as sep ';' or multiLine false"
 
     add_to_init = command(init)
     add_to_init("--history", help="a folder of <table>.parquet files to bring in")
@@ -171,6 +173,7 @@ def build_parser() -> ArgumentParser:
     add("path")
     add("--format", choices=READERS, default="csv")
     add("--columns", nargs="+", help="the columns in the files, if not the feed's usual ones")
+    add("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help=reader)
     add("--delivery", help=once)
 
     add = command(load)
@@ -193,7 +196,10 @@ def build_parser() -> ArgumentParser:
     command(run)("name", choices=sorted(analyses(now)), metavar="name", help="%(choices)s")
     command(publish)("path")
     command(sql)("query")
-    command(compact)("tables", nargs="*")
+
+    add = command(compact)
+    add("tables", nargs="*")
+    add("--keep", type=int, default=0, help="leave this many of the oldest writes as they are")
     return parser
 
 

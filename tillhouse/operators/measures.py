@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import exact_sum, percent, ratio
-from tillhouse.scratch import materialized, sized
+from tillhouse.scratch import sized
 
 # Measure: the decimal column that it sums.
 SUMS = {
@@ -143,10 +143,18 @@ def summarize_top(
     key, *by = members.columns
     best_first = [F.desc(rank_by), *by]
     totals = summarize_members(lines, members, rank_by)
-    best = totals.orderBy(*best_first).limit(n).select(F.struct(*by).alias("leader"))
-    leaders, _ = materialized(members.join(best, F.struct(*by) == F.col("leader"), "left_semi"))
-    summary = summarize(lines.join(leaders, key), by, *measures, **others)
-    return summary.orderBy(*best_first).limit(n)
+    # Lines are shuffled with their leader's number, which is much shorter than its attributes.
+    numbered = F.struct(*by).alias("attributes"), F.monotonically_increasing_id().alias("leader")
+    best = totals.orderBy(*best_first).limit(n).select(*numbered)
+    (leaders,) = sized(members.join(best, F.struct(*by) == F.col("attributes")).drop("attributes"))
+    their_lines = lines.join(leaders.select(key, "leader"), key)
+    return (
+        summarize(their_lines, ["leader"], *measures, **others)
+        .join(leaders.drop(key).distinct(), "leader")
+        .select(*by, *measures, *others)
+        .orderBy(*best_first)
+        .limit(n)
+    )
 
 
 def aggregate(lines: DataFrame, measure: str) -> Column:

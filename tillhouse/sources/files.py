@@ -12,6 +12,7 @@ from threading import Lock
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _PUBLISHING = Lock()
@@ -25,7 +26,6 @@ class DocumentFolder:
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._folder = self._make_path(path)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._last_published = "", b""
 
     def exists(self) -> bool:
         return self._files.exists(self._folder)
@@ -35,30 +35,31 @@ class DocumentFolder:
         found = self._files.globStatus(self._make_path(self._folder, pattern))
         return [status.getPath().getName() for status in found or ()]
 
-    def read_last(self) -> dict[str, Any] | None:
-        """The document whose name sorts last, or None if there is none."""
-        found = self._files.globStatus(self._make_path(self._folder, "*.json"))
-        if not found:
-            return None
-        path = found[len(found) - 1].getPath()
-        name, content = self._last_published
-        if name != path.getName():
-            with closing(self._files.open(path)) as stream:
-                content = bytes(stream.readAllBytes())
-        return json.loads(content)
+    def last_name(self) -> str | None:
+        """The name of the document that sorts last, or None if there is none."""
+        found = self._files.globStatus(self._document("*"))
+        return found[len(found) - 1].getPath().getName().removesuffix(".json") if found else None
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._document(name))
+
+    def read(self, name: str) -> dict[str, Any]:
+        with closing(self._files.open(self._document(name))) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
 
     def publish(self, name: str, document: dict[str, Any]) -> None:
         """Make a document appear whole or not at all. Raises FileExistsError on a taken name.
 
         Between applications, that relies on a rename that refuses to overwrite, as HDFS has.
         """
-        name, content = f"{name}.json", json.dumps(document).encode()
         draft = self._make_path(self._folder, f".{uuid4().hex}.draft")
-        target = self._make_path(self._folder, name)
+        target = self._document(name)
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(content)
+            stream.write(json.dumps(document).encode())
         with _PUBLISHING:
             if self._files.exists(target) or not self._files.rename(draft, target):
                 error = FileExistsError if self._files.exists(target) else OSError
-                raise error(f"cannot publish {self.path}/{name}")
-        self._last_published = name, content
+                raise error(f"cannot publish {self.path}/{name}.json")
+
+    def _document(self, name: str) -> JavaObject:
+        return self._make_path(self._folder, f"{name}.json")

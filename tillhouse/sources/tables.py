@@ -237,15 +237,19 @@ class Transaction(Snapshot):
         self.consumed[name] = deliveries
         return delivered
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one part with its upserts folded in, so that reads are plain scans."""
+    def compact(self, name: str, keep: int = 0) -> None:
+        """Rewrite a table's parts as one, leaving the oldest `keep`, such as years of history.
+
+        Upserts can touch any part, so a table that has some is rewritten whole to fold them in.
+        """
         entry = self.entry(name)
         if name in self.consumed:
             raise ValueError(f"the parts of {name!r} record what has been loaded and must stay")
-        if len(entry.parts) > 1 or entry.upserts:
-            last_key = entry.last_key
+        if entry.upserts:
             self.replace(name, self.read(name))
-            entry.last_key = last_key
+        elif len(entry.parts) > keep + 1:
+            merged, _ = self._write(name, self.read_parts(name, entry.parts[keep:]), {}, lanes=1)
+            entry.parts[keep:] = [merged]
 
     def manifest(self) -> dict[str, Any]:
         return {
@@ -287,22 +291,23 @@ class TableSet:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = DocumentFolder(spark, f"{self.root}/_manifests")
+        self._last_seen = 0
 
     def exists(self) -> bool:
         return self._manifests.exists()
 
     def snapshot(self) -> Snapshot:
         """The tables as last committed."""
-        return Snapshot(self.spark, self.root, self._manifests.read_last() or {})
+        return Snapshot(self.spark, self.root, self._latest())
 
     def table(self, name: str) -> DataFrame:
         """A table as last committed."""
         return self.snapshot().read(name)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that has gathered many appends or upserts as one part."""
+    def compact(self, name: str, keep: int = 0) -> None:
+        """Merge the many appends or upserts that a table has gathered after its first `keep`."""
         with self.transaction() as transaction:
-            transaction.compact(name)
+            transaction.compact(name, keep)
 
     def unused_folders(self) -> list[str]:
         """The folders of failed or superseded writes.
@@ -320,7 +325,7 @@ class TableSet:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit all changes made in the block when it ends, or none of them if it raises."""
-        transaction = Transaction(self.spark, self.root, self._manifests.read_last() or {})
+        transaction = Transaction(self.spark, self.root, self._latest())
         yield transaction
         if transaction.manifest() != transaction.base:
             self.commit(transaction)
@@ -328,12 +333,20 @@ class TableSet:
     def commit(self, transaction: Transaction) -> None:
         """Publish a transaction's changes on top of whatever others have published meanwhile."""
         while True:
-            latest = self._manifests.read_last() or deepcopy(transaction.base)
+            latest = self._latest() or deepcopy(transaction.base)
             manifest = _with_changes(latest, transaction.base, transaction.manifest())
             with suppress(FileExistsError):
                 self._manifests.publish(f"{manifest['version']:010d}", manifest)
                 return
 
+    def _latest(self) -> dict[str, Any]:
+        """Manifests are listed only once, because a stream adds one with every batch."""
+        version = self._last_seen or int(self._manifests.last_name() or 0)
+        while self._manifests.has(f"{version + 1:010d}"):
+            version += 1
+        self._last_seen = version
+        return self._manifests.read(f"{version:010d}") if version else {}
+
 
 def _with_changes(latest: dict, base: dict, changed: dict) -> dict:
     """The manifest after `latest`, with the differences from `base` to `changed` applied."""

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import date_key, days_in, on_days
+from tillhouse.functions.dates import date_key, on_days
 from tillhouse.functions.numbers import MONEY_SUM, QUANTITY_SUM, ratio
 from tillhouse.loads.sales import SalesPolicy, book_sales, loadable, sales_batch_id
 from tillhouse.loads.step import LoadResult
 from tillhouse.operators.lookup import lookup, repartitionable
-from tillhouse.operators.measures import summarize
+from tillhouse.operators.measures import presum, summarize
 from tillhouse.schema import STG_SALES
 from tillhouse.sources.tables import Transaction
 from tillhouse.sources.warehouse import Warehouse
@@ -88,15 +88,15 @@ def stream_daily_store_kpis(warehouse: Warehouse, arrivals: Arrivals) -> Streami
 
 
 def _add_to_store_days(transaction: Transaction, lines: DataFrame) -> LoadResult:
-    days = days_in(lines)
-    tickets = lines.where("ticket_id IS NOT NULL").select(_TICKET).distinct()
-    seen = on_days(transaction.read(_SEEN_TICKETS), days)
-    same_ticket = [tickets[key].eqNullSafe(seen[key]) for key in _TICKET]
-    new_tickets = transaction.append(_SEEN_TICKETS, tickets.join(seen, same_ticket, "left_anti"))
+    seen = transaction.read(_SEEN_TICKETS)
+    per_ticket = presum(lines, *_TICKET)
+    arrived = transaction.append(_SEEN_TICKETS, per_ticket, days=F.collect_set("date_key"))
+    days = arrived.metrics["days"]
+    tickets = arrived.rows.where("ticket_id IS NOT NULL").select(_TICKET)
 
     figures = (
-        summarize(lines, _STORE_DAY, "lines", "units", "sales", touched=F.lit(True)),
-        new_tickets.rows.selectExpr(*_STORE_DAY, "1L AS tickets"),
+        summarize(arrived.rows, _STORE_DAY, "lines", "units", "sales", touched=F.lit(True)),
+        _unseen(tickets, on_days(seen, days)).selectExpr(*_STORE_DAY, "1L AS tickets"),
         on_days(transaction.read(STORE_DAYS), days),
     )
     sums = (F.sum(name).cast(_TYPES[name]).alias(name) for name in _DAY_TOTALS)
@@ -112,6 +112,13 @@ def _add_to_store_days(transaction: Transaction, lines: DataFrame) -> LoadResult
     return LoadResult.of_upsert(transaction.upsert(STORE_DAYS, totals))
 
 
+def _unseen(tickets: DataFrame, seen: DataFrame) -> DataFrame:
+    """A small batch is broadcast to the first join; the second alone would shuffle whole days."""
+    earlier = seen.selectExpr(*(f"{key} AS seen_{key}" for key in _TICKET))
+    same = F.expr(" AND ".join(f"{key} <=> seen_{key}" for key in _TICKET))
+    return tickets.join(earlier.join(tickets, same, "left_semi"), same, "left_anti")
+
+
 def stream_ticket_totals(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     """Keep each ticket's lines, units and sales in `ticket_totals`.
 
