@@ -53,3 +53,29 @@ def test_an_unknown_report_lists_the_known_ones(capsys):
     with pytest.raises(SystemExit):
         main(["run", "anywhere", "profit"])
     assert "monthly_sales" in capsys.readouterr().err
+
+
+def test_a_load_takes_its_policy_and_a_report_its_arguments(rows, warehouse, capsys):
+    rows.store(warehouse, stg_sales=[{}])
+    main(["load", warehouse.root, "sales", "--cost-ratio", "0.25", "--unknown-key", "-1"])
+    assert values(warehouse.table("fact_sales"), "product_key", "margin") == [(-1, 7.5)]
+    main(["run", warehouse.root, "sales_kpis", "--arguments", '{"by": ["is_weekend"]}'])
+    assert "is_weekend" in capsys.readouterr().out
+
+
+def test_members_are_corrected_and_shifted_from_files(rows, warehouse, tmp_path):
+    rows.store(warehouse, dim_customer=[{"segment": "Regular"}])
+    changes = str(tmp_path / "changes")
+    rows("stg_customers", {"segment": "VIP", "city": "Town"}).write.parquet(changes)
+    main(["correct", warehouse.root, "customers", changes, "city"])
+    main(["shift", warehouse.root, "customers", changes, "segment"])
+    found = values(warehouse.table("dim_customer"), "city", "segment", "previous_segment")
+    assert found == [("Town", "VIP", "Regular")]
+
+
+def test_a_check_fails_on_findings_only(rows, warehouse, capsys):
+    rows.store(warehouse, stg_sales=[{}, {}])
+    main(["check", warehouse.root, "--audits", "audit_line_totals"])
+    assert "audit_line_totals: 0 findings" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="audit_resent_lines: 1 findings"):
+        main(["check", warehouse.root])

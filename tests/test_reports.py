@@ -333,9 +333,10 @@ def test_the_day_of_a_price_change_counts_as_after_it(spark, rows):
 
 def test_a_refund_does_not_make_idle_stock_move(spark, rows):
     count = {"date_key": 20240120, "closing_stock": 3}
+    refund = {"product_key": 3, "quantity": -1}
     star = rows.star(
         fact_inventory=[count | {"product_key": key} for key in (1, 2, 3)],
-        fact_sales=[{}, {"product_key": 2, "date_key": 20240111}, {"product_key": 3, "quantity": -1}],
+        fact_sales=[{}, {"product_key": 2, "date_key": 20240111}, refund],
         dim_product=[{"sku": sku} for sku in "ABC"],
         dim_store=[{}],
     )

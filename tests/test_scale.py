@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import executed_plan, values
 from tillhouse import open_star
 from tillhouse.audits.staging import audit_resent_lines
+from tillhouse.loads.sales import screen_sales
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.plans import catch_up
 from tillhouse.reports import budget, customers, periods, products, restatement, views
@@ -82,6 +83,12 @@ def test_validation_reaches_the_scan_of_staged_lines(spark, folders):
     assert "Not(EqualTo(processed,true))" in plan and "GreaterThan(quantity,0.0000)" in plan
 
 
+def test_the_search_for_invalid_lines_can_skip_clean_row_groups(spark, folders):
+    lines = open_star(spark, folders["given"]).table("stg_sales")
+    pushed = executed_plan(screen_sales(lines).rejected).split("PushedFilters")[1]
+    assert "LessThanOrEqual(quantity,0.0000)" in pushed and "IsNull(quantity)" in pushed
+
+
 def test_rankings_are_cut_before_they_are_shuffled(spark, folders):
     plan = executed_plan(products.top_products_per_region(spark, folders["given"]))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -24,7 +24,19 @@ from tillhouse.reports import (
 )
 from tillhouse.reports.pack import Report, standing_reports
 
+# The audits whose every row is a fault, and which can therefore hold back a load.
+_GATES = (
+    keys.check_unique_keys,
+    keys.check_orphan_keys,
+    history.audit_dimension_history,
+    staging.audit_resent_lines,
+    tills.audit_line_totals,
+    stock.audit_stock_balance,
+)
+GATES = tuple(audit.__name__ for audit in _GATES)
+
 _UNDATED = (
+    *_GATES,
     periods.monthly_sales_brief,
     periods.weekday_share,
     periods.trading_calendar,
@@ -58,18 +70,12 @@ _UNDATED = (
     budget.plan_overview,
     estimates.approx_ticket_percentiles,
     estimates.approx_best_sellers,
-    keys.check_unique_keys,
-    keys.check_orphan_keys,
     keys.table_row_counts,
-    history.audit_dimension_history,
     duplicates.duplicate_customer_groups,
     staging.staging_backlog,
     staging.audit_key_fallbacks,
-    staging.audit_resent_lines,
-    tills.audit_line_totals,
     tills.audit_till_delays,
     runs.load_health,
-    stock.audit_stock_balance,
     stock.reconcile_sales_inventory,
 )
 

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.audits.keys import table_row_counts
-from tillhouse.catalog import analyses
+from tillhouse.catalog import GATES, analyses
 from tillhouse.functions.calendar import MONTH_NAMES, Calendar
 from tillhouse.loads import dimensions, facts, full, initial, sales, staging, summaries
+from tillhouse.operators.history import BY_ARRIVAL
 from tillhouse.reports import pack, views
-from tillhouse.schema import FEEDS, TABLES
+from tillhouse.schema import DIMENSIONS, FEEDS, TABLES
 from tillhouse.session import build_session
 from tillhouse.sources.extracts import READERS
 from tillhouse.sources.star import read_table, tables_in
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, open_star
 from tillhouse.streaming.products import stream_product_upserts
 from tillhouse.streaming.runner import Arrivals
 from tillhouse.streaming.sales import (
@@ -34,6 +37,7 @@ LOADS = {
     "stores": dimensions.load_stores,
     "sales": sales.load_sales,
 }
+MEMBERS = {f"{dimension.name}s": dimension for dimension in DIMENSIONS}
 SEEDS = {"products": initial.seed_products, "stores": initial.seed_stores}
 REFRESHES = {
     "daily_sales": summaries.refresh_daily_sales,
@@ -87,7 +91,26 @@ def stage(spark: SparkSession, args: Namespace) -> object:
 
 def load(spark: SparkSession, args: Namespace) -> object:
     """Load what is pending in staging."""
-    return LOADS[args.step](Warehouse(spark, args.root), args.as_of, args.batch_id)
+    choices = {"policy": _sales_policy(args)} if args.step in ("all", "sales") else {}
+    return LOADS[args.step](Warehouse(spark, args.root), args.as_of, args.batch_id, **choices)
+
+
+def _sales_policy(args: Namespace) -> sales.SalesPolicy:
+    return sales.SalesPolicy(args.cost_ratio, args.unknown_key, args.by_sale_date)
+
+
+def correct(spark: SparkSession, args: Namespace) -> object:
+    """Overwrite columns on every version of the members in Parquet files, adding no history."""
+    warehouse, rows = Warehouse(spark, args.root), spark.read.parquet(args.path)
+    dimension = MEMBERS[args.dimension]
+    return dimensions.correct_dimension(warehouse, dimension, rows, args.columns, args.order_by)
+
+
+def shift(spark: SparkSession, args: Namespace) -> object:
+    """Change a column of the members in Parquet files, keeping its former value beside it."""
+    warehouse, rows = Warehouse(spark, args.root), spark.read.parquet(args.path)
+    dimension = MEMBERS[args.dimension]
+    return dimensions.shift_dimension(warehouse, dimension, rows, args.column, args.order_by)
 
 
 def deliver(spark: SparkSession, args: Namespace) -> object:
@@ -108,12 +131,23 @@ def refresh(spark: SparkSession, args: Namespace) -> object:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over a folder of arriving Parquet files."""
     arrivals = Arrivals(args.path, args.interval, args.files_per_batch)
-    STREAMS[args.job](Warehouse(spark, args.root), arrivals).awaitTermination()
+    choices = {"policy": _sales_policy(args)} if args.job == "sales" else {}
+    STREAMS[args.job](Warehouse(spark, args.root), arrivals, **choices).awaitTermination()
 
 
 def run(spark: SparkSession, args: Namespace) -> object:
     """Run a report, audit or model."""
-    return analyses(args.as_of)[args.name](spark, args.root)
+    return analyses(args.as_of)[args.name](spark, args.root, **args.arguments)
+
+
+def check(spark: SparkSession, args: Namespace) -> object:
+    """Run audits and fail if any has findings, so that a scheduler can hold back the next step."""
+    star, jobs = open_star(spark, args.root), analyses(args.as_of)
+    findings = {name: jobs[name](spark, star).count() for name in args.audits or GATES}
+    summary = "\n".join(f"{name}: {count} findings" for name, count in findings.items())
+    if any(findings.values()):
+        raise SystemExit(summary)
+    return summary
 
 
 def publish(spark: SparkSession, args: Namespace) -> object:
@@ -137,6 +171,12 @@ def compact(spark: SparkSession, args: Namespace) -> object:
     return "\n".join(warehouse.unused_folders())
 
 
+Action = Callable[[SparkSession, Namespace], object]
+AddArgument = Callable[..., object]
+
+_ONCE = "the name under which it is applied only once; default: the path"
+
+
 def build_parser() -> ArgumentParser:
     now = datetime.now()
     common = ArgumentParser(add_help=False)
@@ -147,16 +187,20 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description="A retail data warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action: Callable[[SparkSession, Namespace], object]) -> Callable[..., object]:
+    def command(action: Action) -> AddArgument:
         options = commands.add_parser(
             action.__name__, parents=[common], help=action.__doc__, description=action.__doc__
         )
         options.set_defaults(action=action)
         return options.add_argument
 
-    once = "the name under which it is applied only once; default: the path"
-    reader = "an option of Spark's reader for the format, such as sep ';' or multiLine false"
+    _add_upkeep_commands(command)
+    _add_loading_commands(command)
+    _add_reading_commands(command, sorted(analyses(now)))
+    return parser
 
+
+def _add_upkeep_commands(command: Callable[[Action], AddArgument]) -> None:
     add_to_init = command(init)
     add_to_init("--history", help="a folder of <table>.parquet files to bring in")
     for add in (add_to_init, command(calendar)):
@@ -168,40 +212,64 @@ def build_parser() -> ArgumentParser:
     add("path")
     add("--valid-from", type=date.fromisoformat, help="default: the as-of date")
 
+    command(refresh)("table", choices=REFRESHES)
+
+    add = command(compact)
+    add("tables", nargs="*")
+    add("--keep", type=int, default=0, help="leave this many of the oldest writes as they are")
+
+
+def _add_loading_commands(command: Callable[[Action], AddArgument]) -> None:
     add = command(stage)
     add("feed", choices=FEEDS)
     add("path")
     add("--format", choices=READERS, default="csv")
     add("--columns", nargs="+", help="the columns in the files, if not the feed's usual ones")
+    reader = "an option of Spark's reader for the format, such as sep ';' or multiLine false"
     add("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help=reader)
-    add("--delivery", help=once)
+    add("--delivery", help=_ONCE)
 
     add = command(load)
     add("step", nargs="?", choices=LOADS, default="all")
     add("--batch-id")
+    _add_sales_policy(add)
 
     add = command(deliver)
     add("kind", choices=("inventory", "budget", "employees"))
     add("path")
-    add("--delivery", help=once)
+    add("--delivery", help=_ONCE)
 
-    command(refresh)("table", choices=REFRESHES)
+    add_to_correct, add_to_shift = command(correct), command(shift)
+    for add in (add_to_correct, add_to_shift):
+        add("dimension", choices=MEMBERS)
+        add("path")
+        add("--order-by", nargs="+", default=BY_ARRIVAL, help="a member's last row by these wins")
+    add_to_correct("columns", nargs="+")
+    add_to_shift("column")
 
     add = command(stream)
     add("job", choices=STREAMS)
     add("path")
     add("--interval", help='keep running, with a batch every so often, such as "1 minute"')
     add("--files-per-batch", type=int)
+    _add_sales_policy(add)
+
 
-    command(run)("name", choices=sorted(analyses(now)), metavar="name", help="%(choices)s")
+def _add_sales_policy(add: AddArgument) -> None:
+    add("--cost-ratio", type=Decimal, default=sales.COST_RATIO, help="the share booked as cost")
+    add("--unknown-key", type=int, default=sales.UNKNOWN_KEY, help="for unknown products or stores")
+    add("--by-sale-date", action="store_true", help="use the versions valid on the day of sale")
+
+
+def _add_reading_commands(command: Callable[[Action], AddArgument], names: list[str]) -> None:
+    add = command(run)
+    add("name", choices=names, metavar="name", help="%(choices)s")
+    add("--arguments", type=json.loads, default={}, help='the job\'s own, such as {"n": 5}')
+
+    command(check)("--audits", nargs="+", choices=GATES, help="default: all of them")
     command(publish)("path")
     command(sql)("query")
 
-    add = command(compact)
-    add("tables", nargs="*")
-    add("--keep", type=int, default=0, help="leave this many of the oldest writes as they are")
-    return parser
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)

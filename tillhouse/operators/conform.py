@@ -35,9 +35,10 @@ def reasons(rules: Rules) -> Column:
 
 
 def screen(rows: DataFrame, rules: Rules) -> Screened:
-    """Split rows by rules. The accepted side is a plain filter, which reaches the file scan."""
+    """Split rows by rules. Both sides are plain filters, which reach the file scan."""
     passes = " AND ".join(f"({condition})" for condition in rules.values()) or "true"
-    rejected = rows.where(f"NOT coalesce({passes}, false)").withColumn("reasons", reasons(rules))
+    fails = " OR ".join(f"NOT ({rule}) OR ({rule}) IS NULL" for rule in rules.values()) or "false"
+    rejected = rows.where(fails).withColumn("reasons", reasons(rules))
     return Screened(rows.where(passes), rejected)
 
 

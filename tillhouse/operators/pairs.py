@@ -35,11 +35,11 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, chunk_size: int = 400) ->
         raise ValueError("min_baskets and chunk_size must be at least 1")
     lines = lines.select("basket", "item")
     lengths, baskets = observed(_sizes(lines))
-    large = _oversized_entries(lines, lengths, chunk_size)
-    if large is None:
+    oversized = _oversized(lines, lengths, chunk_size)
+    if oversized is None:
         counts = _counted(_pairs_within(_item_sets(lines, "basket")))
     else:
-        counts = _count_with_oversized(lines, large, min_baskets, chunk_size)
+        counts = _count_with_oversized(lines, *oversized, min_baskets, chunk_size)
 
     # An item is also paired with itself, which counts its own baskets in the same pass.
     frequent, _ = materialized(counts.where(f"baskets >= {min_baskets}"))
@@ -56,8 +56,10 @@ def _sizes(lines: DataFrame) -> DataFrame:
     return lines.groupBy("basket").agg(F.expr("count(1) AS size"))
 
 
-def _oversized_entries(lines: DataFrame, lengths: DataFrame, limit: int) -> DataFrame | None:
-    """The distinct (basket, item, size) of oversized baskets, or None if there are none.
+def _oversized(
+    lines: DataFrame, lengths: DataFrame, limit: int
+) -> tuple[DataFrame, DataFrame] | None:
+    """The oversized baskets and their distinct (basket, item, size), or None if there are none.
 
     Counting lines is far cheaper than counting different items, and clears nearly every basket.
     """
@@ -66,16 +68,15 @@ def _oversized_entries(lines: DataFrame, lengths: DataFrame, limit: int) -> Data
         return None
     entries, _ = materialized(repartitionable(lines.join(suspects, "basket"), "basket").distinct())
     oversized, found = materialized(_sizes(entries).where(f"size > {limit}"))
-    return entries.join(oversized, "basket") if found["rows"] else None
+    return (oversized, entries.join(oversized, "basket")) if found["rows"] else None
 
 
 def _count_with_oversized(
-    lines: DataFrame, large: DataFrame, min_baskets: int, chunk_size: int
+    lines: DataFrame, oversized: DataFrame, large: DataFrame, min_baskets: int, chunk_size: int
 ) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    oversized, set_aside = sized(
-        large.select("basket").distinct(),
-        large.withColumn("place", place).where(f"place < {min_baskets}").select("basket", "item"),
+    (set_aside,) = sized(
+        large.withColumn("place", place).where(f"place < {min_baskets}").select("basket", "item")
     )
     chunks = _chunks(large.join(set_aside, ["basket", "item"], "left_anti"), chunk_size)
     ordinary = repartitionable(lines.join(oversized, "basket", "left_anti"), "basket")

@@ -90,8 +90,8 @@ def same_store_sales(spark: SparkSession, source: Source) -> DataFrame:
     Opening a store raises the chain's sales and closing one lowers them. Comparing like with like
     shows how trade itself has moved.
     """
-    month = ["year", "month"]
-    sold = summarize(_store_periods(open_star(spark, source), *month), ["store_id", *month], "sales")
+    star, month = open_star(spark, source), ["year", "month"]
+    sold = summarize(_store_periods(star, *month), ["store_id", *month], "sales")
     by_year = Window.partitionBy("store_id", "month").orderBy("year")
     return (
         sold.withColumn("year_ago", _sales_between(by_year, -1, -1))
