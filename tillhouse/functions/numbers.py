@@ -37,8 +37,8 @@ def exact_sum(amount: str, amount_type: DecimalType) -> Column:
     """The sum of a decimal expression, as a decimal of 28 digits with the same scale.
 
     Spark adds decimals of up to eight digits as plain integers, and wider ones as byte arrays that
-    it decodes for every row, at twice the cost of the whole report. So the last five digits of
-    each amount are summed as a narrow decimal and the rest, which few amounts have, as a bigint.
+    it decodes for every row, which takes nearly twice as long. So the last five digits of each
+    amount are summed as a narrow decimal and the rest, which few amounts have, as a bigint.
     Neither sum can overflow below 10^13 rows or a total of 23 digits.
     """
     scale, result = amount_type.scale, f"decimal(28,{amount_type.scale})"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import with_day_attributes
-from tillhouse.functions.numbers import QUANTITY_SUM, money, percent
+from tillhouse.functions.numbers import money, percent
 from tillhouse.operators.measures import assembled, presum, summarize, summarize_apart
 from tillhouse.schema import PRODUCT, STORE
 from tillhouse.sources.star import Star
@@ -171,22 +171,27 @@ def product_plan_attainment(spark: SparkSession, source: Source) -> DataFrame:
     SKU and store id, across versions.
     """
     star = open_star(spark, source)
-    by, keys = ["sku", "store_id", "year", "month"], ["product_key", "store_key", "year", "month"]
-    planned = star.dated("fact_budget", "year", "month")
-    sold = presum(star.dated("fact_sales", "year", "month"), *keys)
+    by = ["sku", "store_id", "year", "month"]
+
+    def fact(name: str) -> DataFrame:
+        return (
+            star.dated(name, "year", "month")
+            .join(star.versions(PRODUCT, "sku"), "product_key")
+            .join(star.versions(STORE, "store_id"), "store_key")
+        )
+
     return (
-        planned.select(*keys, "budget_quantity", "budget_sales")
-        .unionByName(sold.select(*keys, "quantity", "total"), allowMissingColumns=True)
-        .join(star.versions(PRODUCT, "sku"), "product_key")
-        .join(star.versions(STORE, "store_id"), "store_key")
+        fact("fact_budget")
         .groupBy(*by)
-        .agg(
-            F.expr(f"CAST(coalesce(sum(quantity), 0) AS {QUANTITY_SUM}) AS units"),
-            F.expr(f"CAST(sum(budget_quantity) AS {QUANTITY_SUM}) AS budget_units"),
-            money("coalesce(sum(total), 0)").alias("sales"),
-            money("sum(budget_sales)").alias("budget"),
+        .agg(F.expr("sum(budget_quantity) AS budget_units"), F.expr("sum(budget_sales) AS budget"))
+        .join(summarize(fact("fact_sales"), by, "units", "sales"), by, "left")
+        .selectExpr(
+            *by,
+            "coalesce(units, 0) AS units",
+            "budget_units",
+            "coalesce(sales, 0) AS sales",
+            "budget",
         )
-        .where("budget IS NOT NULL")
         .withColumns(
             {"units_pct": percent("units", "budget_units"), "sales_pct": percent("sales", "budget")}
         )

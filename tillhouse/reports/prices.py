@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import day_attribute
 from tillhouse.functions.numbers import QUANTITY_SUM, percent, ratio
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.measures import presum, summarize
+from tillhouse.operators.measures import summarize
 from tillhouse.schema import PRODUCT
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
@@ -22,12 +21,8 @@ def price_change_impact(spark: SparkSession, source: Source, days: int = 28) ->
     """
     star = open_star(spark, source)
     changes = _price_changes(star)
-    sold = presum(star.dated("fact_sales"), "product_key", "date_key").join(
-        star.versions(PRODUCT, "sku"), "product_key"
-    )
-    daily = summarize(sold, ["sku", "date_key"], "units").select(
-        "sku", F.unix_date(day_attribute("date")).alias("day"), "units"
-    )
+    lines = star.dated("fact_sales", "date").join(star.versions(PRODUCT, "sku"), "product_key")
+    daily = summarize(lines.withColumn("day", F.unix_date("date")), ["sku", "day"], "units")
     units = {
         name: F.expr(f"CAST(coalesce(sum(if({side}, units, NULL)), 0) AS {QUANTITY_SUM})")
         for name, side in (("units_before", "distance < 0"), ("units_after", "distance >= 0"))
