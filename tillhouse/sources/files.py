@@ -63,3 +63,15 @@ class DocumentFolder:
 
     def _document(self, name: str) -> JavaObject:
         return self._make_path(self._folder, f"{name}.json")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    files, target = _located(spark, path)
+    with closing(files.create(target, False)) as stream:
+        stream.write(content)
+
+
+def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
