@@ -113,10 +113,12 @@ def _prior(feature: Feature) -> float:
 
 
 def _labelled(page: str) -> Iterator[tuple[Feature, bool]]:
-    """Each token of a labelled page, and whether it is content: for a tag, amid content words."""
+    """Each token of a labelled page, and whether it is content.
+
+    The tags of furniture amid the article count as content, since the best run must cross them.
+    """
     tokens = [f for f, part in zip(*tokenize(page)) if f.kind == "tag" or not part.isspace()]
-    content = [f.kind == "words" and f.landmark == "inside" and not f.furniture for f in tokens]
-    if any(content):
-        span = range(content.index(True), len(content) - content[::-1].index(True))
-        for place, feature in enumerate(tokens):
-            yield feature, place in span if feature.kind == "tag" else content[place]
+    content = [f.landmark == "inside" and not f.furniture for f in tokens]
+    words = [place for place, f in enumerate(tokens) if content[place] and f.kind == "words"]
+    for place, feature in enumerate(tokens if words else ()):
+        yield feature, content[place] or (feature.kind == "tag" and words[0] < place < words[-1])
