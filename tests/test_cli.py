@@ -33,7 +33,6 @@ def test_from_an_empty_folder_to_a_report(spark, rows, tmp_path, capsys):
     assert values(spark.read.parquet(str(tmp_path / "report")), "attainment_pct") == [50]
 
     assert "inserted=2" in run("refresh", "daily_sales")
-    assert run("compact", "fact_sales").count("/fact_sales/write=") == 2
     assert "22.00" in run("sql", "SELECT sales FROM kpi_view")
     assert "inserted=731" in run("calendar", "--years", 2024, 2025, "--locale", "es")
     assert "Enero" in run("run", "monthly_sales")

@@ -245,11 +245,11 @@ def test_a_failed_refresh_leaves_the_previous_contents(rows, warehouse):
 
 
 def test_a_load_is_merged_into_the_summary_once(rows, warehouse):
-    rows.store(warehouse, fact_sales=[{}, {"store_key": 2}])
+    staged = [{"total": 5}, {"sold_at": "2024-02-01"}]
+    rows.store(warehouse, fact_sales=[{}, {"store_key": 2}], stg_sales=staged)
     summaries.refresh_monthly_summary(warehouse)
-    new_facts = rows("fact_sales", {"total": 5}, {"date_key": 20240201})
     for written in (2, 0):
-        assert summaries.merge_into_monthly_summary(warehouse, new_facts, "x").updated == written
+        assert sales.merge_pending_into_summary(warehouse, "x").updated == written
     summary = warehouse.table(summaries.MONTHLY_SUMMARY).orderBy("year_month", "store_key")
     assert values(summary, "lines", "sales", "created_by", "changed_by") == [
         (2, 15, None, "x"),
@@ -258,6 +258,30 @@ def test_a_load_is_merged_into_the_summary_once(rows, warehouse):
     ]
 
 
+@pytest.mark.parametrize("order", ["merge load", "load merge", "merge arrive load"])
+def test_merging_and_loading_in_any_order_count_each_line_once(rows, warehouse, order):
+    steps = {
+        "merge": lambda: sales.merge_pending_into_summary(warehouse, "x"),
+        "load": lambda: sales.load_sales(warehouse, NOW, "x"),
+        # Another delivery, and a store version under which the merged lines now load.
+        "arrive": lambda: rows.store(warehouse, stg_sales=[{}], dim_store=[{"store_key": 7}]),
+    }
+    rows.store(warehouse, fact_sales=[{}], stg_sales=[{}, {"sold_at": "2024-02-01"}])
+    summaries.refresh_monthly_summary(warehouse)
+    for step in order.split():
+        steps[step]()
+    kept_current = bag(warehouse.table(summaries.MONTHLY_SUMMARY).drop("created_by", "changed_by"))
+    rebuilt = summaries.refresh_monthly_summary(warehouse).rows
+    assert kept_current == bag(rebuilt.drop("created_by", "changed_by"))
+
+
+@pytest.mark.parametrize("ids", [[7, 5, 9], [0, -(2**63), 2**63 - 1], [5, 5, None]])
+def test_sales_keys_are_consecutive_whatever_the_staging_ids(rows, warehouse, ids):
+    lines = [{"staging_id": staging_id} for staging_id in ids]
+    rows.store(warehouse, fact_sales=[{"sales_key": 10}], stg_sales=[{"total": None}, *lines])
+    assert sorted(values(sales.load_sales(warehouse, NOW).rows, "sales_key")) == [11, 12, 13]
+
+
 def test_sales_loads_keep_the_monthly_summaries_as_a_rebuild_would(rows, warehouse):
     def rebuild():
         summaries.refresh_monthly_summary(warehouse)

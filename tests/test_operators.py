@@ -18,7 +18,7 @@ from tillhouse.operators.integrity import orphan_keys, repeated_ids, repeated_ke
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.measures import aggregate, precount, presum, summarize, summarize_apart
 from tillhouse.operators.pairs import frequent_pairs
-from tillhouse.operators.ranking import assign_keys, keys_after, running_totals
+from tillhouse.operators.ranking import assign_keys, running_totals
 from tillhouse.operators.subtotals import subtotals
 from tillhouse.operators.timeline import Timeline
 from tillhouse.schema import DIM_PRODUCT
@@ -42,21 +42,6 @@ def test_unordered_keys_are_consecutive_across_empty_partitions(spark):
     assert sorted(values(assign_keys(rows, "key"), "key")) == list(range(1, 45))
 
 
-@pytest.mark.parametrize(
-    "ids, keys, highest",
-    [([7, 5, 9], [13, 11, 15], 15), ([0, -(2**63), 2**63 - 1], [12, 11, 13], 13), ([], [], 10)],
-)
-def test_keys_are_shifted_ids_unless_those_are_scattered(rows, ids, keys, highest):
-    keyed, last = keys_after(rows.plain(id=pa.array(ids, pa.int64())), "key", "id", last_key=10)
-    assert (dict(values(keyed, "id", "key")), last) == (dict(zip(ids, keys)), highest)
-
-
-@pytest.mark.parametrize("ids", [[5, 5, 7], [5, None, 7], [None, None, None]])
-def test_keys_are_unique_even_if_ids_are_not(rows, ids):
-    keyed, last = keys_after(rows.plain(id=pa.array(ids, pa.int64())), "key", "id", last_key=10)
-    assert (sorted(values(keyed, "key")), last) == ([11, 12, 13], 13)
-
-
 def test_running_totals_carry_over_between_blocks(spark):
     rows = spark.range(500).selectExpr("id", "CAST((id % 17 - 5) / 4 AS decimal(28,2)) AS amount")
     with changed_settings(spark, MANY_BLOCKS):

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, executed_plan, values
 from tillhouse import Warehouse, open_star
+from tillhouse.loads.step import LoadResult, run_step, upsert
 from tillhouse.parallel import side_by_side
 from tillhouse.schema import TABLES
-from tillhouse.scratch import materialized, shared_folder
+from tillhouse.scratch import discard, materialized, shared_folder, sized
 from tillhouse.sources.journal import fold_events
 from tillhouse.sources.tables import ConcurrentWriteError, TableSet
 
@@ -59,21 +60,38 @@ def test_a_reader_keeps_its_version_while_a_table_is_rewritten_from_itself(spark
     with tables.transaction() as transaction:
         transaction.replace("a", transaction.read("a").selectExpr("id + 1 AS id"))
     assert (values(before), values(tables.table("a"))) == ([0], [1])
-    (unused,) = tables.unused_folders()
-    assert values(spark.read.parquet(unused)) == [0]
 
 
-def test_a_delivery_and_another_table_can_arrive_during_a_load(spark, tables):
-    with tables.transaction() as transaction:
-        transaction.append("staged", spark.range(2))
-    with tables.transaction() as load:
-        load.append("loaded", load.consume("staged"))
-        with tables.transaction() as meanwhile:
-            meanwhile.append("staged", spark.range(7, 8))
-            meanwhile.append("other", spark.range(1))
-    after = tables.snapshot()
-    assert [after.read(name).count() for name in ("staged", "loaded", "other")] == [3, 2, 1]
-    assert values(after.unconsumed("staged")) == [7]
+def test_files_of_a_failed_append_never_show_however_many_follow(rows, warehouse):
+    rows.store(warehouse, fact_sales=[{"total": 1}])
+    with pytest.raises(ZeroDivisionError), warehouse.transaction() as transaction:
+        transaction.append("fact_sales", rows("fact_sales", {}, {"date_key": 20200101}))
+        raise ZeroDivisionError
+    assert values(warehouse.table("fact_sales"), "total") == [1]
+    for total in (2, 3):
+        rows.store(warehouse, fact_sales=[{"total": total}])
+    assert sorted(values(warehouse.table("fact_sales"), "total")) == [1, 2, 3]
+
+
+def test_each_delivery_is_consumed_once_by_a_run_on_record(spark, warehouse):
+    def deliver(*ids):
+        with warehouse.transaction() as transaction:
+            transaction.append("staged", spark.range(*ids))
+
+    def load(transaction):
+        return LoadResult.of(transaction.append("loaded", transaction.consume("staged")))
+
+    deliver(2)
+    deliver(0)
+    run_step(warehouse, "first", load)
+    deliver(7, 8)
+    waiting = warehouse.snapshot().unconsumed("staged")
+    assert values(waiting) == [7] and len(waiting.inputFiles()) == 1
+    run_step(warehouse, "second", load)
+    assert sorted(values(warehouse.table("loaded"))) == [0, 1, 7]
+    taken = warehouse.consumption().join(warehouse.table("etl_run_log"), "log_id")
+    taken = taken.where("consumed_at BETWEEN started_at AND ended_at")
+    assert bag(taken, "process_name", "through_delivery") == {("first", 2): 1, ("second", 3): 1}
 
 
 def test_no_commit_is_lost_among_many_at_once(spark, tables):
@@ -86,28 +104,6 @@ def test_no_commit_is_lost_among_many_at_once(spark, tables):
     assert set(tables.snapshot().applied) == names
 
 
-def test_upserts_do_not_pile_up(rows, tables, monkeypatch):
-    monkeypatch.setattr("tillhouse.sources.tables.MAX_UPSERTS", 3)
-    for value in range(4):
-        with tables.transaction() as transaction:
-            change = rows.plain(key=[value % 2], value=[value])
-            transaction.declare("t", dict(change.dtypes), merge_keys=["key"])
-            transaction.upsert("t", change)
-    assert len(tables.snapshot().entry("t").upserts) == 1
-    assert bag(tables.table("t")) == {(0, 2): 1, (1, 3): 1}
-
-
-def test_compaction_can_leave_the_history_alone(spark, tables):
-    for start in (0, 10, 20):
-        with tables.transaction() as transaction:
-            transaction.append("t", spark.range(start, start + 10), last_key=start + 9)
-    history = tables.snapshot().entry("t").parts[0]
-    tables.compact("t", keep=1)
-    entry = tables.snapshot().entry("t")
-    assert (entry.parts[0], len(entry.parts), entry.last_key) == (history, 2, 29)
-    assert sorted(values(tables.table("t"))) == list(range(30))
-
-
 def test_commits_of_other_applications_are_seen(spark, tables):
     for writer, name in [(tables, "own"), *((TableSet(spark, tables.root), n) for n in "ab")]:
         with writer.transaction() as transaction:
@@ -138,20 +134,23 @@ def test_only_a_committed_claim_counts(tables):
             assert transaction.claim("job", sequence) is granted
 
 
-def test_upserts_replace_add_and_delete_and_survive_compaction(rows, tables):
+def test_an_upsert_rewrites_only_the_slices_it_touches(rows, tables):
+    def unless_zero(stored, changes):
+        return stored.join(changes, "key", "left_anti").union(changes.where("NOT value <=> 0"))
+
     with tables.transaction() as transaction:
-        start = rows.plain(key=[1, 2, 3, None], value=[10, 20, 30, 40])
-        transaction.declare("t", dict(start.dtypes), merge_keys=["key"])
+        start = rows.plain(key=[1, 2, 10, 20], value=[1, 2, 3, 4])
+        transaction.declare("t", dict(start.dtypes), slice_by="key div 10")
         transaction.replace("t", start)
-        transaction.upsert("t", rows.plain(key=[1, 2, 4], value=[11, 0, 0]), F.col("value") == 0)
-        transaction.upsert("t", rows.plain(key=[1, None], value=[None, 41]))
+    before = tables.table("t")
     with tables.transaction() as transaction:
-        transaction.upsert("t", rows.plain(key=[4], value=[44]))
-    expected = {(1, None): 1, (3, 30): 1, (4, 44): 1, (None, 41): 1}
-    assert bag(tables.table("t")) == expected
-    tables.compact("t")
-    assert bag(tables.table("t")) == expected
-    assert "Join" not in executed_plan(tables.table("t"))
+        changes = rows.plain(key=[1, 10, 30], value=[None, 0, 5])
+        assert upsert(transaction, "t", changes, unless_zero).updated == 3
+    after = tables.table("t")
+    assert bag(after) == {(1, None): 1, (2, 2): 1, (20, 4): 1, (30, 5): 1}
+    (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
+    assert "slice=2" in untouched and before.count() == 4
+    assert "Exchange" not in executed_plan(after)
 
 
 def test_attached_files_are_read_once_and_never_changed(spark, rows, folders, tmp_path):
@@ -197,6 +196,28 @@ def test_the_run_log_shows_a_run_while_it_lasts_and_after(warehouse):
     assert run.rows_inserted == 3 and run.user_name and run.host_name
 
 
+def test_a_run_can_be_closed_by_another_job(spark, warehouse):
+    log_id = warehouse.journal.start("job")
+    Warehouse(spark, warehouse.root).journal.finish(log_id, "gave up", rows_processed=2)
+    found = values(warehouse.table("etl_run_log"), "log_id", "status", "rows_processed")
+    assert found == [(log_id, "Error", 2)]
+
+
+def test_intermediate_tables_go_when_discarded_or_when_their_load_ends(spark, warehouse):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    def work(transaction):
+        within.extend(sized(spark.range(1), spark.range(2)))
+        return LoadResult()
+
+    (outside,), within = sized(spark.range(1)), []
+    run_step(warehouse, "job", work)
+    assert list(map(exists, [outside, *within])) == [True, False, False]
+    discard(outside)
+    assert not exists(outside)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     table, metrics = materialized(spark.range(4), top=F.max("id"))
     assert metrics == {"rows": 4, "top": 3}

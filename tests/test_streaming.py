@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the order of arrival, the batches or the restarts."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tillhouse.loads.dimensions import load_products
 from tillhouse.loads.sales import load_sales
 from tillhouse.schema import DIMENSIONS, STG_SALES
 from tillhouse.sources.star import read_table
+from tillhouse.sources.tables import Snapshot
 from tillhouse.streaming import products, sales, stock
 from tillhouse.streaming.runner import Arrivals
 
@@ -127,6 +129,27 @@ def test_the_highest_copy_of_a_ticket_line_counts_whenever_it_comes(warehouse, a
     }
 
 
+@pytest.mark.parametrize(
+    "job", [sales.stream_sales_load, sales.stream_daily_store_kpis, sales.stream_ticket_totals]
+)
+def test_a_batch_costs_no_more_after_many_others(rows, warehouse, tmp_path, monkeypatch, job):
+    arrivals, batches = Arrivals(str(tmp_path / "arrivals"), files_per_batch=1), 6
+    lines = rows("stg_sales", *({"ticket_line": number} for number in range(batches)))
+    lines.write.option("maxRecordsPerFile", 1).parquet(arrivals.path)
+    opened, scan = Counter(), Snapshot._scan
+
+    def counting_scan(snapshot, *arguments):
+        found = scan(snapshot, *arguments)
+        opened[snapshot.version] += len(found.inputFiles())
+        return found
+
+    monkeypatch.setattr(Snapshot, "_scan", counting_scan)
+    job(warehouse, arrivals).awaitTermination()
+    manifests = sorted(Path(warehouse.root).glob("_manifests/*.json"))[-batches:]
+    assert len({manifest.stat().st_size for manifest in manifests}) == 1
+    assert len(opened) == batches and len(set(list(opened.values())[1:])) == 1
+
+
 def test_an_older_product_change_never_overwrites_a_newer_one(rows, warehouse, arrive):
     job = products.stream_product_upserts
     rows.store(warehouse, dim_product=[{"sale_price": 3}, {"sku": "B"}, {"sku": "C"}])

@@ -163,14 +163,6 @@ def sql(spark: SparkSession, args: Namespace) -> object:
     return spark.sql(args.query)
 
 
-def compact(spark: SparkSession, args: Namespace) -> object:
-    """Merge each table's writes into one, and list the folders that are no longer in use."""
-    warehouse = Warehouse(spark, args.root)
-    for table in args.tables:
-        warehouse.compact(table, args.keep)
-    return "\n".join(warehouse.unused_folders())
-
-
 Action = Callable[[SparkSession, Namespace], object]
 AddArgument = Callable[..., object]
 
@@ -214,10 +206,6 @@ def _add_upkeep_commands(command: Callable[[Action], AddArgument]) -> None:
 
     command(refresh)("table", choices=REFRESHES)
 
-    add = command(compact)
-    add("tables", nargs="*")
-    add("--keep", type=int, default=0, help="leave this many of the oldest writes as they are")
-
 
 def _add_loading_commands(command: Callable[[Action], AddArgument]) -> None:
     add = command(stage)

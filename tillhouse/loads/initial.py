@@ -42,7 +42,7 @@ def bootstrap(
 
     def work(transaction: Transaction) -> LoadResult:
         def fill(name: str) -> int:
-            if transaction.entry(name).parts:
+            if transaction.entry(name).filled:
                 return 0
             if name == DIM_DATE.name:
                 return _store_calendar(transaction, calendar, as_of).inserted
@@ -131,7 +131,7 @@ def _seed(
     def work(transaction: Transaction) -> LoadResult:
         if not transaction.claim(f"{name}/seed"):
             return LoadResult()
-        if transaction.entry(name).parts:
+        if transaction.entry(name).filled:
             raise ValueError(f"{name} already has versions, whose keys seeding would reuse")
         return LoadResult.of(transaction.append(name, versions))
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import as_datetime, date_key
 from tillhouse.loads.step import LoadResult, last_key, quarantine, run_step
-from tillhouse.loads.summaries import add_to_summaries
+from tillhouse.loads.summaries import add_to_summaries, advance_monthly_summary
 from tillhouse.operators.conform import Screened, screen, shaped
 from tillhouse.operators.lookup import current_keys, lookup
-from tillhouse.operators.ranking import keys_after
+from tillhouse.operators.ranking import assign_keys
 from tillhouse.operators.timeline import Timeline
 from tillhouse.parallel import side_by_side
-from tillhouse.schema import DIMENSIONS, FACT_SALES, MONEY, STG_SALES, Dimension
+from tillhouse.schema import DIMENSIONS, FACT_SALES, MONEY, STG_SALES, STORE, Dimension
 from tillhouse.sources.star import Star, with_computed
 from tillhouse.sources.tables import Transaction, Written
 from tillhouse.sources.warehouse import Warehouse
@@ -38,6 +38,9 @@ COST_RATIO = Decimal("0.7")
 # Where a sale of an unknown product or store is booked.
 UNKNOWN_KEY = 1
 
+# The staged columns that play no part in a fact.
+_NOT_BOOKED = ("sold_time", "sku", "cashier_id", "errors", "loaded_at", "processed", "batch_id")
+
 
 @dataclass(frozen=True)
 class SalesPolicy:
@@ -112,26 +115,30 @@ def book_sales(
     as_of: date | datetime,
     batch_id: str,
     policy: SalesPolicy = SalesPolicy(),
+    from_staging: bool = False,
 ) -> LoadResult:
     """Append the loadable `lines` to the sales fact and quarantine the others.
 
-    Repeated and late lines all load, each under its own month.
+    Repeated and late lines all load, each under its own month. They are numbered as they lie, with
+    no shuffle and no gap after the fact's last key, whatever their staging ids are.
     """
     accepted, rejected = screen_sales(lines)
 
     def append_facts() -> Written:
         after = last_key(transaction, FACT_SALES)
-        keyed, highest = keys_after(accepted, FACT_SALES.key, STG_SALES.key, after)
+        keyed = assign_keys(accepted.drop(*_NOT_BOOKED), FACT_SALES.key, start=after + 1)
         facts = with_cost_and_margin(with_dimension_keys(keyed, star, policy), policy.cost_ratio)
         facts = shaped(facts.withColumn("batch_id", F.lit(batch_id)), FACT_SALES, as_of)
-        return transaction.append(FACT_SALES.name, facts, last_key=highest)
+        written = transaction.append(FACT_SALES.name, facts)
+        transaction.entry(FACT_SALES.name).last_key = after + written.count
+        return written
 
     loaded, refused = side_by_side(
         transaction.spark,
         append_facts,
         lambda: quarantine(transaction, STG_SALES.name, rejected, batch_id),
     )
-    add_to_summaries(transaction, star, loaded.rows, batch_id)
+    add_to_summaries(transaction, star, loaded.rows, batch_id, from_staging)
     return replace(LoadResult.of(loaded, refused), rows=with_computed(loaded.rows, FACT_SALES))
 
 
@@ -152,6 +159,22 @@ def load_sales(
         if delivered is None:
             return LoadResult()
         pending, star = delivered.where("processed = false"), warehouse.star(transaction)
-        return book_sales(transaction, star, pending, as_of, batch_id, policy)
+        return book_sales(transaction, star, pending, as_of, batch_id, policy, from_staging=True)
 
     return run_step(warehouse, "load_sales", work, batch_id)
+
+
+def merge_pending_into_summary(
+    warehouse: Warehouse, label: str, policy: SalesPolicy = SalesPolicy()
+) -> LoadResult:
+    """Show the pending till lines in `monthly_summary` ahead of their load.
+
+    Each line counts once, also if this is run again, and also after the load has booked it.
+    """
+
+    def work(transaction: Transaction) -> LoadResult:
+        pending = loadable(transaction.unconsumed(STG_SALES.name).where("processed = false"))
+        facts = with_dimension_keys(pending, warehouse.star(transaction), policy, [STORE])
+        return advance_monthly_summary(transaction, facts, label)
+
+    return run_step(warehouse, "merge_pending_into_summary", work, label)

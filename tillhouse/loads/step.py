@@ -1,14 +1,15 @@
-"""What all loads share: one logged transaction, counts, and the quarantine."""
+"""What all loads share: one logged transaction, counts, upserts and the quarantine."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schema import Table
+from tillhouse.scratch import materialized, passing_tables
 from tillhouse.sources.star import Star
 from tillhouse.sources.tables import Transaction, Written
 from tillhouse.sources.warehouse import Warehouse
@@ -34,11 +35,6 @@ class LoadResult:
         rejected = refused.count if refused else 0
         return cls(stored.count + rejected, rejected, inserted=stored.count, rows=stored.rows)
 
-    @classmethod
-    def of_upsert(cls, stored: Written) -> LoadResult:
-        """The result of a load that brought some rows of a keyed table up to date."""
-        return cls(pending=stored.count, updated=stored.count, rows=stored.rows)
-
 
 def run_step(
     warehouse: Warehouse,
@@ -47,10 +43,10 @@ def run_step(
     batch_id: str | None = None,
 ) -> LoadResult:
     """Do `work` in one transaction and log it under `name`. A failure is logged and raised."""
-    with warehouse.journal.run(name, batch_id) as counts:
-        with warehouse.transaction() as transaction:
+    with warehouse.journal.run(name, batch_id) as run:
+        with passing_tables(warehouse.spark), warehouse.transaction(run["log_id"]) as transaction:
             result = work(transaction)
-        counts.update(
+        run.update(
             rows_processed=result.pending,
             rows_inserted=result.inserted,
             rows_updated=result.updated,
@@ -63,7 +59,7 @@ def refresh_table(
     name: str,
     compute: Callable[[Star], DataFrame],
     monthly: bool = False,
-    merge_keys: Sequence[str] = (),
+    slice_by: str | None = None,
 ) -> LoadResult:
     """Replace a table with what `compute` makes of the warehouse.
 
@@ -72,12 +68,35 @@ def refresh_table(
 
     def work(transaction: Transaction) -> LoadResult:
         rows = compute(warehouse.star(transaction))
-        transaction.declare(name, dict(rows.dtypes), monthly, merge_keys)
+        transaction.declare(name, dict(rows.dtypes), monthly, slice_by)
         return LoadResult.of(transaction.replace(name, rows))
 
     return run_step(warehouse, f"refresh_{name}", work)
 
 
+def upsert(
+    transaction: Transaction,
+    name: str,
+    changes: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> LoadResult:
+    """Rewrite the slices of a table that `changes` fall in as `merge(their rows, changes)`.
+
+    No other slice is read, and reading the table stays a plain scan. The result counts the changes,
+    and its rows are those of the rewritten slices.
+    """
+    touched = F.collect_set(F.expr(transaction.entry(name).slice_by))
+    changes, found = materialized(changes, slices=touched)
+    merged = merge(transaction.read_slices(name, found["slices"]), changes)
+    written = transaction.replace_slices(name, merged, also=found["slices"])
+    return LoadResult(pending=found["rows"], updated=found["rows"], rows=written.rows)
+
+
+def hash_slices(buckets: int, *keys: str) -> str:
+    """A SQL expression that deals rows into so many slices by their `keys`."""
+    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+
+
 def quarantine(
     transaction: Transaction,
     source: str,
@@ -100,6 +119,6 @@ def last_key(transaction: Transaction, table: Table) -> int:
     entry = transaction.entry(table.name)
     if entry.last_key is None:
         rows = transaction.read(table.name)
-        highest = rows.agg(F.max(table.key)).first()[0] if entry.parts else None
+        highest = rows.agg(F.max(table.key)).first()[0] if entry.filled else None
         entry.last_key = max(highest or 0, 0)
     return entry.last_key

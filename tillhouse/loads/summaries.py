@@ -6,22 +6,27 @@ transaction, from its new facts alone, so they never drift from the fact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import YEAR_MONTH
 from tillhouse.functions.numbers import MONEY_SUM, QUANTITY_SUM
-from tillhouse.loads.step import LoadResult, refresh_table, run_step
+from tillhouse.loads.step import LoadResult, refresh_table, run_step, upsert
 from tillhouse.operators.measures import summarize
 from tillhouse.reports.estimates import combined_sketches, monthly_sketches
 from tillhouse.sources.star import Star
-from tillhouse.sources.tables import Transaction, Written
+from tillhouse.sources.tables import Transaction
 from tillhouse.sources.warehouse import Warehouse
 
 DAILY_SALES = "daily_sales"
 MONTHLY_SUMMARY = "monthly_summary"
 MONTHLY_SKETCHES = "monthly_sketches"
 
+# What the monthly summary counts of till lines that are still pending.
+_ADVANCE = "monthly_summary_advance"
+
 _STORE_MONTH = ["year_month", "store_key"]
 _ADDITIVE = {"lines": "bigint", "units": QUANTITY_SUM, "sales": MONEY_SUM}
 
@@ -53,46 +58,68 @@ def refresh_monthly_summary(warehouse: Warehouse) -> LoadResult:
     are null after a rebuild.
     """
 
-    def summary(star: Star) -> DataFrame:
-        return _store_months(star.table("fact_sales")).selectExpr(
-            "*", "string(NULL) AS created_by", "string(NULL) AS changed_by"
-        )
+    def work(transaction: Transaction) -> LoadResult:
+        totals = _store_months(transaction.read("fact_sales"))
+        rows = totals.selectExpr("*", "string(NULL) AS created_by", "string(NULL) AS changed_by")
+        transaction.declare(MONTHLY_SUMMARY, dict(rows.dtypes), slice_by="bigint(year_month)")
+        _take_back_advance(transaction)
+        return LoadResult.of(transaction.replace(MONTHLY_SUMMARY, rows))
+
+    return run_step(warehouse, f"refresh_{MONTHLY_SUMMARY}", work)
 
-    return refresh_table(warehouse, MONTHLY_SUMMARY, summary, merge_keys=_STORE_MONTH)
 
+def add_to_summaries(
+    transaction: Transaction, star: Star, facts: DataFrame, load: str, from_staging: bool
+) -> None:
+    """Add a load's new `facts` to whichever of the monthly summaries have been built.
 
-def add_to_summaries(transaction: Transaction, star: Star, facts: DataFrame, load: str) -> None:
-    """Add a load's new `facts` to whichever of the monthly summaries have been built."""
+    A load `from_staging` takes every pending line, so its facts replace any advance of them.
+    """
     if MONTHLY_SUMMARY in transaction.entries:
-        _add_to_store_months(transaction, facts, load)
+        taken_back = _take_back_advance(transaction) if from_staging else []
+        _add_to_store_months(transaction, [_store_months(facts), *taken_back], load)
     if MONTHLY_SKETCHES in transaction.entries:
         new = monthly_sketches(transaction.spark, star.replacing(fact_sales=facts))
         stored = transaction.read(MONTHLY_SKETCHES)
         transaction.replace(MONTHLY_SKETCHES, combined_sketches(stored.unionByName(new)))
 
 
-def merge_into_monthly_summary(warehouse: Warehouse, facts: DataFrame, load: str) -> LoadResult:
-    """Add `facts` that no sales load has booked to `monthly_summary`, once per named `load`."""
+def advance_monthly_summary(transaction: Transaction, pending: DataFrame, load: str) -> LoadResult:
+    """Have `monthly_summary` count the facts that all `pending` lines will become.
 
-    def work(transaction: Transaction) -> LoadResult:
-        if not transaction.claim(f"{MONTHLY_SUMMARY}/{load}"):
-            return LoadResult()
-        return LoadResult.of_upsert(_add_to_store_months(transaction, facts, load))
+    What it counts ahead of the fact is stored, and only the difference from that is applied. So no
+    line counts twice, however often this runs and whether or not a load has run in between.
+    """
+    taken_back = _take_back_advance(transaction)
+    advance = transaction.replace(_ADVANCE, _store_months(pending)).rows
+    return _add_to_store_months(transaction, [advance, *taken_back], load)
 
-    return run_step(warehouse, "merge_into_monthly_summary", work, load)
+
+def _take_back_advance(transaction: Transaction) -> list[DataFrame]:
+    """Forget the advance, if there is one, and return it with its signs reversed."""
+    if _ADVANCE not in transaction.entries:
+        return []
+    advance = transaction.read(_ADVANCE)
+    transaction.clear(_ADVANCE)
+    return [advance.withColumns({name: -F.col(name) for name in _ADDITIVE})]
 
 
 def _store_months(facts: DataFrame) -> DataFrame:
     return summarize(facts.withColumn("year_month", F.expr(YEAR_MONTH)), _STORE_MONTH, *_ADDITIVE)
 
 
-def _add_to_store_months(transaction: Transaction, facts: DataFrame, load: str) -> Written:
-    stored = transaction.read(MONTHLY_SUMMARY).selectExpr(*_STORE_MONTH, "struct(*) AS old")
-    totals = (
-        F.expr(f"CAST({name} + coalesce(old.{name}, 0) AS {sum_type}) AS {name}")
-        for name, sum_type in _ADDITIVE.items()
-    )
-    creator = F.when(F.col("old").isNull(), load).otherwise(F.col("old.created_by"))
-    lineage = creator.alias("created_by"), F.lit(load).alias("changed_by")
-    touched = _store_months(facts).join(stored, _STORE_MONTH, "left")
-    return transaction.upsert(MONTHLY_SUMMARY, touched.select(*_STORE_MONTH, *totals, *lineage))
+def _add_to_store_months(transaction: Transaction, parts: list[DataFrame], load: str) -> LoadResult:
+    sums = [F.sum(name).cast(sum_type).alias(name) for name, sum_type in _ADDITIVE.items()]
+
+    def added(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        both = stored.withColumn("old", F.lit(True)).unionByName(
+            changes.withColumn("old", F.lit(False)), allowMissingColumns=True
+        )
+        created_by = F.when(F.bool_or("old"), F.max("created_by")).otherwise(load)
+        changed_by = F.when(F.bool_and("old"), F.max("changed_by")).otherwise(load)
+        lineage = created_by.alias("created_by"), changed_by.alias("changed_by")
+        return both.groupBy(*_STORE_MONTH).agg(*sums, *lineage).where("lines != 0")
+
+    differences = reduce(DataFrame.union, parts).groupBy(*_STORE_MONTH).agg(*sums)
+    changes = differences.where(" OR ".join(f"{name} != 0" for name in _ADDITIVE))
+    return upsert(transaction, MONTHLY_SUMMARY, changes, added)

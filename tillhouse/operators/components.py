@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.scratch import materialized, sized
+from tillhouse.scratch import discard, materialized, sized
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -40,7 +40,9 @@ def _stars(links: DataFrame) -> DataFrame:
     """Move links until each points at the smallest id of its component."""
     links, _ = materialized(links)
     while True:
-        links, metrics = materialized(_small_star(_large_star(links)), moved=F.bool_or("moved"))
+        before = links
+        links, metrics = materialized(_small_star(_large_star(before)), moved=F.bool_or("moved"))
+        discard(before)
         if not metrics["moved"]:
             return links
 

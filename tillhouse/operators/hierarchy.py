@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.scratch import materialized
+from tillhouse.scratch import discard, materialized
 
 
 def roll_up(nodes: DataFrame) -> DataFrame:
@@ -30,7 +30,9 @@ def roll_up(nodes: DataFrame) -> DataFrame:
         # limit, the trees are exhausted and only nodes on loops reach it.
         limit = 2 * stride - 1
         unsettled = F.expr(f"bool_or(height = {limit - 1} OR (height = {limit} AND relabelled))")
-        state, metrics = materialized(_double(state, stride), unsettled=unsettled)
+        before = state
+        state, metrics = materialized(_double(before, stride), unsettled=unsettled)
+        discard(before)
         if not metrics["unsettled"]:
             return _with_loop_totals(state, on_loop=f"height = {limit}")
         stride *= 2

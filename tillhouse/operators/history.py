@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup, repartitionable
 from tillhouse.operators.ranking import assign_keys
-from tillhouse.scratch import sized
 
 BY_ARRIVAL = ("staging_id",)
 
@@ -131,9 +130,9 @@ def _verdicts(dimension: DataFrame, changes: DataFrame, rules: Type2Rules) -> Da
 
 def _old_versions(dimension: DataFrame, verdicts: DataFrame, rules: Type2Rules) -> DataFrame:
     bump = int(rules.versioning is Versioning.BUMP_CLOSED)
-    # Given their size, a day's few changes reach the dimension without all of it being shuffled.
+    # Stored verdicts have a known size, so a day's few reach the dimension without its shuffle.
     compared = dict.fromkeys([rules.member, "valid_from", *rules.tracked])
-    (closing,) = sized(verdicts.where("closes_any").select(*compared))
+    closing = verdicts.where("closes_any").select(*compared)
     return (
         _against_change(dimension, closing, rules, "left")
         .withColumns(

@@ -1,6 +1,6 @@
 """Positions and running totals over a whole table, without moving it into one task.
 
-The rows are range-partitioned into blocks and checkpointed, which fixes the blocks for good. Each
+The rows are range-partitioned into blocks and stored, which fixes the blocks for good. Each
 task then counts within its own block and adds what the earlier blocks hold. Only one summary row
 per block is collected.
 """
@@ -13,16 +13,12 @@ from decimal import Context, Decimal
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.integrity import id_blocks
-from tillhouse.scratch import checkpointed
+from tillhouse.scratch import materialized
 
 Order = Sequence[Column | str]
 
 _EXACT = Context(prec=38)
 
-# At this rate of waste, a bigint key still lasts for 9 * 10^15 rows.
-_MAX_KEYS_PER_ROW = 1000
-
 
 def assign_keys(rows: DataFrame, key: str, order_by: Order = (), start: int = 1) -> DataFrame:
     """Number the rows consecutively from `start` in a new bigint column.
@@ -34,24 +30,6 @@ def assign_keys(rows: DataFrame, key: str, order_by: Order = (), start: int = 1)
     return blocks.withColumn(key, _position(_summaries(blocks), start)).drop("_block", "_serial")
 
 
-def keys_after(rows: DataFrame, key: str, row_id: str, last_key: int) -> tuple[DataFrame, int]:
-    """Add unique keys above `last_key`, and also return the highest.
-
-    If the `row_id`s are unique and nearly consecutive, as those of a staging delivery are, they
-    only need shifting. That moves no rows, but leaves their gaps. Scattered ids would use up the
-    key space that way, so those rows are sorted and numbered; rows with repeated or missing ids
-    are numbered as they lie.
-    """
-    totals = id_blocks(rows, row_id).selectExpr("sum(rows)", "sum(ids)", "min(low)", "max(high)")
-    count, ids, low, high = totals.first()
-    if not count:
-        return rows.withColumn(key, F.col(row_id)), last_key
-    if ids == count and high - low < count * _MAX_KEYS_PER_ROW:
-        return rows.withColumn(key, F.col(row_id) - low + (last_key + 1)), last_key + high - low + 1
-    order = [row_id] if ids == count else []
-    return assign_keys(rows, key, order, last_key + 1), last_key + count
-
-
 def running_totals(rows: DataFrame, order_by: Order, amount: str) -> DataFrame:
     """Add `place`, from 1, and the `running_total` and `grand_total` of a decimal `amount`."""
     blocks = _blocks(rows, order_by)
@@ -75,11 +53,9 @@ def running_totals(rows: DataFrame, order_by: Order, amount: str) -> DataFrame:
 def _blocks(rows: DataFrame, order_by: Order) -> DataFrame:
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return checkpointed(
-        rows.selectExpr(
-            "*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _serial"
-        )
-    )
+    placed = "spark_partition_id() AS _block", "monotonically_increasing_id() AS _serial"
+    blocks, _ = materialized(rows.selectExpr("*", *placed))
+    return blocks
 
 
 def _summaries(blocks: DataFrame, *totals: Column) -> list[Row]:

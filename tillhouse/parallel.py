@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,5 +20,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     use it meanwhile. If an action fails, its error is raised once none is running any more.
     """
     with ThreadPoolExecutor(_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]

@@ -18,7 +18,7 @@ from tillhouse.operators.conform import columns_at_fault, conform
 from tillhouse.operators.history import Type2Rules
 from tillhouse.operators.ranking import assign_keys
 from tillhouse.plans import CATCH_UP
-from tillhouse.schema import CUSTOMER, DIM_PRODUCT, DIMENSIONS, FEEDS, PRODUCT, STORE
+from tillhouse.schema import CUSTOMER, DIM_PRODUCT, DIMENSIONS, FEEDS, PRODUCT
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, Warehouse, open_star
 
@@ -239,10 +239,9 @@ def merge_monthly_summary(
     `outcome` tells whether the merge kept, updated or inserted a row.
     """
     warehouse = Warehouse.over(spark, folder, ["fact_sales", "stg_sales", "dim_store"])
-    star, load = warehouse.star(), sales.sales_batch_id(as_of)
+    load = sales.sales_batch_id(as_of)
     summaries.refresh_monthly_summary(warehouse)
-    new_facts = sales.with_dimension_keys(_loadable(star), star, dimensions=[STORE])
-    summaries.merge_into_monthly_summary(warehouse, new_facts, load)
+    sales.merge_pending_into_summary(warehouse, load)
     outcome = (
         F.when(F.col("created_by") == load, "inserted")
         .when(F.col("changed_by") == load, "updated")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -13,8 +13,8 @@ from tillhouse.functions.numbers import money
 from tillhouse.operators.measures import precount, presum
 from tillhouse.parallel import side_by_side
 from tillhouse.reports import budget, customers, inventory, kpis, periods, products, stores
-from tillhouse.scratch import sized
-from tillhouse.sources.tables import Snapshot, TableSet
+from tillhouse.scratch import passing_tables, sized
+from tillhouse.sources.files import swap_in
 from tillhouse.sources.warehouse import Source, open_star
 
 Report = Callable[[SparkSession, Source], DataFrame]
@@ -57,44 +57,53 @@ def standing_reports(as_of: date | datetime) -> dict[str, Report]:
 
 def publish_reports(
     spark: SparkSession, source: Source, as_of: date | datetime, output: str
-) -> Snapshot:
-    """Run the pack over one state of `source` and store each report in a folder below `output`.
+) -> dict[str, DataFrame]:
+    """Run the pack over one state of `source`, and return the reports as read from `output`.
 
-    The new reports replace the earlier ones together, when the last is written, so a dashboard
-    never mixes two states. Run one by one, most reports would each shuffle every ticket id. Here
-    tickets are counted once, and those reports read the totals per ticket or per store and day.
+    Each report is a plain Parquet folder of its name. All are written aside and swapped in when the
+    last is complete, so a run that fails before then changes nothing. The reports that they
+    replace are kept under `_previous`.
+
+    Run one by one, most reports would each shuffle every ticket id. Here tickets are counted once,
+    and those reports read the totals per ticket or per store and day.
     """
     star, reports = open_star(spark, source), standing_reports(as_of)
-    lines, outputs = star.table("fact_sales"), TableSet(spark, output)
-    with outputs.transaction() as transaction:
+    lines, schemas = star.table("fact_sales"), {}
+    run = f"{datetime.now():%Y%m%d-%H%M%S-%f}"
 
-        def store(name: str, sales: DataFrame) -> None:
-            transaction.replace(name, reports[name](spark, star.replacing(fact_sales=sales)))
+    def store(name: str, sales: DataFrame) -> None:
+        report = reports[name](spark, star.replacing(fact_sales=sales))
+        report.write.parquet(f"{output}/_next/{run}/{name}")
+        schemas[name] = report.schema
 
-        def publish(names: Iterable[str], sales: DataFrame, *meanwhile: Callable[[], None]) -> None:
-            side_by_side(spark, *meanwhile, *(partial(store, name, sales) for name in names))
+    def publish(names: Iterable[str], sales: DataFrame, *meanwhile: Callable[[], None]) -> None:
+        side_by_side(spark, *meanwhile, *(partial(store, name, sales) for name in names))
 
-        def from_store_days(tickets: DataFrame) -> None:
-            (store_days,) = sized(presum(tickets, "date_key", "store_key", "ticket_id"))
-            publish(_BY_STORE_DAY, store_days)
+    def from_store_days(tickets: DataFrame) -> None:
+        (store_days,) = sized(presum(tickets, "date_key", "store_key", "ticket_id"))
+        publish(_BY_STORE_DAY, store_days)
 
-        def from_tickets() -> None:
-            tickets = precount(lines.drop("tax"), "date_key", "store_key", "customer_key")
-            publish(_BY_TICKET, tickets, partial(from_store_days, tickets))
+    def from_tickets() -> None:
+        tickets = precount(lines.drop("tax"), "date_key", "store_key", "customer_key")
+        publish(_BY_TICKET, tickets, partial(from_store_days, tickets))
 
+    with passing_tables(spark):
         publish(sorted(reports.keys() - {*_BY_TICKET, *_BY_STORE_DAY}), lines, from_tickets)
-    return outputs.snapshot()
+    for name in reports:
+        new, aside = f"{output}/_next/{run}/{name}", f"{output}/_previous/{run}/{name}"
+        swap_in(spark, new, f"{output}/{name}", aside)
+    return {name: spark.read.schema(schemas[name]).parquet(f"{output}/{name}") for name in reports}
 
 
-def control_totals(published: Snapshot) -> DataFrame:
+def control_totals(published: Mapping[str, DataFrame]) -> DataFrame:
     """Each stored report's number of rows and, if it has a sales column, the sum of that."""
 
     def totals(name: str) -> DataFrame:
-        rows = published.read(name)
+        rows = published[name]
         return rows.agg(
             F.lit(name).alias("report"),
             F.expr("count(1) AS row_count"),
             money("sum(sales)" if "sales" in rows.columns else "NULL").alias("sales_total"),
         )
 
-    return reduce(DataFrame.union, map(totals, sorted(published.entries)))
+    return reduce(DataFrame.union, map(totals, sorted(published)))

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.calendar import with_day_attributes
-from tillhouse.operators.measures import summarize
+from tillhouse.operators.measures import presum, summarize
 from tillhouse.schema import PRODUCT, STORE
 from tillhouse.sources.star import Star
-from tillhouse.sources.warehouse import Source, open_star
+from tillhouse.sources.warehouse import Source, offer_view
 
 
 def current_lines(
@@ -28,37 +28,34 @@ def daily_sales_view(
     spark: SparkSession, source: Source, name: str = "daily_sales_view"
 ) -> DataFrame:
     """Daily sales by category, brand and store, also registered as the temporary view `name`."""
-    of_day = ["year", "month", "day", "date"]
-    of_product, of_store = ["category", "brand"], ["region", "city", "store_name"]
-    measures = ("tickets", "units", "sales", "discounts", "taxes", "margin", "avg_line")
-    lines = current_lines(open_star(spark, source), [], of_product, of_store)
-    days = summarize(lines, ["date_key", *of_product, *of_store], *measures)
-    view = with_day_attributes(days, *of_day).select(*of_day, *of_product, *of_store, *measures)
-    view.createOrReplaceTempView(name)
-    return view
+    return offer_view(spark, source, name, _daily_sales)
 
 
 def kpi_view(spark: SparkSession, source: Source, name: str = "kpi_view") -> DataFrame:
     """The main KPIs by month, region and category, also registered as the temporary view `name`."""
-    of_day = ["year", "month", "quarter"]
-    view = summarize(
-        current_lines(open_star(spark, source), of_day, ["category"], ["region"]),
-        [*of_day, "region", "category"],
-        "sales",
-        "units",
-        "tickets",
-        "customers",
-        "avg_ticket",
-        "avg_price",
-        "margin_pct",
-        "margin",
-    )
-    view.createOrReplaceTempView(name)
-    return view
+    return offer_view(spark, source, name, _monthly_kpis)
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
-    """Offer both views to `spark.sql`, over one state of the warehouse."""
-    star = open_star(spark, source)
-    daily_sales_view(spark, star)
-    kpi_view(spark, star)
+    """Offer both views to `spark.sql`. Over a warehouse, they follow this session's loads."""
+    daily_sales_view(spark, source)
+    kpi_view(spark, source)
+
+
+def _daily_sales(star: Star) -> DataFrame:
+    of_day = ["year", "month", "day", "date"]
+    of_product, of_store = ["category", "brand"], ["region", "city", "store_name"]
+    measures = ("tickets", "units", "sales", "discounts", "taxes", "margin", "avg_line")
+    lines = current_lines(star, [], of_product, of_store)
+    days = summarize(lines, ["date_key", *of_product, *of_store], *measures)
+    return with_day_attributes(days, *of_day).select(*of_day, *of_product, *of_store, *measures)
+
+
+def _monthly_kpis(star: Star) -> DataFrame:
+    """Two distinct counts make Spark copy each row twice, so lines become tickets first."""
+    of_day = ["year", "month", "quarter"]
+    by = [*of_day, "region", "category"]
+    lines = current_lines(star, of_day, ["category"], ["region"])
+    sums = ("sales", "units", "tickets", "customers")
+    tickets = presum(lines, *by, "ticket_id", "customer_key")
+    return summarize(tickets, by, *sums, "avg_ticket", "avg_price", "margin_pct", "margin")

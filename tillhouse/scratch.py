@@ -2,6 +2,9 @@
 
 They go to the shared folder that the cluster names in `spark.checkpoint.dir`. Only a local
 session, which has no other machines, may do without the setting.
+
+A materialized table is removed when it is discarded, when the `passing_tables` block that made it
+ends, or else when the application does.
 """
 
 from __future__ import annotations
@@ -9,14 +12,26 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from functools import cache, partial
+from threading import Lock
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.parallel import side_by_side
+from tillhouse.sources.files import remover
+
+_SETTING_UP = Lock()
+_table_roots: set[str] = set()
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
 
 @cache
@@ -29,11 +44,12 @@ def _temporary_folder() -> str:
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below `spark.checkpoint.dir`."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or _temporary_folder())
+    with _SETTING_UP:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -49,12 +65,6 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, F.expr("count(1) AS rows"), *named), observation
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, keeping their partitions and their order within each."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialized(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Compute the rows once, as a Parquet table, and take `metrics` in the same pass.
 
@@ -62,10 +72,30 @@ def materialized(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[st
     between broadcasting and shuffling, and later readers fetch only the columns they use.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "table")
+    folder = _new_table_folder(spark)
     measured, observation = observed(rows, **metrics)
     measured.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observation.get
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table, observation.get
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that `materialized` returned, and that nothing will read again."""
+    remover(table.sparkSession, _folders.pop(table))()
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized within the block when it ends, as a long job must."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            remover(spark, folder)()
 
 
 def sized(*tables: DataFrame) -> list[DataFrame]:
@@ -77,3 +107,19 @@ def sized(*tables: DataFrame) -> list[DataFrame]:
     """
     written = side_by_side(tables[0].sparkSession, *(partial(materialized, t) for t in tables))
     return [table for table, _ in written]
+
+
+def _new_table_folder(spark: SparkSession) -> str:
+    root = f"{shared_folder(spark)}/tables"
+    if root not in _table_roots:
+        _table_roots.add(root)
+        atexit.register(_unless_spark_is_gone, remover(spark, root))
+    folder = f"{root}/{uuid4().hex}"
+    if (made := _made_in_block.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _unless_spark_is_gone(action: Callable[[], object]) -> None:
+    with suppress(Py4JError, ConnectionError):
+        action()

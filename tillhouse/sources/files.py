@@ -1,4 +1,4 @@
-"""Small JSON documents on any file system that Spark can reach.
+"""Small documents and whole folders on any file system that Spark can reach.
 
 Manifests and log events are a few hundred bytes and must be writable while Spark jobs are
 failing, so they go through Hadoop's file system client and not through a job.
@@ -7,7 +7,9 @@ failing, so they go through Hadoop's file system client and not through a job.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from contextlib import closing
+from functools import partial
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -48,10 +50,7 @@ class DocumentFolder:
             return json.loads(bytes(stream.readAllBytes()))
 
     def publish(self, name: str, document: dict[str, Any]) -> None:
-        """Make a document appear whole or not at all. Raises FileExistsError on a taken name.
-
-        Between applications, that relies on a rename that refuses to overwrite, as HDFS has.
-        """
+        """Make a document appear whole or not at all. Raises FileExistsError on a taken name."""
         draft = self._make_path(self._folder, f".{uuid4().hex}.draft")
         target = self._document(name)
         with closing(self._files.create(draft, False)) as stream:
@@ -72,6 +71,23 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def swap_in(spark: SparkSession, new: str, target: str, aside: str) -> None:
+    """Put the folder `new` at `target`. Whatever was there is kept at `aside`."""
+    files, destination = _located(spark, target)
+    moves = [(_located(spark, new)[1], destination)]
+    if files.exists(destination):
+        moves.insert(0, (destination, _located(spark, aside)[1]))
+    for source, place in moves:
+        if not (files.mkdirs(place.getParent()) and files.rename(source, place)):
+            raise OSError(f"cannot move {source.toString()} to {place.toString()}")
+
+
+def remover(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """A function that deletes a folder, and still can once the session has stopped."""
+    files, path = _located(spark, folder)
+    return partial(files.delete, path, True)
+
+
 def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

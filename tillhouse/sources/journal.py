@@ -70,28 +70,34 @@ class Journal:
         self._spark = spark
         self._folder = DocumentFolder(spark, path)
 
+    def start(self, process_name: str, batch_id: str | None = None) -> int:
+        """Open a run and return its `log_id`, by which any later job can `finish` it."""
+        log_id = time.time_ns()
+        who = {"user_name": self._spark.sparkContext.sparkUser(), "host_name": socket.gethostname()}
+        self._log(STARTED, log_id=log_id, process_name=process_name, batch_id=batch_id, **who)
+        return log_id
+
+    def finish(self, log_id: int, error_message: str | None = None, **counts: int) -> None:
+        """Close a run, as failed if there is a message.
+
+        The counts are `rows_processed`, `rows_inserted` and `rows_updated`.
+        """
+        status = FINISHED if error_message is None else FAILED
+        self._log(status, log_id=log_id, error_message=error_message, **counts)
+
     @contextmanager
     def run(self, process_name: str, batch_id: str | None) -> Iterator[dict[str, int]]:
         """Log the block as a run. An error is logged with its message and raised again.
 
-        The block may put `rows_processed`, `rows_inserted` and `rows_updated` in the dictionary
-        it is given.
+        The block is given a dictionary with the `log_id`, to which it may add the run's counts.
         """
-        identity = {
-            "log_id": time.time_ns(),
-            "process_name": process_name,
-            "batch_id": batch_id,
-            "user_name": self._spark.sparkContext.sparkUser(),
-            "host_name": socket.gethostname(),
-        }
-        counts: dict[str, int] = {}
-        self._log(STARTED, **identity)
+        outcome = {"log_id": self.start(process_name, batch_id)}
         try:
-            yield counts
+            yield outcome
         except Exception as error:
-            self._log(FAILED, error_message=str(error) or repr(error), **identity)
+            self.finish(outcome["log_id"], str(error) or repr(error))
             raise
-        self._log(FINISHED, **identity, **counts)
+        self.finish(**outcome)
 
     def events(self) -> DataFrame:
         """Every event logged so far."""

@@ -1,63 +1,71 @@
-"""Parquet tables that change together, all or nothing.
+"""Parquet writes that are safe to retry, for one writer at a time.
 
-Parquet has no transactions, so nothing is changed in place. Every write is an ordinary Spark
-write to a new folder, and counts only once a manifest names it:
+Nothing is changed in place. Each write to a table takes the next number and goes to new folders:
 
-    <root>/<table>/write=<id>/[year_month=<yyyymm>/]part-*.parquet
+    <root>/<table>/from-<first write>/[year_month=<yyyymm>/ or slice=<n>/]write=<number>/
     <root>/_manifests/<version>.json
 
-A job that fails before its manifest is published leaves folders that no reader sees. A reader
-keeps the version it opened, whatever is published later. Jobs that change different tables can
-run at the same time; of two that change the same table, the later one fails.
+It counts once a manifest records that number as the table's last. So the tables that a load writes
+change together, a load that fails leaves only folders that readers pass over, and the manifest is
+no larger after a million writes than after one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from functools import reduce
+from threading import RLock
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import YEAR_MONTH
-from tillhouse.operators.latest import latest_per_key
 from tillhouse.scratch import observed
 from tillhouse.sources.files import DocumentFolder
 
-_OWN_PART = "write="
-
 # New rows fall mostly in one month, which this many tasks share. A whole table has months enough.
 _LANES_PER_MONTH = 16
 
-# Reading a table means resolving all its upserts, so they are folded in when there are this many.
-MAX_UPSERTS = 20
+# The jobs of one application take turns at each root.
+_turns: dict[str, RLock] = defaultdict(RLock)
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed the same thing first. This one changed nothing and can be run again."""
+    """Another application committed first. This job changed nothing and can be run again."""
 
 
 @dataclass
 class TableEntry:
     """What the manifest records about a table.
 
-    `columns` maps names to SQL types. `parts` hold the rows, oldest first: own write folders, or
-    paths of attached files. `upserts` are write folders whose rows supersede earlier rows with the
-    same `merge_keys`. `last_key` is the highest surrogate key, if it is known.
+    `columns` maps names to SQL types. The rows are those of the writes from `first_write` to
+    `last_write`, but for the `abandoned` ones of failed jobs, and those of the `attached` paths,
+    each of which took a number too. `last_key` is the highest surrogate key, if it is known.
+
+    A table with `slice_by`, a SQL expression that gives each row a non-null bigint, is never
+    appended to. Its slices are rewritten whole, and `slices` has the latest write of each.
     """
 
     columns: dict[str, str]
     monthly: bool = False
-    merge_keys: list[str] = field(default_factory=list)
-    parts: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    slice_by: str | None = None
+    first_write: int = 0
+    last_write: int = 0
+    abandoned: list[int] = field(default_factory=list)
+    attached: dict[str, int] = field(default_factory=dict)
+    slices: dict[str, int] = field(default_factory=dict)
     last_key: int | None = None
 
+    @property
+    def filled(self) -> bool:
+        return bool(self.first_write or self.attached)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -94,8 +102,8 @@ def _gathered_by_month(rows: DataFrame, lanes: int) -> DataFrame:
 class Snapshot:
     """The tables under a root as of one manifest.
 
-    `applied` holds the claims made so far, and `consumed` how many of a table's parts loads have
-    taken.
+    `applied` holds the claims made so far, and `consumed` the last write that loads have taken
+    from a table.
     """
 
     def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]):
@@ -114,48 +122,72 @@ class Snapshot:
             raise KeyError(f"no table {name!r} in {self.root}; there are {sorted(self.entries)}")
         return self.entries[name]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows. A filter on a monthly table's `year_month` skips the other months."""
-        entry = self.entry(name)
-        rows = self.read_parts(name, entry.parts)
-        if not entry.upserts:
-            return rows
-        revisions = self._scan(name, entry.columns | {"deleted": "boolean"}, entry.upserts)
-        keys = entry.merge_keys + (["year_month"] if entry.monthly else [])
-        same_key = [rows[key].eqNullSafe(revisions[key]) for key in keys]
-        newest = latest_per_key(revisions, keys, ["write"]).where("NOT deleted")
-        return rows.join(revisions, same_key, "left_anti").union(newest.select(rows.columns))
-
-    def read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
-        """The rows in some of a table's parts. Own parts are read in one scan."""
+    def read(self, name: str, after: int = 0, through: int | None = None) -> DataFrame:
+        """A table's rows, or those of a range of its writes.
+
+        A filter on a monthly table's `year_month` skips the other months.
+        """
         entry = self.entry(name)
-        own = [part for part in parts if part.startswith(_OWN_PART)]
-        attached = [part for part in parts if not part.startswith(_OWN_PART)]
+        if entry.slice_by:
+            return self.read_slices(name, entry.slices)
+        through = entry.last_write if through is None else through
+        attached = [path for path, number in entry.attached.items() if after < number <= through]
         frames = [self.spark.read.schema(ddl(entry.columns)).parquet(path) for path in attached]
-        if not parts:
-            frames = [empty(self.spark, ddl(entry.columns))]
         if entry.monthly:
             frames = [rows.withColumn("year_month", F.expr(YEAR_MONTH)) for rows in frames]
-        if own:
-            frames.append(self._scan(name, entry.columns, own).drop("write"))
+        if entry.first_write or not frames:
+            write = F.col("write")
+            wanted = write.between(after + 1, through) & ~write.isin(entry.abandoned)
+            frames.append(self._scan(name, entry.columns, self._paths_after(name, after), wanted))
         return reduce(DataFrame.unionByName, frames)
 
+    def read_slices(self, name: str, slices: Iterable[int | str]) -> DataFrame:
+        """The rows in some slices of a table. No other folder is listed or opened."""
+        entry = self.entry(name)
+        stored = (key for key in map(str, slices) if key in entry.slices)
+        paths = [f"slice={key}/write={entry.slices[key]}" for key in stored]
+        return self._scan(name, entry.columns, paths)
+
     def unconsumed(self, name: str) -> DataFrame:
-        """The rows that no load has taken yet. Files of earlier deliveries are not opened."""
-        return self.read_parts(name, self.entry(name).parts[self.consumed.get(name, 0) :])
+        """The rows that no load has taken yet. Folders of earlier deliveries are not opened."""
+        return self.read(name, after=self.consumed.get(name, 0))
 
-    def _scan(self, name: str, columns: Mapping[str, str], parts: Sequence[str]) -> DataFrame:
-        base = f"{self.root}/{name}"
-        folders = "write string, year_month int" if self.entry(name).monthly else "write string"
-        reader = self.spark.read.schema(f"{ddl(columns)}, {folders}").option("basePath", base)
-        return reader.parquet(*(f"{base}/{part}" for part in parts))
+    def _folder(self, name: str) -> str:
+        return f"{self.root}/{name}/from-{self.entry(name).first_write}"
+
+    def _paths_after(self, name: str, after: int) -> list[str]:
+        entry = self.entry(name)
+        if not entry.first_write:
+            return []
+        if after < entry.first_write or entry.monthly:
+            return [""]
+        writes = DocumentFolder(self.spark, self._folder(name)).matching("write=*")
+        return [write for write in writes if int(write.removeprefix("write=")) > after]
+
+    def _scan(
+        self,
+        name: str,
+        columns: Mapping[str, str],
+        paths: Sequence[str],
+        wanted: Column | str = "true",
+    ) -> DataFrame:
+        entry, base = self.entry(name), self._folder(name)
+        shown = {**columns, "year_month": "int"} if entry.monthly else dict(columns)
+        if not paths:
+            return empty(self.spark, ddl(shown))
+        folders = {"slice": "bigint", "write": "int"} if entry.slice_by else {"write": "int"}
+        reader = self.spark.read.schema(ddl(shown | folders)).option("basePath", base)
+        return reader.parquet(*(f"{base}/{path}" for path in paths)).where(wanted).drop(*folders)
 
 
 class Transaction(Snapshot):
     """A snapshot being changed. It reads its own writes; nobody else does until it commits."""
 
-    def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]):
+    def __init__(
+        self, spark: SparkSession, root: str, manifest: dict[str, Any], log_id: int | None = None
+    ):
         super().__init__(spark, root, manifest)
+        self.log_id = log_id
         self.base = deepcopy(self.manifest())
 
     def declare(
@@ -163,11 +195,11 @@ class Transaction(Snapshot):
         name: str,
         columns: Mapping[str, str],
         monthly: bool = False,
-        merge_keys: Sequence[str] = (),
+        slice_by: str | None = None,
     ) -> None:
         """Add an empty table, unless there is one of that name."""
         if name not in self.entries:
-            self.entries[name] = TableEntry(dict(columns), monthly, list(merge_keys))
+            self.entries[name] = TableEntry(dict(columns), monthly, slice_by)
 
     def add_column(self, name: str, column: str, sql_type: str) -> None:
         """Widen a table. Rows written before read as null in the new column."""
@@ -187,101 +219,99 @@ class Transaction(Snapshot):
         return True
 
     def attach(self, name: str, path: str) -> None:
-        """Add existing Parquet files to a table where they lie. They are only ever read."""
+        """Add existing Parquet files to a table where they lie, once. They are only ever read."""
         entry = self.entry(name)
-        entry.parts.append(path)
-        entry.last_key = None
+        if self.claim(f"attach/{path}"):
+            entry.attached[path], entry.last_key = self._next_number(name), None
 
-    def append(
-        self, name: str, rows: DataFrame, last_key: int | None = None, **metrics: Column
-    ) -> Written:
-        """Add rows to a table, leaving its earlier files alone. Give its `last_key` if known."""
-        part, written = self._write(name, rows, metrics)
-        if written.count:
-            entry = self.entry(name)
-            entry.parts.append(part)
-            entry.last_key = last_key
-        return written
+    def append(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
+        """Add rows to a table, leaving its earlier files alone."""
+        self.declare(name, dict(rows.dtypes))
+        if self.entry(name).slice_by:
+            raise ValueError(f"the slices of {name!r} can only be replaced")
+        return self._write(name, rows, metrics, _LANES_PER_MONTH)
 
     def replace(self, name: str, rows: DataFrame, **metrics: Column) -> Written:
         """Make `rows` the whole content of a table. They may be computed from the table itself."""
-        part, written = self._write(name, rows, metrics, lanes=1)
+        self.declare(name, dict(rows.dtypes))
+        self.clear(name)
+        return self._write(name, rows, metrics)
+
+    def clear(self, name: str) -> None:
+        """Leave a table without rows. Its files stay for those who are reading them."""
         entry = self.entry(name)
-        entry.parts, entry.upserts, entry.last_key = [part], [], None
+        entry.first_write, entry.last_key = 0, None
+        entry.abandoned, entry.attached, entry.slices = [], {}, {}
         self.consumed.pop(name, None)
-        return written
 
-    def upsert(self, name: str, rows: DataFrame, delete: Column | None = None) -> Written:
-        """Insert or replace one row per merge key, or remove it where `delete` holds.
-
-        Only these rows are written, except that every so often the table is compacted. Monthly
-        tables are too large for that, and are compacted on request only.
-        """
-        entry = self.entry(name)
-        if not entry.merge_keys:
-            raise ValueError(f"table {name!r} was declared without merge keys")
-        marked = rows.withColumn("deleted", F.lit(False) if delete is None else delete)
-        part, written = self._write(name, marked, {})
-        if written.count:
-            entry.upserts.append(part)
-        if len(entry.upserts) >= MAX_UPSERTS and not entry.monthly:
-            self.compact(name)
-        return written
+    def replace_slices(self, name: str, rows: DataFrame, also: Iterable[int] = ()) -> Written:
+        """Make `rows` the whole content of the slices they fall in, and of those in `also`."""
+        for key in also:
+            self.entry(name).slices.pop(str(key), None)
+        return self._write(name, rows, {})
 
     def consume(self, name: str) -> DataFrame | None:
         """Take the rows delivered to a table since the last load, or None if there are none."""
-        deliveries = len(self.entry(name).parts)
-        if self.consumed.get(name, 0) == deliveries:
+        last = self.entry(name).last_write
+        if self.consumed.get(name, 0) == last:
             return None
         delivered = self.unconsumed(name)
-        self.consumed[name] = deliveries
+        self.consumed[name] = last
         return delivered
 
-    def compact(self, name: str, keep: int = 0) -> None:
-        """Rewrite a table's parts as one, leaving the oldest `keep`, such as years of history.
-
-        Upserts can touch any part, so a table that has some is rewritten whole to fold them in.
-        """
-        entry = self.entry(name)
-        if name in self.consumed:
-            raise ValueError(f"the parts of {name!r} record what has been loaded and must stay")
-        if entry.upserts:
-            self.replace(name, self.read(name))
-        elif len(entry.parts) > keep + 1:
-            merged, _ = self._write(name, self.read_parts(name, entry.parts[keep:]), {}, lanes=1)
-            entry.parts[keep:] = [merged]
-
     def manifest(self) -> dict[str, Any]:
         return {
-            "version": self.version,
             "properties": self.properties,
             "applied": self.applied,
             "consumed": self.consumed,
             "tables": {name: asdict(entry) for name, entry in self.entries.items()},
         }
 
+    def _attempts(self, name: str) -> DocumentFolder:
+        return DocumentFolder(self.spark, f"{self.root}/{name}/_attempts")
+
+    def _next_number(self, name: str) -> int:
+        """Pass over the numbers under which a failed job may have left files."""
+        entry = self.entry(name)
+        entry.last_write += 1
+        while self._attempts(name).has(str(entry.last_write)):
+            entry.abandoned.append(entry.last_write)
+            entry.last_write += 1
+        return entry.last_write
+
     def _write(
-        self, name: str, rows: DataFrame, metrics: dict[str, Column], lanes: int = _LANES_PER_MONTH
-    ) -> tuple[str, Written]:
+        self, name: str, rows: DataFrame, metrics: dict[str, Column], lanes: int = 1
+    ) -> Written:
         """Columns that the table lacks are stored too, but show only in the result's rows."""
-        columns = dict(rows.dtypes)
-        self.declare(name, columns)
-        entry = self.entry(name)
+        entry, columns = self.entry(name), dict(rows.dtypes)
         for column, sql_type in entry.columns.items():
             if columns.get(column, sql_type) != sql_type:
                 raise TypeError(f"{name}.{column} is {sql_type}, not {columns[column]}")
-        # Folder names sort in order of writing, which is how the newest upsert is recognised.
-        part = f"{_OWN_PART}{self.version + 1:010d}-{len(entry.upserts):06d}-{uuid4().hex[:12]}"
+        number = self._next_number(name)
+        self._attempts(name).publish(str(number), {"log_id": self.log_id})
+        entry.first_write = entry.first_write or number
+
+        folders, order = ["write"], []
         if entry.monthly:
-            columns.pop("year_month", None)
-            rows, observation = observed(_gathered_by_month(rows, lanes), **metrics)
-            order = [key for key in ("year_month", "date_key", "store_key") if key in rows.columns]
-            writer = rows.sortWithinPartitions(*order).write.partitionBy("year_month")
-        else:
-            rows, observation = observed(rows, **metrics)
-            writer = rows.write
-        writer.parquet(f"{self.root}/{name}/{part}")
-        return part, Written(self._scan(name, columns, [part]).drop("write"), observation.get)
+            rows, folders = _gathered_by_month(rows, lanes), ["year_month", "write"]
+            order = [*folders, *(key for key in ("date_key", "store_key") if key in columns)]
+        elif entry.slice_by:
+            rows = rows.withColumn("slice", F.expr(entry.slice_by)).hint("rebalance", "slice")
+            folders, metrics = ["slice", "write"], metrics | {"slices": F.collect_set("slice")}
+        rows, observation = observed(rows, **metrics)
+        rows = rows.withColumn("write", F.lit(number))
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write
+        writer.mode("append").partitionBy(*folders).parquet(self._folder(name))
+
+        found = observation.get
+        if not found["rows"]:
+            entry.first_write = 0 if entry.first_write == number else entry.first_write
+            return Written(self._scan(name, columns, []), found)
+        entry.last_key = None
+        entry.slices |= {str(key): number for key in found.get("slices", ())}
+        above = [f"slice={key}/" for key in found.get("slices", ())]
+        above = above or ["year_month=*/" if entry.monthly else ""]
+        return Written(self._scan(name, columns, [f"{a}write={number}" for a in above]), found)
 
 
 class TableSet:
@@ -304,40 +334,35 @@ class TableSet:
         """A table as last committed."""
         return self.snapshot().read(name)
 
-    def compact(self, name: str, keep: int = 0) -> None:
-        """Merge the many appends or upserts that a table has gathered after its first `keep`."""
-        with self.transaction() as transaction:
-            transaction.compact(name, keep)
-
-    def unused_folders(self) -> list[str]:
-        """The folders of failed or superseded writes.
-
-        Nothing here ever deletes them. That is safe once no job that began before the last commit,
-        and no load, is still running.
-        """
-        unused = []
-        for name, entry in self.snapshot().entries.items():
-            folder = DocumentFolder(self.spark, f"{self.root}/{name}")
-            left = set(folder.matching(f"{_OWN_PART}*")) - {*entry.parts, *entry.upserts}
-            unused += [f"{folder.path}/{part}" for part in sorted(left)]
-        return unused
+    def consumption(self) -> DataFrame:
+        """When, and by which logged run, each table's deliveries were taken up to which one."""
+        schema = "version int, committed_at timestamp_ntz, log_id bigint, consumed map<string,int>"
+        return (
+            self.spark.read.json(self._manifests.path, schema)
+            .select("*", F.explode("consumed").alias("table_name", "through_delivery"))
+            .groupBy("table_name", "through_delivery")
+            .agg(
+                F.min_by("committed_at", "version").alias("consumed_at"),
+                F.min_by("log_id", "version").alias("log_id"),
+            )
+        )
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
+    def transaction(self, log_id: int | None = None) -> Iterator[Transaction]:
         """Commit all changes made in the block when it ends, or none of them if it raises."""
-        transaction = Transaction(self.spark, self.root, self._latest())
-        yield transaction
-        if transaction.manifest() != transaction.base:
-            self.commit(transaction)
+        with _turns[self.root]:
+            transaction = Transaction(self.spark, self.root, self._latest(), log_id)
+            yield transaction
+            if transaction.manifest() != transaction.base:
+                self.commit(transaction)
 
     def commit(self, transaction: Transaction) -> None:
-        """Publish a transaction's changes on top of whatever others have published meanwhile."""
-        while True:
-            latest = self._latest() or deepcopy(transaction.base)
-            manifest = _with_changes(latest, transaction.base, transaction.manifest())
-            with suppress(FileExistsError):
-                self._manifests.publish(f"{manifest['version']:010d}", manifest)
-                return
+        version, now = transaction.version + 1, datetime.now().isoformat()
+        stamp = {"version": version, "committed_at": now, "log_id": transaction.log_id}
+        try:
+            self._manifests.publish(f"{version:010d}", stamp | transaction.manifest())
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"another job has changed {self.root} meanwhile") from error
 
     def _latest(self) -> dict[str, Any]:
         """Manifests are listed only once, because a stream adds one with every batch."""
@@ -346,17 +371,3 @@ class TableSet:
             version += 1
         self._last_seen = version
         return self._manifests.read(f"{version:010d}") if version else {}
-
-
-def _with_changes(latest: dict, base: dict, changed: dict) -> dict:
-    """The manifest after `latest`, with the differences from `base` to `changed` applied."""
-    manifest = {"version": latest["version"] + 1}
-    for section in changed.keys() - {"version"}:
-        before, ours, theirs = base[section], changed[section], latest[section]
-        touched = {name for name in before | ours if before.get(name) != ours.get(name)}
-        clashes = sorted(name for name in touched if before.get(name) != theirs.get(name))
-        if clashes:
-            raise ConcurrentWriteError(f"another job has changed {', '.join(clashes)} meanwhile")
-        manifest[section] = {name: value for name, value in theirs.items() if name not in touched}
-        manifest[section] |= {name: value for name, value in ours.items() if name in touched}
-    return manifest

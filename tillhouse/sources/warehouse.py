@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from os import PathLike
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from tillhouse.sources.journal import Journal, fold_events
 from tillhouse.sources.star import Star, table_path, with_computed
 from tillhouse.sources.tables import Snapshot, TableSet, Transaction
 
+View = Callable[[Star], DataFrame]
+
+# For each session and view name, the root of the warehouse that the view follows, and its query.
+_live_views: WeakKeyDictionary[SparkSession, dict[str, tuple[str, View]]] = WeakKeyDictionary()
+
 
 class Warehouse(TableSet):
     """The warehouse stored under `root`. Loads change it; `star()` reads one state of it."""
@@ -45,9 +51,7 @@ class Warehouse(TableSet):
         with warehouse.transaction() as transaction:
             _declare_tables(transaction)
             for name in tables:
-                path = table_path(folder, name)
-                if transaction.claim(f"attach/{path}"):
-                    transaction.attach(name, path)
+                transaction.attach(name, table_path(folder, name))
         return warehouse
 
     def star(self, snapshot: Snapshot | None = None) -> Star:
@@ -59,10 +63,16 @@ class Warehouse(TableSet):
         return self._read(self.snapshot(), name)
 
     def register_tables(self) -> None:
-        """Offer every table to `spark.sql` under its name, as of the last commit."""
-        snapshot = self.snapshot()
-        for name in snapshot.entries:
-            self._read(snapshot, name).createOrReplaceTempView(name)
+        """Offer every table to `spark.sql` under its name, as `offer_view` does."""
+        for name in self.snapshot().entries:
+            offer_view(self.spark, self, name, partial(Star.table, name=name))
+
+    def commit(self, transaction: Transaction) -> None:
+        super().commit(transaction)
+        star = self.star(transaction)
+        for name, (root, build) in list(_live_views.get(self.spark, {}).items()):
+            if root == self.root:
+                build(star).createOrReplaceTempView(name)
 
     def _read(self, snapshot: Snapshot, name: str) -> DataFrame:
         table = TABLES.get(name)
@@ -92,7 +102,7 @@ def _staged(snapshot: Snapshot, name: str) -> DataFrame:
     waiting = snapshot.unconsumed(name)
     if name not in snapshot.consumed:
         return waiting
-    consumed = snapshot.read_parts(name, snapshot.entry(name).parts[: snapshot.consumed[name]])
+    consumed = snapshot.read(name, through=snapshot.consumed[name])
     done = consumed.withColumn("processed", F.expr("if(processed IS NULL, NULL, true)"))
     return done.unionByName(waiting)
 
@@ -102,12 +112,30 @@ Source = str | PathLike | Warehouse | Star | Mapping[str, DataFrame]
 
 def open_star(spark: SparkSession, source: Source) -> Star:
     """The tables of a warehouse or its root, of a folder of tables, or of named DataFrames."""
+    if warehouse := _warehouse_of(spark, source):
+        return warehouse.star()
     if isinstance(source, Star):
         return source
-    if isinstance(source, Warehouse):
-        return source.star()
     if isinstance(source, Mapping):
         return Star.from_frames(source)
-    if TableSet(spark, source).exists():
-        return Warehouse(spark, source).star()
     return Star.from_folder(spark, source)
+
+
+def offer_view(spark: SparkSession, source: Source, name: str, build: View) -> DataFrame:
+    """Register what `build` makes of a source as a temporary view, and return it.
+
+    A view over a warehouse is renewed whenever a load in this session commits to that warehouse.
+    """
+    view = build(open_star(spark, source))
+    view.createOrReplaceTempView(name)
+    live = _live_views.setdefault(spark, {})
+    live.pop(name, None)
+    if warehouse := _warehouse_of(spark, source):
+        live[name] = warehouse.root, build
+    return view
+
+
+def _warehouse_of(spark: SparkSession, source: Source) -> Warehouse | None:
+    if isinstance(source, str | PathLike) and TableSet(spark, source).exists():
+        return Warehouse(spark, source)
+    return source if isinstance(source, Warehouse) else None

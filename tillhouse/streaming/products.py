@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.loads.dimensions import COMPLETE_PRODUCT
-from tillhouse.loads.step import LoadResult
+from tillhouse.loads.step import LoadResult, hash_slices, upsert
 from tillhouse.operators.conform import screen
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.schema import PRODUCT, STG_PRODUCTS
@@ -19,11 +19,14 @@ LATEST_PRODUCTS = "latest_products"
 _ATTRIBUTES = ["sku", "product_id", "name", "category", "sale_price", "status"]
 
 
-def stream_product_upserts(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
+def stream_product_upserts(
+    warehouse: Warehouse, arrivals: Arrivals, buckets: int = 16
+) -> StreamingQuery:
     """Keep one row per SKU in `latest_products`, starting from the current product versions.
 
     The row with the latest `changed_at` wins whole, then the highest staging id, so an old change
-    that arrives late never overwrites a newer one.
+    that arrives late never overwrites a newer one. The SKUs are dealt into `buckets` when the job
+    first starts, and a batch rewrites only those in which it has changes.
     """
     with warehouse.transaction() as transaction:
         if LATEST_PRODUCTS not in transaction.entries:
@@ -33,7 +36,8 @@ def stream_product_upserts(warehouse: Warehouse, arrivals: Arrivals) -> Streamin
                 "CAST(valid_from AS timestamp_ntz) AS changed_at",
                 "bigint(NULL) AS staging_id",
             )
-            transaction.declare(LATEST_PRODUCTS, dict(start.dtypes), merge_keys=["sku"])
+            slices = hash_slices(buckets, "sku")
+            transaction.declare(LATEST_PRODUCTS, dict(start.dtypes), slice_by=slices)
             transaction.replace(LATEST_PRODUCTS, start)
 
     pending = arrivals.read(warehouse.spark, STG_PRODUCTS).where("processed = false")
@@ -44,17 +48,7 @@ def stream_product_upserts(warehouse: Warehouse, arrivals: Arrivals) -> Streamin
 
 
 def _upsert_newer(transaction: Transaction, changes: DataFrame) -> LoadResult:
-    # Picking the batch's SKUs out first lets a small batch be broadcast, where the outer join alone
-    # would shuffle the whole table.
-    stored = (
-        transaction.read(LATEST_PRODUCTS)
-        .join(changes.select("sku").distinct(), "sku", "left_semi")
-        .selectExpr("sku", "struct(changed_at, staging_id) AS stored")
-    )
-    newer = (
-        latest_per_key(changes, ["sku"], ["changed_at", "staging_id"])
-        .join(stored, "sku", "left")
-        .where("stored IS NULL OR struct(changed_at, staging_id) > stored")
-        .drop("stored")
-    )
-    return LoadResult.of_upsert(transaction.upsert(LATEST_PRODUCTS, newer))
+    def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return latest_per_key(stored.union(arrived), ["sku"], ["changed_at", "staging_id"])
+
+    return upsert(transaction, LATEST_PRODUCTS, changes, newest)

@@ -1,26 +1,26 @@
 """Streams of till lines: into the sales fact, into store-day figures and into whole tickets.
 
 What has to be remembered about past tickets grows without end, so it is kept in warehouse tables
-and not in Spark's state store. A batch reads back only the days on which it has lines.
+and not in Spark's state store. They are sliced by day and by a hash of the ticket, and a batch
+reads and rewrites only the slices in which it has lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import date_key, on_days
+from tillhouse.functions.dates import date_key
 from tillhouse.functions.numbers import MONEY_SUM, QUANTITY_SUM, ratio
 from tillhouse.loads.sales import SalesPolicy, book_sales, loadable, sales_batch_id
-from tillhouse.loads.step import LoadResult
-from tillhouse.operators.lookup import lookup, repartitionable
+from tillhouse.loads.step import LoadResult, hash_slices, upsert
 from tillhouse.operators.measures import presum, summarize
 from tillhouse.schema import STG_SALES
+from tillhouse.scratch import materialized
 from tillhouse.sources.tables import Transaction
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Arrivals, start_stream
@@ -28,6 +28,9 @@ from tillhouse.streaming.runner import Arrivals, start_stream
 STORE_DAYS = "daily_store_kpis"
 TICKET_TOTALS = "ticket_totals"
 
+# More buckets make a late line cheaper, and files smaller. The number is fixed at the first start.
+BUCKETS_PER_DAY = 2
+
 _SEEN_TICKETS = "seen_tickets"
 _SEEN_LINES = "seen_ticket_lines"
 
@@ -74,61 +77,64 @@ def _dated_lines(warehouse: Warehouse, arrivals: Arrivals) -> DataFrame:
     return lines.withColumns({"date_key": date_key("sold_at"), "date": F.expr("date(sold_at)")})
 
 
-def stream_daily_store_kpis(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
+def _by_day_and_ticket(buckets: int) -> str:
+    return f"date_key * {buckets}L + {hash_slices(buckets, 'store_id', 'ticket_id')}"
+
+
+def stream_daily_store_kpis(
+    warehouse: Warehouse, arrivals: Arrivals, buckets: int = BUCKETS_PER_DAY
+) -> StreamingQuery:
     """Keep each store's daily lines, tickets, units, sales and mean ticket in `daily_store_kpis`.
 
     A late line corrects its own day, and a ticket counts once however many batches it spans.
     """
     with warehouse.transaction() as transaction:
-        transaction.declare(_SEEN_TICKETS, _typed(*_TICKET), monthly=True)
+        transaction.declare(_SEEN_TICKETS, _typed(*_TICKET), slice_by=_by_day_and_ticket(buckets))
         figures = _typed(*_STORE_DAY, *_DAY_TOTALS, "avg_ticket")
-        transaction.declare(STORE_DAYS, figures, merge_keys=_STORE_DAY)
+        transaction.declare(STORE_DAYS, figures, slice_by="date_key div 100")
     lines = _dated_lines(warehouse, arrivals).select(*_TICKET, "quantity", "total")
     return start_stream(warehouse, "stream_daily_store_kpis", arrivals, lines, _add_to_store_days)
 
 
 def _add_to_store_days(transaction: Transaction, lines: DataFrame) -> LoadResult:
-    seen = transaction.read(_SEEN_TICKETS)
-    per_ticket = presum(lines, *_TICKET)
-    arrived = transaction.append(_SEEN_TICKETS, per_ticket, days=F.collect_set("date_key"))
-    days = arrived.metrics["days"]
-    tickets = arrived.rows.where("ticket_id IS NOT NULL").select(_TICKET)
-
-    figures = (
-        summarize(arrived.rows, _STORE_DAY, "lines", "units", "sales", touched=F.lit(True)),
-        _unseen(tickets, on_days(seen, days)).selectExpr(*_STORE_DAY, "1L AS tickets"),
-        on_days(transaction.read(STORE_DAYS), days),
+    per_ticket, _ = materialized(presum(lines, *_TICKET))
+    tickets = per_ticket.where("ticket_id IS NOT NULL").select(_TICKET)
+    unseen = upsert(transaction, _SEEN_TICKETS, tickets, _each_once).rows.where("unseen")
+    additions = _day_totals(
+        summarize(per_ticket, _STORE_DAY, "lines", "units", "sales"),
+        unseen.selectExpr(*_STORE_DAY, "1L AS tickets"),
     )
-    sums = (F.sum(name).cast(_TYPES[name]).alias(name) for name in _DAY_TOTALS)
-    totals = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    return upsert(transaction, STORE_DAYS, additions, _day_totals)
+
+
+def _each_once(seen: DataFrame, arrived: DataFrame) -> DataFrame:
+    both = seen.selectExpr("*", "false AS new").union(arrived.selectExpr("*", "true"))
+    return both.groupBy(*_TICKET).agg(F.bool_and("new").alias("unseen"))
+
+
+def _day_totals(some: DataFrame, others: DataFrame) -> DataFrame:
+    return (
+        some.unionByName(others, allowMissingColumns=True)
         .groupBy(*_STORE_DAY)
-        .agg(*sums, F.expr("bool_or(touched) AS touched"))
-        .where("touched")
-        .drop("touched")
+        .agg(*(F.sum(name).cast(_TYPES[name]).alias(name) for name in _DAY_TOTALS))
         .fillna({"tickets": 0})
         .withColumn("avg_ticket", ratio("sales", "tickets"))
     )
-    return LoadResult.of_upsert(transaction.upsert(STORE_DAYS, totals))
-
 
-def _unseen(tickets: DataFrame, seen: DataFrame) -> DataFrame:
-    """A small batch is broadcast to the first join; the second alone would shuffle whole days."""
-    earlier = seen.selectExpr(*(f"{key} AS seen_{key}" for key in _TICKET))
-    same = F.expr(" AND ".join(f"{key} <=> seen_{key}" for key in _TICKET))
-    return tickets.join(earlier.join(tickets, same, "left_semi"), same, "left_anti")
 
-
-def stream_ticket_totals(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
+def stream_ticket_totals(
+    warehouse: Warehouse, arrivals: Arrivals, buckets: int = BUCKETS_PER_DAY
+) -> StreamingQuery:
     """Keep each ticket's lines, units and sales in `ticket_totals`.
 
     A ticket is a ticket id in one store on one day. Of the rows sent for one of its lines the
     highest staging id counts, whenever it comes, and the others are counted as `resent_lines`.
     """
     with warehouse.transaction() as transaction:
-        transaction.declare(_SEEN_LINES, _typed(*_LINE, "copies"), monthly=True)
+        slices = _by_day_and_ticket(buckets)
+        transaction.declare(_SEEN_LINES, _typed(*_LINE, "copies"), slice_by=slices)
         figures = _typed(*_TICKET, "lines", "units", "sales", "resent_lines")
-        transaction.declare(TICKET_TOTALS, figures, monthly=True, merge_keys=_TICKET)
+        transaction.declare(TICKET_TOTALS, figures, slice_by=slices)
     lines = (
         _dated_lines(warehouse, arrivals)
         .where("store_id IS NOT NULL AND ticket_id IS NOT NULL AND ticket_line IS NOT NULL")
@@ -138,19 +144,12 @@ def stream_ticket_totals(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQ
 
 
 def _add_to_tickets(transaction: Transaction, rows: DataFrame) -> LoadResult:
-    arrived = transaction.append(_SEEN_LINES, _last_copies(rows), days=F.collect_set("date_key"))
-    seen = on_days(transaction.read(_SEEN_LINES), arrived.metrics["days"])
-    touched = arrived.rows.select(_TICKET).distinct()
-    whole_tickets = repartitionable(lookup(seen, touched, *_TICKET, how="left_semi"), *_TICKET)
-    totals = summarize(
-        _last_copies(whole_tickets),
-        _TICKET,
-        "lines",
-        "units",
-        "sales",
-        resent_lines=F.expr("sum(copies - 1)"),
-    )
-    return LoadResult.of_upsert(transaction.upsert(TICKET_TOTALS, totals))
+    """Lines and totals are sliced alike, so the rewritten lines give the totals to rewrite."""
+    lines = upsert(transaction, _SEEN_LINES, rows, lambda seen, new: _last_copies(seen.union(new)))
+    resent = F.expr("sum(copies - 1)")
+    totals = summarize(lines.rows, _TICKET, "lines", "units", "sales", resent_lines=resent)
+    written = transaction.replace_slices(TICKET_TOTALS, totals)
+    return LoadResult(lines.pending, updated=written.count, rows=written.rows)
 
 
 def _last_copies(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.calendar import day_attribute
-from tillhouse.loads.step import LoadResult
+from tillhouse.loads.step import LoadResult, hash_slices, upsert
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.reports.inventory import SHELF
 from tillhouse.schema import FACT_INVENTORY
-from tillhouse.session import changed_settings
 from tillhouse.sources.tables import Transaction
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Arrivals, start_stream
@@ -20,13 +19,13 @@ STOCK_ALERTS = "stock_alerts"
 
 
 def stream_stock_alerts(
-    warehouse: Warehouse, arrivals: Arrivals, state_partitions: int | None = None
+    warehouse: Warehouse, arrivals: Arrivals, buckets: int = 16
 ) -> StreamingQuery:
     """Keep `stock_alerts`: the products whose latest count in a store is below safety stock.
 
     A newer count that is not below clears the alert; a late older count changes nothing. The state
-    is Spark's own and holds one count per product and store. Every batch saves every partition of
-    it, so by default there is one per core; the number is fixed when the job first starts.
+    is Spark's own and holds one count per product and store, in the session's number of shuffle
+    partitions. That number, and the `buckets` of the list, are fixed when the job first starts.
     """
     spark = warehouse.spark
     order = ["date_key", "inventory_key"]
@@ -40,16 +39,15 @@ def stream_stock_alerts(
         F.expr("bigint(safety_stock) - closing_stock AS shortfall"),
     )
     with warehouse.transaction() as transaction:
-        transaction.declare(STOCK_ALERTS, dict(shelves.dtypes), merge_keys=SHELF)
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    with changed_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        return start_stream(
-            warehouse, "stream_stock_alerts", arrivals, shelves, _raise_and_clear, "update"
-        )
+        slices = hash_slices(buckets, *SHELF)
+        transaction.declare(STOCK_ALERTS, dict(shelves.dtypes), slice_by=slices)
+    return start_stream(
+        warehouse, "stream_stock_alerts", arrivals, shelves, _raise_and_clear, "update"
+    )
 
 
 def _raise_and_clear(transaction: Transaction, shelves: DataFrame) -> LoadResult:
-    well_stocked = F.expr("NOT coalesce(shortfall > 0, false)")
-    listed = transaction.read(STOCK_ALERTS).selectExpr(*SHELF, "true AS listed")
-    news = shelves.join(listed, SHELF, "left").where(~well_stocked | F.col("listed")).drop("listed")
-    return LoadResult.of_upsert(transaction.upsert(STOCK_ALERTS, news, delete=well_stocked))
+    def current(listed: DataFrame, counted: DataFrame) -> DataFrame:
+        return listed.join(counted, SHELF, "left_anti").unionByName(counted.where("shortfall > 0"))
+
+    return upsert(transaction, STOCK_ALERTS, shelves, current)
