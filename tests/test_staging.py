@@ -1,6 +1,7 @@
 """Landing extracts."""
 
 import random
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -69,6 +70,22 @@ def test_csv_records_that_do_not_fit_are_kept_with_their_text(warehouse, tmp_pat
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_damage_costs_one_line_and_is_kept_exactly_as_sent(warehouse, tmp_path, line_end):
+    # The damaged records are made up for the test. Two of them open a quote and never close it.
+    damaged = ['"-1","T1","n/a"', '-2,"T,1', '"-3,T,1', f'-4, {"T" * 50},"1"', '-5,"T"x,1']
+    quoted = {'a,\0"b': '"a,\0""b"', "x\r\ny\n": '"x\r\ny\n"', '5" nail': '5" nail', "": '""'}
+    good = {number: "T" for number in range(60_000)} | dict(enumerate(quoted, start=30_000))
+    records = [f"{number},{quoted.get(ticket, ticket)},2" for number, ticket in good.items()]
+    for place, record in zip((59_000, 58_000, 9, 5, 0), damaged):
+        records.insert(place, record)
+    columns, path = ["source_row", "ticket_id", "quantity"], tmp_path / "lines.csv"
+    path.write_bytes(line_end.join([",".join(columns), *records, ""]).encode())
+    stage_files(warehouse, "sales", str(path), "csv", NOW, columns=columns, inputBufferSize="1000")
+    assert bag(warehouse.table("stg_sales"), "source_row", "ticket_id") == Counter(good.items())
+    assert bag(warehouse.table("rejected_extracts"), "raw_text") == Counter(damaged)
+
+
 def test_a_csv_file_with_other_columns_fails_whole(warehouse, tmp_path):
     path = tmp_path / "lines.csv"
     path.write_text("quantity,total\n1,2\n")

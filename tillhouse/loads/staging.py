@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +40,8 @@ def stage_files(
     raw text. A `delivery`, by default named by its path, lands only once.
     """
     layout = extract_layout(FEEDS[feed], columns)
-    records = READERS[file_format](warehouse.spark, path, layout, **options)
-    return _land(warehouse, feed, records, delivery or path, as_of, batch_id)
+    read = partial(READERS[file_format], warehouse.spark, path, layout, **options)
+    return _land(warehouse, feed, read, delivery or path, as_of, batch_id)
 
 
 def stage_rows(
@@ -52,26 +53,19 @@ def stage_rows(
     batch_id: str | None = None,
 ) -> LoadResult:
     """Land a DataFrame as `stage_files` does. It may omit any of the staging table's columns."""
-    return _land(warehouse, feed, from_rows(rows), delivery, as_of, batch_id)
+    return _land(warehouse, feed, partial(from_rows, rows), delivery, as_of, batch_id)
 
 
 def _land(
     warehouse: Warehouse,
     feed: str,
-    records: DataFrame,
+    read: Callable[[], DataFrame],
     delivery: str,
     as_of: date | datetime,
     batch_id: str | None,
 ) -> LoadResult:
     table = FEEDS[feed]
     batch_id = batch_id or f"{SENDERS[feed]}_{as_of:%Y%m%d}"
-    labelled = records.withColumn("batch_id", F.lit(batch_id))
-    checked = (
-        check_insert(labelled, table.without(table.key), as_of)
-        .withColumn("reasons", F.expr("if(malformed, 'record:malformed', reasons)"))
-        .withColumn("raw_text", F.expr("if(reasons IS NULL, NULL, raw_text)"))
-        .withColumn("position", F.monotonically_increasing_id())
-    )
     # In master data the later row wins, so ids must follow the sender's order across files. Till
     # lines are far more and all count, so they are numbered where they lie, without a shuffle.
     order = () if table is STG_SALES else ("source_row", "source_file", "position")
@@ -79,6 +73,13 @@ def _land(
     def work(transaction: Transaction) -> LoadResult:
         if not transaction.claim(f"{table.name}/{delivery}"):
             return LoadResult()
+        labelled = read().withColumn("batch_id", F.lit(batch_id))
+        checked = (
+            check_insert(labelled, table.without(table.key), as_of)
+            .withColumn("reasons", F.expr("if(malformed, 'record:malformed', reasons)"))
+            .withColumn("raw_text", F.expr("if(reasons IS NULL, NULL, raw_text)"))
+            .withColumn("position", F.monotonically_increasing_id())
+        )
         highest = last_key(transaction, table)
         accepted, rejected = split(assign_keys(checked, table.key, order, start=highest + 1))
         landed = transaction.append(table.name, accepted.select(table.columns))

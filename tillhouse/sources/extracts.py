@@ -7,9 +7,8 @@ and three that describe the record: its `source_file`, its `raw_text`, and wheth
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +19,11 @@ from tillhouse.sources.tables import ddl
 # Staging columns that the warehouse fills in and senders leave out.
 _NOT_SENT = ("staging_id", "errors", "loaded_at", "processed", "batch_id")
 
+_QUOTE = '"'
+
 # RFC 4180 quoting, with white space being part of a value.
 CSV_DIALECT = {
-    "escape": '"',
+    "escape": _QUOTE,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -40,32 +41,74 @@ def extract_layout(staging: Table, columns: Sequence[str] | None = None) -> Tabl
 
 
 def read_csv(spark: SparkSession, path: str, layout: Table, **options: str) -> DataFrame:
-    """UTF-8 CSV files whose header must name the layout's columns in order.
+    """UTF-8 CSV files with RFC 4180 quoting, whose header must name the layout's columns in order.
+
+    Lines may end in LF or CRLF. An unquoted empty field is null and a quoted one is empty text.
+    Values stay text, so that conforming them can name the column that does not parse. Where no
+    well-formed record starts, as at a quote that is never closed, only that one line is malformed
+    and reading resumes at the next.
+
+    Values may hold line breaks, which makes each file one task; pass `multiLine="false"` to have
+    large files split. `sep` may be any one character.
+    """
+    separator = options.get("sep", ",")
+    sep = f"\\x{{{ord(separator):x}}}"
+    field = rf'"(?:[^"]++|"")*+"|(?!")(?:[^{sep}\r\n]++|\r(?!\n))*+'
+    record = rf"(?:{field})(?:{sep}(?:{field})){{{len(layout.columns) - 1}}}"
+    header = rf"(?i)\A\x{{feff}}?{sep.join(f'{_QUOTE}?{c}{_QUOTE}?' for c in layout.columns)}\z"
+    _check_headers(spark, path, header, options)
+
+    found = F.regexp_extract_all("raw", F.lit(rf"({record}|[^\n]*?)(?:\r?\n|\z)"))
+    records = (
+        _raw_stretches(spark, path, options)
+        .select("source_file", F.explode(found).alias("raw_text"))
+        .where((F.col("raw_text") != "") & ~F.col("raw_text").rlike(header))
+    )
+    terminated = F.concat("raw_text", F.lit(separator))
+    fields = F.regexp_extract_all(terminated, F.lit(rf"\G({field}){sep}"))
+    return records.withColumn("values", F.transform(fields, _unquoted)).select(
+        *(F.get("values", place).alias(name) for place, name in enumerate(layout.columns)),
+        "source_file",
+        "raw_text",
+        (~F.col("raw_text").rlike(rf"\A{record}\z")).alias("malformed"),
+    )
+
 
-    An unquoted empty field is null and a quoted one is empty text. Values may hold line breaks,
-    which makes each file one task; pass `multiLine="false"` to have large files split, and
-    `lineSep="\\r\\n"` for files from Windows. Values stay text, so that conforming them can name
-    the column that does not parse.
+def _raw_stretches(spark: SparkSession, path: str, options: Mapping[str, str]) -> DataFrame:
+    """Each file cut at the line ends that lie outside quotes, with the text exactly as sent.
+
+    Spark keeps a record's text only if it does not fit the schema, so this asks for a schema that
+    none fits but the words true and false and an empty value.
     """
-    as_text = ddl(dict.fromkeys([*layout.columns, "_corrupt_record"], "string"))
-    # With Spark's default null marker, the empty string, quoted empty text would be null as well.
-    dialect = CSV_DIALECT | {"nullValue": uuid4().hex, "multiLine": "true", "lineSep": "\n"}
-    reader = spark.read.schema(as_text).options(header=True, enforceSchema=False)
-    records = reader.options(**dialect | options).csv(path)
-    return _described(records, layout, F.to_csv(F.struct(*layout.columns), CSV_DIALECT))
+    dialect = CSV_DIALECT | {"multiLine": "true", "lineSep": "\n"} | dict(options)
+    unfit = spark.read.options(**dialect).csv(path, "word boolean, _corrupt_record string")
+    raw = F.coalesce("_corrupt_record", F.col("word").cast("string"), F.lit(_QUOTE * 2))
+    return unfit.select(F.col("_metadata.file_path").alias("source_file"), raw.alias("raw"))
+
+
+def _check_headers(spark: SparkSession, path: str, header: str, options: Mapping[str, str]) -> None:
+    lines = spark.read.options(**options).text(path).where("_metadata.file_block_start = 0")
+    fits = F.first(F.col("value").rlike(header)).alias("fits")
+    if wrong := lines.groupBy("_metadata.file_path").agg(fits).where("NOT fits").first():
+        raise ValueError(f"{wrong[0]} does not begin with the declared columns")
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit(_QUOTE * 2), F.lit(_QUOTE))
+    return F.when(field.startswith(_QUOTE), inner).when(field != "", field)
 
 
 def read_json(spark: SparkSession, path: str, layout: Table, **options: str) -> DataFrame:
     """UTF-8 files with one JSON object per line. An absent field is null."""
     reader = spark.read.schema(ddl(layout.sql_types | {"_corrupt_record": "string"}))
-    return _described(reader.options(**options).json(path), layout, _as_json(layout))
+    return _described(reader.options(**options).json(path), layout)
 
 
 def read_parquet(spark: SparkSession, path: str, layout: Table, **options: str) -> DataFrame:
     """Parquet files with the layout's column names and types."""
     records = spark.read.schema(layout.schema).options(**options).parquet(path)
     intact = records.withColumn("_corrupt_record", F.expr("string(NULL)"))
-    return _described(intact, layout, _as_json(layout))
+    return _described(intact, layout)
 
 
 READERS = {"csv": read_csv, "json": read_json, "parquet": read_parquet}
@@ -79,12 +122,9 @@ def from_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _as_json(layout: Table) -> Column:
-    return F.to_json(F.struct(*layout.columns), JSON_MICROSECONDS)
-
-
-def _described(records: DataFrame, layout: Table, rewritten: Column) -> DataFrame:
-    """Spark keeps the text of malformed records only; the others are written out again."""
+def _described(records: DataFrame, layout: Table) -> DataFrame:
+    """Spark keeps the text of malformed JSON records only; the others are written out again."""
+    rewritten = F.to_json(F.struct(*layout.columns), JSON_MICROSECONDS)
     return records.select(
         *layout.columns,
         F.col("_metadata.file_path").alias("source_file"),
