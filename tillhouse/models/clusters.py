@@ -16,9 +16,6 @@ from tillhouse.sources.warehouse import Source, open_star
 
 _TRAITS = ("recency_days", "tickets", "sales")
 
-# The grid on which customers are pooled for fitting, in cells per standard deviation.
-_GRID = 32
-
 
 def cluster_customers(
     spark: SparkSession, source: Source, as_of: date | datetime, k: int = 4
@@ -45,23 +42,12 @@ def cluster_customers(
 
 
 def _with_cluster_id(points: DataFrame, k: int) -> DataFrame:
-    """Fit on the occupied cells of a fine grid, each weighted by its customers.
-
-    Every customer counts, but they are read once and not in every iteration: the number of cells
-    levels off however many customers there are. Each then goes to the centre nearest their point.
-    """
-    cell = F.expr(f"transform(point, x -> rint(x * {_GRID}) / {_GRID}) AS cell")
-    cells, found = materialized(points.groupBy(cell).count())
-    if found["rows"] < 2:
-        return points.withColumn("cluster_id", F.lit(0))
-    method = KMeans(
-        k=min(k, found["rows"]),
-        weightCol="count",
-        predictionCol="cluster_id",
-        maxIter=100,
-        tol=0.01,
-        seed=0,
-    )
-    training = in_fixed_order(cells, found["rows"], "cell")
-    model = method.fit(training.withColumn("features", array_to_vector("cell")))
-    return model.transform(points.withColumn("features", array_to_vector("point")))
+    """Fit on every customer's exact point. Equal points are one row, weighted by their number."""
+    weighted, found = materialized(points.groupBy("point").count())
+    if not found["rows"]:
+        return points.withColumn("cluster_id", F.lit(None).cast("int"))
+    features = array_to_vector("point")
+    training = in_fixed_order(weighted, found["rows"], "point").withColumn("features", features)
+    method = KMeans(k=k, weightCol="count", maxIter=100, tol=0.01, seed=0)
+    model = method.setPredictionCol("cluster_id").fit(training)
+    return model.transform(points.withColumn("features", features))
