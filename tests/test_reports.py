@@ -207,22 +207,24 @@ def test_the_views_can_be_queried_by_name(spark, rows):
     assert values(spark.sql(query)) == [(10, 20)]
 
 
-def test_publishing_again_replaces_every_report(spark, folders, tmp_path):
-    as_of = datetime(2025, 9, 1)
-    first = publish_reports(spark, folders["odd"], as_of, str(tmp_path))
-    second = publish_reports(spark, folders["empty"], as_of, str(tmp_path))
-    assert bag(control_totals(second), "row_count") == {0: 16, 7: 1}
-    assert first.read("top_products").count() == 20
-    assert all((tmp_path / name).is_dir() for name in second.entries)
+def test_the_views_follow_later_loads(spark, rows, warehouse):
+    rows.store(warehouse, dim_product=[{}], dim_store=[{}], fact_sales=[{}])
+    views.register_views(spark, warehouse.root)
+    rows.store(warehouse, fact_sales=[{"total": 5}])
+    for name in ("daily_sales_view", "kpi_view"):
+        assert values(spark.table(name), "sales") == [15]
 
 
-def test_a_published_report_equals_the_one_run_alone(spark, folders, tmp_path):
+def test_publishing_again_leaves_each_report_as_if_run_alone(spark, folders, tmp_path):
     as_of = datetime(2025, 9, 1)
-    published = publish_reports(spark, folders["odd"], as_of, str(tmp_path))
+    first = publish_reports(spark, folders["empty"], as_of, str(tmp_path))
+    assert bag(control_totals(first), "row_count") == {0: 16, 7: 1}
+    for _ in range(2):
+        publish_reports(spark, folders["odd"], as_of, str(tmp_path))
     for name, report in standing_reports(as_of).items():
-        alone = report(spark, folders["odd"])
-        assert published.read(name).dtypes == alone.dtypes, name
-        assert bag(published.read(name)) == bag(alone), name
+        published, alone = spark.read.parquet(f"{tmp_path}/{name}"), report(spark, folders["odd"])
+        assert published.dtypes == alone.dtypes, name
+        assert bag(published) == bag(alone), name
 
 
 def test_history_problems(spark, rows):
@@ -292,10 +294,24 @@ def test_expenses_come_from_the_coarsest_plan_even_if_it_has_none(spark, rows):
     plan = [{"budget_margin": 50, "operating_expenses": 20}, product_line]
     plan += [{"date_key": 20240201}, product_line | {"date_key": 20240201}]
     star = rows.star(fact_sales=[{"margin": 15}], fact_budget=plan, dim_store=[{}])
-    found = budget.operating_result(spark, star).orderBy("month")
+    found = budget.operating_result(spark, star, date(2024, 3, 1)).orderBy("month")
     assert values(found, "margin", "result", "budget_result") == [(15, -5, 30), (0, None, None)]
 
 
+def test_a_month_that_is_not_over_has_no_actuals(spark, rows):
+    line = {"product_key": 1, "budget_sales": 40, "operating_expenses": 20}
+    star = rows.star(
+        fact_budget=[line | {"date_key": 20240001 + 100 * month} for month in (1, 2, 3, 4)],
+        fact_sales=[{"margin": 25}, {"date_key": 20240302, "margin": 1}],
+        dim_product=[{}],
+        dim_store=[{}],
+    )
+    results = budget.operating_result(spark, star, date(2024, 3, 15))
+    assert values(results.orderBy("month"), "result") == [5, -20, None, None]
+    attained = budget.product_plan_attainment(spark, star, date(2024, 3, 15))
+    assert values(attained.orderBy("month"), "sales_pct") == [25, 0, None, None]
+
+
 def test_a_product_plan_is_met_by_later_versions(spark, rows):
     star = rows.star(
         fact_sales=[{"product_key": 2}, {"product_key": 3}],
@@ -303,7 +319,7 @@ def test_a_product_plan_is_met_by_later_versions(spark, rows):
         dim_product=[{"is_current": False}, {}, {"sku": "B"}],
         dim_store=[{}],
     )
-    found = budget.product_plan_attainment(spark, star)
+    found = budget.product_plan_attainment(spark, star, date(2024, 2, 1))
     assert values(found, "sku", "units_pct", "sales_pct") == [("A", 50, 25)]
 
 
@@ -327,21 +343,53 @@ def test_the_day_of_a_price_change_counts_as_after_it(spark, rows):
     versions += [{"sale_price": 8, "valid_from": day} for day in ("2024-01-10", "2024-01-11")]
     sold = {7: 99, 8: 2, 10: 1, 11: 2, 12: 99}
     lines = [{"date_key": 20240100 + day, "quantity": units} for day, units in sold.items()]
-    found = price_change_impact(spark, rows.star(dim_product=versions, fact_sales=lines), days=2)
-    assert values(found) == [("A", date(2024, 1, 10), 10, 8, 2, 3, -20, 50, -2.5)]
+    star = rows.star(dim_product=versions, fact_sales=lines)
+    found = price_change_impact(spark, star, date(2024, 2, 1), days=2)
+    assert values(found) == [("A", date(2024, 1, 10), 10, 8, 2, 3, 2, 2, -20, 50, -2.5)]
+
+
+def test_a_price_change_near_either_end_of_history_has_no_elasticity(spark, rows):
+    changes = {1: 10, 11: 20, 13: 30, 17: 40, 18: 50}
+    star = rows.star(
+        dim_product=[{"valid_from": date(2024, 1, d), "sale_price": p} for d, p in changes.items()],
+        fact_sales=[{"date_key": 20240100 + day} for day in range(10, 25)],
+    )
+    found = price_change_impact(spark, star, date(2024, 1, 20), days=3).orderBy("changed_on")
+    assert values(found, "days_before", "days_after", "units_after", "elasticity") == [
+        (1, 3, 3, None),
+        (3, 3, 3, 0),
+        (3, 3, 3, 0),
+        (3, 2, 2, None),
+    ]
 
 
 def test_a_refund_does_not_make_idle_stock_move(spark, rows):
     count = {"date_key": 20240120, "closing_stock": 3}
     refund = {"product_key": 3, "quantity": -1}
     star = rows.star(
-        fact_inventory=[count | {"product_key": key} for key in (1, 2, 3)],
+        fact_inventory=[{"product_key": 3}, *(count | {"product_key": key} for key in (1, 2, 3))],
         fact_sales=[{}, {"product_key": 2, "date_key": 20240111}, refund],
         dim_product=[{"sku": sku} for sku in "ABC"],
         dim_store=[{}],
     )
     found = inventory.idle_stock(spark, star, days=10)
-    assert dict(values(found, "sku", "idle_days")) == {"A": 10, "C": None}
+    assert dict(values(found, "sku", "idle_days")) == {"A": 10, "C": 10}
+
+
+def test_neither_new_stock_nor_stock_that_counts_show_selling_is_idle(spark, rows):
+    def count(product_key, day, units_sold):
+        figures = {"date_key": 20240100 + day, "units_sold": units_sold, "closing_stock": 3}
+        return figures | {"product_key": product_key}
+
+    counts = [count(1, 11, 0), count(2, 1, 0), count(2, 11, 1), count(3, 1, 0), count(3, 5, 2)]
+    star = rows.star(
+        fact_inventory=[*counts, *(count(key, 20, None) for key in (1, 2, 3))],
+        fact_sales=[],
+        dim_product=[{"sku": sku} for sku in ("new", "selling", "idle")],
+        dim_store=[{}],
+    )
+    found = inventory.idle_stock(spark, star, days=10)
+    assert values(found, "sku", "last_sold_on", "idle_days") == [("idle", date(2024, 1, 5), 15)]
 
 
 def test_a_cent_of_rounding_is_no_wrong_total(spark, rows):

@@ -9,10 +9,21 @@ from pyspark.sql import functions as F
 from tests.support import executed_plan, values
 from tillhouse import open_star
 from tillhouse.audits.staging import audit_resent_lines
+from tillhouse.audits.stock import reconcile_sales_inventory
 from tillhouse.loads.sales import screen_sales
+from tillhouse.models import segments
 from tillhouse.operators.pairs import frequent_pairs
-from tillhouse.plans import catch_up
-from tillhouse.reports import budget, customers, periods, products, restatement, views
+from tillhouse.plans import catch_up, closing
+from tillhouse.reports import (
+    budget,
+    customers,
+    inventory,
+    kpis,
+    periods,
+    products,
+    restatement,
+    views,
+)
 from tillhouse.schema import DIMENSIONS
 from tillhouse.session import changed_settings
 
@@ -41,7 +52,7 @@ def skewed(spark, folders):
     varied = F.expr("CAST(hash(sales_key) AS decimal(18,2))")
     loaded = with_hot_line("fact_sales", "sales_key", "customer_key IS NOT NULL")
     return star.replacing(
-        fact_sales=loaded.withColumn("margin", varied),
+        fact_sales=loaded.withColumns({"margin": varied, "ticket_id": varied.cast("string")}),
         stg_sales=with_hot_line("stg_sales", "staging_id", "NOT processed AND quantity > 0"),
     )
 
@@ -55,6 +66,9 @@ def skewed(spark, folders):
         (views.kpi_view, 2),
         (products.margin_at_product_cost, 1),
         (audit_resent_lines, 1),
+        (customers.customer_segments, 1),
+        (lambda _, star: customers.purchase_profiles(star, date(2030, 1, 1)), 1),
+        (lambda _, star: segments.behaviour_of(star, date(2030, 1, 1)), 1),
     ],
 )
 def test_joins_of_single_lines_split_their_hot_keys(spark, skewed, job, joins):
@@ -64,6 +78,40 @@ def test_joins_of_single_lines_split_their_hot_keys(spark, skewed, job, joins):
     assert plan.count("Join(skew=true)") >= joins
 
 
+def steps_after_reading_sales(result):
+    """For each scan of the sales fact, the joins, sums and copies that follow it, in order."""
+
+    def walk(node, above):
+        name = node.nodeName()
+        if name == "LogicalRelation" and "sales_key" in node.schema().fieldNames():
+            yield above
+        above = [name, *above] if name in ("Join", "Aggregate", "Expand") else above
+        for number in range(node.children().size()):
+            yield from walk(node.children().apply(number), above)
+
+    return list(walk(result._jdf.queryExecution().optimizedPlan(), []))
+
+
+@pytest.mark.parametrize(
+    "job, first_steps",
+    [
+        (views.kpi_view, ["Join", "Join", "Aggregate"]),
+        (reconcile_sales_inventory, ["Join", "Aggregate"]),
+        (inventory.idle_stock, ["Aggregate"]),
+        (closing.product_plan_attainment, ["Aggregate"]),
+        (closing.price_change_impact, ["Aggregate"]),
+    ],
+)
+def test_sales_are_read_once_and_reduced_early(spark, folders, job, first_steps):
+    (steps,) = steps_after_reading_sales(job(spark, folders["given"]))
+    assert steps[: len(first_steps)] == first_steps
+
+
+def test_subtotals_are_taken_from_one_stored_star_join(spark, folders):
+    totals = kpis.sales_hierarchy_totals(spark, folders["given"])
+    assert not steps_after_reading_sales(totals) and "Join" not in executed_plan(totals)
+
+
 def test_a_report_reads_only_its_columns_and_its_years(spark, folders):
     plan = executed_plan(periods.monthly_sales_brief(spark, folders["given"]))
     scans = [re.findall(r"(\w+):", read) for read in re.findall(r"ReadSchema: struct<(.*)>", plan)]

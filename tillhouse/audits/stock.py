@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import with_day_attributes
 from tillhouse.functions.numbers import QUANTITY_SUM
+from tillhouse.operators.lookup import repartitionable
 from tillhouse.operators.measures import summarize
 from tillhouse.reports.inventory import SHELF, daily_counts
+from tillhouse.scratch import sized
 from tillhouse.sources.warehouse import Source, open_star
 
 _INFLOWS = ("receipts", "returns", "adjustments")
@@ -49,11 +51,14 @@ def audit_stock_balance(spark: SparkSession, source: Source) -> DataFrame:
 def reconcile_sales_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Units sold by the stock counts against units sold at the tills, per store and month.
 
-    Only products and days that were counted are compared.
+    Only products and days that were counted are compared. Few shelves are, so the sales of all
+    others are dropped before any are added up.
     """
     star = open_star(spark, source)
     shelf_day = [*SHELF, "date_key"]
-    rung_up = summarize(star.dated("fact_sales"), shelf_day, "units")
+    (shelves,) = sized(star.dated("fact_inventory").select(SHELF).distinct())
+    lines = star.dated("fact_sales").join(shelves, SHELF, "left_semi")
+    rung_up = summarize(repartitionable(lines, *SHELF), shelf_day, "units")
     compared = (
         daily_counts(star, "units_sold")
         .join(rung_up, shelf_day, "left")

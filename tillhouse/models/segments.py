@@ -57,7 +57,7 @@ def predict_customer_segment(
     labelled = F.expr(f"if(customer_id % {_HOLD_OUT} = 0, 'test', 'train')")
     split = F.when(F.col("segment").isin(*SEGMENTS), labelled).otherwise("unlabelled")
     customers, stats = materialized(
-        labels.join(_behaviour(star, as_date(as_of)), "customer_id").withColumn("split", split),
+        labels.join(behaviour_of(star, as_date(as_of)), "customer_id").withColumn("split", split),
         train=F.expr("count_if(split = 'train')"),
     )
     shown = ["customer_id", "segment", "split"]
@@ -76,7 +76,7 @@ def predict_customer_segment(
     return model.transform(customers).select(*shown, predicted)
 
 
-def _behaviour(star: Star, today: date) -> DataFrame:
+def behaviour_of(star: Star, today: date) -> DataFrame:
     """All of a customer's lines count toward amounts, but only plausible dates toward times."""
     days_ago = F.datediff(F.lit(today), day_attribute("date"))
     age = F.when(star.calendar.contains(last=today), days_ago)

@@ -1,7 +1,8 @@
 """Every subtotal of a set of measures, distinct counts included.
 
 A plain cube over three columns with two distinct counts copies every line 24 times before its
-shuffle. Here each measure is first reduced without copying, and only the reduced rows are cubed.
+shuffle. Here the lines are read once and stored by ticket. Each measure is then reduced without
+copying, and only the reduced rows are cubed.
 """
 
 from __future__ import annotations
@@ -12,16 +13,20 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.measures import DISTINCT_COUNTS, aggregate, assembled, presum
+from tillhouse.operators.measures import DISTINCT_COUNTS, SUMS, aggregate, assembled, presum
+from tillhouse.scratch import materialized
 
 
 def subtotals(lines: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     """Sums and distinct counts for each subset of the non-null columns `by`; null means all."""
     additive = {"lines", *measures} - DISTINCT_COUNTS.keys()
-    finest = presum(lines, *by)
-    parts = [finest.cube(*by).agg(*(aggregate(finest, name) for name in sorted(additive)))]
     counts = [name for name in measures if name not in additive]
-    parts += [_distinct_counts(lines, by, name) for name in counts]
+    counted = (DISTINCT_COUNTS[name] for name in counts)
+    unused = (amount for name, amount in SUMS.items() if name not in measures)
+    reduced, _ = materialized(presum(lines, *dict.fromkeys([*by, *counted])).drop(*unused))
+    finest = presum(reduced, *by)
+    parts = [finest.cube(*by).agg(*(aggregate(finest, name) for name in sorted(additive)))]
+    parts += [_distinct_counts(reduced, by, name) for name in counts]
     return assembled(parts, by).fillna(0, counts).select(*by, *measures)
 
 

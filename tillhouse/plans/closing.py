@@ -10,7 +10,7 @@ from tillhouse.functions.dates import as_date
 from tillhouse.loads.summaries import refresh_monthly_sketches
 from tillhouse.models import clusters, forecast, segments
 from tillhouse.plans import BOOKS_CLOSED
-from tillhouse.reports import customers, estimates, pack, periods, products
+from tillhouse.reports import budget, customers, estimates, pack, periods, prices, products
 from tillhouse.scratch import new_folder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -36,6 +36,23 @@ def bcg_matrix_rolling(
     return products.bcg_matrix_rolling(spark, folder, as_of)
 
 
+def operating_result(spark: SparkSession, folder: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
+    """Each planned store-month's margin less its expenses, for the months in the books."""
+    return budget.operating_result(spark, folder, as_of)
+
+
+def product_plan_attainment(
+    spark: SparkSession, folder: str, as_of: date = BOOKS_CLOSED
+) -> DataFrame:
+    """Each planned SKU's units and sales against its plan, for the months in the books."""
+    return budget.product_plan_attainment(spark, folder, as_of)
+
+
+def price_change_impact(spark: SparkSession, folder: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
+    """What each price change did to demand, where the books cover four weeks on both sides."""
+    return prices.price_change_impact(spark, folder, as_of, HISTORY_BEGINS)
+
+
 def customer_rfm(spark: SparkSession, folder: str, as_of: date = BOOKS_CLOSED) -> DataFrame:
     """Every buyer's recency, frequency and spend scores."""
     return customers.customer_rfm(spark, folder, as_of)

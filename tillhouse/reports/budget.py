@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,11 +140,18 @@ def store_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def operating_result(spark: SparkSession, source: Source) -> DataFrame:
+def _once_closed(actual: str, as_of: date | datetime) -> Column:
+    """An actual of a month that ended before `as_of`, 0 without sales; null for a later month."""
+    closed = F.expr(f"year * 100 + month < {as_of.year * 100 + as_of.month}")
+    return F.when(closed, F.expr(f"coalesce({actual}, 0)")).alias(actual)
+
+
+def operating_result(spark: SparkSession, source: Source, as_of: date | datetime) -> DataFrame:
     """Whether each store's monthly margin covers its planned expenses, and what the plan expected.
 
     `result` is the booked margin less those expenses, and `budget_result` the planned margin less
-    them. Every planned store-month has a row; one without sales has a margin of 0.
+    them. Every planned store-month has a row. One that is over by `as_of` and had no sales has a
+    margin of 0; one that is not over yet has no margin and no result.
     """
     star = open_star(spark, source)
     by, stores = ["store_id", "year", "month"], star.versions(STORE, "store_id")
@@ -152,7 +160,7 @@ def operating_result(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _coarsest_plan(plan_lines, by, "budget_margin", "operating_expenses")
         .join(summarize(sold.join(stores, "store_key"), by, "margin"), by, "left")
-        .withColumn("margin", money("coalesce(margin, 0)"))
+        .withColumn("margin", _once_closed("margin", as_of))
         .select(
             *by,
             "margin",
@@ -164,34 +172,32 @@ def operating_result(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def product_plan_attainment(spark: SparkSession, source: Source) -> DataFrame:
+def product_plan_attainment(
+    spark: SparkSession, source: Source, as_of: date | datetime
+) -> DataFrame:
     """Units and sales against the plan, for every SKU that is planned in a store and month.
 
     A plan names the versions that were current when it was made, so plan and sales are matched by
-    SKU and store id, across versions.
+    SKU and store id, across versions. A month that is not over by `as_of` has no actuals.
     """
     star = open_star(spark, source)
     by = ["sku", "store_id", "year", "month"]
-
-    def fact(name: str) -> DataFrame:
-        return (
-            star.dated(name, "year", "month")
-            .join(star.versions(PRODUCT, "sku"), "product_key")
-            .join(star.versions(STORE, "store_id"), "store_key")
-        )
-
+    products, stores = star.versions(PRODUCT, "sku"), star.versions(STORE, "store_id")
+    plan_lines = star.dated("fact_budget", "year", "month").join(products, "product_key")
+    planned_products = products.join(plan_lines.select("sku").distinct(), "sku")
+    lines = star.dated("fact_sales", "year", "month")
+    sold = (
+        presum(lines, "product_key", "store_key", "year", "month")
+        .join(planned_products, "product_key")
+        .join(stores, "store_key")
+    )
+    units, sales = _once_closed("units", as_of), _once_closed("sales", as_of)
     return (
-        fact("fact_budget")
+        plan_lines.join(stores, "store_key")
         .groupBy(*by)
         .agg(F.expr("sum(budget_quantity) AS budget_units"), F.expr("sum(budget_sales) AS budget"))
-        .join(summarize(fact("fact_sales"), by, "units", "sales"), by, "left")
-        .selectExpr(
-            *by,
-            "coalesce(units, 0) AS units",
-            "budget_units",
-            "coalesce(sales, 0) AS sales",
-            "budget",
-        )
+        .join(summarize(sold, by, "units", "sales"), by, "left")
+        .select(*by, units, "budget_units", sales, "budget")
         .withColumns(
             {"units_pct": percent("units", "budget_units"), "sales_pct": percent("sales", "budget")}
         )

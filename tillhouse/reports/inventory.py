@@ -118,13 +118,12 @@ def inventory_kpis(
     )
 
 
-def _across_versions(star: Star, fact: str, *columns: str) -> DataFrame:
-    """A fact's `columns` by SKU, store id and calendar day."""
+def _across_versions(star: Star, rows: DataFrame) -> DataFrame:
+    """Rows that have a product and a store key, with the SKU and store id in their place."""
     return (
-        star.dated(fact)
-        .join(star.versions(PRODUCT, "sku"), "product_key")
+        rows.join(star.versions(PRODUCT, "sku"), "product_key")
         .join(star.versions(STORE, "store_id"), "store_key")
-        .select("sku", "store_id", "date_key", *columns)
+        .drop(*SHELF)
     )
 
 
@@ -137,8 +136,8 @@ def reorder_list(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     shelf = ["sku", "store_id"]
     levels = ["closing_stock", "min_stock", "max_stock", "units_sold"]
-    counts = _across_versions(star, "fact_inventory", "inventory_key", *levels)
-    days = latest_per_key(counts, [*shelf, "date_key"], ["inventory_key"])
+    counts = star.dated("fact_inventory").select(*SHELF, "date_key", "inventory_key", *levels)
+    days = latest_per_key(_across_versions(star, counts), [*shelf, "date_key"], ["inventory_key"])
     same_shelf = Window.partitionBy(*shelf)
     recent_sales = F.expr("sum(if(datediff(counted_on, date) < 30, coalesce(units_sold, 0), 0))")
     shortfall = "if(max_stock IS NULL, NULL, greatest(bigint(max_stock) - closing_stock, 0))"
@@ -160,28 +159,42 @@ def reorder_list(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def idle_stock(spark: SparkSession, source: Source, days: int = 90) -> DataFrame:
-    """The SKUs that a store holds at its latest count, but last sold `days` or more before it.
+    """The SKUs that a store holds at its latest count, but has not sold for `days` before it.
 
-    This is the money tied up in goods that do not move. Sales are those at the tills, under any
-    version; refunds are none. `last_sold_on` and `idle_days` are null if it never sold there.
+    This is the money tied up in goods that do not move. A sale is one at the tills or one that a
+    stock count reports, under any version; refunds are none. If the SKU never sold there,
+    `last_sold_on` is null and `idle_days` run from its first count, so new stock is not idle.
     """
     star = open_star(spark, source)
-    shelf, held = ["sku", "store_id"], ["closing_stock", "inventory_value"]
-    counts = _across_versions(star, "fact_inventory", "inventory_key", *held)
-    last_sales = (
-        _across_versions(star, "fact_sales", "quantity")
+    count = F.struct("date", "inventory_key", "closing_stock", "inventory_value")
+    counts = (
+        star.dated("fact_inventory", "date")
+        .groupBy(*SHELF)
+        .agg(
+            F.max(count).alias("latest"),
+            F.min("date").alias("first_counted_on"),
+            F.expr("max(if(units_sold > 0, date, NULL)) AS last_sold_on"),
+        )
+    )
+    sales = (
+        star.dated("fact_sales")
         .where("quantity > 0")
-        .groupBy(*shelf)
+        .groupBy(*SHELF)
         .agg(F.max("date_key").alias("date_key"))
-        .select(*shelf, day_attribute("date").alias("last_sold_on"))
+        .select(*SHELF, day_attribute("date").alias("last_sold_on"))
     )
+    idle_days = "datediff(latest.date, coalesce(last_sold_on, first_counted_on)) AS idle_days"
+    held = "latest.date AS counted_on", "latest.closing_stock", "latest.inventory_value"
     return (
-        latest_per_key(counts, shelf, ["date_key", "inventory_key"])
-        .where("closing_stock > 0")
-        .select(*shelf, day_attribute("date").alias("counted_on"), *held)
-        .join(last_sales, shelf, "left")
-        .withColumn("idle_days", F.datediff("counted_on", "last_sold_on"))
-        .where(f"idle_days IS NULL OR idle_days >= {days}")
+        _across_versions(star, counts.unionByName(sales, allowMissingColumns=True))
+        .groupBy("sku", "store_id")
+        .agg(
+            F.max("latest").alias("latest"),
+            F.min("first_counted_on").alias("first_counted_on"),
+            F.max("last_sold_on").alias("last_sold_on"),
+        )
+        .selectExpr("sku", "store_id", *held, "last_sold_on", idle_days)
+        .where(f"closing_stock > 0 AND idle_days >= {days}")
     )
 
 

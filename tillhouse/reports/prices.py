@@ -2,49 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import day_attribute
+from tillhouse.functions.dates import as_date
 from tillhouse.functions.numbers import QUANTITY_SUM, percent, ratio
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.measures import summarize
+from tillhouse.operators.measures import presum, summarize
 from tillhouse.schema import PRODUCT
+from tillhouse.scratch import materialized
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, open_star
 
 
-def price_change_impact(spark: SparkSession, source: Source, days: int = 28) -> DataFrame:
+def price_change_impact(
+    spark: SparkSession,
+    source: Source,
+    as_of: date | datetime,
+    since: date | None = None,
+    days: int = 28,
+) -> DataFrame:
     """Each change of a SKU's sale price, with the units sold in the `days` before and from then.
 
-    `elasticity` is the percent change in units for each percent of change in price. It is a plain
-    comparison: seasons, and other changes within those days, are not allowed for.
+    Sales are loaded from `since`, by default the day of the first sale, to the day before `as_of`.
+    `days_before` and `days_after` tell how many days of each side that covers. Only if it covers
+    both fully is there a `units_change_pct`, and an `elasticity`: the percent change in units for
+    each percent of change in price. Seasons and other changes in those days are not allowed for.
     """
     star = open_star(spark, source)
-    changes = _price_changes(star)
-    lines = star.dated("fact_sales", "date").join(star.versions(PRODUCT, "sku"), "product_key")
-    daily = summarize(lines.withColumn("day", F.unix_date("date")), ["sku", "day"], "units")
-    units = {
-        name: F.expr(f"CAST(coalesce(sum(if({side}, units, NULL)), 0) AS {QUANTITY_SUM})")
-        for name, side in (("units_before", "distance < 0"), ("units_after", "distance >= 0"))
-    }
+    changes, _ = materialized(_price_changes(star))
+    repriced = star.versions(PRODUCT, "sku").join(changes, "sku", "left_semi")
+    per_key = presum(star.dated("fact_sales"), "product_key", "date_key")
+    sold = per_key.join(repriced, "product_key").withColumn("day", _day_number())
+    daily = summarize(sold, ["sku", "day"], "units")
+
+    first_sale = star.dated("fact_sales").agg(F.min("date_key").alias("date_key"))
+    first = F.unix_date(F.lit(since)) if since else first_sale.select(_day_number()).scalar()
+    loaded = (F.col("day") >= first) & (F.col("day") < F.unix_date(F.lit(as_date(as_of))))
+    sides = {"before": "loaded AND distance < 0", "after": "loaded AND distance >= 0"}
+    units = (
+        f"CAST(coalesce(sum(if({side}, units, NULL)), 0) AS {QUANTITY_SUM}) AS units_{name}"
+        for name, side in sides.items()
+    )
+    covered = (f"int(count_if({side})) AS days_{name}" for name, side in sides.items())
+    comparable = F.expr(f"days_before = {days} AND days_after = {days}")
+    units_change = percent("units_after - units_before", "units_before")
     # Listing a change's days makes this an equi-join. A range join would compare every change of
     # a SKU with every day on which it sold.
     return (
         changes.withColumn("distance", F.expr(f"explode(sequence({-days}, {days - 1}))"))
         .withColumn("day", F.expr("unix_date(changed_on) + distance"))
+        .withColumn("loaded", loaded)
         .join(daily, ["sku", "day"], "left")
         .groupBy(*changes.columns)
-        .agg(*(total.alias(name) for name, total in units.items()))
+        .agg(*map(F.expr, (*units, *covered)))
         .withColumns(
             {
                 "price_change_pct": percent("new_price - old_price", "old_price"),
-                "units_change_pct": percent("units_after - units_before", "units_before"),
+                "units_change_pct": F.when(comparable, units_change),
             }
         )
         .withColumn("elasticity", ratio("units_change_pct", "price_change_pct"))
     )
 
 
+def _day_number() -> Column:
+    return F.unix_date(day_attribute("date"))
+
+
 def _price_changes(star: Star) -> DataFrame:
     """Versions without a price or without a valid day are passed over. A day's highest counts."""
     priced = (

@@ -11,7 +11,8 @@ WITH coarsest AS (
     FROM $dated_sales JOIN dim_store USING (store_key)
     GROUP BY store_id, year, month
 )
-SELECT store_id, year, month, coalesce(earned, 0)::DECIMAL(28,2) AS margin, budget_margin,
-       operating_expenses, (margin - operating_expenses)::DECIMAL(28,2) AS result,
+SELECT store_id, year, month,
+       if(year * 100 + month < 202509, coalesce(earned, 0), NULL)::DECIMAL(28,2) AS margin,
+       budget_margin, operating_expenses, (margin - operating_expenses)::DECIMAL(28,2) AS result,
        (budget_margin - operating_expenses)::DECIMAL(28,2) AS budget_result
 FROM planned LEFT JOIN sold USING (store_id, year, month)

@@ -8,8 +8,10 @@ WITH planned AS (
     FROM $dated_sales JOIN dim_product USING (product_key) JOIN dim_store USING (store_key)
     GROUP BY sku, store_id, year, month
 )
-SELECT sku, store_id, year, month, coalesce(quantity, 0)::DECIMAL(28,4) AS units, budget_units,
-       coalesce(total, 0)::DECIMAL(28,2) AS sales, budget,
+SELECT sku, store_id, year, month,
+       if(year * 100 + month < 202509, coalesce(quantity, 0), NULL)::DECIMAL(28,4) AS units,
+       budget_units,
+       if(year * 100 + month < 202509, coalesce(total, 0), NULL)::DECIMAL(28,2) AS sales, budget,
        units::DOUBLE * 100 / nullif(budget_units, 0)::DOUBLE AS units_pct,
        sales::DOUBLE * 100 / nullif(budget, 0)::DOUBLE AS sales_pct
 FROM planned LEFT JOIN sold USING (sku, store_id, year, month)
