@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from threading import Event, Thread
 
 import duckdb
 import pyarrow as pa
@@ -127,6 +129,24 @@ def lose_executor_data(spark: SparkSession) -> None:
         environment.blockManager().master().removeRdd(rdd_id, False)
 
 
+@contextmanager
+def failing_executors(spark: SparkSession, every_seconds: float = 0.5):
+    """Keep losing what the executors hold while the block runs."""
+    done = Event()
+
+    def fail() -> None:
+        while not done.wait(every_seconds):
+            lose_executor_data(spark)
+
+    failures = Thread(target=fail)
+    failures.start()
+    try:
+        yield
+    finally:
+        done.set()
+        failures.join()
+
+
 class CommitFailure(RuntimeError):
     pass
 
