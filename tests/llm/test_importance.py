@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_DOCS, cluttered, documents, prose, table
+from tests.llm.support import ODD_DOCS, cluttered, documents, table
 from tests.support import bag, values
 from tillhouse.llm import importance
 
@@ -58,26 +58,31 @@ def test_ties_stay_together_and_rows_without_weight_never_stay(spark, k, expecte
 
 
 def test_null_repeated_and_foreign_labels(spark):
-    docs = documents(spark, [(n, prose(5, n)) for n in (1, 2, 3, 4, 5, 6, 6, None)])
+    weights = table(spark, [(n, 0) for n in (1, 2, 3, 4, 5, 6, 6, None)], WEIGHED)
     labels = table(spark, [(1, 1), (1, 1), (2, 1), (2, 0), (3, None), (None, 0), (99, 0)], LABELS)
-    assert importance.expected_good_documents(docs, labels) == 4
+    assert importance.expected_good_documents(weights, labels) == 4
+
+
+def test_too_many_labels_on_bad_documents_do_not_cost_good_ones(spark):
+    weights = table(spark, [(n, 5 if n < 90 else -300) for n in range(100)], WEIGHED)
+    labels = table(spark, [(n, int(n < 90)) for n in range(85, 95)], LABELS)
+    kept = importance.keep_the_good_share(weights, labels).where("kept")
+    assert sorted(values(kept, "doc_id")) == list(range(90))
 
 
 def test_without_labels_all_weigh_the_same_and_without_documents_none(spark):
     docs, labels = documents(spark, [(1, "some"), (2, "other text")]), table(spark, [], LABELS)
-    assert importance.expected_good_documents(docs, labels) == 2
-    assert values(importance.weigh_by_labels(docs, labels), "log_weight") == [0, 0]
+    sample = importance.keep_the_good_share(importance.weigh_by_labels(docs, labels), labels)
+    assert values(sample, "log_weight", "kept") == [(0, True), (0, True)]
     nothing = importance.weigh_by_labels(documents(spark, []), labels)
-    assert importance.gumbel_top_k(nothing, 5).collect() == []
+    assert importance.keep_the_good_share(nothing, labels).collect() == []
 
 
 def test_accuracy_on_labels_that_were_held_out(spark, test_data):
     docs = spark.read.parquet(str(test_data / "sf0.01/documents.parquet"))
     labels = spark.read.parquet(str(test_data / "sf0.01/labels.parquet"))
     known, held_out = labels.where("hash(doc_id) >= 0"), labels.where("hash(doc_id) < 0")
-    sample = importance.gumbel_top_k(
-        importance.weigh_by_labels(docs, known), importance.expected_good_documents(docs, known)
-    )
+    sample = importance.keep_the_good_share(importance.weigh_by_labels(docs, known), known)
     outcomes = bag(sample.join(held_out, "doc_id"), "quality", "kept")
     assert outcomes[1, True] > 0.95 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, False] > 0.8 * (outcomes[0, True] + outcomes[0, False])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import WHITE_SPACE, cut, hashes, mix, unpack
 from tillhouse.llm.frames import Batch, having, map_batches, text_of, with_computed
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import assign_keys
 from tillhouse.scratch import materialized
 
@@ -82,24 +83,31 @@ def with_log_weight(docs: DataFrame, log_ratios: np.ndarray, span: int = 256) ->
     return with_computed(docs, weigh, "log_weight double", text_of())
 
 
-def gumbel_top_k(weighed: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def gumbel_top_k(
+    weighed: DataFrame, k: int, seed: int = 0, weights: DataFrame | None = None
+) -> DataFrame:
     """Add `sampling_key`, the `log_weight` plus Gumbel noise, and `kept` for the k highest.
 
     The noise is a hash of the id, weight and seed, so a task that is run again draws the same.
     Repeated rows have equal keys; rows that tie with the k-th are all kept. Rows of weight zero or
-    null never are. The k-th key is found exactly, by a distributed sort of the keys alone, and so
-    `weighed` is read twice but never shuffled.
+    null never are. The k-th key is found exactly, by a distributed sort of the keys alone, so
+    `weighed` is never shuffled. Its ids and weights are read from `weights`, if the caller has
+    stored them there.
     """
     bits = F.shiftrightunsigned(F.xxhash64("doc_id", "log_weight", F.lit(seed)), 12)
-    uniform = (bits + 0.5) / float(1 << 52)
-    keyed = weighed.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform)))
-    key = F.col("sampling_key")
-    keys, found = materialized(keyed.select(key).where(key > -np.inf))
-    if min(k, found["rows"]) <= 0:
-        return keyed.withColumn("kept", F.lit(False))
-    ranked = assign_keys(keys, "place", [key.desc()])
-    (lowest,) = ranked.where(F.col("place") <= k).agg(F.min(key)).first()
-    return keyed.withColumn("kept", F.coalesce(key >= lowest, F.lit(False)))
+    key = F.col("log_weight") - F.log(-F.log((bits + 0.5) / float(1 << 52)))
+    source = weighed if weights is None else weights
+    keys, _ = materialized(source.where(key > -np.inf).select(key.alias("key")))
+    ranked = assign_keys(keys, "place", [F.desc("key")])
+    (lowest,) = ranked.where(F.col("place") <= k).agg(F.min("key")).first()
+    kept = F.coalesce(key >= F.lit(lowest), F.lit(False))
+    return weighed.withColumns({"sampling_key": key, "kept": kept})
+
+
+def keep_the_good_share(weighed: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+    """`gumbel_top_k` for as many documents as `expected_good_documents` says are good."""
+    weights, _ = materialized(weighed.select("doc_id", "log_weight"))
+    return gumbel_top_k(weighed, expected_good_documents(weights, labels), seed, weights)
 
 
 def weigh_by_labels(docs: DataFrame, labels: DataFrame, max_target_ids: int = 50_000) -> DataFrame:
@@ -108,23 +116,35 @@ def weigh_by_labels(docs: DataFrame, labels: DataFrame, max_target_ids: int = 50
     The target is a fixed random sample of at most `max_target_ids` of their ids. That bound lets
     the ids be broadcast, so that no text is shuffled to find them.
     """
-    good = _labels_within(docs, labels).where("quality = 1").select("doc_id")
+    present = docs.select("doc_id").distinct()
+    good = _one_label_each(labels).where("quality = 1").join(present, "doc_id").select("doc_id")
     sample = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_ids)
     target = having(docs, F.col("doc_id"), F.broadcast(sample))
     return with_log_weight(docs, fit_log_ratios(docs, target))
 
 
-def expected_good_documents(docs: DataFrame, labels: DataFrame) -> int:
-    """How many documents are good if the labelled ones are typical; all, if none is labelled."""
-    (share,) = _labels_within(docs, labels).agg(F.avg("quality")).first()
-    return round(docs.count() * (1 if share is None else share))
+def expected_good_documents(weights: DataFrame, labels: DataFrame) -> int:
+    """How many documents are good, if the labelled ones are typical of those with like weights.
 
-
-def _labels_within(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One `quality` per labelled id of `docs`. Nulls are ignored; of several, the worst holds."""
+    Documents are split halfway between the mean weights of the good and of the bad ones, and each
+    side is taken to have the good share of its own labels. That removes most of the chance in which
+    documents got a label. Without both kinds of label there is one side; without any, all are good.
+    """
+    weights = weights.where(F.col("log_weight") > -np.inf)
+    rated, means = materialized(
+        lookup(weights.select("doc_id", "log_weight"), _one_label_each(labels), "doc_id"),
+        good=F.expr("avg(if(quality = 1, log_weight, NULL))"),
+        bad=F.expr("avg(if(quality = 0, log_weight, NULL))"),
+    )
+    middle = F.round((F.lit(means["good"]).cast("double") + F.lit(means["bad"])) / 2, 6)
+    sides = rated.groupBy(F.col("log_weight") > middle).agg(F.count("*"), F.avg("quality"))
+    return round(sum(docs * (1 if share is None else share) for _, docs, share in sides.collect()))
+
+
+def _one_label_each(labels: DataFrame) -> DataFrame:
+    """One `quality` per labelled id. Nulls are ignored; of several, the worst holds."""
     given = labels.where("quality IN (0, 1)")
-    worst = given.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return worst.join(docs.select("doc_id").distinct(), "doc_id")
+    return given.groupBy("doc_id").agg(F.min("quality").alias("quality"))
 
 
 def _ngram_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -72,7 +72,7 @@ def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     weighed = importance.weigh_by_labels(docs.select("doc_id", "text"), labels)
     weights, _ = materialized(weighed.drop("text"))
-    return importance.gumbel_top_k(weights, importance.expected_good_documents(docs, labels))
+    return importance.keep_the_good_share(weights, labels)
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
