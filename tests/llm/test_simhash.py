@@ -99,6 +99,12 @@ def test_tiles_of_a_hot_group_are_bounded_and_lose_no_pair(spark):
     }
 
 
+def test_two_heavy_rows_are_not_repeated(spark):
+    rows = table(spark, [(1, 0), (2, 0)], "id bigint, kind bigint")
+    first, second = values(tiled(rows, "kind", F.lit(10_000), 100), "tile")
+    assert first == second
+
+
 def test_every_close_pair_shares_a_cluster_when_shards_are_tiled(spark):
     prints = wandering_prints(1, 200, 30) + wandering_prints(2, 200)
     signed = np.array(prints, np.uint64).view(np.int64).tolist()

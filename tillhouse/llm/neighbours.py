@@ -64,9 +64,10 @@ def tiled(rows: DataFrame, group: str, weight: Column, capacity: int) -> DataFra
     """Add `tile`, so that any two rows of a `group` share a tile of up to about `capacity` weight.
 
     A group within the capacity is one tile. A heavier one is dealt by `id` into parts of half the
-    capacity, and each two parts form a tile, so its rows are repeated and none is lost.
+    capacity, but no more parts than it has rows. Each two parts form a tile, so its rows are
+    repeated and none is lost.
     """
-    halves = F.ceil(2 * F.sum(weight) / capacity).alias("parts")
+    halves = F.least(F.ceil(2 * F.sum(weight) / capacity), F.count("*")).alias("parts")
     crowded, _ = materialized(rows.groupBy(group).agg(halves).where("parts > 2"))
     parts = F.coalesce("parts", F.lit(1))
     own = F.pmod(F.xxhash64("id"), parts)
