@@ -81,11 +81,11 @@ def tiled(rows: DataFrame, group: str, weight: Column, capacity: int) -> DataFra
 
 
 def _routes(probes: Sequence[Probe], shards: int) -> dict[int, list[Probe]]:
-    """Group the probes by the mask of as few leading segments as can fill the shards evenly."""
+    """Group the probes by their first segment, and by more if the shards outnumber its values."""
     routes = defaultdict(list)
     for probe in probes:
-        mask = 0
-        for segment in probe.equal:
+        mask, *further = probe.equal
+        for segment in further:
             if 2 ** mask.bit_count() < shards:
                 mask |= segment
         routes[mask].append(probe)
