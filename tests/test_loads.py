@@ -279,7 +279,8 @@ def test_merging_and_loading_in_any_order_count_each_line_once(rows, warehouse,
 def test_sales_keys_are_consecutive_whatever_the_staging_ids(rows, warehouse, ids):
     lines = [{"staging_id": staging_id} for staging_id in ids]
     rows.store(warehouse, fact_sales=[{"sales_key": 10}], stg_sales=[{"total": None}, *lines])
-    assert sorted(values(sales.load_sales(warehouse, NOW).rows, "sales_key")) == [11, 12, 13]
+    loaded = sales.load_sales(warehouse, NOW).rows.orderBy("staging_id", "sales_key")
+    assert values(loaded, "sales_key") == [11, 12, 13]
 
 
 def test_sales_loads_keep_the_monthly_summaries_as_a_rebuild_would(rows, warehouse):

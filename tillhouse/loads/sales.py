@@ -119,14 +119,14 @@ def book_sales(
 ) -> LoadResult:
     """Append the loadable `lines` to the sales fact and quarantine the others.
 
-    Repeated and late lines all load, each under its own month. They are numbered as they lie, with
-    no shuffle and no gap after the fact's last key, whatever their staging ids are.
+    Repeated and late lines all load, each under its own month. Their keys follow the fact's last
+    without a gap, in the order of their staging ids.
     """
     accepted, rejected = screen_sales(lines)
 
     def append_facts() -> Written:
         after = last_key(transaction, FACT_SALES)
-        keyed = assign_keys(accepted.drop(*_NOT_BOOKED), FACT_SALES.key, start=after + 1)
+        keyed = assign_keys(accepted.drop(*_NOT_BOOKED), FACT_SALES.key, [STG_SALES.key], after + 1)
         facts = with_cost_and_margin(with_dimension_keys(keyed, star, policy), policy.cost_ratio)
         facts = shaped(facts.withColumn("batch_id", F.lit(batch_id)), FACT_SALES, as_of)
         written = transaction.append(FACT_SALES.name, facts)
