@@ -44,6 +44,15 @@ def test_identical_customers_share_a_cluster(spark, rows):
     assert bag(closing.cluster_customers(spark, frames), "cluster_id") == {0: 3}
 
 
+def test_customers_who_differ_by_a_cent_can_be_told_apart(spark, rows):
+    totals = ["100.00", "100.01", "90000"]
+    frames = rows.star(
+        dim_customer=[{"customer_id": number} for number in range(3)],
+        fact_sales=[{"customer_key": key, "total": total} for key, total in enumerate(totals, 1)],
+    )
+    assert len(bag(closing.cluster_customers(spark, frames), "cluster_id")) == 3
+
+
 def test_segments_beat_the_commonest_label_without_seeing_the_test_labels(spark, star):
     found = closing.predict_customer_segment(spark, star).collect()
     ((commonest, _),) = Counter(row.segment for row in found if row.split == "train").most_common(1)

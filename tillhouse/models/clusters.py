@@ -44,8 +44,9 @@ def cluster_customers(
 def _with_cluster_id(points: DataFrame, k: int) -> DataFrame:
     """Fit on every customer's exact point. Equal points are one row, weighted by their number."""
     weighted, found = materialized(points.groupBy("point").count())
-    if not found["rows"]:
-        return points.withColumn("cluster_id", F.lit(None).cast("int"))
+    if found["rows"] < 2:
+        # A single point can only be one cluster, and MLlib fails on it.
+        return points.withColumn("cluster_id", F.lit(0))
     features = array_to_vector("point")
     training = in_fixed_order(weighted, found["rows"], "point").withColumn("features", features)
     method = KMeans(k=k, weightCol="count", maxIter=100, tol=0.01, seed=0)
