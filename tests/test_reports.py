@@ -1,11 +1,12 @@
 """Hand-computed cases for what is easy to get wrong, or to put right by accident."""
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from tests.support import bag, values
+from tests.support import bag, run_sql, values
 from tillhouse import Star
 from tillhouse.audits.duplicates import duplicate_customer_groups
 from tillhouse.audits.history import audit_dimension_history
@@ -16,6 +17,7 @@ from tillhouse.reports import budget, customers, inventory, kpis, periods, produ
 from tillhouse.reports.pack import control_totals, publish_reports, standing_reports
 from tillhouse.reports.prices import price_change_impact
 from tillhouse.reports.restatement import restated
+from tillhouse.statements import statement
 
 
 def test_the_mean_line_is_not_the_mean_ticket(spark, rows):
@@ -392,6 +394,11 @@ def test_neither_new_stock_nor_stock_that_counts_show_selling_is_idle(spark, row
     assert values(found, "sku", "last_sold_on", "idle_days") == [("idle", date(2024, 1, 5), 15)]
 
 
+def test_stock_idle_for_a_few_days_agrees_with_the_statement(spark, folders):
+    _, expected = run_sql(statement("idle_stock").replace(">= 90", ">= 2"), folders["given"])
+    assert expected and bag(inventory.idle_stock(spark, folders["given"], 2)) == Counter(expected)
+
+
 def test_a_cent_of_rounding_is_no_wrong_total(spark, rows):
     lines = [{"discount": 2, "tax": 1, "total": "9.01"}, {"total": "9.98"}, {"quantity": 0}]
     found = audit_line_totals(spark, rows.star(stg_sales=lines))
