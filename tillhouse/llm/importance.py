@@ -37,8 +37,8 @@ def fit_log_ratios(
 ) -> np.ndarray:
     """For each bucket, the log of its probability in the `target` texts over that in the `raw`.
 
-    Both tables are counted whole. Each task sends one count per bucket, and the driver receives
-    only their sums. `smoothing` is added to the target's count and to the count that the raw model
+    Both tables are counted whole. Each task sends one count per bucket, and only their sums are
+    collected. `smoothing` is added to the target's count and to the count that the raw model
     expects of it, so that rare buckets say little. With an empty table all ratios are 1.
     """
 
