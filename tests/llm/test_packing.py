@@ -101,6 +101,15 @@ def test_a_hot_length_is_packed_alike_however_the_input_is_split(spark):
     assert bag(packed) == bag(packing.pack_pieces(pieces.repartition(5), 20))
 
 
+def test_lengths_with_many_pieces_or_many_tokens_are_ranked_in_many_parts():
+    histogram = dict.fromkeys(range(1, 2049), 1000) | {1: 10**12, 2048: 10**10}
+    parts = packing.parts_by_length(histogram, 2048, 5000)
+    pieces, tokens = sum(histogram.values()), sum(size * n for size, n in histogram.items())
+    for length, count in histogram.items():
+        assert count / parts[length] <= min(pieces, tokens / length) / 5000
+    assert parts[1:].sum() <= 2 * 5000 + 2048 and set(parts[2:2048]) == {1}
+
+
 @pytest.mark.parametrize("length", [None, 0, 21])
 def test_a_piece_that_cannot_be_packed_is_refused(length):
     with pytest.raises(ValueError, match="from 1 to 20"):

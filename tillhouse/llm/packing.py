@@ -9,7 +9,7 @@ pieces of each length and looks up the slot that the plan has for each rank.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,9 @@ from tillhouse.llm.packing_plan import Pattern, plan_packing
 from tillhouse.llm.tokens import document_encoder
 from tillhouse.scratch import materialized
 
+# Parts are dealt to tasks by a hash, which is even only if each task gets many.
+_PARTS_PER_TASK = 32
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
     """Encode each document, append `end_id`, and cut it into whole windows and a remainder.
@@ -63,23 +66,23 @@ def pack_pieces(pieces: DataFrame, window: int, depth: int = 3, classes: int = 2
     number of shuffle partitions, so a rerun with the same settings packs alike.
     """
     spark = pieces.sparkSession
-    # One length, such as the whole window, can hold most pieces, so each is ranked in many parts.
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64("doc_id", "start"), salts)
     stored, _ = materialized(
-        pieces.select(
-            F.col("length").cast("bigint"), salt.alias("salt"), F.struct("*").alias("piece")
-        )
+        pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("piece"))
     )
-    parts, _ = materialized(stored.groupBy("length", "salt").count())
-    histogram = dict(parts.groupBy("length").sum("count").limit(window + 1).collect())
+    histogram = dict(stored.groupBy("length").count().limit(window + 1).collect())
     slots = _slots(spark, plan_packing(histogram, window, depth, classes))
 
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.lit(parts_by_length(histogram, window, tasks * _PARTS_PER_TASK))
+    salt = F.pmod(F.xxhash64("piece.doc_id", "piece.start"), salts[F.col("length")])
+    salted = stored.withColumn("salt", salt)
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
+    parts, _ = materialized(salted.groupBy("length", "salt").count().withColumn("earlier", earlier))
+
     within_part = Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start")
     ranked = (
-        stored.withColumn("place", F.row_number().over(within_part) - 1)
-        .join(parts.withColumn("earlier", earlier), ["length", "salt"])
+        salted.withColumn("place", F.row_number().over(within_part) - 1)
+        .join(parts, ["length", "salt"])
         .join(F.broadcast(slots), "length")
         .withColumn("slot", F.expr("earlier + place - first_rank"))
         .where("slot >= 0 AND slot < repeats * copies")
@@ -92,6 +95,18 @@ def pack_pieces(pieces: DataFrame, window: int, depth: int = 3, classes: int = 2
     return ranked.select(placed.alias("piece")).select("piece.*")
 
 
+def parts_by_length(histogram: Mapping[int, int], window: int, shares: int) -> np.ndarray:
+    """In how many parts the pieces of each length from 0 to `window` are ranked.
+
+    One length can hold most tokens, as the whole window does, or most pieces. No part gets more
+    than one of so many `shares` of either, which takes at most `2 * shares + window` parts.
+    """
+    pieces = np.array([histogram.get(length, 0) for length in range(window + 1)], float)
+    tokens = pieces * np.arange(window + 1)
+    weight = np.maximum(pieces / max(pieces.sum(), 1), tokens / max(tokens.sum(), 1))
+    return np.maximum(np.ceil(weight * shares), 1).astype(np.int64)
+
+
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame:
     """One row per sequence: its padded `ids`, and its pieces' `doc_ids` and `lengths`.
 
