@@ -14,6 +14,7 @@ from tillhouse.loads.step import LoadResult, run_step, upsert
 from tillhouse.parallel import side_by_side
 from tillhouse.schema import TABLES
 from tillhouse.scratch import discard, materialized, shared_folder, sized
+from tillhouse.session import changed_settings
 from tillhouse.sources.journal import fold_events
 from tillhouse.sources.tables import ConcurrentWriteError, TableSet
 
@@ -153,6 +154,28 @@ def test_an_upsert_rewrites_only_the_slices_it_touches(rows, tables):
     assert "Exchange" not in executed_plan(after)
 
 
+def test_small_slices_are_written_by_several_tasks_as_one_file_each(spark, tables):
+    with tables.transaction() as transaction:
+        rows = spark.range(8000).selectExpr("id", "xxhash64(id) AS value")
+        transaction.declare("t", dict(rows.dtypes), slice_by="id % 40")
+        transaction.replace("t", rows)
+    stored = tables.table("t")
+    tasks = [Path(file).name.split("-")[1] for file in stored.inputFiles()]
+    assert len(tasks) == 40 and len(set(tasks)) >= min(2, spark.sparkContext.defaultParallelism)
+    assert bag(stored) == bag(rows)
+
+
+def test_overlapping_changes_of_a_setting_leave_it_as_it_was(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    blocks = [changed_settings(spark, {name: "77"}) for _ in range(2)]
+    for block in blocks:
+        block.__enter__()
+    for block in blocks:
+        block.__exit__(None, None, None)
+    assert spark.conf.get(name) == before
+
+
 def test_attached_files_are_read_once_and_never_changed(spark, rows, folders, tmp_path):
     given = Path(folders["given"]) / "fact_sales.parquet"
     before, count = given.stat().st_mtime_ns, spark.read.parquet(str(given)).count()

@@ -27,10 +27,14 @@ SETTINGS = {
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change a session's settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Change a session's settings for the length of a block.
+
+    One that has the wanted value already is left alone, so blocks may overlap in any order.
+    """
+    found = {name: spark.conf.get(name) for name in settings}
+    before = {name: value for name, value in found.items() if value != settings[name]}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

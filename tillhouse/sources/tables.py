@@ -27,11 +27,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import YEAR_MONTH
 from tillhouse.scratch import observed
+from tillhouse.session import changed_settings
 from tillhouse.sources.files import DocumentFolder
 
 # New rows fall mostly in one month, which this many tasks share. A whole table has months enough.
 _LANES_PER_MONTH = 16
 
+# Each slice costs a folder and a file however few its bytes, so small ones are shared out too.
+_SPREAD_SLICES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# By default Spark lists each of up to 10,000 folders in a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # The jobs of one application take turns at each root.
 _turns: dict[str, RLock] = defaultdict(RLock)
 
@@ -177,7 +183,10 @@ class Snapshot:
             return empty(self.spark, ddl(shown))
         folders = {"slice": "bigint", "write": "int"} if entry.slice_by else {"write": "int"}
         reader = self.spark.read.schema(ddl(shown | folders)).option("basePath", base)
-        return reader.parquet(*(f"{base}/{path}" for path in paths)).where(wanted).drop(*folders)
+        tasks = self.spark.conf.get("spark.sql.shuffle.partitions")
+        with changed_settings(self.spark, {_LISTING_TASKS: tasks} if entry.slice_by else {}):
+            stored = reader.parquet(*(f"{base}/{path}" for path in paths))
+        return stored.where(wanted).drop(*folders)
 
 
 class Transaction(Snapshot):
@@ -301,7 +310,8 @@ class Transaction(Snapshot):
         rows, observation = observed(rows, **metrics)
         rows = rows.withColumn("write", F.lit(number))
         writer = (rows.sortWithinPartitions(*order) if order else rows).write
-        writer.mode("append").partitionBy(*folders).parquet(self._folder(name))
+        with changed_settings(rows.sparkSession, _SPREAD_SLICES if entry.slice_by else {}):
+            writer.mode("append").partitionBy(*folders).parquet(self._folder(name))
 
         found = observation.get
         if not found["rows"]:
