@@ -1,5 +1,6 @@
 """Loads on a stored warehouse: results, quarantine, reruns and failures."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -175,6 +176,33 @@ def test_the_whole_load_resumes_after_failures(rows, warehouse):
     ]
 
 
+def test_a_failed_comparison_stops_the_load_at_its_own_step(rows, warehouse):
+    def unreadable(records):
+        raise ValueError("unreadable feed")
+
+    rows.store(warehouse, stg_products=[{}], stg_customers=[{}], stg_stores=[{}])
+    broken = replace(dimensions.CUSTOMER_FEED, prepare=unreadable)
+    feeds = [dimensions.STORE_FEED, broken, dimensions.PRODUCT_FEED]
+    with pytest.raises(ValueError, match="unreadable feed"):
+        dimensions.load_dimensions(warehouse, feeds, NOW)
+    assert runs(warehouse, "status") == [("load_stores", "Fin"), ("load_customers", "Error")]
+    assert list(warehouse.snapshot().consumed) == ["stg_stores"]
+
+
+def test_a_delivery_that_lands_after_the_comparison_is_merged_too(rows, warehouse, monkeypatch):
+    open_run = warehouse.journal.start
+
+    def deliver_and_open_run(*arguments):
+        rows.store(warehouse, stg_stores=[{"staging_id": 2, "store_code": "late"}])
+        return open_run(*arguments)
+
+    rows.store(warehouse, stg_stores=[{"staging_id": 1, "store_code": "early"}])
+    monkeypatch.setattr(warehouse.journal, "start", deliver_and_open_run)
+    results = dimensions.load_dimensions(warehouse, [dimensions.STORE_FEED], NOW)
+    assert results == [LoadResult(2, 0, 2)]
+    assert bag(warehouse.table("dim_store"), "store_code") == {"early": 1, "late": 1}
+
+
 def test_a_retried_stock_delivery_is_stored_once(rows, warehouse):
     first = rows("fact_inventory", {}, {"closing_stock": None})
     late = rows("fact_inventory", {"inventory_key": 3}, {"inventory_key": 4, "date_key": 20240230})

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from concurrent.futures import Future
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +24,11 @@ from tillhouse.operators.history import (
     scd2_merge,
     shift_column,
 )
-from tillhouse.parallel import side_by_side
+from tillhouse.parallel import side_by_side, started
 from tillhouse.schema import CUSTOMER, EMPLOYEE, PERCENT, PRODUCT, STAFF_RECORDS, STORE, Dimension
+from tillhouse.scratch import passing_tables
 from tillhouse.sources.star import Star
-from tillhouse.sources.tables import Transaction, Written
+from tillhouse.sources.tables import Snapshot, Transaction, Written
 from tillhouse.sources.warehouse import Warehouse
 
 BY_SOURCE_TIME = ("updated_at", "staging_id")
@@ -49,6 +52,17 @@ class Feed:
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
 
+@dataclass(frozen=True)
+class _Decision:
+    """What a merge will store, and whether its `pending` records are the `staged` ones."""
+
+    versions: DataFrame
+    refused: DataFrame
+    pending: int
+    last_key: int
+    staged: bool
+
+
 def _with_margin_pct(products: DataFrame) -> DataFrame:
     margin_pct = rounded_percent("sale_price - coalesce(cost_price, 0)", "sale_price", PERCENT)
     return products.withColumn("margin_pct", margin_pct)
@@ -148,54 +162,102 @@ def load_dimension(
     processed. Rejected rows and changes older than the current version are quarantined, but only
     the former count as rejected. The result's rows say what became of each version.
     """
+    return _merge(warehouse, feed, partial(_decide, feed, as_of, records), as_of, batch_id)
+
+
+def load_dimensions(
+    warehouse: Warehouse, feeds: Sequence[Feed], as_of: date | datetime, batch_id: str | None = None
+) -> list[LoadResult]:
+    """`load_dimension` for each feed's pending rows in turn, stopping at the first failure.
+
+    Comparing a feed with its dimension changes nothing, so all feeds are compared at the same time.
+    A failed comparison fails its own step. One whose tables have changed by then is redone.
+    """
+    spark, start = warehouse.spark, warehouse.snapshot()
+
+    def decide(feed: Feed, early: Future, now: Snapshot) -> _Decision | None:
+        if _inputs(feed, now) == _inputs(feed, start):
+            return early.result()
+        return _decide(feed, as_of, None, now)
+
+    comparisons = (partial(_decide, feed, as_of, None, start) for feed in feeds)
+    with passing_tables(spark), started(spark, *comparisons) as running:
+        return [
+            _merge(warehouse, feed, partial(decide, feed, early), as_of, batch_id)
+            for feed, early in zip(feeds, running)
+        ]
+
+
+def _inputs(feed: Feed, snapshot: Snapshot) -> tuple:
+    """A value that differs between two snapshots if the feed's pending rows or dimension do."""
+    staging, table = feed.dimension.staging.name, feed.dimension.table.name
+    entries = (replace(snapshot.entry(name), last_key=None) for name in (staging, table))
+    return snapshot.consumed.get(staging), *entries
+
+
+def _decide(
+    feed: Feed, as_of: date | datetime, records: DataFrame | None, snapshot: Snapshot
+) -> _Decision | None:
+    table, staging, staged = feed.dimension.table, feed.dimension.staging, records is None
+    if staged:
+        if not snapshot.has_unconsumed(staging.name):
+            return None
+        records = snapshot.unconsumed(staging.name).where("processed = false")
+    find_highest = partial(last_key, snapshot, table)
+    highest, pending = side_by_side(snapshot.spark, find_highest, records.count)
+    accepted, rejected = screen(feed.prepare(records) if feed.prepare else records, feed.checks)
+    effective = F.col(feed.changed_at) if feed.changed_at else as_date(as_of)
+    changes = with_defaults(accepted, table, as_of)
+    merged = scd2_merge(snapshot.read(table.name), changes, feed.merge, effective, highest)
+    outdated = merged.outdated.withColumn("reasons", F.lit(OUTDATED))
+    refused = rejected.unionByName(outdated, allowMissingColumns=True)
+    return _Decision(
+        merged.versions, refused.select(*records.columns, "reasons"), pending, highest, staged
+    )
+
+
+def _merge(
+    warehouse: Warehouse,
+    feed: Feed,
+    decide: Callable[[Snapshot], _Decision | None],
+    as_of: date | datetime,
+    batch_id: str | None,
+) -> LoadResult:
     batch_id = batch_id or f"ETL_{as_of:%Y%m%d}"
 
     def work(transaction: Transaction) -> LoadResult:
-        if records is not None:
-            return _merge(transaction, feed, records, as_of, batch_id)
-        delivered = transaction.consume(feed.dimension.staging.name)
-        if delivered is None:
-            return LoadResult()
-        return _merge(transaction, feed, delivered.where("processed = false"), as_of, batch_id)
+        decision = decide(transaction)
+        return _store(transaction, feed, decision, as_of, batch_id) if decision else LoadResult()
 
     return run_step(warehouse, f"load_{feed.dimension.name}s", work, batch_id)
 
 
-def _merge(
-    transaction: Transaction, feed: Feed, records: DataFrame, as_of: date | datetime, batch_id: str
+def _store(
+    transaction: Transaction, feed: Feed, decision: _Decision, as_of: date | datetime, batch_id: str
 ) -> LoadResult:
-    spark, table = transaction.spark, feed.dimension.table
-    highest, pending = side_by_side(spark, lambda: last_key(transaction, table), records.count)
-    accepted, rejected = screen(feed.prepare(records) if feed.prepare else records, feed.checks)
-    effective = F.col(feed.changed_at) if feed.changed_at else as_date(as_of)
-    changes = with_defaults(accepted, table, as_of)
-    merged = scd2_merge(transaction.read(table.name), changes, feed.merge, effective, highest)
+    table, staging = feed.dimension.table, feed.dimension.staging
+    if decision.staged:
+        transaction.consume(staging.name)
 
     def store_versions() -> Written:
         is_new = F.expr("outcome = 'inserted'")
         stamp = F.when(is_new, wall_time(as_of)).otherwise(F.col("updated_at"))
         return transaction.replace(
             table.name,
-            merged.versions.withColumn("updated_at", stamp),
+            decision.versions.withColumn("updated_at", stamp),
             inserted=F.count_if(is_new),
             closed=F.expr("count_if(outcome = 'closed')"),
         )
 
     def store_refused() -> Written:
-        outdated = merged.outdated.withColumn("reasons", F.lit(OUTDATED))
-        refused = rejected.unionByName(outdated, allowMissingColumns=True)
-        return quarantine(
-            transaction,
-            (feed.dimension.staging or table).name,
-            refused.select(*records.columns, "reasons"),
-            batch_id,
-            invalid=F.expr(f"count_if(reasons != '{OUTDATED}')"),
-        )
+        invalid = F.expr(f"count_if(reasons != '{OUTDATED}')")
+        source = (staging or table).name
+        return quarantine(transaction, source, decision.refused, batch_id, invalid=invalid)
 
-    stored, refused = side_by_side(spark, store_versions, store_refused)
+    stored, refused = side_by_side(transaction.spark, store_versions, store_refused)
     inserted, closed = stored.metrics["inserted"], stored.metrics["closed"]
-    transaction.entry(table.name).last_key = highest + inserted
-    return LoadResult(pending, refused.metrics["invalid"], inserted, closed, stored.rows)
+    transaction.entry(table.name).last_key = decision.last_key + inserted
+    return LoadResult(decision.pending, refused.metrics["invalid"], inserted, closed, stored.rows)
 
 
 def correct_dimension(

@@ -9,13 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.loads.dimensions import load_customers, load_products, load_stores
+from tillhouse.loads.dimensions import CUSTOMER_FEED, PRODUCT_FEED, STORE_FEED, load_dimensions
 from tillhouse.loads.sales import SalesPolicy, load_sales
 from tillhouse.loads.step import LoadResult
-from tillhouse.schema import CUSTOMER, PRODUCT, STORE
 from tillhouse.sources.warehouse import Warehouse
 
-_DIMENSION_STEPS = {"products": PRODUCT, "customers": CUSTOMER, "stores": STORE}
+_DIMENSION_STEPS = {"products": PRODUCT_FEED, "customers": CUSTOMER_FEED, "stores": STORE_FEED}
 
 _SUMMARY = (
     "step string, step_no int, pending bigint, rejected bigint, inserted bigint, updated bigint,"
@@ -40,12 +39,9 @@ def run_full_etl(
     """
     batch_id = batch_id or f"ETL_COMPLETO_{as_of:%Y%m%d}"
     with warehouse.journal.run("run_full_etl", batch_id) as counts:
-        steps = {
-            "products": load_products(warehouse, as_of, batch_id),
-            "customers": load_customers(warehouse, as_of, batch_id),
-            "stores": load_stores(warehouse, as_of, batch_id),
-            "sales": load_sales(warehouse, as_of, batch_id, policy),
-        }
+        merged = load_dimensions(warehouse, list(_DIMENSION_STEPS.values()), as_of, batch_id)
+        steps = dict(zip(_DIMENSION_STEPS, merged))
+        steps["sales"] = load_sales(warehouse, as_of, batch_id, policy)
         counts.update(
             rows_processed=sum(step.pending for step in steps.values()),
             rows_inserted=sum(step.inserted for step in steps.values()),
@@ -75,8 +71,8 @@ def _linked_lines(warehouse: Warehouse, steps: Mapping[str, LoadResult]) -> dict
         return dict.fromkeys(_DIMENSION_STEPS, 0)
     snapshot = warehouse.snapshot()
     counts = []
-    for name, dimension in _DIMENSION_STEPS.items():
-        last = snapshot.entry(dimension.table.name).last_key or 0
-        is_new = F.col(dimension.key).between(last - steps[name].inserted + 1, last)
+    for name, feed in _DIMENSION_STEPS.items():
+        last = snapshot.entry(feed.dimension.table.name).last_key or 0
+        is_new = F.col(feed.dimension.key).between(last - steps[name].inserted + 1, last)
         counts.append(F.count_if(is_new).alias(name))
     return facts.agg(*counts).first().asDict()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.schema import Table
 from tillhouse.scratch import materialized, passing_tables
 from tillhouse.sources.star import Star
-from tillhouse.sources.tables import Transaction, Written
+from tillhouse.sources.tables import Snapshot, Transaction, Written
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -111,14 +111,14 @@ def quarantine(
     return write(f"rejected_{source}", stamped, **metrics)
 
 
-def last_key(transaction: Transaction, table: Table) -> int:
+def last_key(snapshot: Snapshot, table: Table) -> int:
     """The key after which new ones start.
 
     Loads record it when they commit, so a table is only scanned after rows came in another way.
     """
-    entry = transaction.entry(table.name)
+    entry = snapshot.entry(table.name)
     if entry.last_key is None:
-        rows = transaction.read(table.name)
+        rows = snapshot.read(table.name)
         highest = rows.agg(F.max(table.key)).first()[0] if entry.filled else None
         entry.last_key = max(highest or 0, 0)
     return entry.last_key

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -19,9 +20,15 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     One job's last tasks, or all of a small job's, leave most of a cluster idle; another job can
     use it meanwhile. If an action fails, its error is raised once none is running any more.
     """
+    with started(spark, *actions) as running:
+        return [action.result() for action in running]
+
+
+@contextmanager
+def started(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Run the actions while a block does. The block ends only once none is running any more."""
     with ThreadPoolExecutor(_AT_ONCE) as pool:
-        running = [
+        yield [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
         ]
-    return [action.result() for action in running]

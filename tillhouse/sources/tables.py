@@ -154,6 +154,9 @@ class Snapshot:
         paths = [f"slice={key}/write={entry.slices[key]}" for key in stored]
         return self._scan(name, entry.columns, paths)
 
+    def has_unconsumed(self, name: str) -> bool:
+        return self.consumed.get(name, 0) != self.entry(name).last_write
+
     def unconsumed(self, name: str) -> DataFrame:
         """The rows that no load has taken yet. Folders of earlier deliveries are not opened."""
         return self.read(name, after=self.consumed.get(name, 0))
@@ -261,11 +264,10 @@ class Transaction(Snapshot):
 
     def consume(self, name: str) -> DataFrame | None:
         """Take the rows delivered to a table since the last load, or None if there are none."""
-        last = self.entry(name).last_write
-        if self.consumed.get(name, 0) == last:
+        if not self.has_unconsumed(name):
             return None
         delivered = self.unconsumed(name)
-        self.consumed[name] = last
+        self.consumed[name] = self.entry(name).last_write
         return delivered
 
     def manifest(self) -> dict[str, Any]:
