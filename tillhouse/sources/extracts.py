@@ -99,35 +99,40 @@ def _unquoted(field: Column) -> Column:
 
 
 def read_json(spark: SparkSession, path: str, layout: Table, **options: str) -> DataFrame:
-    """UTF-8 files with one JSON object per line. An absent field is null."""
-    reader = spark.read.schema(ddl(layout.sql_types | {"_corrupt_record": "string"}))
-    return _described(reader.options(**options).json(path), layout)
+    """UTF-8 files with one JSON object per line. An absent field is null.
+
+    The lines are read as text and then parsed, because Spark's JSON reader would keep the text of
+    malformed records only.
+    """
+    schema = ddl(layout.sql_types | {"_corrupt_record": "string"})
+    lenient = options | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    lines = spark.read.options(**options).text(path).where(F.col("value").rlike(r"\S"))
+    records = lines.select(
+        F.from_json("value", schema, lenient).alias("record"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("value").alias("raw_text"),
+    )
+    parsed = "record IS NOT NULL AND record._corrupt_record IS NULL AND is_valid_utf8(raw_text)"
+    return records.select(
+        *(F.col("record")[name].alias(name) for name in layout.columns),
+        "source_file",
+        "raw_text",
+        F.expr(f"NOT ({parsed}) AS malformed"),
+    )
 
 
 def read_parquet(spark: SparkSession, path: str, layout: Table, **options: str) -> DataFrame:
-    """Parquet files with the layout's column names and types."""
+    """Parquet files with the layout's column names and types. A record's raw text is its JSON."""
     records = spark.read.schema(layout.schema).options(**options).parquet(path)
-    intact = records.withColumn("_corrupt_record", F.expr("string(NULL)"))
-    return _described(intact, layout)
+    return from_rows(records, source_file="_metadata.file_path")
 
 
 READERS = {"csv": read_csv, "json": read_json, "parquet": read_parquet}
 
 
-def from_rows(rows: DataFrame) -> DataFrame:
-    """Rows from any other source, described as a reader would."""
+def from_rows(rows: DataFrame, source_file: str = "string(NULL)") -> DataFrame:
+    """Rows from any other source, described as a reader would. `source_file` is SQL."""
     raw_text = F.to_json(F.struct(*rows.columns), JSON_MICROSECONDS)
     return rows.withColumns(
-        {"source_file": F.expr("string(NULL)"), "raw_text": raw_text, "malformed": F.lit(False)}
-    )
-
-
-def _described(records: DataFrame, layout: Table) -> DataFrame:
-    """Spark keeps the text of malformed JSON records only; the others are written out again."""
-    rewritten = F.to_json(F.struct(*layout.columns), JSON_MICROSECONDS)
-    return records.select(
-        *layout.columns,
-        F.col("_metadata.file_path").alias("source_file"),
-        F.coalesce("_corrupt_record", rewritten).alias("raw_text"),
-        F.expr("_corrupt_record IS NOT NULL AS malformed"),
+        {"source_file": F.expr(source_file), "raw_text": raw_text, "malformed": F.lit(False)}
     )
