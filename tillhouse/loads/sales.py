@@ -155,7 +155,7 @@ def load_sales(
     batch_id = batch_id or sales_batch_id(as_of)
 
     def work(transaction: Transaction) -> LoadResult:
-        delivered = transaction.consume(STG_SALES.name)
+        delivered = transaction.consume(STG_SALES.name, as_of)
         if delivered is None:
             return LoadResult()
         pending, star = delivered.where("processed = false"), warehouse.star(transaction)

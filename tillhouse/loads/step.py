@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ class LoadResult:
     """What a load did.
 
     Of the `pending` rows it took, it `rejected` some. It `inserted` facts or versions and `updated`
-    existing ones. `rows` reads back what it wrote, and is None if it had nothing to do.
+    existing ones. `rows` reads back what it wrote, and is None if it had nothing to do. `log_id`
+    names its run in the run log.
     """
 
     pending: int = 0
@@ -28,6 +29,7 @@ class LoadResult:
     inserted: int = 0
     updated: int = 0
     rows: DataFrame | None = field(default=None, compare=False, repr=False)
+    log_id: int | None = field(default=None, compare=False, repr=False)
 
     @classmethod
     def of(cls, stored: Written, refused: Written | None = None) -> LoadResult:
@@ -51,7 +53,7 @@ def run_step(
             rows_inserted=result.inserted,
             rows_updated=result.updated,
         )
-    return result
+    return replace(result, log_id=run["log_id"])
 
 
 def refresh_table(

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 from threading import RLock
 from typing import Any
@@ -25,7 +25,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import YEAR_MONTH
+from tillhouse.functions.dates import YEAR_MONTH, as_datetime
 from tillhouse.scratch import observed
 from tillhouse.session import changed_settings
 from tillhouse.sources.files import DocumentFolder
@@ -136,15 +136,25 @@ class Snapshot:
         entry = self.entry(name)
         if entry.slice_by:
             return self.read_slices(name, entry.slices)
+        return self.read_numbered(name, after, through).drop("write")
+
+    def read_numbered(self, name: str, after: int = 0, through: int | None = None) -> DataFrame:
+        """The rows of a table without slices, each with the number of the `write` that added it."""
+        entry = self.entry(name)
         through = entry.last_write if through is None else through
-        attached = [path for path, number in entry.attached.items() if after < number <= through]
-        frames = [self.spark.read.schema(ddl(entry.columns)).parquet(path) for path in attached]
+        reader = self.spark.read.schema(ddl(entry.columns))
+        frames = [
+            reader.parquet(path).withColumn("write", F.lit(number))
+            for path, number in entry.attached.items()
+            if after < number <= through
+        ]
         if entry.monthly:
             frames = [rows.withColumn("year_month", F.expr(YEAR_MONTH)) for rows in frames]
         if entry.first_write or not frames:
             write = F.col("write")
             wanted = write.between(after + 1, through) & ~write.isin(entry.abandoned)
-            frames.append(self._scan(name, entry.columns, self._paths_after(name, after), wanted))
+            stored = self._scan(name, entry.columns, self._paths_after(name, after), numbered=True)
+            frames.append(stored.where(wanted))
         return reduce(DataFrame.unionByName, frames)
 
     def read_slices(self, name: str, slices: Iterable[int | str]) -> DataFrame:
@@ -174,14 +184,12 @@ class Snapshot:
         return [write for write in writes if int(write.removeprefix("write=")) > after]
 
     def _scan(
-        self,
-        name: str,
-        columns: Mapping[str, str],
-        paths: Sequence[str],
-        wanted: Column | str = "true",
+        self, name: str, columns: Mapping[str, str], paths: Sequence[str], numbered: bool = False
     ) -> DataFrame:
         entry, base = self.entry(name), self._folder(name)
         shown = {**columns, "year_month": "int"} if entry.monthly else dict(columns)
+        if numbered:
+            shown["write"] = "int"
         if not paths:
             return empty(self.spark, ddl(shown))
         folders = {"slice": "bigint", "write": "int"} if entry.slice_by else {"write": "int"}
@@ -189,7 +197,7 @@ class Snapshot:
         tasks = self.spark.conf.get("spark.sql.shuffle.partitions")
         with changed_settings(self.spark, {_LISTING_TASKS: tasks} if entry.slice_by else {}):
             stored = reader.parquet(*(f"{base}/{path}" for path in paths))
-        return stored.where(wanted).drop(*folders)
+        return stored.drop(*(folders.keys() - shown.keys()))
 
 
 class Transaction(Snapshot):
@@ -200,6 +208,7 @@ class Transaction(Snapshot):
     ):
         super().__init__(spark, root, manifest)
         self.log_id = log_id
+        self.run_time: datetime | None = None
         self.base = deepcopy(self.manifest())
 
     def declare(
@@ -262,10 +271,15 @@ class Transaction(Snapshot):
             self.entry(name).slices.pop(str(key), None)
         return self._write(name, rows, {})
 
-    def consume(self, name: str) -> DataFrame | None:
-        """Take the rows delivered to a table since the last load, or None if there are none."""
+    def consume(self, name: str, as_of: date | datetime | None = None) -> DataFrame | None:
+        """Take the rows delivered to a table since the last load, or None if there are none.
+
+        They go on record as taken at `as_of`, by default the time of the commit.
+        """
         if not self.has_unconsumed(name):
             return None
+        if as_of:
+            self.run_time = as_datetime(as_of).replace(tzinfo=None)
         delivered = self.unconsumed(name)
         self.consumed[name] = self.entry(name).last_write
         return delivered
@@ -348,13 +362,16 @@ class TableSet:
 
     def consumption(self) -> DataFrame:
         """When, and by which logged run, each table's deliveries were taken up to which one."""
-        schema = "version int, committed_at timestamp_ntz, log_id bigint, consumed map<string,int>"
+        schema = (
+            "version int, committed_at timestamp_ntz, run_time timestamp_ntz, log_id bigint,"
+            " consumed map<string,int>"
+        )
         return (
             self.spark.read.json(self._manifests.path, schema)
             .select("*", F.explode("consumed").alias("table_name", "through_delivery"))
             .groupBy("table_name", "through_delivery")
             .agg(
-                F.min_by("committed_at", "version").alias("consumed_at"),
+                F.min_by(F.coalesce("run_time", "committed_at"), "version").alias("consumed_at"),
                 F.min_by("log_id", "version").alias("log_id"),
             )
         )
@@ -371,6 +388,8 @@ class TableSet:
     def commit(self, transaction: Transaction) -> None:
         version, now = transaction.version + 1, datetime.now().isoformat()
         stamp = {"version": version, "committed_at": now, "log_id": transaction.log_id}
+        if transaction.run_time:
+            stamp["run_time"] = transaction.run_time.isoformat()
         try:
             self._manifests.publish(f"{version:010d}", stamp | transaction.manifest())
         except FileExistsError as error:
