@@ -9,6 +9,8 @@ import pytest
 
 from tests.odd_tables import ODD_TEXT, ODD_TIMES
 from tests.support import NOW, bag, values
+from tillhouse.audits.staging import staging_backlog
+from tillhouse.loads.dimensions import load_staged_employees
 from tillhouse.loads.staging import stage_files, stage_rows
 from tillhouse.loads.step import LoadResult
 from tillhouse.schema import STG_SALES
@@ -106,7 +108,7 @@ def test_master_records_get_ids_in_the_senders_order(warehouse, tmp_path):
     assert values(staged, "full_name") == ["earlier", "later"]
     assert dict(values(warehouse.table("rejected_extracts"), "reasons", "raw_text")) == {
         "record:malformed": "{not json",
-        "gender:too_long": '{"gender":"ab"}',
+        "gender:too_long": '{"gender": "ab"}',
     }
 
 
@@ -119,3 +121,42 @@ def test_ids_continue_from_one_delivery_to_the_next(rows, warehouse):
         21: "first",
         22: "second",
     }
+
+
+def test_json_lines_that_do_not_fit_are_kept_exactly_as_sent(warehouse, tmp_path):
+    # The damaged records are made up for the test.
+    damaged = ['{ "gender":"ab" , "note": 1.50}', '{"birth_date": "soon"}', "[{}]", "null", "7"]
+    path = tmp_path / "customers.json"
+    path.write_bytes("\r\n".join([*damaged, "", " ", '{"city": ""}']).encode())
+    assert stage_files(warehouse, "customers", str(path), "json", NOW) == LoadResult(6, 5, 1)
+    assert bag(warehouse.table("rejected_extracts"), "raw_text") == Counter(damaged)
+    assert values(warehouse.table("stg_customers"), "city", "phone") == [("", None)]
+
+
+def test_staff_wait_in_staging_until_their_history_is_loaded(spark, rows, warehouse, tmp_path):
+    rows.store(warehouse, dim_employee=[{"store_id": 1}])
+    assert warehouse.table("stg_employees").isEmpty()
+    assert load_staged_employees(warehouse, NOW) == LoadResult()
+
+    # The staff records are made up for the test.
+    columns = ["source_row", "employee_id", "employee_number", "full_name", "store_id"]
+    (tmp_path / "csv").write_text(f"{','.join(columns)}\n1,1,E,Seller,2\n2,x,E,Seller,2\n")
+    (tmp_path / "json").write_text('{"employee_id": 2, "employee_number": "F", "full_name": "New"}')
+    for kind in ("csv", "json", "csv"):
+        stage_files(warehouse, "employees", str(tmp_path / kind), kind, NOW, columns=columns)
+    rejected = values(warehouse.table("rejected_extracts"), "feed", "raw_text", "reasons")
+    assert rejected == [("employees", "2,x,E,Seller,2", "employee_id:bad_type")]
+
+    def backlog():
+        return values(staging_backlog(spark, warehouse), "feed", "batch_id", "pending", "done")
+
+    assert backlog() == [("employees", "STAFF_20251201", 2, 0)]
+    assert load_staged_employees(warehouse, NOW) == LoadResult(2, 0, 2, 1)
+    assert backlog() == [("employees", "STAFF_20251201", 0, 2)]
+    assert load_staged_employees(warehouse, NOW) == LoadResult()
+    versions = warehouse.table("dim_employee").orderBy("employee_key")
+    assert values(versions, "employee_id", "store_id", "is_current") == [
+        (1, 1, False),
+        (1, 2, True),
+        (2, None, True),
+    ]

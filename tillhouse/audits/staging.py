@@ -15,7 +15,7 @@ from tillhouse.scratch import sized
 from tillhouse.sources.warehouse import Source, open_star
 
 # Two till lines are the same if they agree in all of these.
-_SAME_LINE = ["ticket_id", "ticket_line", "date_key", "quantity", "unit_price", "total"]
+SAME_LINE = ["ticket_id", "ticket_line", "date_key", "quantity", "unit_price", "total"]
 
 
 def staging_backlog(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,9 +57,8 @@ def audit_key_fallbacks(spark: SparkSession, source: Source) -> DataFrame:
         identity = f"'{dimension.name}' AS dimension", f"{dimension.source_id} AS source_id"
         versions = star.table(dimension.table.name)
         sightings.append(versions.selectExpr(*identity, "is_current", "false AS staged"))
-        if dimension.staging:
-            feed = star.pending(dimension.staging.name)
-            sightings.append(feed.selectExpr(*identity, "false AS is_current", "true AS staged"))
+        feed = star.pending(dimension.staging.name)
+        sightings.append(feed.selectExpr(*identity, "false AS is_current", "true AS staged"))
     known = (
         reduce(DataFrame.union, sightings)
         .groupBy(*by)
@@ -87,15 +86,15 @@ def audit_resent_lines(spark: SparkSession, source: Source) -> DataFrame:
         loadable(star.pending("stg_sales"))
         .where("ticket_id IS NOT NULL AND ticket_line IS NOT NULL")
         .withColumn("date_key", date_key("sold_at"))
-        .select("staging_id", *_SAME_LINE)
+        .select("staging_id", *SAME_LINE)
     )
     ticket = ["date_key", "ticket_id"]
-    facts = on_days(star.table("fact_sales"), days_in(lines)).select("sales_key", *_SAME_LINE)
+    facts = on_days(star.table("fact_sales"), days_in(lines)).select("sales_key", *SAME_LINE)
     (late_tickets,) = sized(on_days(lines, days_in(facts)).select(ticket).distinct())
     facts = facts.join(late_tickets, ticket, "left_semi")
     (repeated,) = sized(
         lines.unionByName(facts, allowMissingColumns=True)
-        .groupBy(*_SAME_LINE)
+        .groupBy(*SAME_LINE)
         .agg(
             F.expr("min(sales_key) AS loaded_sales_key"),
             F.expr("min(staging_id) AS first_id"),
@@ -104,7 +103,7 @@ def audit_resent_lines(spark: SparkSession, source: Source) -> DataFrame:
         .where("first_id IS NOT NULL AND copies > 1")
     )
     return (
-        lines.join(repeated, _SAME_LINE)
+        lines.join(repeated, SAME_LINE)
         .where("loaded_sales_key IS NOT NULL OR first_id < staging_id")
         .selectExpr(
             "staging_id",

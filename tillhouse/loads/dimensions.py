@@ -137,13 +137,20 @@ def load_stores(
     return load_dimension(warehouse, STORE_FEED, as_of, batch_id)
 
 
+def load_staged_employees(
+    warehouse: Warehouse, as_of: date | datetime, batch_id: str | None = None
+) -> LoadResult:
+    """Merge pending staff by id; a new name, job, department, store or status makes a version."""
+    return load_dimension(warehouse, EMPLOYEE_FEED, as_of, batch_id)
+
+
 def load_employees(
     warehouse: Warehouse, records: DataFrame, as_of: date | datetime, batch_id: str | None = None
 ) -> LoadResult:
-    """Merge staff records; a new name, job, department, store or status makes a version.
+    """Merge staff records that bypass staging, by the rules of `load_staged_employees`.
 
-    Employees have no staging table. `records` has the dimension's attribute columns and a unique
-    `staging_id`, of which an employee's highest wins.
+    `records` has the dimension's attribute columns and a unique `staging_id`, of which an
+    employee's highest wins.
     """
     records = shaped(records, STAFF_RECORDS, as_of)
     return load_dimension(warehouse, EMPLOYEE_FEED, as_of, batch_id, records)
@@ -200,7 +207,7 @@ def _decide(
 ) -> _Decision | None:
     table, staging, staged = feed.dimension.table, feed.dimension.staging, records is None
     if staged:
-        if not snapshot.has_unconsumed(staging.name):
+        if staging.name not in snapshot.entries or not snapshot.has_unconsumed(staging.name):
             return None
         records = snapshot.unconsumed(staging.name).where("processed = false")
     find_highest = partial(last_key, snapshot, table)
@@ -237,7 +244,7 @@ def _store(
 ) -> LoadResult:
     table, staging = feed.dimension.table, feed.dimension.staging
     if decision.staged:
-        transaction.consume(staging.name)
+        transaction.consume(staging.name, as_of)
 
     def store_versions() -> Written:
         is_new = F.expr("outcome = 'inserted'")
@@ -251,8 +258,7 @@ def _store(
 
     def store_refused() -> Written:
         invalid = F.expr(f"count_if(reasons != '{OUTDATED}')")
-        source = (staging or table).name
-        return quarantine(transaction, source, decision.refused, batch_id, invalid=invalid)
+        return quarantine(transaction, staging.name, decision.refused, batch_id, invalid=invalid)
 
     stored, refused = side_by_side(transaction.spark, store_versions, store_refused)
     inserted, closed = stored.metrics["inserted"], stored.metrics["closed"]

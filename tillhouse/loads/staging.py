@@ -18,7 +18,13 @@ from tillhouse.sources.tables import Transaction
 from tillhouse.sources.warehouse import Warehouse
 
 # The system each feed comes from, with which its default batch label begins.
-SENDERS = {"sales": "POS", "products": "ERP", "customers": "CRM", "stores": "CORP"}
+SENDERS = {
+    "sales": "POS",
+    "products": "ERP",
+    "customers": "CRM",
+    "stores": "CORP",
+    "employees": "STAFF",
+}
 
 
 def stage_files(
@@ -73,6 +79,7 @@ def _land(
     def work(transaction: Transaction) -> LoadResult:
         if not transaction.claim(f"{table.name}/{delivery}"):
             return LoadResult()
+        transaction.declare(table.name, table.sql_types)
         labelled = read().withColumn("batch_id", F.lit(batch_id))
         checked = (
             check_insert(labelled, table.without(table.key), as_of)

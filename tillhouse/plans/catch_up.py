@@ -18,7 +18,9 @@ from tillhouse.operators.conform import columns_at_fault, conform
 from tillhouse.operators.history import Type2Rules
 from tillhouse.operators.ranking import assign_keys
 from tillhouse.plans import CATCH_UP
-from tillhouse.schema import CUSTOMER, DIM_PRODUCT, DIMENSIONS, FEEDS, PRODUCT
+from tillhouse.reports import views
+from tillhouse.schema import CUSTOMER, DIM_PRODUCT, DIMENSIONS, PRODUCT
+from tillhouse.scratch import materialized
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, Warehouse, open_star
 
@@ -26,7 +28,8 @@ _DIMENSION_TABLES = [dimension.table.name for dimension in DIMENSIONS]
 _KEYS = ["date_key", *(dimension.key for dimension in DIMENSIONS)]
 _VALIDITY = ["valid_from", "valid_to", "is_current", "version"]
 
-FULL_LOAD_TABLES = [*_DIMENSION_TABLES, *(table.name for table in FEEDS.values()), "fact_sales"]
+_SALES_LOAD_TABLES = [*_DIMENSION_TABLES, "stg_sales", "fact_sales"]
+FULL_LOAD_TABLES = [*_SALES_LOAD_TABLES, "stg_products", "stg_customers", "stg_stores"]
 
 
 def run_full_etl(spark: SparkSession, folder: str, as_of: datetime = CATCH_UP) -> DataFrame:
@@ -34,6 +37,23 @@ def run_full_etl(spark: SparkSession, folder: str, as_of: datetime = CATCH_UP) -
     return full.run_full_etl(Warehouse.over(spark, folder, FULL_LOAD_TABLES), as_of)
 
 
+def serve_live_views(spark: SparkSession, folder: str, as_of: datetime = CATCH_UP) -> DataFrame:
+    """Offer the two business views once, and show their monthly totals before and after the load.
+
+    New lines count under their own month, and those of versions that the load closed drop out.
+    """
+    warehouse = Warehouse.over(spark, folder, FULL_LOAD_TABLES)
+    views.register_views(spark, warehouse)
+
+    def shown(phase: str) -> DataFrame:
+        totals, _ = materialized(views.view_totals(spark))
+        return totals.select(F.lit(phase).alias("phase"), "*")
+
+    before = shown("before")
+    full.run_full_etl(warehouse, as_of)
+    return before.union(shown("after"))
+
+
 def _merged(spark: SparkSession, folder: str, feed: dimensions.Feed, as_of: datetime) -> DataFrame:
     tables = [feed.dimension.table.name, feed.dimension.staging.name]
     return dimensions.load_dimension(Warehouse.over(spark, folder, tables), feed, as_of).rows
@@ -209,10 +229,15 @@ def assign_surrogate_keys(spark: SparkSession, source: Source) -> DataFrame:
     return assign_keys(lines, "sales_key", order, start=highest + 1).drop("sold_at")
 
 
-def load_sales(spark: SparkSession, folder: str, as_of: datetime = CATCH_UP) -> DataFrame:
+def load_sales(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = CATCH_UP,
+    policy: sales.SalesPolicy = sales.SalesPolicy(),
+) -> DataFrame:
     """Load the pending till lines against the dimensions as they are, and return the new facts."""
-    warehouse = Warehouse.over(spark, folder, [*_DIMENSION_TABLES, "stg_sales", "fact_sales"])
-    return sales.load_sales(warehouse, as_of).rows.select(
+    warehouse = Warehouse.over(spark, folder, _SALES_LOAD_TABLES)
+    return sales.load_sales(warehouse, as_of, policy=policy).rows.select(
         "staging_id",
         "sales_key",
         *_KEYS,
@@ -231,6 +256,13 @@ def load_sales(spark: SparkSession, folder: str, as_of: datetime = CATCH_UP) ->
     )
 
 
+def load_sales_by_sale_date(
+    spark: SparkSession, folder: str, as_of: datetime = CATCH_UP
+) -> DataFrame:
+    """`load_sales`, giving each line the versions that were valid on its day and not today's."""
+    return load_sales(spark, folder, as_of, sales.SalesPolicy(by_sale_date=True))
+
+
 def merge_monthly_summary(
     spark: SparkSession, folder: str, as_of: datetime = CATCH_UP
 ) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import with_day_attributes
+from tillhouse.functions.numbers import MONEY_SUM, QUANTITY_SUM
 from tillhouse.operators.measures import presum, summarize
 from tillhouse.schema import PRODUCT, STORE
 from tillhouse.sources.star import Star
@@ -42,6 +45,17 @@ def register_views(spark: SparkSession, source: Source) -> None:
     kpi_view(spark, source)
 
 
+def view_totals(spark: SparkSession) -> DataFrame:
+    """The units, sales and margin per month that each registered view shows a SQL user now."""
+    sums = {"units": QUANTITY_SUM, "sales": MONEY_SUM, "margin": MONEY_SUM}
+    shown = (
+        spark.table(name).select(F.lit(name).alias("view_name"), "year", "month", *sums)
+        for name in ("daily_sales_view", "kpi_view")
+    )
+    totals = (F.sum(name).cast(sum_type).alias(name) for name, sum_type in sums.items())
+    return reduce(DataFrame.union, shown).groupBy("view_name", "year", "month").agg(*totals)
+
+
 def _daily_sales(star: Star) -> DataFrame:
     of_day = ["year", "month", "day", "date"]
     of_product, of_store = ["category", "brand"], ["region", "city", "store_name"]

@@ -401,7 +401,25 @@ STG_STORES = Table(
     ),
 )
 
-# The layout of staff records, which are merged without passing through a staging table.
+STG_EMPLOYEES = Table(
+    "stg_employees",
+    (
+        Field("staging_id", BIGINT, required=True),
+        Field("employee_id", BIGINT),
+        text("employee_number", 20),
+        text("full_name", 200),
+        text("job_title", 100),
+        text("department", 100),
+        Field("store_id", BIGINT),
+        Field("supervisor_id", BIGINT),
+        Field("hired_on", DATE),
+        Field("left_on", DATE),
+        text("status", 20),
+        *_ARRIVAL,
+    ),
+)
+
+# The layout of staff records that are merged without passing through the staging table.
 STAFF_RECORDS = Table(
     "staff_records",
     (
@@ -460,7 +478,7 @@ class Dimension:
     table: Table
     member: str
     source_id: str
-    staging: Table | None
+    staging: Table
     mandatory: bool
 
     @property
@@ -473,7 +491,9 @@ CUSTOMER = Dimension(
     "customer", DIM_CUSTOMER, "customer_id", "customer_id", STG_CUSTOMERS, mandatory=False
 )
 STORE = Dimension("store", DIM_STORE, "store_code", "store_id", STG_STORES, mandatory=True)
-EMPLOYEE = Dimension("employee", DIM_EMPLOYEE, "employee_id", "employee_id", None, mandatory=False)
+EMPLOYEE = Dimension(
+    "employee", DIM_EMPLOYEE, "employee_id", "employee_id", STG_EMPLOYEES, mandatory=False
+)
 
 DIMENSIONS = (PRODUCT, CUSTOMER, STORE, EMPLOYEE)
 FACTS = (FACT_SALES, FACT_INVENTORY, FACT_BUDGET)
@@ -482,16 +502,20 @@ FEEDS = {
     "products": STG_PRODUCTS,
     "customers": STG_CUSTOMERS,
     "stores": STG_STORES,
+    "employees": STG_EMPLOYEES,
 }
 
-# The thirteen tables of a warehouse, by name.
+# The tables that a warehouse gains with their first delivery. Until then they read as empty.
+OPTIONAL_TABLES = {STG_EMPLOYEES.name: STG_EMPLOYEES}
+
+# The thirteen tables of every warehouse, by name.
 TABLES = {
     table.name: table
     for table in (
         DIM_DATE,
         *(dimension.table for dimension in DIMENSIONS),
         *FACTS,
-        *FEEDS.values(),
+        *(feed for feed in FEEDS.values() if feed.name not in OPTIONAL_TABLES),
         ETL_RUN_LOG,
     )
 }

@@ -10,9 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import Calendar
-from tillhouse.schema import DIM_DATE, ETL_LOG_EVENTS, ETL_RUN_LOG, TABLES, Dimension, Table
+from tillhouse.schema import (
+    DIM_DATE,
+    ETL_LOG_EVENTS,
+    ETL_RUN_LOG,
+    OPTIONAL_TABLES,
+    TABLES,
+    Dimension,
+    Table,
+)
 from tillhouse.sources.files import DocumentFolder
 from tillhouse.sources.journal import fold_events
+from tillhouse.sources.tables import ddl, empty
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,6 +40,11 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(folder, table.name))
 
 
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """A table's declared columns, and no rows."""
+    return empty(spark, ddl(table.sql_types))
+
+
 def with_computed(rows: DataFrame, table: Table) -> DataFrame:
     """Add the columns that a table derives on reading."""
     computed = {name: F.expr(expression) for name, expression in table.computed.items()}
@@ -56,6 +70,9 @@ class Star:
                 return calendar.days(spark)
             if name == ETL_RUN_LOG.name:
                 return fold_events(read_table(spark, folder, ETL_LOG_EVENTS))
+            if table := OPTIONAL_TABLES.get(name):
+                present = DocumentFolder(spark, table_path(folder, name)).exists()
+                return read_table(spark, folder, table) if present else no_rows(spark, table)
             return with_computed(read_table(spark, folder, TABLES[name]), TABLES[name])
 
         return cls(read, calendar)
@@ -63,7 +80,13 @@ class Star:
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame], calendar: Calendar = Calendar()) -> Star:
         """Tables given as DataFrames, by name; only those that are read need be there."""
-        return cls(frames.__getitem__, calendar)
+
+        def read(name: str) -> DataFrame:
+            if frames and name in OPTIONAL_TABLES and name not in frames:
+                return no_rows(next(iter(frames.values())).sparkSession, OPTIONAL_TABLES[name])
+            return frames[name]
+
+        return cls(read, calendar)
 
     def replacing(self, **frames: DataFrame) -> Star:
         """The same state with some tables swapped, such as filtered or restated sales."""

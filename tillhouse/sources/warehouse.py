@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import Calendar
-from tillhouse.schema import ETL_RUN_LOG, FEEDS, TABLES
+from tillhouse.schema import ETL_RUN_LOG, FEEDS, OPTIONAL_TABLES, TABLES
 from tillhouse.scratch import new_folder
 from tillhouse.sources.journal import Journal, fold_events
-from tillhouse.sources.star import Star, table_path, with_computed
+from tillhouse.sources.star import Star, no_rows, table_path, with_computed
 from tillhouse.sources.tables import Snapshot, TableSet, Transaction
 
 View = Callable[[Star], DataFrame]
@@ -64,7 +64,7 @@ class Warehouse(TableSet):
 
     def register_tables(self) -> None:
         """Offer every table to `spark.sql` under its name, as `offer_view` does."""
-        for name in self.snapshot().entries:
+        for name in self.snapshot().entries.keys() | OPTIONAL_TABLES.keys():
             offer_view(self.spark, self, name, partial(Star.table, name=name))
 
     def commit(self, transaction: Transaction) -> None:
@@ -75,9 +75,11 @@ class Warehouse(TableSet):
                 build(star).createOrReplaceTempView(name)
 
     def _read(self, snapshot: Snapshot, name: str) -> DataFrame:
-        table = TABLES.get(name)
+        table = (TABLES | OPTIONAL_TABLES).get(name)
         if table is None:
             return snapshot.read(name)
+        if name in OPTIONAL_TABLES and name not in snapshot.entries:
+            return no_rows(self.spark, table)
         if table is ETL_RUN_LOG:
             return snapshot.read(name).unionByName(fold_events(self.journal.events()))
         if table in FEEDS.values():
