@@ -19,6 +19,7 @@ from tillhouse.reports import (
     customers,
     inventory,
     kpis,
+    mart,
     periods,
     products,
     restatement,
@@ -64,6 +65,8 @@ def skewed(spark, folders):
         (catch_up.resolve_keys_as_of, 4),
         (restatement.restate_to_current, 3),
         (views.kpi_view, 2),
+        # The hot line has no seller, so the fourth join spreads its copies and needs no split.
+        (mart.sales_mart, 3),
         (products.margin_at_product_cost, 1),
         (audit_resent_lines, 1),
         (customers.customer_segments, 1),

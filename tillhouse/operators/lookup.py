@@ -24,6 +24,15 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(repartitionable(table, *keys), list(keys), how)
 
 
+def optional_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A left join on a bigint key that many rows lack, such as the customer of a sale.
+
+    Should the join shuffle, those rows travel under their own `row_id` and so to all tasks alike.
+    """
+    matches = F.col(key).isNotNull() & (F.coalesce(key, row_id) == F.col("_matched"))
+    return rows.join(table.withColumnRenamed(key, "_matched"), matches, "left").drop("_matched")
+
+
 def current_keys(dimension: DataFrame, by: str, key: str) -> DataFrame:
     """For each value of `by`, the highest surrogate key among its current versions.
 

@@ -7,9 +7,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.audits.keys import table_row_counts
-from tillhouse.loads import dimensions, facts, initial, summaries
+from tillhouse.loads import dimensions, facts, initial, stock, summaries
 from tillhouse.plans import CATCH_UP
 from tillhouse.reports.budget import plan_overview
+from tillhouse.reports.mart import export_mart
 from tillhouse.schema import (
     DIMENSIONS,
     ETL_LOG_EVENTS,
@@ -98,6 +99,17 @@ def refresh_daily_grain_sales(spark: SparkSession, folder: str) -> DataFrame:
     return refreshed.rows.drop("year_month")
 
 
+def build_stock_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Each SKU's stock by store and day, carried over uncounted days, as it was stored."""
+    warehouse = Warehouse.over(spark, folder, ["fact_inventory", "dim_product", "dim_store"])
+    return stock.refresh_stock_snapshot(warehouse).rows.drop("date_key", "year_month")
+
+
+def export_sales_mart(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish every sales line with its attributes for outside tools, and read the files back."""
+    return export_mart(spark, folder, output or new_folder(spark, "mart")).drop("year_month")
+
+
 def run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The export's start and end events as a stored log of one row per run."""
     events = read_table(spark, folder, ETL_LOG_EVENTS)

@@ -72,14 +72,22 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def swap_in(spark: SparkSession, new: str, target: str, aside: str) -> None:
-    """Put the folder `new` at `target`. Whatever was there is kept at `aside`."""
-    files, destination = _located(spark, target)
-    moves = [(_located(spark, new)[1], destination)]
-    if files.exists(destination):
-        moves.insert(0, (destination, _located(spark, aside)[1]))
-    for source, place in moves:
-        if not (files.mkdirs(place.getParent()) and files.rename(source, place)):
-            raise OSError(f"cannot move {source.toString()} to {place.toString()}")
+    """Put the folder `new` at `target`. What was there goes `aside`, and back if this fails."""
+    occupied = DocumentFolder(spark, target).exists()
+    if occupied:
+        _move(spark, target, aside)
+    try:
+        _move(spark, new, target)
+    except Exception:
+        if occupied:
+            _move(spark, aside, target)
+        raise
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    files, place = _located(spark, target)
+    if not (files.mkdirs(place.getParent()) and files.rename(_located(spark, source)[1], place)):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def remover(spark: SparkSession, folder: str) -> Callable[[], object]:
