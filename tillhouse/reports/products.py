@@ -198,7 +198,8 @@ def margin_at_product_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Booked margin beside the margin left after discounts and each product's own cost price.
 
     The sales load books a flat share of the price as margin. By month and category, this shows how
-    far that is from the truth on the lines whose product version has a cost price.
+    far that is from the truth on the lines whose product version has a cost price. A true margin
+    too large for its type is null.
     """
     star = open_star(spark, source)
     true_margin = "round((unit_price - cost_price) * quantity - coalesce(discount, 0), 2)"
@@ -211,7 +212,7 @@ def margin_at_product_cost(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("count(1) AS lines"),
             F.expr("count(cost_price) AS costed_lines"),
             exact_sum("if(cost_price IS NULL, NULL, margin)", MONEY).alias("booked_margin"),
-            F.sum("true_margin").try_cast(MONEY_SUM).alias("true_margin"),
+            F.try_sum("true_margin").try_cast(MONEY_SUM).alias("true_margin"),
             F.expr("count_if(true_margin < 0) AS loss_lines"),
         )
     )
