@@ -34,6 +34,11 @@ def test_from_an_empty_folder_to_a_report(spark, rows, tmp_path, capsys):
 
     assert "inserted=2" in run("refresh", "daily_sales")
     assert "22.00" in run("sql", "SELECT sales FROM kpi_view")
+    assert "22.00" in run("export", tmp_path / "mart")
+    assert run("run", "sales_trail").count("rejected") == 2
+    assert "22.00" in run("run", "reconcile_loaded_sales")
+    assert "inserted=0" in run("refresh", "stock_snapshot")
+    assert "inserted=0" in run("load", "employees")
     assert "inserted=731" in run("calendar", "--years", 2024, 2025, "--locale", "es")
     assert "Enero" in run("run", "monthly_sales")
     assert Warehouse(spark, root).table("rejected_stg_sales").count() == 2

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from tillhouse.audits import duplicates, history, keys, runs, staging, stock, tills
+from tillhouse.audits import duplicates, history, keys, lineage, runs, staging, stock, tills
 from tillhouse.functions.dates import as_date
 from tillhouse.models import clusters, forecast, segments
 from tillhouse.reports import (
@@ -15,6 +15,7 @@ from tillhouse.reports import (
     estimates,
     inventory,
     kpis,
+    mart,
     periods,
     prices,
     products,
@@ -57,6 +58,7 @@ _UNDATED = (
     kpis.sales_hierarchy_totals,
     views.daily_sales_view,
     views.kpi_view,
+    mart.sales_mart,
     inventory.inventory_kpis,
     inventory.reorder_list,
     inventory.idle_stock,
@@ -71,6 +73,8 @@ _UNDATED = (
     duplicates.duplicate_customer_groups,
     staging.staging_backlog,
     staging.audit_key_fallbacks,
+    lineage.sales_trail,
+    lineage.reconcile_loaded_sales,
     tills.audit_till_delays,
     runs.load_health,
     stock.reconcile_sales_inventory,

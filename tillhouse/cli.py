@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.audits.keys import table_row_counts
 from tillhouse.catalog import GATES, analyses
 from tillhouse.functions.calendar import MONTH_NAMES, Calendar
-from tillhouse.loads import dimensions, facts, full, initial, sales, staging, summaries
+from tillhouse.loads import dimensions, facts, full, initial, sales, staging, stock, summaries
 from tillhouse.operators.history import BY_ARRIVAL
-from tillhouse.reports import pack, views
+from tillhouse.operators.measures import summarize
+from tillhouse.reports import mart, pack, views
 from tillhouse.schema import DIMENSIONS, FEEDS, TABLES
 from tillhouse.session import build_session
 from tillhouse.sources.extracts import READERS
@@ -35,6 +36,7 @@ LOADS = {
     "products": dimensions.load_products,
     "customers": dimensions.load_customers,
     "stores": dimensions.load_stores,
+    "employees": dimensions.load_staged_employees,
     "sales": sales.load_sales,
 }
 MEMBERS = {f"{dimension.name}s": dimension for dimension in DIMENSIONS}
@@ -44,6 +46,7 @@ REFRESHES = {
     "monthly_summary": summaries.refresh_monthly_summary,
     "monthly_sketches": summaries.refresh_monthly_sketches,
     "product_history": dimensions.backfill_product_history,
+    "stock_snapshot": stock.refresh_stock_snapshot,
 }
 STREAMS = {
     "sales": stream_sales_load,
@@ -155,6 +158,12 @@ def publish(spark: SparkSession, args: Namespace) -> object:
     return pack.control_totals(pack.publish_reports(spark, args.root, args.as_of, args.path))
 
 
+def export(spark: SparkSession, args: Namespace) -> object:
+    """Store every sales line with its attributes for outside tools, and total it by month."""
+    exported = mart.export_mart(spark, args.root, args.path)
+    return summarize(exported, ["year_month"], "lines", "sales").orderBy("year_month")
+
+
 def sql(spark: SparkSession, args: Namespace) -> object:
     """Run a Spark SQL query over the warehouse's tables and its two views."""
     warehouse = Warehouse(spark, args.root)
@@ -256,6 +265,7 @@ def _add_reading_commands(command: Callable[[Action], AddArgument], names: list[
 
     command(check)("--audits", nargs="+", choices=GATES, help="default: all of them")
     command(publish)("path")
+    command(export)("path")
     command(sql)("query")
 
 
