@@ -138,8 +138,8 @@ def test_a_batch_costs_no_more_after_many_others(rows, warehouse, tmp_path, monk
     lines.write.option("maxRecordsPerFile", 1).parquet(arrivals.path)
     opened, scan = Counter(), Snapshot._scan
 
-    def counting_scan(snapshot, *arguments):
-        found = scan(snapshot, *arguments)
+    def counting_scan(snapshot, *arguments, **named):
+        found = scan(snapshot, *arguments, **named)
         opened[snapshot.version] += len(found.inputFiles())
         return found
 
