@@ -52,6 +52,14 @@ def misspelt(text: str, seed: int) -> str:
     return text[:at] + dice.choice("qxyz") + text[at:]
 
 
+def reworded(text: str, every: int) -> str:
+    """The text with one in `every` words of each line spelt backwards."""
+    return "\n".join(
+        " ".join(word if n % every else word[::-1] for n, word in enumerate(line.split(), start=1))
+        for line in text.split("\n")
+    )
+
+
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row)) for row in rows]

@@ -5,9 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_DOCS, cluttered, documents, groups_of, misspelt, prose
+from tests.llm.support import ODD_DOCS, cluttered, documents, groups_of, misspelt, prose, reworded
 from tests.support import values
-from tillhouse.llm.edits import similar
+from tillhouse.llm import overlap
+from tillhouse.llm.edits import may_be_similar, similar
 from tillhouse.llm.line_dedup import LineMatching, drop_repeated_lines, line_simhashes, normal_forms
 
 
@@ -23,11 +24,9 @@ def plain_distance(one, other):
 def plain_dedup(rows, matching):
     """What stays of documents with different ids, if every pair of lines is compared."""
     forms = sorted({form for _, text in rows for form in normal_forms(text) if form})
-    prints = dict(zip(forms, line_simhashes(forms, matching.shingle_bytes).tolist()))
 
     def linked(a, b):
-        close = (prints[a] ^ prints[b]).bit_count() <= matching.max_distance
-        return close and similar(a.decode(), b.decode(), matching.min_similarity)
+        return similar(a.decode(), b.decode(), matching.min_similarity)
 
     groups, seen, kept = groups_of(forms, linked), set(), {}
     for doc_id, text in sorted(rows):
@@ -50,6 +49,14 @@ def test_similarity_turns_exactly_at_the_edit_distance(one, other):
     assert not distance or not similar(one, other, 1 - (distance - 1) / longer)
 
 
+@settings(deadline=None, max_examples=100, database=None)
+@given(STRETCHES.map("".join), STRETCHES.map("".join))
+def test_the_quick_test_passes_every_similar_pair(one, other):
+    similarity = 1 - plain_distance(one, other) / max(len(one), len(other), 1)
+    passed = may_be_similar([one, other, "x" * 200], [other, one, "y" * 200], similarity)
+    assert passed.tolist() == [True, True, similarity == 0]
+
+
 def test_very_long_lines_are_compared_whole():
     line, other = prose(8000, 1, 8000), prose(8000, 2, 8000)
     assert similar(line, misspelt(misspelt(line, 1), 2), 0.99)
@@ -95,6 +102,18 @@ def test_the_result_equals_comparing_all_pairs(spark, matching):
     assert sum(found[doc_id].endswith("\n") for doc_id in range(11, 91)) > 30
 
 
+def test_similar_lines_go_however_far_apart_their_fingerprints_are(spark, monkeypatch):
+    # As for a large corpus, the routes take more than one shuffle.
+    monkeypatch.setattr(overlap, "_SHUFFLE_ROWS", 1000)
+    lines = [prose(words, words + n, words) for words in (8, 20, 60, 300) for n in range(8)]
+    # The edited lines are made up for the test. The last two are exactly at the least similarity.
+    edited = [*(reworded(line, 8) for line in lines), "horse", lines[-1][:400] + "x" * 100]
+    originals = [*lines, "house", lines[-1][:400]]
+    rows = [(1, "\n".join(originals)), (2, "\n".join(edited)), (3, reworded(lines[20], 2))]
+    found = dict(values(drop_repeated_lines(documents(spark, rows)), "doc_id", "text"))
+    assert found == dict(rows) | {2: ""} == plain_dedup(rows, LineMatching())
+
+
 def test_odd_rows(spark):
     many = "\n".join(["Again and again."] * 20_000)
     rows = [*ODD_DOCS, (60, f"ONE!\n---\nnew\n\n{many}\n---"), (None, "The least id\nunnamed")]

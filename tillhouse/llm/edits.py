@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from bisect import bisect_left
 
+import numpy as np
+
 _ANCHOR = 12
 
+# A word leaves its top bit for the carry of an addition.
+_WORD_BITS = 63
+_CLASSES = 64
+
 
 def similar(one: str, other: str, min_similarity: float) -> bool:
     """Whether 1 - distance / length of the longer string is at least `min_similarity`."""
@@ -15,6 +21,37 @@ def similar(one: str, other: str, min_similarity: float) -> bool:
     return _some_distance(one, other, limit) <= limit or _within(*_trimmed(one, other), limit)
 
 
+def may_be_similar(ones: list[str], others: list[str], min_similarity: float) -> np.ndarray:
+    """For many pairs of short strings at once, a test that every `similar` pair passes.
+
+    What no edit touches is a common subsequence, so the longest one bounds the similarity.
+    """
+    one, other = _columns(ones, _CLASSES), _columns(others, _CLASSES + 1)
+    everywhere = np.uint64((1 << _WORD_BITS) - 1)
+    carries, common = np.zeros(other.shape, np.uint64), np.zeros(len(ones), np.int64)
+    for start in range(0, len(one), _WORD_BITS):
+        places = np.zeros(len(ones) * (_CLASSES + 2), np.uint64)
+        for place, column in enumerate(one[start : start + _WORD_BITS]):
+            places[column] |= np.uint64(1 << place)
+        unmatched = np.full(len(ones), everywhere)
+        for column, carry in zip(other, carries):
+            matches = unmatched & places.take(column)
+            total = unmatched + matches + carry
+            carry[:] = total >> _WORD_BITS
+            unmatched = (total | unmatched ^ matches) & everywhere
+        common += _WORD_BITS - np.bitwise_count(unmatched)
+    longer = np.maximum(list(map(len, ones)), list(map(len, others)))
+    return longer - common <= (1 - min_similarity) * longer + 1e-9
+
+
+def _columns(strings: list[str], padding: int) -> np.ndarray:
+    """For each place and string, the class of its character, in a range of that string's own."""
+    characters = np.array(strings).view(np.uint32).reshape(len(strings), -1)
+    classes = np.ascontiguousarray(characters.astype(np.uint8).T) & _CLASSES - 1
+    classes[np.arange(len(classes))[:, None] >= list(map(len, strings))] = padding
+    return classes + np.arange(len(strings)) * (_CLASSES + 2)
+
+
 def _trimmed(one: str, other: str) -> tuple[str, str]:
     """Both strings without the start and end they share, which never changes their distance."""
     shared = range(1, min(len(one), len(other)) + 1)

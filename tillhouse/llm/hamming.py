@@ -117,11 +117,11 @@ def linked_labels(fingerprints: np.ndarray, probes: Sequence[Probe]) -> np.ndarr
         bounds = np.concatenate(([0], np.flatnonzero(np.diff(keys[order])) + 1, [len(keys)]))
         sizes = np.diff(bounds)
         for left, right in _small_bucket_pairs(different[order], bounds, probe):
-            _unite(labels, order[left], order[right])
+            unite(labels, order[left], order[right])
         for bucket in np.flatnonzero(sizes > _SMALL_BUCKET):
             members = order[bounds[bucket] : bounds[bucket + 1]]
             if np.ptp(labels[members]):
-                _unite(labels, members, members[_reach(different[members], probe)])
+                unite(labels, members, members[_reach(different[members], probe)])
     return labels[which]
 
 
@@ -159,7 +159,7 @@ def _reach(prints: np.ndarray, probe: Probe) -> np.ndarray:
     return origins
 
 
-def _unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Give each pair's two sets the lower of their labels."""
     while (apart := labels[left] != labels[right]).any():
         left, right = labels[left[apart]], labels[right[apart]]

@@ -1,11 +1,12 @@
 """Removing lines that the corpus already has, in the same or nearly the same words.
 
-Lines are normalised, and each different normal form gets a SimHash of its character shingles. Two
-forms are linked if their fingerprints are close, which pigeonhole blocks find, and their edit
-similarity is high enough. Of each connected group, only the first occurrence stays.
+Lines are normalised, and two normal forms are linked if their edit similarity is high enough. Of
+each connected group, only the first occurrence stays. Two searches propose the forms to compare:
+pigeonhole blocks find all whose SimHashes are close, and MinHash sketches find those that are short
+or much edited, whose SimHashes lie far apart.
 
-Until the last step only hashes are stored. Text is fetched just for the forms that have a close
-neighbour, and a line with millions of copies is one form.
+Until the last step only hashes and short forms are stored. A long form is shuffled by itself only
+if it has a neighbour, and a line with millions of copies is one form.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ from tillhouse.llm.edits import similar
 from tillhouse.llm.frames import Batch, by_column, document_key, map_batches, text_of, with_matching
 from tillhouse.llm.hamming import cheapest_filter, majority_bits, pigeonhole
 from tillhouse.llm.neighbours import SHARD_POINTS, close_clusters, tiled
+from tillhouse.llm.overlap import SKETCHES, overlapping_clusters, sketched
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
-from tillhouse.scratch import materialized
+from tillhouse.scratch import discard, materialized
 from tillhouse.session import changed_settings
 
 # Two independent hashes identify a form, which is enough for any number of lines.
@@ -51,9 +53,10 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 class LineMatching:
     """When two lines count as the same, and how much of the search one group may hold.
 
-    Shingles have `shingle_bytes` bytes, at most 6. An edit moves a short line's fingerprint more
-    than a long one's, so a greater `max_distance` finds more pairs of short lines, for steeply more
-    work. `shard_points` and `tile_bytes` do not affect the result.
+    `min_similarity` alone decides whether two lines match. A match is certain to be found if the
+    SimHashes of its shingles of `shingle_bytes` bytes, at most 6, are within `max_distance` bits.
+    Any other is found with a probability that `overlap` describes. `shard_points` and `tile_bytes`
+    set the size of the tasks.
     """
 
     shingle_bytes: int = 6
@@ -65,6 +68,8 @@ class LineMatching:
     def __post_init__(self) -> None:
         if not 0 < self.shingle_bytes <= _NUMBER_AT:
             raise ValueError(f"a shingle must have from 1 to {_NUMBER_AT} bytes")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("the similarity must be above 0 and at most 1")
 
 
 def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -158,23 +163,30 @@ def _verified_links(
 ) -> DataFrame:
     """(id, origin) for enough pairs of forms to connect all that match."""
     probes = cheapest_filter(pigeonhole, matching.max_distance, count)
-    clusters = close_clusters(forms, count, probes, matching.shard_points)
+    close = close_clusters(forms, count, probes, matching.shard_points).select("cluster", "id")
+    firsts = forms.groupBy("first.doc").agg(
+        F.collect_list(F.struct("id", "first.line")).alias("wanted")
+    )
+    holders = lookup(texts, firsts, "doc", how="inner").select("text", "wanted")
+    sketches, size = materialized(map_batches(holders, partial(_sketches, matching), SKETCHES))
+    overlapping = overlapping_clusters(
+        sketches, size["rows"], matching.min_similarity, matching.shard_points
+    )
     candidates, _ = materialized(
-        clusters.select("cluster", "id").distinct().join(forms.drop("digest", "repeated"), "id")
+        close.union(overlapping).distinct().join(forms.select("id", "bytes", "first"), "id")
     )
+    discard(sketches)
     wanted = (
         tiled(candidates, "cluster", F.col("bytes"), matching.tile_bytes)
         .groupBy("first.doc")
-        .agg(F.collect_list(F.struct("tile", "id", "fingerprint", "first.line")).alias("wanted"))
+        .agg(F.collect_list(F.struct("tile", "id", "first.line")).alias("wanted"))
     )
     fetched = map_batches(
         lookup(texts, wanted, "doc", how="inner").select("text", "wanted"),
         _fetched,
-        "tile bigint, id bigint, fingerprint bigint, form string",
-    )
-    tiles = fetched.groupBy("tile").agg(
-        F.collect_set(F.struct("id", "fingerprint", "form")).alias("forms")
+        "tile bigint, id bigint, form string",
     )
+    tiles = fetched.groupBy("tile").agg(F.collect_set(F.struct("id", "form")).alias("forms"))
     return map_batches(tiles, partial(_links, matching), "id bigint, origin bigint")
 
 
@@ -193,43 +205,48 @@ def _occurrences(matching: LineMatching, batches: Iterator[pa.RecordBatch]) -> I
         }
 
 
+def _sketches(matching: LineMatching, batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
+    for batch in batches:
+        ids, chosen = [], []
+        for text, wanted in zip(batch["text"].to_pylist(), batch["wanted"].to_pylist()):
+            forms = normal_forms(text)
+            ids += [w["id"] for w in wanted]
+            chosen += [forms[w["line"]].decode() for w in wanted]
+        yield from sketched(np.array(ids), chosen, matching.min_similarity)
+
+
 def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
     for batch in batches:
         rows = []
         for text, wanted in zip(batch["text"].to_pylist(), batch["wanted"].to_pylist()):
             forms = normal_forms(text)
-            rows += [(w["tile"], w["id"], w["fingerprint"], forms[w["line"]]) for w in wanted]
-        yield by_column(rows, "tile", "id", "fingerprint", "form")
+            rows += [(w["tile"], w["id"], forms[w["line"]]) for w in wanted]
+        yield by_column(rows, "tile", "id", "form")
 
 
 def _links(matching: LineMatching, batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
     for batch in batches:
-        ids, prints, forms = batch["forms"].flatten().flatten()
-        ids, prints, forms = ids.to_pylist(), prints.to_numpy().view(np.uint64), forms.to_pylist()
+        ids, forms = (field.to_pylist() for field in batch["forms"].flatten().flatten())
         bounds = offsets_of(batch["forms"].value_lengths().to_numpy())
         rows = [
             (ids[start + member], ids[start + origin])
             for start, end in zip(bounds, bounds[1:])
-            for member, origin in _matches(forms[start:end], prints[start:end], matching)
+            for member, origin in _matches(forms[start:end], matching)
         ]
         yield by_column(rows, "id", "origin")
 
 
-def _matches(
-    forms: list[str], prints: np.ndarray, matching: LineMatching
-) -> Iterator[tuple[int, int]]:
+def _matches(forms: list[str], matching: LineMatching) -> Iterator[tuple[int, int]]:
     """Grow each group from one origin, so that no pair within a known group is verified."""
     unreached = np.arange(len(forms))
     while len(unreached) > 1:
         origin, unreached = unreached[0], unreached[1:]
         frontier = [origin]
         while frontier and len(unreached):
-            form = frontier.pop()
-            reached = np.bitwise_count(prints[unreached] ^ prints[form]) <= matching.max_distance
-            reached[reached] = [
-                similar(forms[form], forms[other], matching.min_similarity)
-                for other in unreached[reached]
-            ]
+            form = forms[frontier.pop()]
+            reached = np.array(
+                [similar(form, forms[other], matching.min_similarity) for other in unreached]
+            )
             found, unreached = unreached[reached].tolist(), unreached[~reached]
             frontier += found
             yield from ((member, origin) for member in found)
