@@ -12,6 +12,7 @@ from tillhouse.audits.staging import audit_resent_lines
 from tillhouse.audits.stock import reconcile_sales_inventory
 from tillhouse.loads.sales import screen_sales
 from tillhouse.models import segments
+from tillhouse.operators import measures
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.plans import catch_up, closing
 from tillhouse.reports import (
@@ -110,6 +111,25 @@ def test_sales_are_read_once_and_reduced_early(spark, folders, job, first_steps)
     assert steps[: len(first_steps)] == first_steps
 
 
+def test_the_kpi_view_takes_more_tasks_for_more_tickets(spark, rows, monkeypatch):
+    monkeypatch.setattr(measures, "_LINES_PER_TASK", 1, raising=False)
+    count = spark.sparkContext.defaultParallelism * 2 + 10
+    keys = {"date_key": 20240110, "product_key": 1, "store_key": 1}
+    sales = [
+        keys | {"sales_key": n, "ticket_id": f"T{n // 2}", "customer_key": n % 4 or None}
+        for n in range(count)
+    ]
+    star = rows.star(
+        fact_sales=sales,
+        dim_product=[{"product_key": 1, "is_current": True}],
+        dim_store=[{"store_key": 1, "is_current": True}],
+    )
+    view = views.kpi_view(spark, star)
+    assert values(view, "tickets", "customers") == [(count // 2, 3)]
+    tasks = re.findall(r"hashpartitioning\([^)]*ticket_id[^)]*, (\d+)\)", executed_plan(view))
+    assert set(tasks) == {str(count + 1)}
+
+
 def test_subtotals_are_taken_from_one_stored_star_join(spark, folders):
     totals = kpis.sales_hierarchy_totals(spark, folders["given"])
     assert not steps_after_reading_sales(totals) and "Join" not in executed_plan(totals)

@@ -47,6 +47,8 @@ RATIOS = {
 _LINE_COUNT = "line_count"
 _TICKET_COUNT = "ticket_count"
 
+_LINES_PER_TASK = 250_000
+
 
 def presum(lines: DataFrame, *keys: str) -> DataFrame:
     """Add up lines that share `keys`, in a form that `summarize` takes in place of the lines.
@@ -104,6 +106,37 @@ def summarize_apart(lines: DataFrame, by: Sequence[str], *measures: str) -> Data
     return _in_passes(lines, lines, counts, by, measures)
 
 
+def summarize_in_shares(
+    lines: DataFrame, count: int, by: Sequence[str], *measures: str
+) -> DataFrame:
+    """`summarize` with distinct counts, for up to `count` lines that should be read only once.
+
+    A distinct count keeps all values that a task meets in memory. Here the number of tasks follows
+    `count`, so what a task holds depends neither on the fact's size nor on that of its files.
+    """
+    ingredients = _ingredients(measures)
+    counted = [DISTINCT_COUNTS[name] for name in ingredients if name in DISTINCT_COUNTS]
+    tasks = max(count // _LINES_PER_TASK + 1, lines.sparkSession.sparkContext.defaultParallelism)
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        return presum(rows.repartition(tasks, *keys), *keys)
+
+    # Lines are first added up within runs of keys, so that no single task gets a huge ticket.
+    run = f"sales_key div {_LINES_PER_TASK}" if "sales_key" in lines.columns else "0"
+    totals = summed(lines.withColumn("_run", F.expr(run)), *by, *counted, "_run").drop("_run")
+    # Each counted column gets a row of its own, and the first of these carries the sums.
+    owners = {n: n if n in counted else counted[0] for n in totals.columns if n not in by}
+    single = totals.withColumn("_own", F.explode(F.lit(counted))).withColumns(
+        {name: F.when(F.col("_own") == owner, F.col(name)) for name, owner in owners.items()}
+    )
+    values = summed(single, *by, *counted)
+    aggregates = (
+        F.count(DISTINCT_COUNTS[n]).alias(n) if n in DISTINCT_COUNTS else aggregate(values, n)
+        for n in ingredients
+    )
+    return values.groupBy(*by).agg(*aggregates).select(*by, *map(_finished, measures))
+
+
 def summarize_members(lines: DataFrame, members: DataFrame, *measures: str) -> DataFrame:
     """`summarize` by the attributes of a dimension.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import with_day_attributes
 from tillhouse.functions.numbers import MONEY_SUM, QUANTITY_SUM
-from tillhouse.operators.measures import presum, summarize
+from tillhouse.operators.measures import summarize, summarize_in_shares
 from tillhouse.schema import PRODUCT, STORE
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, offer_view
@@ -66,10 +66,9 @@ def _daily_sales(star: Star) -> DataFrame:
 
 
 def _monthly_kpis(star: Star) -> DataFrame:
-    """Two distinct counts make Spark copy each row twice, so lines become tickets first."""
     of_day = ["year", "month", "quarter"]
     by = [*of_day, "region", "category"]
     lines = current_lines(star, of_day, ["category"], ["region"])
     sums = ("sales", "units", "tickets", "customers")
-    tickets = presum(lines, *by, "ticket_id", "customer_key")
-    return summarize(tickets, by, *sums, "avg_ticket", "avg_price", "margin_pct", "margin")
+    measures = (*sums, "avg_ticket", "avg_price", "margin_pct", "margin")
+    return summarize_in_shares(lines, star.table("fact_sales").count(), by, *measures)
