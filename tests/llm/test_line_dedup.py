@@ -1,14 +1,15 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_DOCS, cluttered, documents, groups_of, misspelt, prose, reworded
 from tests.support import values
-from tillhouse.llm import overlap
-from tillhouse.llm.edits import may_be_similar, similar
+from tillhouse.llm import edits, line_dedup, overlap
+from tillhouse.llm.edits import may_be_similar, similar, similar_to
 from tillhouse.llm.line_dedup import LineMatching, drop_repeated_lines, line_simhashes, normal_forms
 
 
@@ -57,6 +58,15 @@ def test_the_quick_test_passes_every_similar_pair(one, other):
     assert passed.tolist() == [True, True, similarity == 0]
 
 
+@settings(deadline=None, max_examples=100, database=None)
+@given(STRETCHES.map("".join), st.lists(STRETCHES.map("".join), min_size=1, max_size=8))
+def test_comparing_in_bulk_equals_comparing_one_by_one(one, others):
+    similarity = 1 - plain_distance(one, others[-1]) / max(len(one), len(others[-1]), 1)
+    others = ["?" * 50, *others, one]
+    expected = [similar(one, other, similarity) for other in others]
+    assert similar_to(one, others, similarity).tolist() == expected
+
+
 def test_very_long_lines_are_compared_whole():
     line, other = prose(8000, 1, 8000), prose(8000, 2, 8000)
     assert similar(line, misspelt(misspelt(line, 1), 2), 0.99)
@@ -114,6 +124,49 @@ def test_similar_lines_go_however_far_apart_their_fingerprints_are(spark, monkey
     assert found == dict(rows) | {2: ""} == plain_dedup(rows, LineMatching())
 
 
+def quoting(count):
+    """Made-up lines that overlap in one passage, but differ too much elsewhere to match."""
+    return [f"{prose(20, 0)} {prose(20, n)}" for n in range(1, count + 1)]
+
+
+def sketch_table(lines):
+    return pa.concat_tables(map(pa.table, overlap.sketched(np.arange(len(lines)), lines, 0.8)))
+
+
+def test_lines_that_share_a_passage_give_no_list_of_pairs(spark):
+    sketches = sketch_table(quoting(300))
+    stored = spark.createDataFrame(sketches, overlap.SKETCHES)
+    clusters = values(overlap.overlapping_clusters(stored, len(sketches), 0.8, 1000), "id")
+    assert len(set(clusters)) == 300 and len(clusters) <= 16 * len(sketches)
+
+
+def test_lines_that_share_a_passage_are_told_apart_in_bulk(monkeypatch):
+    lines, within, calls = quoting(80), edits._within, []
+    monkeypatch.setattr(edits, "_within", lambda *pair: calls.append(pair) or within(*pair))
+    assert list(line_dedup._matches([*lines, misspelt(lines[7], 1)], LineMatching())) == [(80, 7)]
+    assert len(calls) <= len(lines)
+
+
+@pytest.mark.parametrize("crowds", [(2, 1000), (2, 2)])
+def test_the_longer_bands_of_crowded_keys_find_the_same_pairs(monkeypatch, crowds):
+    monkeypatch.setattr(overlap, "_CROWDS", crowds)
+    lines = [prose(words, 100 * words + n, words) for words in (8, 20, 60, 300) for n in range(8)]
+    sketches, found = sketch_table([*lines, *(reworded(line, 8) for line in lines)]), set()
+    for route in range(16):
+        tile = sketches.append_column("key", sketches[f"key{route}"])
+        clusters = overlap._clusters(0.8, tile.append_column("route", [[route] * len(tile)]))
+        found |= set(zip(clusters["cluster"], clusters["id"]))
+    assert found == {(n % len(lines), n) for n in range(2 * len(lines))}
+
+
+def test_parts_of_one_group_are_verified_together(spark):
+    parts = {1: [1, 2, 3], 2: [2, 3, 4], 3: [3, 5], 7: [7, 8]}
+    rows = [(cluster, member) for cluster, members in parts.items() for member in members]
+    merged = line_dedup._merged(spark.createDataFrame(rows, "cluster bigint, id bigint"))
+    expected = [(1, 1), (1, 2), (1, 3), (1, 4), (1, 5), (7, 7), (7, 8)]
+    assert sorted(values(merged, "cluster", "id")) == expected
+
+
 def test_odd_rows(spark):
     many = "\n".join(["Again and again."] * 20_000)
     rows = [*ODD_DOCS, (60, f"ONE!\n---\nnew\n\n{many}\n---"), (None, "The least id\nunnamed")]
