@@ -11,6 +11,7 @@ from tests.support import values
 from tillhouse.llm import edits, line_dedup, overlap
 from tillhouse.llm.edits import may_be_similar, similar, similar_to
 from tillhouse.llm.line_dedup import LineMatching, drop_repeated_lines, line_simhashes, normal_forms
+from tillhouse.session import changed_settings
 
 
 def plain_distance(one, other):
@@ -167,6 +168,53 @@ def test_parts_of_one_group_are_verified_together(spark):
     assert sorted(values(merged, "cluster", "id")) == expected
 
 
+def test_sketches_are_shuffled_in_bundles(spark, monkeypatch):
+    sketches, shuffled, search = sketch_table(quoting(300)), [], overlap.map_groups
+
+    def counting(rows, *rest):
+        shuffled.append(rows.count())
+        return search(rows, *rest)
+
+    monkeypatch.setattr(overlap, "map_groups", counting)
+    stored = spark.createDataFrame(sketches, overlap.SKETCHES).coalesce(2)
+    clusters = overlap.overlapping_clusters(stored, len(sketches), 0.8, 1000)
+    assert len(set(values(clusters, "id"))) == 300
+    assert 0 < sum(shuffled) <= 2 * 16
+
+
+def test_crowded_shards_of_sketches_lose_no_pair(spark):
+    lines = [prose(30, n, 30) for n in range(6)]
+    sketches = sketch_table([misspelt(line, n) for line in lines for n in range(20)])
+    stored = spark.createDataFrame(sketches, overlap.SKETCHES)
+    links = set(values(overlap.overlapping_clusters(stored, len(sketches), 0.8, 3)))
+    groups = groups_of(range(120), lambda a, b: (a, b) in links or (b, a) in links)
+    assert groups == {n: set(range(n - n % 20, n - n % 20 + 20)) for n in range(120)}
+
+
+@pytest.mark.parametrize("narrow_rows", [0, 1000])
+def test_bands_pair_exactly_the_rows_within_reach(monkeypatch, narrow_rows):
+    monkeypatch.setattr(overlap, "_NARROW_ROWS", narrow_rows)
+    sketches = np.random.default_rng(0).integers(0, 5, (200, 128), np.uint8)
+    bands, rows = overlap._bands(3, 0), np.arange(200)
+    pairs = overlap._band_pairs(sketches, bands, np.minimum(60, 200 - rows), rows)
+    assert {pair for ends in pairs for pair in zip(*ends)} == {
+        (a, b)
+        for a in rows
+        for b in rows[a + 1 : a + 60]
+        if (sketches[a] == sketches[b])[bands].all(axis=1).any()
+    }
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "3", "1000"])
+def test_the_first_copy_stays_however_the_rows_fall_into_batches(spark, batch_rows):
+    twice = (5, "alpha\nkilo\nalpha\nzulu")
+    rows = [(None, "kilo\nzulu"), twice, (9, "zulu\nalpha"), twice, (2, "kilo"), (7, ""), twice]
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = values(drop_repeated_lines(documents(spark, rows).coalesce(1)), "doc_id", "text")
+    expected = [(None, ""), (9, ""), (2, "kilo"), (7, ""), *[(5, "alpha\nzulu")] * 3]
+    assert Counter(found) == Counter(expected)
+
+
 def test_odd_rows(spark):
     many = "\n".join(["Again and again."] * 20_000)
     rows = [*ODD_DOCS, (60, f"ONE!\n---\nnew\n\n{many}\n---"), (None, "The least id\nunnamed")]
