@@ -148,6 +148,46 @@ def test_lines_that_share_a_passage_are_told_apart_in_bulk(monkeypatch):
     assert len(calls) <= len(lines)
 
 
+def test_pairs_of_many_small_tiles_are_verified_together(monkeypatch):
+    lines, within, calls = quoting(200), edits._within, []
+    pairs = [*zip(lines[:100], lines[100:]), *((line, reworded(line, 8)) for line in lines[:100])]
+    expected = [(2 * n + 1, 2 * n) for n, pair in enumerate(pairs) if similar(*pair, 0.8)]
+    member = pa.struct({"id": pa.int64(), "form": pa.string()})
+    tiles = pa.array([list(enumerate(p, 2 * n)) for n, p in enumerate(pairs)], pa.list_(member))
+    monkeypatch.setattr(edits, "_within", lambda *pair: calls.append(pair) or within(*pair))
+    (links,) = line_dedup._links(LineMatching(), iter([pa.record_batch({"forms": tiles})]))
+    assert list(zip(links["id"], links["origin"])) == expected and len(expected) > 50
+    assert len(calls) <= 5
+
+
+@pytest.mark.parametrize("length", [10, 64, 65, 128, 320, 1600])
+def test_bulk_comparison_is_exact_at_the_edges_of_its_band(length):
+    # Made-up text in which no character repeats, so that every shift costs its full length.
+    line, limit = "".join(map(chr, range(0x4E00, 0x4E00 + length))), length // 5
+    for more, expected in ((0, True), (1, False)):
+        shift, lost = limit // 2 + more, limit + more
+        shifted = [line[shift:] + "x" * shift, "x" * shift + line[:-shift]]
+        others = [*shifted, line[lost:], line[:-lost], "x" * lost + line[lost:]]
+        assert similar_to(line, others, 0.8).tolist() == [expected] * 5
+
+
+def test_stored_sketches_are_read_once_for_several_routes(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "_SHUFFLE_ROWS", 1)
+    lines = [prose(words, words + n, words) for words in (8, 20, 60, 300) for n in range(8)]
+    # The edited lines are made up for the test.
+    edited, read, route = [reworded(line, 8) for line in lines], [], overlap.map_batches
+
+    def counting(rows, *rest):
+        read.append(rows.selectExpr("sum(length(sketch))").first()[0] or 0)
+        return route(rows, *rest)
+
+    monkeypatch.setattr(overlap, "map_batches", counting)
+    rows = [(1, "\n".join(lines)), (2, "\n".join(edited))]
+    found = dict(values(drop_repeated_lines(documents(spark, rows)), "doc_id", "text"))
+    assert found == dict(rows) | {2: ""}
+    assert 1 <= sum(read) / (128 * len(sketch_table([*lines, *edited]))) <= 6
+
+
 @pytest.mark.parametrize("crowds", [(2, 1000), (2, 2)])
 def test_the_longer_bands_of_crowded_keys_find_the_same_pairs(monkeypatch, crowds):
     monkeypatch.setattr(overlap, "_CROWDS", crowds)
