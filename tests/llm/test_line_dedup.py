@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_DOCS, cluttered, documents, groups_of, misspelt, prose, reworded
 from tests.support import values
-from tillhouse.llm import edits, line_dedup, overlap
+from tillhouse.llm import arrays, edits, line_dedup, overlap
 from tillhouse.llm.edits import may_be_similar, similar, similar_to
 from tillhouse.llm.line_dedup import LineMatching, drop_repeated_lines, line_simhashes, normal_forms
 from tillhouse.session import changed_settings
@@ -88,6 +88,28 @@ def test_a_fingerprint_depends_on_its_form_alone():
     assert len(set(together)) == len(forms)
 
 
+@pytest.mark.parametrize("width", [1, 4, 6])
+def test_a_fingerprint_is_the_majority_of_its_different_shingles(width):
+    # Made-up bytes: zeros like the padding's, and more shingles than sixteen bits can count.
+    noise = np.random.default_rng(0).bytes(140_000)
+    forms = [b"\0" * 9, b"a\0\0", noise, b"ab" * 40_000, *(noise[:n] for n in range(1, 40))]
+
+    def plain(form):
+        shingles = {int.from_bytes(form[n : n + width], "little") << 16 for n in range(len(form))}
+        hashed = arrays.mix(np.fromiter(shingles, np.uint64))
+        return sum(1 << bit for bit in range(64) if 2 * (hashed >> bit & 1).sum() > len(hashed))
+
+    assert line_simhashes(forms, width).tolist() == list(map(plain, forms))
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 255, 256, 70_000])
+def test_repeats_leave_one_of_each_value(count):
+    values = arrays.mix(np.random.default_rng(0).integers(0, count // 2 + 1, count, np.uint64))
+    again = arrays.repeats(values)
+    assert sorted(np.delete(values, again)) == sorted(set(values))
+    assert len(again) == count - len(set(values))
+
+
 def test_most_typing_errors_in_a_line_of_forty_words_are_within_the_distance():
     lines, matching = [prose(40, n, 40) for n in range(300)], LineMatching()
     right = line_simhashes([line.encode() for line in lines], matching.shingle_bytes)
@@ -148,6 +170,33 @@ def test_lines_that_share_a_passage_are_told_apart_in_bulk(monkeypatch):
     assert len(calls) <= len(lines)
 
 
+def test_short_lines_that_share_too_few_characters_are_not_aligned(monkeypatch):
+    # Made-up lines that overlap in their first word only.
+    endings = np.random.default_rng(0).choice(list("abcdefghijklmnopqrstuvwxyz"), (100, 20))
+    lines, aligned = [f"announcements {''.join(ending)}" for ending in endings], []
+
+    def counting(ones, *rest):
+        aligned.extend(ones)
+        return may_be_similar(ones, *rest)
+
+    monkeypatch.setattr(overlap, "may_be_similar", counting)
+    sketches = sketch_table([*lines, lines[7][:-6] + "012345"])
+    tile = sketches.append_column("key", [[0] * 101]).append_column("route", [[0] * 101])
+    assert sorted(overlap._clusters(0.8, tile)["id"]) == [7, 100]
+    assert 0 < len(aligned) <= len(lines)
+
+
+@settings(deadline=None, max_examples=100, database=None)
+@given(STRETCHES.map("".join), STRETCHES.map("".join))
+def test_counting_characters_passes_every_similar_pair(one, other):
+    similarity = 1 - plain_distance(one, other) / max(len(one), len(other), 1)
+    strings = [one, "x" * 70_000, "y" * 70_000, other]
+    classes = edits.character_classes("".join(strings))
+    offsets, pairs = arrays.offsets_of(list(map(len, strings))), np.array([[0, 3, 1], [3, 0, 2]])
+    passed = edits.share_enough(classes, offsets, pairs, similarity)
+    assert passed.tolist() == [True, True, similarity == 0]
+
+
 def test_pairs_of_many_small_tiles_are_verified_together(monkeypatch):
     lines, within, calls = quoting(200), edits._within, []
     pairs = [*zip(lines[:100], lines[100:]), *((line, reworded(line, 8)) for line in lines[:100])]
