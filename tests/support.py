@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from threading import Event, Thread
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -121,6 +123,21 @@ def executed_plan(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stages_run(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run the action and return Spark's counters for each stage that it completed."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(store.lastStageAttempt, sorted({n for job in jobs for n in job.stageIds}))
+    return [stage for stage in stages if stage.status().toString() == "COMPLETE"]
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Forget all shuffle output and cached blocks, as Spark does when it loses an executor."""
     environment = spark._jsc.sc().env()

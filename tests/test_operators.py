@@ -42,6 +42,12 @@ def test_unordered_keys_are_consecutive_across_empty_partitions(spark):
     assert sorted(values(assign_keys(rows, "key"), "key")) == list(range(1, 45))
 
 
+def test_unordered_keys_follow_the_rows_through_many_uneven_partitions(spark):
+    rows = spark.range(3000, numPartitions=150).where("hash(id) % 3 = 0")
+    keyed = assign_keys(rows.selectExpr("id", "id % 2 = 0 AS even"), "key", start=5, apart="even")
+    assert sorted(values(keyed, "key", "id")) == list(enumerate(values(rows), start=5))
+
+
 def test_running_totals_carry_over_between_blocks(spark):
     rows = spark.range(500).selectExpr("id", "CAST((id % 17 - 5) / 4 AS decimal(28,2)) AS amount")
     with changed_settings(spark, MANY_BLOCKS):

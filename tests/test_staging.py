@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests.odd_tables import ODD_TEXT, ODD_TIMES
-from tests.support import NOW, bag, values
+from tests.support import NOW, bag, stages_run, values
 from tillhouse.audits.staging import staging_backlog
 from tillhouse.loads.dimensions import load_staged_employees
 from tillhouse.loads.staging import stage_files, stage_rows
@@ -88,6 +88,26 @@ def test_damage_costs_one_line_and_is_kept_exactly_as_sent(warehouse, tmp_path,
     assert bag(warehouse.table("rejected_extracts"), "raw_text") == Counter(damaged)
 
 
+def test_a_delivery_is_read_back_only_once(spark, warehouse):
+    lines = spark.range(1000, numPartitions=4).selectExpr(
+        "id AS source_row", "if(id % 100 = 0, 'n/a', '1') AS quantity"
+    )
+    stages = stages_run(spark, lambda: stage_rows(warehouse, "sales", lines, "first", NOW))
+    assert [stage.inputRecords() for stage in stages] == [1000, 990, 10]
+    assert not any(stage.peakExecutionMemory() for stage in stages)
+
+
+@pytest.mark.parametrize("quantities", [[], ["n/a", "n/a"], [None, None], ["1", "n/a", None, "1"]])
+def test_every_record_takes_an_id_whether_it_lands_or_not(spark, warehouse, quantities):
+    sent = [(7, quantity) for quantity in quantities]
+    lines = spark.createDataFrame(sent, "source_row bigint, quantity string")
+    for name in ("first", "second"):
+        stage_rows(warehouse, "sales", lines, name, NOW)
+    landed = [n for n, quantity in enumerate(quantities * 2, start=1) if quantity != "n/a"]
+    assert sorted(values(warehouse.table("stg_sales"), "staging_id")) == landed
+    assert warehouse.table("rejected_extracts").count() == quantities.count("n/a") * 2
+
+
 def test_a_csv_file_with_other_columns_fails_whole(warehouse, tmp_path):
     path = tmp_path / "lines.csv"
     path.write_text("quantity,total\n1,2\n")

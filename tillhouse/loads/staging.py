@@ -85,12 +85,15 @@ def _land(
             check_insert(labelled, table.without(table.key), as_of)
             .withColumn("reasons", F.expr("if(malformed, 'record:malformed', reasons)"))
             .withColumn("raw_text", F.expr("if(reasons IS NULL, NULL, raw_text)"))
+            .withColumn("fits", F.expr("reasons IS NULL"))
             .withColumn("position", F.monotonically_increasing_id())
         )
         highest = last_key(transaction, table)
-        accepted, rejected = split(assign_keys(checked, table.key, order, start=highest + 1))
-        landed = transaction.append(table.name, accepted.select(table.columns))
-        evidence = rejected.select(
+        # Stored apart, the few rejected records are found without reading the delivery again.
+        numbered = assign_keys(checked, table.key, order, start=highest + 1, apart="fits")
+        accepted, rejected = split(numbered)
+        landed = transaction.append(table.name, accepted.where("fits").select(table.columns))
+        evidence = rejected.where("NOT fits").select(
             F.lit(feed).alias("feed"), "source_file", "source_row", "raw_text", "reasons"
         )
         refused = quarantine(transaction, "extracts", evidence, batch_id)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from decimal import Context, Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -19,15 +20,31 @@ Order = Sequence[Column | str]
 
 _EXACT = Context(prec=38)
 
+# A histogram is exact while it has a bin for every value, and no job has more partitions than this.
+_BLOCK_SIZES = f"histogram_numeric(_block, {2**31 - 1})"
+# `monotonically_increasing_id` counts from the partition's number times this.
+_SERIALS_PER_BLOCK = 2**33
 
-def assign_keys(rows: DataFrame, key: str, order_by: Order = (), start: int = 1) -> DataFrame:
+
+class _Blocks(NamedTuple):
+    """The stored rows, and the size of each block if it was counted while they were written."""
+
+    rows: DataFrame
+    sizes: dict[int, int] | None = None
+
+
+def assign_keys(
+    rows: DataFrame, key: str, order_by: Order = (), start: int = 1, apart: str | None = None
+) -> DataFrame:
     """Number the rows consecutively from `start` in a new bigint column.
 
     If `order_by` leaves no ties, the numbers do not depend on how the input is split. Without it
-    the rows are numbered as they lie, which needs no shuffle.
+    the rows are numbered as they lie, which needs no shuffle and no second pass. A later filter on
+    the boolean column `apart` reads only the rows that it keeps.
     """
-    blocks = _blocks(rows, order_by)
-    return blocks.withColumn(key, _position(_summaries(blocks), start)).drop("_block", "_serial")
+    blocks = _blocks(rows, order_by, apart)
+    keyed = blocks.rows.withColumn(key, _position(_summaries(blocks), start))
+    return keyed.drop("_block", "_serial")
 
 
 def running_totals(rows: DataFrame, order_by: Order, amount: str) -> DataFrame:
@@ -41,7 +58,7 @@ def running_totals(rows: DataFrame, order_by: Order, amount: str) -> DataFrame:
         total = _EXACT.add(total, block["amount"] or 0)
     so_far = Window.partitionBy("_block").orderBy("_serial")
     running = F.sum(amount).over(so_far).cast(amount_type) + _by_block(earlier, "BD")
-    return blocks.withColumns(
+    return blocks.rows.withColumns(
         {
             "place": _position(summaries, 1),
             "running_total": running.cast(amount_type),
@@ -50,16 +67,23 @@ def running_totals(rows: DataFrame, order_by: Order, amount: str) -> DataFrame:
     ).drop("_block", "_serial")
 
 
-def _blocks(rows: DataFrame, order_by: Order) -> DataFrame:
+def _blocks(rows: DataFrame, order_by: Order, apart: str | None = None) -> _Blocks:
+    placed = "*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _serial"
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = "spark_partition_id() AS _block", "monotonically_increasing_id() AS _serial"
-    blocks, _ = materialized(rows.selectExpr("*", *placed))
-    return blocks
-
-
-def _summaries(blocks: DataFrame, *totals: Column) -> list[Row]:
-    sizes = blocks.groupBy("_block").agg(
+        stored, _ = materialized(rows.selectExpr(*placed), apart=apart)
+        return _Blocks(stored)
+    stored, found = materialized(rows.selectExpr(*placed), apart=apart, sizes=F.expr(_BLOCK_SIZES))
+    return _Blocks(stored, {block: int(size) for block, size in found["sizes"] or ()})
+
+
+def _summaries(blocks: _Blocks, *totals: Column) -> list[Row]:
+    if blocks.sizes is not None and not totals:
+        return [
+            Row(_block=block, rows=size, first_serial=block * _SERIALS_PER_BLOCK)
+            for block, size in sorted(blocks.sizes.items())
+        ]
+    sizes = blocks.rows.groupBy("_block").agg(
         F.expr("count(1) AS rows"), F.expr("min(_serial) AS first_serial"), *totals
     )
     return sorted(sizes.collect(), key=lambda block: block["_block"])

@@ -26,8 +26,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.parallel import side_by_side
+from tillhouse.session import changed_settings
 from tillhouse.sources.files import remover
 
+# A task that may keep a file open for true, false and null need not sort its rows by a flag.
+_FILE_PER_FLAG = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 _SETTING_UP = Lock()
 _table_roots: set[str] = set()
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -66,18 +70,25 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
 
 
 def materialized(
-    rows: DataFrame, options: Mapping[str, str] | None = None, /, **metrics: Column
+    rows: DataFrame,
+    options: Mapping[str, str] | None = None,
+    /,
+    *,
+    apart: str | None = None,
+    **metrics: Column,
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Compute the rows once, as a Parquet table, and take `metrics` in the same pass.
 
     Unlike a checkpoint, a written table has a known size, on which Spark bases its choice
     between broadcasting and shuffling, and later readers fetch only the columns they use.
-    `options` go to the Parquet writer.
+    `options` go to the Parquet writer. `apart` names a boolean column whose values get a folder
+    each, so that a filter on it reads no other rows.
     """
     spark = rows.sparkSession
     folder = _new_table_folder(spark)
     measured, observation = observed(rows, **metrics)
-    measured.write.options(**(options or {})).parquet(folder)
+    with changed_settings(spark, _FILE_PER_FLAG if apart else {}):
+        measured.write.options(**(options or {})).parquet(folder, partitionBy=apart)
     table = spark.read.schema(rows.schema).parquet(folder)
     _folders[table] = folder
     return table, observation.get
