@@ -2,15 +2,17 @@
 
 import re
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, values
+from tests.support import bag, executed_plan, stages_run, values
 from tillhouse import open_star
 from tillhouse.audits.staging import audit_resent_lines
 from tillhouse.audits.stock import reconcile_sales_inventory
 from tillhouse.loads.sales import screen_sales
+from tillhouse.loads.summaries import DAILY_SALES, refresh_daily_sales
 from tillhouse.models import segments
 from tillhouse.operators import measures
 from tillhouse.operators.pairs import frequent_pairs
@@ -130,6 +132,57 @@ def test_the_kpi_view_takes_more_tasks_for_more_tickets(spark, rows, monkeypatch
     assert set(tasks) == {str(count + 1)}
 
 
+def lines_shuffled(spark, action):
+    return sum(stage.shuffleWriteRecords() for stage in stages_run(spark, action))
+
+
+def odd_sales():
+    """Null and impossible keys, null and look-alike tickets, and every line twice."""
+    names = "date_key", "product_key", "store_key", "ticket_id"
+    days, tickets = [20240110, 20240230, 7, None], ["T", "t", "T ", "", None]
+    lines = [dict(zip(names, keys)) for keys in product(days, [1, 2, None], [1, 2, None], tickets)]
+    lines += [{"ticket_id": f"T{n // 3}", "discount": n, "total": -n} for n in range(60)]
+    lines += [{"product_key": 3, "store_key": 3, "ticket_id": None, "total": None}]
+    return [line | {"sales_key": number} for number, line in enumerate(lines)] * 2
+
+
+def test_the_daily_refresh_shuffles_each_line_once(spark, rows, warehouse):
+    days = [20240110, 20240111, 20240210]
+    sales = [{"date_key": day, "product_key": key} for day in days for key in range(400)]
+    rows.store(warehouse, fact_sales=sales)
+    assert lines_shuffled(spark, lambda: refresh_daily_sales(warehouse)) < 1.1 * len(sales)
+    assert len(warehouse.table(DAILY_SALES).inputFiles()) == 2
+
+
+@pytest.mark.parametrize("lines_per_task, most_crowded", [(1000, 1000), (40, 1000), (20, 3)])
+def test_the_daily_refresh_is_the_same_whichever_days_are_crowded(
+    rows, warehouse, monkeypatch, lines_per_task, most_crowded
+):
+    monkeypatch.setattr(measures, "_LINES_PER_TASK", lines_per_task)
+    monkeypatch.setattr(measures, "_MOST_CROWDED_KEYS", most_crowded)
+    rows.store(warehouse, fact_sales=odd_sales())
+    refresh_daily_sales(warehouse)
+    stored = warehouse.table(DAILY_SALES).drop("year_month")
+    grain, figures = stored.columns[:3], stored.columns[3:]
+    assert bag(stored) == bag(measures.summarize(warehouse.table("fact_sales"), grain, *figures))
+
+
+def test_tasks_follow_each_months_size_and_get_no_crowded_key(spark, monkeypatch):
+    monkeypatch.setattr(measures, "_LINES_PER_TASK", 100)
+    lines = spark.range(1500).selectExpr(
+        "id AS product_key",
+        "if(id < 50, 20231231, 20240110) AS date_key",
+        "if(id < 1000, id % 20, NULL) AS store_key",
+    )
+    counts = measures.summarize(lines, ["date_key", "store_key"], "lines")
+    ordinary, crowded = measures.split_crowded(lines, counts)
+    assert bag(crowded, "store_key") == {None: 500}
+    dealt = measures.deal_by_month(ordinary, counts, ["product_key"])
+    tasks = bag(dealt.select(F.spark_partition_id(), "date_key"))
+    assert sorted(tasks) == [(0, 20231231), *((task, 20240110) for task in range(1, 16))]
+    assert tasks.total() == 1000 and max(tasks.values()) <= 100
+
+
 def test_subtotals_are_taken_from_one_stored_star_join(spark, folders):
     totals = kpis.sales_hierarchy_totals(spark, folders["given"])
     assert not steps_after_reading_sales(totals) and "Join" not in executed_plan(totals)

@@ -62,16 +62,18 @@ def refresh_table(
     compute: Callable[[Star], DataFrame],
     monthly: bool = False,
     slice_by: str | None = None,
+    gathered: bool = False,
 ) -> LoadResult:
     """Replace a table with what `compute` makes of the warehouse.
 
-    If this fails, readers still see the previous contents.
+    If this fails, readers still see the previous contents. `gathered` says that `compute` leaves
+    each month in a few tasks, which spares a `monthly` table its shuffle.
     """
 
     def work(transaction: Transaction) -> LoadResult:
         rows = compute(warehouse.star(transaction))
         transaction.declare(name, dict(rows.dtypes), monthly, slice_by)
-        return LoadResult.of(transaction.replace(name, rows))
+        return LoadResult.of(transaction.replace(name, rows, gathered=gathered))
 
     return run_step(warehouse, f"refresh_{name}", work)
 

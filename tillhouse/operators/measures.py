@@ -7,12 +7,13 @@ Ratios are unrounded ratios of sums and null on a zero divisor.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import YEAR_MONTH
 from tillhouse.functions.numbers import exact_sum, percent, ratio
 from tillhouse.scratch import sized
 
@@ -48,6 +49,8 @@ _LINE_COUNT = "line_count"
 _TICKET_COUNT = "ticket_count"
 
 _LINES_PER_TASK = 250_000
+# So many keys can be broadcast at any size, and each further one has under 0.1% of all lines.
+_MOST_CROWDED_KEYS = 1000
 
 
 def presum(lines: DataFrame, *keys: str) -> DataFrame:
@@ -83,6 +86,55 @@ def precount(lines: DataFrame, *keys: str) -> DataFrame:
     return tickets.where(f"{_TICKET_COUNT} = 1").unionByName(pieces, allowMissingColumns=True)
 
 
+def precount_within(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The lines in a form that `summarize` takes by `by` with one shuffle in place of two.
+
+    For groups so small that adding up before a shuffle saves nothing. Each is sorted by ticket in
+    one task, where a ticket gives up its id for a count of 1 on its first line. Large groups must
+    be taken out beforehand, with `split_crowded`.
+    """
+    previous = F.lag("ticket_id").over(Window.partitionBy(*by).orderBy("ticket_id"))
+    opens_ticket = ~F.col("ticket_id").eqNullSafe(previous)
+    counted = lines.withColumn(_TICKET_COUNT, opens_ticket.cast("bigint"))
+    return counted.withColumn("ticket_id", F.expr("string(NULL)"))
+
+
+def split_crowded(lines: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of ordinary keys, and those of keys that have too many for one task.
+
+    `counts` has the key's columns and its number of `lines`. Where no key is crowded, adaptive
+    execution drops the second part without reading it.
+    """
+    keys = counts.drop("lines").columns
+    crowded = (
+        counts.where(F.col("lines") > _LINES_PER_TASK)
+        .orderBy(F.desc("lines"), *keys)
+        .limit(_MOST_CROWDED_KEYS)
+        .select(F.struct(*keys).alias("crowded"))
+    )
+    matches = F.struct(*keys) == F.col("crowded")
+    return lines.join(crowded, matches, "left_anti"), lines.join(crowded, matches, "left_semi")
+
+
+def deal_by_month(lines: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle lines so that a `task` has only one month, and all its lines that share `keys`.
+
+    `counts` has numbers of `lines` by `date_key`, from which each month gets the tasks it needs.
+    """
+    month = F.expr(f"coalesce({YEAR_MONTH}, 0)")
+    first, shares, tasks = {}, {}, 0
+    for key, size in sorted(counts.groupBy(month).sum("lines").collect()):
+        first[key], shares[key] = tasks, size // _LINES_PER_TASK + 1
+        tasks += shares[key]
+
+    def of_month(values: Mapping[int, int]) -> Column:
+        pairs = ", ".join(f"{key}, {value}" for key, value in values.items())
+        return F.expr(f"CAST(map({pairs}) AS map<int, int>)")[month]
+
+    task = of_month(first) + F.pmod(F.hash(*keys), of_month(shares))
+    return lines.withColumn("task", task).repartitionById(max(tasks, 1), "task")
+
+
 def precounted_tickets(lines: DataFrame) -> str:
     """A SQL expression for the number of tickets that a row stands for without naming them."""
     return _TICKET_COUNT if _TICKET_COUNT in lines.columns else "0L"
