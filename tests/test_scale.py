@@ -183,6 +183,67 @@ def test_tasks_follow_each_months_size_and_get_no_crowded_key(spark, monkeypatch
     assert tasks.total() == 1000 and max(tasks.values()) <= 100
 
 
+def test_the_daily_view_groups_lines_in_one_shuffle_and_without_store_names(spark, rows):
+    brands = [{"brand": f"B{number}"} for number in range(400)]
+    days = [20240110, 20240111, 20240210]
+    sales = [{"date_key": day, "product_key": key + 1} for day in days for key in range(400)]
+    star = rows.star(fact_sales=sales, dim_product=brands, dim_store=[{}])
+    view = views.daily_sales_view(spark, star)
+    assert lines_shuffled(spark, view.collect) < 1.1 * len(sales)
+    (keys,) = re.findall(r"hashpartitioning\([^)]*brand[^)]*\)", executed_plan(view))
+    assert "store_name" not in keys
+
+
+@pytest.mark.parametrize("lines_per_task, most_crowded", [(1000, 1000), (100, 1000), (1, 2)])
+def test_the_daily_view_is_the_same_whichever_days_are_crowded(
+    spark, rows, monkeypatch, lines_per_task, most_crowded
+):
+    monkeypatch.setattr(measures, "_LINES_PER_TASK", lines_per_task)
+    monkeypatch.setattr(measures, "_MOST_CROWDED_KEYS", most_crowded)
+    namesakes = [{"store_key": 1}, {"store_key": 2}, {"store_key": 2}]
+    key_reused = [{"store_key": 1, "store_name": "shop"}, {"store_key": 1, "is_current": False}]
+    # Spark's hash skips nulls, so these two have the same one.
+    colliding = [
+        {"store_key": 2, "city": None, "store_name": "Town"},
+        {"store_key": 3, "city": "Town", "store_name": None},
+    ]
+    frames = rows.star(
+        fact_sales=odd_sales(),
+        dim_store=[*namesakes, *key_reused, *colliding, {"store_key": None}],
+        dim_product=[{}, {}, {"brand": ""}, {"product_key": 2, "category": None}],
+    )
+    view = views.daily_sales_view(spark, frames)
+    of_product, of_store, figures = view.columns[4:6], view.columns[6:9], view.columns[9:]
+    lines = views.current_lines(open_star(spark, frames), view.columns[:4], of_product, of_store)
+    assert bag(view) == bag(measures.summarize(lines, view.columns[:9], *figures))
+    assert values(view.where("store_name IS NULL"), "tickets", "sales") == [(0, None)]
+
+
+def test_the_daily_view_spreads_namesakes_that_are_crowded_together(spark, rows, monkeypatch):
+    monkeypatch.setattr(measures, "_LINES_PER_TASK", 100)
+    sales = [{"store_key": n % 2 + 1, "ticket_id": f"T{n // 3}"} for n in range(150)]
+    star = rows.star(fact_sales=sales, dim_product=[{}], dim_store=[{}, {}])
+    view = views.daily_sales_view(spark, star)
+    assert re.search(r"hashpartitioning\([^)]*ticket_id", executed_plan(view))
+    assert values(view, "tickets", "sales") == [(50, 1500)]
+
+
+@pytest.mark.parametrize("lines_per_task", [1000, 10**6])
+def test_the_daily_view_splits_a_hot_product_on_crowded_and_ordinary_days(
+    spark, skewed, monkeypatch, lines_per_task
+):
+    monkeypatch.setattr(measures, "_LINES_PER_TASK", lines_per_task)
+    star = skewed.replacing(dim_product=skewed.table("dim_product").hint("merge"))
+    with changed_settings(spark, LARGE_CLUSTER | {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        plan = executed_plan(views.daily_sales_view(spark, star))
+    assert "Join(skew=true) [product_key" in plan
+
+
+def test_the_daily_view_counts_a_days_lines_before_it_joins_their_store(spark, folders):
+    scans = steps_after_reading_sales(views.daily_sales_view(spark, folders["given"]))
+    assert {tuple(steps[:2]) for steps in scans} == {("Join", "Join"), ("Aggregate", "Join")}
+
+
 def test_subtotals_are_taken_from_one_stored_star_join(spark, folders):
     totals = kpis.sales_hierarchy_totals(spark, folders["given"])
     assert not steps_after_reading_sales(totals) and "Join" not in executed_plan(totals)

daily_sales_view: group narrow lines in one shuffle

Symptom: The daily sales view shuffled about six times the size of its tables.
Evidence: 56 MB of input caused shuffles of 98, 123 and 124 MB. Every line carried its region, city and store name, and the last two shuffles, for the distinct ticket count, moved 2,034,158 and 1,935,591 rows for 1,617,301 groups.
Fix: Group lines once, under numbers that stand for their store's names, count tickets in sorted order and join the names to the sums. A store's day too large for one task is still spread by ticket, and no broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 543 -> 654 s, shuffle 3.03 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 643 -> 268 MB; at 6 GB of input CPU 3060 -> 1951 s, shuffle 25.81 -> 11.07 GB, spill 0.90 -> 0.00 GB, read 1.87 -> 1.98 GB, longest task 56 -> 16 s, peak JVM execution memory of a task 1960 -> 839 MB; with hot keys, at 1 GB of input CPU 681 -> 361 s, shuffle 2.85 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 643 -> 268 MB.

@@ -189,6 +189,20 @@ def summarize_in_shares(
     return values.groupBy(*by).agg(*aggregates).select(*by, *map(_finished, measures))
 
 
+def summarize_in_order(lines: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
+    """`summarize` with one shuffle, for small groups such as those that `split_crowded` leaves.
+
+    Each group is sorted and its tickets are numbered, so that the last one's number is their count.
+    Unlike after `precount_within`, Spark then sums without a hash table whatever the session's
+    settings, which a view cannot choose.
+    """
+    in_order = Window.partitionBy(*by).orderBy(F.asc_nulls_last("ticket_id"))
+    numbered = lines.withColumn("_ticket_number", F.dense_rank().over(in_order))
+    tickets = F.expr("coalesce(max_by(_ticket_number, ticket_id), 0L)")
+    rest = (name for name in _ingredients(measures) if name != "tickets")
+    return summarize(numbered, by, *rest, tickets=tickets).select(*by, *map(_finished, measures))
+
+
 def summarize_members(lines: DataFrame, members: DataFrame, *measures: str) -> DataFrame:
     """`summarize` by the attributes of a dimension.
 

@@ -5,16 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import with_day_attributes
 from tillhouse.functions.numbers import MONEY_SUM, QUANTITY_SUM
-from tillhouse.operators.measures import summarize, summarize_in_shares
+from tillhouse.operators.measures import (
+    presum,
+    split_crowded,
+    summarize,
+    summarize_in_order,
+    summarize_in_shares,
+)
 from tillhouse.schema import PRODUCT, STORE
 from tillhouse.sources.star import Star
 from tillhouse.sources.warehouse import Source, offer_view
 
+_SHOP = ["shop_hash", "shop_rank"]
+
 
 def current_lines(
     star: Star, of_day: Sequence[str], of_product: Sequence[str], of_store: Sequence[str]
@@ -56,12 +64,33 @@ def view_totals(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.union, shown).groupBy("view_name", "year", "month").agg(*totals)
 
 
+def _with_shop(stores: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the numbers in `_SHOP`, which stores share exactly if they share their `names`.
+
+    They are a hash of the names, and a rank that keeps different names with one hash apart.
+    """
+    rank = F.dense_rank().over(Window.partitionBy("shop_hash").orderBy(*names))
+    return stores.withColumn("shop_hash", F.hash(*names)).withColumn("shop_rank", rank)
+
+
 def _daily_sales(star: Star) -> DataFrame:
+    """A group has few lines, so lines are kept narrow and grouped in one shuffle.
+
+    Namesake stores are one shop, whose names are joined to the sums. Only a shop's day that is too
+    large for one task is spread by ticket first.
+    """
     of_day = ["year", "month", "day", "date"]
     of_product, of_store = ["category", "brand"], ["region", "city", "store_name"]
     measures = ("tickets", "units", "sales", "discounts", "taxes", "margin", "avg_line")
-    lines = current_lines(star, [], of_product, of_store)
-    days = summarize(lines, ["date_key", *of_product, *of_store], *measures)
+    stores = _with_shop(star.current(STORE, "is_current", *of_store), of_store)
+    lines = current_lines(star.replacing(dim_store=stores), [], of_product, _SHOP)
+
+    sold = presum(star.dated("fact_sales"), "date_key", "store_key").join(stores, "store_key")
+    ordinary, crowded = split_crowded(lines, summarize(sold, ["date_key", *_SHOP], "lines"))
+    by = ["date_key", *_SHOP, *of_product]
+    sums = summarize_in_order(ordinary, by, *measures).union(summarize(crowded, by, *measures))
+
+    days = sums.join(stores.select(*_SHOP, *of_store).distinct(), _SHOP)
     return with_day_attributes(days, *of_day).select(*of_day, *of_product, *of_store, *measures)
 
 
